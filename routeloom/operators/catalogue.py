@@ -16,12 +16,12 @@ from routeloom.sources.json_records import export_json, nulls_per_record
 Question = Callable[[Network], DataFrame]
 
 
-def _by_name(*questions: Question) -> dict[str, Question]:
+def by_name(*questions: Question) -> dict[str, Question]:
     return {question.__name__: question for question in questions}
 
 
 # What the web front end asks for.
-ENDPOINTS = _by_name(
+ENDPOINTS = by_name(
     lookups.route_itinerary,
     lookups.routes_at_stop,
     lookups.route_destinations,
@@ -39,9 +39,9 @@ ENDPOINTS = _by_name(
 )
 
 QUESTIONS = (
-    _by_name(lookups.first_stops, lookups.route_timetable, lookups.first_trips)
+    by_name(lookups.first_stops, lookups.route_timetable, lookups.first_trips)
     | ENDPOINTS
-    | _by_name(
+    | by_name(
         lookups.route_fare,
         lookups.routes_at_price,
         coverage.weekend_routes,
