@@ -51,6 +51,6 @@ def _accent_table() -> tuple[str, str]:
     bases = {}
     for letter in filter(str.isalpha, map(chr, _BASIC_PLANE)):
         base, *marks = unicodedata.normalize("NFD", letter)
-        if marks and all(unicodedata.category(mark) == "Mn" for mark in marks):
+        if base != letter and all(unicodedata.category(mark) == "Mn" for mark in marks):
             bases[letter] = base
     return "".join(bases), "".join(bases.values())

@@ -24,7 +24,7 @@ from routeloom.model import Feed
 from routeloom.operators.calls import route_trips, trip_summaries
 from routeloom.scale.batches import run_together, union_all
 from routeloom.scale.skew import salted_join
-from routeloom.scale.workspace import materialize_measured
+from routeloom.scale.workspace import materialize, materialize_measured
 
 FOLDS = 3
 
@@ -144,8 +144,10 @@ def cluster_route_schedules(feed: Feed, clusters: int = 4, min_trips: int = 5) -
         )
         .where(F.col("trip_count") >= min_trips)
     )
-    profiles, routes = materialize_measured(profiles, F.count("*"))
-    if routes:
+    profiles = materialize(profiles)
+    # MLlib fails when it is asked for more clusters than there are different profiles.
+    clusters = profiles.select("features").distinct().limit(clusters).count()
+    if clusters > 1:
         kmeans = KMeans(k=clusters, predictionCol="cluster_id", maxIter=100, tol=1e-3, seed=1)
         grouped = kmeans.fit(profiles).transform(profiles)
     else:

@@ -2,12 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import csv
+import logging
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from routeloom.functions.columns import quotient
 from routeloom.functions.values import parse_value
 from routeloom.model import FEED_FILES, Feed, FeedFile
 from routeloom.scale.folders import Folder
+from routeloom.scale.ordered import with_total_before
+from routeloom.scale.workspace import materialize_measured
+
+log = logging.getLogger(__name__)
+
+_BYTE_ORDER_MARK = "\ufeff"
+
+_OPEN_QUOTE = r'"[^"]*+(?:""[^"]*+)*+'
+_ENDS_INSIDE_QUOTES = rf'\A(?:(?:{_OPEN_QUOTE}"|(?!"))[^,]*+,)*+{_OPEN_QUOTE}\z'
+_FIELD = rf'(?:{_OPEN_QUOTE}"|[^",]*+)'
+_WELL_QUOTED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
 # monotonically_increasing_id() keeps a row's place within its partition in the low 33 bits.
 _PLACE_IN_PARTITION = (1 << 33) - 1
@@ -40,10 +55,50 @@ def _read_file(spark: SparkSession, folder: str, file: FeedFile, typed: bool) ->
 
 
 def _read_records(spark: SparkSession, path: str) -> DataFrame:
-    # A file can be split between tasks only if no quoted field spans lines, so look for one first.
-    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
-    spans_lines = not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+    """Spark splits a CSV file between tasks only if no quoted field spans lines, so look first."""
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_block_start").alias("split"),
+        _line_no().alias("line_no"),
+        F.ltrim("value", F.lit(_BYTE_ORDER_MARK)).alias("text"),
+    )
+    text = F.col("text")
+    spans_lines = not lines.where(text.contains('"') & text.rlike(_ENDS_INSIDE_QUOTES)).isEmpty()
+    if spans_lines:
+        records, stray_quotes = materialize_measured(
+            _join_broken_lines(lines), F.count_if(~text.rlike(_WELL_QUOTED))
+        )
+        if not stray_quotes:
+            return _parse(records)
+        log.warning("%s has both line breaks in fields and stray quotes: one task must read it", path)
     records = spark.read.csv(path, header=True, escape='"', multiLine=spans_lines)
-    # A split has fewer records than bytes, so this rises through the whole file.
+    return records.withColumn("line_no", _line_no())
+
+
+def _line_no() -> Column:
+    # A split has no more lines than bytes, so this rises through the whole file.
     place = F.monotonically_increasing_id().bitwiseAND(_PLACE_IN_PARTITION)
-    return records.withColumn("line_no", F.col("_metadata.file_block_start") + place + 1)
+    return F.col("_metadata.file_block_start") + place + 1
+
+
+def _join_broken_lines(lines: DataFrame) -> DataFrame:
+    """Whole records. Of a broken one, just the first and the last line hold an odd number of quotes."""
+    is_odd = F.regexp_count("text", F.lit('"')) % 2
+    counted = with_total_before(lines.withColumn("odd", is_odd), [], ["split"], ["line_no"], F.col("odd"))
+    is_piece = (F.col("odd") == 1) | (F.col("total_before") % 2 == 1)
+    pieces = F.sort_array(F.collect_list(F.struct("line_no", "text")))["text"]
+    joined = (
+        counted.where(is_piece)
+        .groupBy(quotient("total_before", 2))
+        .agg(F.min("line_no").alias("line_no"), F.array_join(pieces, "\n").alias("text"))
+    )
+    records = counted.where(~is_piece).select("line_no", "text").union(joined.select("line_no", "text"))
+    return records.withColumn("text", F.rtrim("text", F.lit("\r"))).where(F.col("text") != "")
+
+
+def _parse(records: DataFrame) -> DataFrame:
+    first = records.orderBy("line_no").first()
+    header = next(csv.reader([first.text]))
+    schema = ", ".join(f"field_{place} string" for place in range(len(header)))
+    fields = F.from_csv("text", schema, {"escape": '"'}).alias("fields")
+    parsed = records.where(F.col("line_no") > first.line_no).select("line_no", fields)
+    return parsed.select("line_no", "fields.*").toDF("line_no", *header)

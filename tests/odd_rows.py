@@ -135,7 +135,7 @@ def _odd_csv(rng: random.Random, columns: dict[str, str]) -> bytes:
     header = [column for column in [*columns, "extra"] if rng.random() < 0.995]
     rng.shuffle(header)
     text = io.StringIO(newline="")
-    text.write(rng.choice(["", "﻿"]))
+    text.write(rng.choice(["", "\ufeff"]))
     quoting = rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
     writer = csv.writer(text, lineterminator=rng.choice(["\n", "\r\n"]), quoting=quoting)
     writer.writerow(header)
