@@ -5,14 +5,14 @@ Unlike the visits in ``pontos_de_parada``, calls keep a loop's return to a stop,
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from routeloom.functions.columns import filled, quotient
 from routeloom.functions.times import service_time
 from routeloom.model import Feed
 from routeloom.scale.ordered import first_rows, with_next
-from routeloom.scale.skew import salted_join
+from routeloom.scale.skew import cluster_by, salted_join
 
 # No task orders more calls of one trip than this.
 CALLS_PER_BLOCK = 20_000
@@ -21,6 +21,7 @@ CALLS_PER_BLOCK = 20_000
 def trip_calls(feed: Feed) -> DataFrame:
     """The first listed row for each trip and position, with its ``departure`` in seconds."""
     usable = feed.stop_times.where(filled("trip_id", "stop_id", "stop_sequence"))
+    usable = cluster_by(usable, "trip_id")
     return first_rows(usable, ["trip_id", "stop_sequence"], ["line_no"], 1).select(
         "trip_id", "stop_sequence", "stop_id", service_time("departure_time").alias("departure")
     )
@@ -67,7 +68,7 @@ def check_trip_sequences(feed: Feed) -> DataFrame:
     # Rows that cannot be calls gather at a null position, so that one pass counts them too.
     position = F.when(filled("stop_id"), F.col("stop_sequence")).alias("stop_sequence")
     calls = (
-        feed.stop_times.where(filled("trip_id"))
+        cluster_by(feed.stop_times.where(filled("trip_id")), "trip_id")
         .groupBy("trip_id", position)
         .agg(
             F.count("*").alias("listed"),
@@ -97,18 +98,20 @@ def check_trip_sequences(feed: Feed) -> DataFrame:
 def stop_links(feed: Feed) -> DataFrame:
     """Each ordered pair of consecutive stops, with its trips and its least and median running time."""
     link = ["from_stop", "to_stop"]
-    # One pass yields a link's distinct trips and a histogram of its times. The median needs only
-    # the histogram, whose size is bounded by the range of a time, not by the traffic.
+    # A trip may take a link more than once. Marking one of those saves a distinct count.
+    is_first = F.row_number().over(Window.partitionBy("trip_id", *link).orderBy("seconds")) == 1
     tallies = (
         trip_hops(feed)
-        .groupingSets([[*link, "trip_id"], [*link, "seconds"]], *link, "trip_id", "seconds")
-        .agg(F.count("*").alias("hops"))
+        .groupBy("trip_id", *link, "seconds")
+        .agg(F.count("seconds").alias("timed"))
+        .withColumn("is_first", is_first)
     )
+    # The percentile keeps a histogram, whose size follows the range of the times, not the traffic.
     return tallies.groupBy(*link).agg(
-        F.count("trip_id").alias("trip_count"),
-        F.sum(F.when(filled("seconds"), F.col("hops")).otherwise(0)).alias("timed_hops"),
+        F.count_if("is_first").alias("trip_count"),
+        F.sum("timed").alias("timed_hops"),
         F.min("seconds").alias("min_seconds"),
-        F.percentile("seconds", 0.5, F.col("hops")).alias("median_seconds"),
+        F.percentile("seconds", 0.5, F.col("timed")).alias("median_seconds"),
     )
 
 

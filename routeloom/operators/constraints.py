@@ -31,9 +31,11 @@ def classify_rows(net: Network, unique_already: Collection[str] = ()) -> dict[st
 
     def classify(name: str) -> DataFrame:
         table = TABLES[name]
-        rows = _flag_missing_keys(net[name], table, classified)
-        if name not in unique_already:
-            rows = _flag_repeats(rows, table)
+        if name in unique_already:
+            rows = _flag_missing_keys(net[name], table, classified)
+        else:
+            counted = net[name].groupBy(*table.columns).agg(F.count("*").alias("copies"))
+            rows = _flag_repeats(_flag_missing_keys(counted, table, classified), table)
         return materialize(rows.select(*table.columns, "outcome"))
 
     while len(classified) < len(TABLES):
@@ -46,20 +48,19 @@ def classify_rows(net: Network, unique_already: Collection[str] = ()) -> dict[st
     return {name: classified[name] for name in TABLES}
 
 
-def _flag_missing_keys(rows: DataFrame, table: Table, classified: Mapping[str, DataFrame]) -> DataFrame:
-    rows = rows.withColumn("outcome", F.when(filled(*table.key), LOADED).otherwise("null_key"))
+def _flag_missing_keys(source: DataFrame, table: Table, classified: Mapping[str, DataFrame]) -> DataFrame:
+    rows = source.withColumn("outcome", F.when(filled(*table.key), LOADED).otherwise("null_key"))
     for column, parent in table.foreign_keys.items():
         (parent_key,) = TABLES[parent].key
         loaded = classified[parent].where(F.col("outcome") == LOADED)
         known = loaded.select(F.col(parent_key).alias(column), F.lit(True).alias("known"))
-        rows = salted_join(rows, known, column, "left")
+        rows = salted_join(rows, known, column, "left", measured_on=source)
         rows = _reject(rows, filled(column) & ~filled("known"), "orphan").drop("known")
     return rows
 
 
-def _flag_repeats(rows: DataFrame, table: Table) -> DataFrame:
+def _flag_repeats(counted: DataFrame, table: Table) -> DataFrame:
     """Pick each key's row by aggregation, so that no task has to hold all rows of a key."""
-    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
     nulls_last = (part for column in table.columns for part in (F.isnull(column), F.col(column)))
     counted = _keep_least(counted, table.key, F.struct(*nulls_last), "repeated_key")
     counted = counted.withColumn("kept_for_key", F.col("outcome") == LOADED)
@@ -71,15 +72,17 @@ def _flag_repeats(rows: DataFrame, table: Table) -> DataFrame:
 
 
 def _keep_least(rows: DataFrame, key: tuple[str, ...], rank: Column, outcome: str) -> DataFrame:
+    # Nothing is filtered before the aggregate, so both sides of the join share the work on ``rows``.
+    competing = F.when((F.col("outcome") == LOADED) & filled(*key), rank)
+    keyed = rows.withColumn("key", F.struct(*key))
     contested = (
-        rows.where(F.col("outcome") == LOADED)
-        .groupBy(*key)
-        .agg(F.min(rank).alias("least"), F.count("*").alias("rivals"))
+        keyed.groupBy("key")
+        .agg(F.min(competing).alias("least"), F.count(competing).alias("rivals"))
         .where(F.col("rivals") > 1)
         .drop("rivals")
     )
-    ranked = salted_join(rows, contested, key, "left")
-    return _reject(ranked, rank > F.col("least"), outcome).drop("least")
+    ranked = salted_join(keyed, contested, "key", "left")
+    return _reject(ranked, rank > F.col("least"), outcome).drop("key", "least")
 
 
 def _reject(rows: DataFrame, condition: Column, outcome: str) -> DataFrame:

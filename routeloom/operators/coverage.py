@@ -46,7 +46,7 @@ def route_service_days(feed: Feed) -> DataFrame:
         .agg(*(F.bool_or(condition).alias(flag) for flag, condition in conditions.items()))
     )
     days = (
-        salted_join(feed.trips.select("route_id", "service_id"), services, "service_id")
+        salted_join(feed.trips.select("route_id", "service_id").distinct(), services, "service_id")
         .groupBy("route_id")
         .agg(*(F.bool_or(flag).alias(flag) for flag in conditions))
     )
@@ -101,7 +101,8 @@ def weekend_route_ids(net: Network) -> DataFrame:
     trips = net.trip_list().select(
         F.col("fk_id_linha").alias("id_linha"), F.col("fk_id_escala").alias("id_escala")
     )
-    return salted_join(trips, services, "id_escala", "left_semi").select("id_linha").distinct()
+    running = salted_join(trips.distinct(), services, "id_escala", "left_semi")
+    return running.select("id_linha").distinct()
 
 
 def served_stop_ids(net: Network) -> DataFrame:

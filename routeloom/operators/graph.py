@@ -205,7 +205,7 @@ def _contract(edges: DataFrame) -> DataFrame:
         lower = F.when(_rank("a", seed) < _rank("b", seed), F.col("a")).otherwise(F.col("b"))
         offers = edges.select(lower.alias("leader"), F.explode(F.array("a", "b")).alias("node"))
         best = F.min_by("leader", _rank("leader", seed)).alias("leader")
-        merges.append(materialize(offers.groupBy("node").agg(best)))
+        merges.append(offers.groupBy("node").agg(best))
         merged = _follow(_follow(edges, "a", merges[-1]), "b", merges[-1])
         left = merged.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         edges, remaining = materialize_measured(left.where("a != b").distinct(), F.count("*"))

@@ -152,7 +152,7 @@ def variant_routes(net: Network) -> DataFrame:
 def default_directions(net: Network, routes: DataFrame) -> DataFrame:
     """For each ``numero_linha`` in ``routes``, the lowest direction of its leading route."""
     lowest = net.trip_list().groupBy("fk_id_linha").agg(F.min("sentido").alias("sentido"))
-    directions = _leading_routes(routes).join(lowest.where(filled("sentido")), "fk_id_linha")
+    directions = salted_join(_leading_routes(routes), lowest.where(filled("sentido")), "fk_id_linha")
     return directions.select("numero_linha", "sentido")
 
 

@@ -15,7 +15,7 @@ from routeloom.functions.times import clock_time, is_valid_time
 from routeloom.functions.values import WINDOW_TIMES
 from routeloom.model import FEED_FILES, TABLES, Feed, Network
 from routeloom.scale.ordered import first_rows
-from routeloom.scale.skew import salted_join
+from routeloom.scale.skew import cluster_by, salted_join
 
 # For each table, the feed column that each of its columns is taken from.
 SOURCE_COLUMNS = {
@@ -179,8 +179,9 @@ def dedupe_stop_visits(visits: DataFrame, scope: Sequence[str] = ()) -> DataFram
 
 
 def build_visits(feed: Feed) -> DataFrame:
-    """``pontos_de_parada``: one row per trip and stop."""
-    return dedupe_stop_visits(build_stop_visits(feed), feed.scope).drop("line_no")
+    """``pontos_de_parada``: one row per trip and stop, with the rows of a trip kept together."""
+    visits = cluster_by(build_stop_visits(feed), *feed.scope, "fk_id_viagem")
+    return dedupe_stop_visits(visits, feed.scope).drop("line_no")
 
 
 class _DerivedNetwork(Network):

@@ -79,7 +79,7 @@ def stop_departures_by_hour(feed: Feed, day: str = "monday") -> DataFrame:
     into_series = F.col("hour") * SECONDS_PER_HOUR - first
     in_hour = _runs_before(into_series + SECONDS_PER_HOUR) - _runs_before(into_series)
     return (
-        salted_join(calls, series, "trip_id")
+        calls.join(series, "trip_id")
         .withColumn("hour", F.explode(hours))
         .groupBy("stop_id", (F.col("hour") % HOURS_PER_DAY).cast("int").alias("hour_of_day"))
         .agg(F.sum(in_hour).alias("departures"))

@@ -81,18 +81,18 @@ def frequent_search_terms(searches: DataFrame, one_in: int = 500) -> DataFrame:
 
 
 def search_hours(searches: DataFrame) -> DataFrame:
-    """Each search once, reduced to what ``search_demand`` counts."""
+    """The searches, reduced to what ``search_demand`` counts."""
     # Arithmetic on the date keeps the session's time zone out of it, which date_trunc would not.
     midnight = F.col("searched_at").cast("date").cast("timestamp_ntz")
     hour_start = midnight + F.make_dt_interval(F.lit(0), F.hour("searched_at"))
     rejected = clean_term("term").isNull()
     return searches.select(
         "search_id", hour_start.alias("hour_start"), "kind", rejected.alias("rejected")
-    ).distinct()
+    )
 
 
 def search_demand(hours: DataFrame) -> DataFrame:
-    """Searches, and the blank ones among them, per hour and kind of ``search_hours``."""
+    """Searches, and the blank ones among them, per hour and kind, from distinct ``search_hours``."""
     return hours.groupBy("hour_start", "kind").agg(
         F.count("*").alias("search_count"), F.count_if("rejected").alias("rejected_count")
     )

@@ -22,17 +22,26 @@ MAX_HOT_KEYS = 10_000
 
 
 def salted_join(
-    skewed: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner"
+    skewed: DataFrame,
+    other: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    measured_on: DataFrame | None = None,
 ) -> DataFrame:
     """``skewed.join(other, on, how)``, with each hot key of ``skewed`` spread over many tasks.
 
     Rows of a hot key are dealt into slices, and their partners in ``other`` are repeated once per
     slice. Where ``other`` comes from tables that Spark can broadcast, nothing needs slicing.
+
+    Finding the hot keys reads ``skewed`` again, or else ``measured_on``: cheaper rows with much the
+    same keys. Which keys are taken to be hot never changes the result.
     """
     keys = _key_list(on)
     if has_small_inputs(other):
         return skewed.join(other, keys, how)
-    return _join_slices(skewed, other, keys, how, _hot_keys(skewed, keys))
+    if measured_on is None or how == "right":
+        measured_on = skewed
+    return _join_slices(skewed, other, keys, how, _hot_keys(measured_on, keys))
 
 
 class SaltedTable:
@@ -52,6 +61,21 @@ class SaltedTable:
         return _join_slices(self._rows, other, self._keys, how, self._hot)
 
 
+def cluster_by(rows: DataFrame, *key: str) -> DataFrame:
+    """Partition rows by ``key``, provided that a count of the key shows this to be balanced.
+
+    Aggregates, windows and joins whose keys include ``key`` then share that one shuffle. Rows with a
+    hot key are left as they are, and each later step shuffles them by its own finer key.
+    """
+    if not has_small_inputs(rows):
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        loads = rows.groupBy(F.pmod(F.hash(*key), partitions)).count()
+        excess = F.max("count") - 2 * F.sum("count") / partitions
+        if loads.agg(excess > ROWS_PER_SLICE).first()[0]:
+            return rows
+    return rows.repartition(*key)
+
+
 def repeat_rows(rows: DataFrame, copies: str, copy_no: str) -> DataFrame:
     """Turn each row into ``copies`` rows, numbered from 1. Long runs are made by many tasks."""
     starts = F.sequence(F.lit(1), F.col(copies), F.lit(ROWS_PER_SLICE))

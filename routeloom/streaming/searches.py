@@ -25,7 +25,12 @@ class SearchDemand(LiveTable):
         self._hours = MergedTable(spark, f"{target}/hours", schema, self._merge)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        return search_hours(rows)
+        # Unlike dropDuplicates, an aggregate merges a flood of copies before the shuffle. On a
+        # stream the current time is that of the batch, and stays the same when it is replayed.
+        hours = search_hours(rows)
+        deliveries = hours.withColumn("delivered", F.current_timestamp()).groupBy(*hours.columns)
+        is_new = F.min("delivered") == F.max("delivered")
+        return deliveries.agg(is_new.alias("is_new")).where("is_new")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         self._hours.upsert(search_demand(rows), batch)
