@@ -2,7 +2,8 @@
 
 Each algorithm repeats a join until nothing changes, without a limit on depth. The state after each
 pass is a table in the shared folder, so a lost executor costs one pass at most, and all that comes
-back from a pass is one number.
+back from a pass is one number. Algorithms with many passes number the stops first, because a
+``node`` number is cheaper to shuffle and compare than an id.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from routeloom.scale.skew import SaltedTable, salted_join
 from routeloom.scale.workspace import discard, materialize, materialize_measured
 
 # Steps along the links that run as one query, sharing one shuffle of the links.
-STEPS_PER_PASS = 7
+STEPS_PER_PASS = 10
 
 
 def station_roots(feed: Feed) -> DataFrame:
@@ -62,10 +63,11 @@ def network_components(feed: Feed) -> DataFrame:
     """The separate networks that trips join stops into, each named by its smallest stop id."""
     calls = feed.stop_times.select("trip_id", "stop_id").where(filled("trip_id", "stop_id"))
     # Tying every stop of a trip to one of them connects the same stops as tying them all pairwise.
-    anchors = calls.groupBy("trip_id").agg(F.min("stop_id").alias("anchor"))
-    ties = materialize(salted_join(calls, anchors, "trip_id").select("stop_id", "anchor").distinct())
-    stops = ties.select("stop_id").distinct().withColumn("node", F.col("stop_id"))
-    labelled = materialize(_follow(stops, "node", _contract(ties.toDF("a", "b"))))
+    # Picking it by hash makes trips that overlap pick the same one.
+    anchor = F.min_by("stop_id", F.xxhash64("stop_id")).alias("anchor")
+    ties = salted_join(calls, calls.groupBy("trip_id").agg(anchor), "trip_id")
+    nodes, edges = _numbered(ties.drop("trip_id").distinct().toDF("from_stop", "to_stop"))
+    labelled = materialize(_follow(nodes, "node", _contract(edges.toDF("a", "b"))))
     components = labelled.groupBy("node").agg(
         F.min("stop_id").alias("component_id"), F.count("*").alias("component_size")
     )
@@ -79,23 +81,28 @@ def busiest_stop(feed: Feed) -> DataFrame:
 
 
 def rides_from_hub(feed: Feed, origin: str | None = None) -> DataFrame:
-    """The fewest rides from ``origin``, by default the busiest stop, to each stop; null if none do."""
+    """The fewest rides to each stop from ``origin``, by default the busiest; null if none do."""
     calls = materialize(_calls_of_distinct_trips(feed))
     by_stop, by_trip = SaltedTable(calls, "stop_id"), SaltedTable(calls, "trip_id")
     stops = feed.stop_times.select("stop_id").where(filled("stop_id")).distinct()
     at_origin = F.col("stop_id") == _origin(feed, origin).scalar()
     reached = materialize(stops.withColumn("rides", F.when(at_origin, 0)))
     for ride in itertools.count(1):
+        superseded = reached
         frontier = reached.where(F.col("rides") == ride - 1).select("stop_id")
-        boardings = by_stop.join(frontier).groupBy("trip_id").agg(F.min("stop_sequence").alias("on"))
-        ahead = by_trip.join(boardings).where(F.col("stop_sequence") > F.col("on"))
+        earliest = F.min("stop_sequence").alias("boarded")
+        boardings = by_stop.join(frontier).groupBy("trip_id").agg(earliest)
+        ahead = by_trip.join(boardings).where(F.col("stop_sequence") > F.col("boarded"))
         offers = reached.union(ahead.select("stop_id", F.lit(ride)))
         reached, new_stops = materialize_measured(
             offers.groupBy("stop_id").agg(F.min("rides").alias("rides")),
             F.count_if(F.col("rides") == ride),
         )
+        discard(superseded)
         if not new_stops:
-            return reached
+            break
+    discard(calls)
+    return reached
 
 
 def travel_time_from_hub(feed: Feed, origin: str | None = None) -> DataFrame:
@@ -103,21 +110,23 @@ def travel_time_from_hub(feed: Feed, origin: str | None = None) -> DataFrame:
 
     Changing is free and waiting is ignored.
     """
-    hops = trip_hops(feed).where(filled("seconds"))
-    links = hops.groupBy("from_stop", "to_stop").agg(F.min("seconds").alias("weight"))
-    start = _origin(feed, origin)
-    best, before = F.col("value"), F.col("before")
-    improved = ~best.eqNullSafe(before)
-
-    def relax(messages: DataFrame) -> DataFrame:
-        # Only a stop whose time has just improved has anything new to offer its neighbours.
-        offers = messages.where(improved | ~filled("weight"))
-        return _gather(offers, F.min(best + F.coalesce("weight", F.lit(0))))
-
-    unknown = F.lit(None).cast("bigint")
-    times = start.withColumns({"value": F.lit(0).cast("bigint"), "before": unknown})
-    times = _propagate(_with_self_links(links, start), times, relax, settled=F.count_if(improved) == 0)
-    return times.select("stop_id", best.alias("travel_seconds"))
+    hops = trip_hops(feed).where(filled("seconds")).drop("trip_id")
+    start = materialize(_origin(feed, origin))
+    # Standing still makes the origin a node even if no hop touches it.
+    hops = hops.union(start.select("stop_id", "stop_id", F.lit(0)))
+    quickest = hops.groupBy("from_stop", "to_stop").agg(F.min("seconds").alias("weight"))
+    nodes, links = _numbered(quickest)
+    best = F.col("value")
+    improved = ~best.eqNullSafe(F.col("before"))
+    # Only a stop whose time has just improved has anything new to offer its neighbours.
+    is_news = improved | ~filled("weight")
+    relax = _gathering(F.min(best + F.coalesce("weight", F.lit(0))))
+
+    times = nodes.join(start, "stop_id").selectExpr("node", "0L AS value", "BIGINT(NULL) AS before")
+    times = _propagate(
+        nodes, links, times, lambda offers: relax(offers.where(is_news)), F.count_if(improved) == 0
+    )
+    return nodes.join(times, "node").select("stop_id", best.alias("travel_seconds"))
 
 
 def stop_importance(feed: Feed, damping: float = 0.85, tolerance: float = 1e-6) -> DataFrame:
@@ -128,20 +137,19 @@ def stop_importance(feed: Feed, damping: float = 0.85, tolerance: float = 1e-6)
     """
     if not (0 < damping < 1 and tolerance >= 1e-12):
         raise ValueError("damping lies between 0 and 1, and the tolerance is at least 1e-12")
-    links = trip_hops(feed).select("from_stop", "to_stop").distinct()
-    shares = links.groupBy("from_stop").agg((damping / F.count("*")).alias("weight"))
-    links = _with_self_links(salted_join(links, shares, "from_stop"))
+    nodes, links = _numbered(trip_hops(feed).select("from_stop", "to_stop").distinct())
+    shares = links.groupBy("node").agg((damping / F.count("*")).alias("weight"))
     score = F.col("value")
-
-    def flow(messages: DataFrame) -> DataFrame:
-        return _gather(messages, 1 + F.coalesce(F.sum(score * F.col("weight")), F.lit(0.0)))
-
+    flow = _gathering(1 + F.coalesce(F.sum(score * F.col("weight")), F.lit(0.0)))
     # The error is at most the last change times damping / (1 - damping); rescaling can double it.
     error = F.sum(F.abs(score - F.col("before"))) * 2 * damping / (1 - damping)
-    stops = links.where(~filled("weight")).select("stop_id")
-    scores = stops.withColumn("value", F.lit(1 / (1 - damping)))
-    scores = _propagate(links, scores, flow, settled=error <= tolerance * F.sum(score))
-    return scores.select("stop_id", (score / scores.agg(F.sum(score)).scalar()).alias("score"))
+
+    scores = nodes.select("node", F.lit(1 / (1 - damping)).alias("value"))
+    scores = _propagate(
+        nodes, salted_join(links, shares, "node"), scores, flow, error <= tolerance * F.sum(score)
+    )
+    total = scores.agg(F.sum(score)).scalar()
+    return nodes.join(scores, "node").select("stop_id", (score / total).alias("score"))
 
 
 def _origin(feed: Feed, origin: str | None) -> DataFrame:
@@ -153,35 +161,45 @@ def _origin(feed: Feed, origin: str | None) -> DataFrame:
 def _calls_of_distinct_trips(feed: Feed) -> DataFrame:
     """The calls of one trip out of each set of trips that make exactly the same calls."""
     calls = trip_calls(feed).drop("departure")
-    patterns = calls.groupBy("trip_id").agg(set_fingerprint("stop_sequence", "stop_id").alias("calls"))
-    chosen = patterns.groupBy("calls").agg(F.min("trip_id").alias("trip_id")).drop("calls")
-    return calls.join(chosen, "trip_id")
-
-
-def _with_self_links(links: DataFrame, also: DataFrame | None = None) -> DataFrame:
-    """Links as stop_id, to_stop and weight, and one without a weight from every stop to itself.
-
-    Along that one a stop keeps its own value, so that a step reads the state only once.
-    """
-    stops = links.select(F.explode(F.array("from_stop", "to_stop")).alias("stop_id"))
-    if also is not None:
-        stops = stops.union(also)
-    weighted = links.select(F.col("from_stop").alias("stop_id"), "to_stop", "weight")
-    return materialize(weighted.union(stops.distinct().select("stop_id", "stop_id", F.lit(None))))
-
-
-def _gather(messages: DataFrame, value: Column) -> DataFrame:
-    """Each stop's new ``value`` from what reached it, and the one it had ``before``."""
+    pattern = set_fingerprint("stop_sequence", "stop_id").alias("pattern")
+    patterns = calls.groupBy("trip_id").agg(pattern)
+    chosen = patterns.groupBy("pattern").agg(F.min("trip_id").alias("trip_id"))
+    return calls.join(chosen.select("trip_id"), "trip_id")
+
+
+def _numbered(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A ``node`` for each stop of the links, and the links between ``node`` and ``to_node``."""
+    links = materialize(links)
+    stops = links.select(F.explode(F.array("from_stop", "to_stop")).alias("stop_id")).distinct()
+    nodes = materialize(stops.withColumn("node", F.monotonically_increasing_id()))
+    numbered = links
+    for stop, node in (("from_stop", "node"), ("to_stop", "to_node")):
+        numbered = salted_join(numbered, nodes.toDF(stop, node), stop, measured_on=links)
+    return nodes, numbered.select("node", "to_node", *links.columns[2:])
+
+
+def _gathering(value: Column) -> Callable[[DataFrame], DataFrame]:
+    """A step that aggregates what reaches a node into its ``value``, and keeps that ``before``."""
+    target = F.col("to_node").alias("node")
     before = F.max(F.when(~filled("weight"), F.col("value")))
-    arrivals = messages.groupBy(F.col("to_stop").alias("stop_id"))
-    return arrivals.agg(value.alias("value"), before.alias("before"))
+    aggregates = value.alias("value"), before.alias("before")
+    return lambda messages: messages.groupBy(target).agg(*aggregates)
 
 
 def _propagate(
-    links: DataFrame, state: DataFrame, step: Callable[[DataFrame], DataFrame], settled: Column
+    nodes: DataFrame,
+    links: DataFrame,
+    state: DataFrame,
+    step: Callable[[DataFrame], DataFrame],
+    settled: Column,
 ) -> DataFrame:
-    """Send the state along the links, step after step, until the aggregate ``settled`` holds."""
-    outgoing = SaltedTable(links, "stop_id")
+    """Send the state along weighted links, step after step, until the aggregate ``settled`` holds.
+
+    Every node also gets a link without a weight to itself. Its own value comes back along that one,
+    so that a step reads the state only once.
+    """
+    links = materialize(links.union(nodes.select("node", "node", F.lit(None))))
+    outgoing = SaltedTable(links, "node")
     done = False
     while not done:
         superseded = state
@@ -189,40 +207,38 @@ def _propagate(
             state = step(outgoing.join(state))
         state, done = materialize_measured(state, settled | (F.count("*") == 0))
         discard(superseded)
+    discard(links)
     return state
 
 
 def _contract(edges: DataFrame) -> DataFrame:
-    """For each ``node`` on an edge between two nodes, the one ``leader`` of its component.
+    """For each ``node`` of the edges ``a`` to ``b``, the one ``leader`` of its component.
 
     Every pass merges each node into its neighbour with the lowest hash, which removes a constant
     share of the nodes whatever the shape of the graph (Bögeholz, Brand and Todor, "In-database
-    Connected Component Analysis", 2020).
+    Connected Component Analysis", 2020). No two node numbers have the same 64-bit hash.
     """
     merges = []
     for seed in itertools.count():
-        edges = edges.where(F.col("a") != F.col("b"))
-        lower = F.when(_rank("a", seed) < _rank("b", seed), F.col("a")).otherwise(F.col("b"))
+        rank = {column: F.xxhash64(F.lit(seed), column) for column in ("a", "b", "leader")}
+        lower = F.when(rank["a"] < rank["b"], F.col("a")).otherwise(F.col("b"))
         offers = edges.select(lower.alias("leader"), F.explode(F.array("a", "b")).alias("node"))
-        best = F.min_by("leader", _rank("leader", seed)).alias("leader")
-        merges.append(offers.groupBy("node").agg(best))
-        merged = _follow(_follow(edges, "a", merges[-1]), "b", merges[-1])
+        leaders = offers.groupBy("node").agg(F.min_by("leader", rank["leader"]).alias("leader"))
+        merged = _follow(_follow(edges, "a", leaders), "b", leaders, measured_on=edges)
         left = merged.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         edges, remaining = materialize_measured(left.where("a != b").distinct(), F.count("*"))
         if not remaining:
             break
-    leaders = merges.pop()
+        merges.append(leaders)
     for earlier in reversed(merges):
         leaders = _follow(earlier, "leader", leaders)
     return leaders
 
 
-def _rank(node: str, seed: int) -> Column:
-    return F.struct(F.xxhash64(F.lit(seed), node).alias("hash"), F.col(node).alias("node"))
-
-
-def _follow(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
+def _follow(
+    rows: DataFrame, column: str, leaders: DataFrame, measured_on: DataFrame | None = None
+) -> DataFrame:
     """Replace the node in ``column`` by its leader, if it has one."""
-    leaders = merges.select(F.col("node").alias(column), F.col("leader").alias("merged_into"))
-    followed = salted_join(rows, leaders, column, "left")
+    leaders = leaders.select(F.col("node").alias(column), F.col("leader").alias("merged_into"))
+    followed = salted_join(rows, leaders, column, "left", measured_on)
     return followed.withColumn(column, F.coalesce("merged_into", column)).drop("merged_into")
