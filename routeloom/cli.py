@@ -108,7 +108,9 @@ def _network(spark: SparkSession, arguments: argparse.Namespace) -> Network:
     return Warehouse(spark, arguments.tables).network()
 
 
-def _call(function: Callable[..., DataFrame], options: list[tuple[str, str]], *leading) -> DataFrame:
+def _call(
+    function: Callable[..., DataFrame], options: list[tuple[str, str]], *leading
+) -> DataFrame:
     """Pass options as keywords: as text where the parameter takes text, and otherwise as JSON."""
     parameters = inspect.signature(function).parameters
     keywords = {}
@@ -128,14 +130,18 @@ def _option(text: str) -> tuple[str, str]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="routeloom", description="Bus-schedule analytics on Spark.")
+    parser = argparse.ArgumentParser(
+        prog="routeloom", description="Bus-schedule analytics on Spark."
+    )
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the jobs that 'run' offers.")
 
     def command(name: str, action: Callable, reads_tables: bool = False) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         sub.set_defaults(action=action)
-        sub.add_argument("--output", help="write the whole result here as JSON, replacing the folder")
+        sub.add_argument(
+            "--output", help="write the whole result here as JSON, replacing the folder"
+        )
         sub.add_argument("--show", type=int, default=50, help="rows to print without --output")
         if reads_tables:
             sub.add_argument("tables", help="where the tables were loaded")

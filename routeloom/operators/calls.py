@@ -64,7 +64,7 @@ def stops_of(feed: Feed, trips: DataFrame) -> DataFrame:
 
 
 def check_trip_sequences(feed: Feed) -> DataFrame:
-    """Trips with under two calls, unusable or repeated rows, revisits, or times that run backwards."""
+    """Trips with under two calls, skipped rows, revisits, or times that run backwards."""
     # Rows that cannot be calls gather at a null position, so that one pass counts them too.
     position = F.when(filled("stop_id"), F.col("stop_sequence")).alias("stop_sequence")
     calls = (
@@ -96,7 +96,7 @@ def check_trip_sequences(feed: Feed) -> DataFrame:
 
 
 def stop_links(feed: Feed) -> DataFrame:
-    """Each ordered pair of consecutive stops, with its trips and its least and median running time."""
+    """Each ordered pair of consecutive stops, with its trips and least and median running time."""
     link = ["from_stop", "to_stop"]
     # A trip may take a link more than once. Marking one of those saves a distinct count.
     is_first = F.row_number().over(Window.partitionBy("trip_id", *link).orderBy("seconds")) == 1

@@ -55,7 +55,7 @@ QUESTIONS = (
 
 
 def store_answers(net: Network, target: str, names: Iterable[str] | None = None) -> DataFrame:
-    """Answer all questions, or the named ones, each into ``<target>/<name>``, and count the rows."""
+    """Answer all questions, or those named, each into ``<target>/<name>``, and count the rows."""
     questions = {name: QUESTIONS[name] for name in names or QUESTIONS}
     stored = run_together(
         net.consorcio.sparkSession,

@@ -48,7 +48,9 @@ def classify_rows(net: Network, unique_already: Collection[str] = ()) -> dict[st
     return {name: classified[name] for name in TABLES}
 
 
-def _flag_missing_keys(source: DataFrame, table: Table, classified: Mapping[str, DataFrame]) -> DataFrame:
+def _flag_missing_keys(
+    source: DataFrame, table: Table, classified: Mapping[str, DataFrame]
+) -> DataFrame:
     rows = source.withColumn("outcome", F.when(filled(*table.key), LOADED).otherwise("null_key"))
     for column, parent in table.foreign_keys.items():
         (parent_key,) = TABLES[parent].key
@@ -72,7 +74,7 @@ def _flag_repeats(counted: DataFrame, table: Table) -> DataFrame:
 
 
 def _keep_least(rows: DataFrame, key: tuple[str, ...], rank: Column, outcome: str) -> DataFrame:
-    # Nothing is filtered before the aggregate, so both sides of the join share the work on ``rows``.
+    # Without a filter before the aggregate, both sides of the join share the work done so far.
     competing = F.when((F.col("outcome") == LOADED) & filled(*key), rank)
     keyed = rows.withColumn("key", F.struct(*key))
     contested = (

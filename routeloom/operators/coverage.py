@@ -127,6 +127,8 @@ def _status_counts(
     mentions = listed.select(key, F.lit(False).alias("is_use")).unionByName(
         used.select(key, F.lit(True).alias("is_use"))
     )
-    ids = mentions.groupBy(key).agg(F.max("is_use").alias("used"), F.min("is_use").alias("unlisted"))
+    ids = mentions.groupBy(key).agg(
+        F.max("is_use").alias("used"), F.min("is_use").alias("unlisted")
+    )
     label = F.when(F.col("used"), labels[0]).otherwise(labels[1]).alias(status)
     return ids.where(~F.col("unlisted")).groupBy(label).agg(F.count("*").alias("quantidade"))

@@ -24,7 +24,7 @@ SIGHTINGS_SCHEMA = (
 
 
 def route_changes(archives: DataFrame) -> DataFrame:
-    """The routes that each version adds, removes or changes, compared as text with the one before."""
+    """The routes that each version adds, removes or changes. Details compare as exact text."""
     downloads = Downloads(archives, ["routes"])
     versions = _versions(downloads)
     routes = downloads.file("routes", typed=False)
@@ -63,7 +63,7 @@ def fare_history(archives: DataFrame) -> DataFrame:
 
 
 def stop_sightings(archives: DataFrame) -> DataFrame:
-    """One row per stop of each version, and one without a stop that stands for the version itself."""
+    """One row per stop of each version, and one without a stop for the version itself."""
     downloads = Downloads(archives, ["stops"])
     versions = downloads.usable()
     stops = _first_records(downloads.file("stops"), "stop_id").drop("feed_name")
@@ -92,7 +92,7 @@ def merge_sightings(sightings: DataFrame) -> DataFrame:
 
 
 def stop_registry(merged: DataFrame) -> DataFrame:
-    """Merged sightings as a registry: a stop ``is_current`` if its feed's latest version lists it."""
+    """Merged sightings as a registry: a stop ``is_current`` if the latest version lists it."""
     latest = merged.where(~filled("stop_id")).select(
         "feed_name", F.col("last_archive_id").alias("latest_archive_id")
     )
@@ -109,14 +109,17 @@ def _versions(downloads: Downloads) -> DataFrame:
 def _with_next_version(rows: DataFrame, keys: list[str]) -> DataFrame:
     version = ["fetched_at", "archive_id"]
     hour = F.unix_date(F.col("fetched_at").cast("date")) * HOURS_PER_DAY + F.hour("fetched_at")
-    return with_next(rows.withColumn("hour", hour), keys, ["hour", *version], 1, version).drop("hour")
+    by_hour = rows.withColumn("hour", hour)
+    return with_next(by_hour, keys, ["hour", *version], span=1, values=version).drop("hour")
 
 
 def _first_records(records: DataFrame, key: str) -> DataFrame:
     return first_rows(records.where(filled(key)), ["archive_id", key], ["line_no"], 1)
 
 
-def _differences(records: DataFrame, key: str, details: list[str], versions: DataFrame) -> DataFrame:
+def _differences(
+    records: DataFrame, key: str, details: list[str], versions: DataFrame
+) -> DataFrame:
     """Per archive and key: the ``new`` details and the ``old``, where they are not the same."""
     new = _first_records(records, key).select("archive_id", key, F.struct(*details).alias("new"))
     old = salted_join(new, versions, "archive_id").select(

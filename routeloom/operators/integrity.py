@@ -108,7 +108,9 @@ def route_fanout_report(feed: Feed) -> DataFrame:
     types = salted_join(numbers, route_type_lookup(feed), "servico").select("route_id", "tipo_rota")
     causes = {"listings": feed.routes, "rule_rows": feed.fare_rules, "type_count": types.distinct()}
     cause_counts = (
-        union_all(rows.select("route_id", F.lit(name).alias("cause")) for name, rows in causes.items())
+        union_all(
+            rows.select("route_id", F.lit(name).alias("cause")) for name, rows in causes.items()
+        )
         .groupBy("route_id")
         .agg(*(F.count_if(F.col("cause") == name).alias(name) for name in causes))
     )
@@ -185,7 +187,9 @@ def _limit_counts(name: str, rows: DataFrame) -> DataFrame:
         elif column in INTEGER_BITS:
             rules[column] = fits_bits(F.col(column), INTEGER_BITS[column])
     counts = (
-        _named(column_name=F.lit(column), bad_values=F.count_if(~fits), checked_values=F.count(column))
+        _named(
+            column_name=F.lit(column), bad_values=F.count_if(~fits), checked_values=F.count(column)
+        )
         for column, fits in rules.items()
     )
     totals = rows.agg(F.array(*counts).alias("counts"))

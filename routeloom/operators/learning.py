@@ -63,11 +63,13 @@ def predict_route_type(feed: Feed) -> DataFrame:
         return predicted.withColumn("predicted_type", F.lit(types)[F.col("prediction").cast("int")])
 
     predictions = _cross_fit(numbers, "numero_linha", F.col("known_type"), fit_and_predict)
-    return union_all(fold.select("numero_linha", "known_type", "predicted_type") for fold in predictions)
+    return union_all(
+        fold.select("numero_linha", "known_type", "predicted_type") for fold in predictions
+    )
 
 
 def route_type_errors(predictions: DataFrame) -> DataFrame:
-    """One row: the labelled numbers, the model's errors, and those of guessing the commonest type."""
+    """One row: the labelled numbers, the model's errors, and those of the commonest type."""
     wrong = F.count_if(F.col("known_type") != F.col("predicted_type"))
     types = (
         predictions.where(filled("known_type"))
@@ -95,7 +97,9 @@ def predict_trip_duration(feed: Feed) -> DataFrame:
     def prepared(trips: DataFrame) -> DataFrame:
         return features.transform(hashed.transform(trips.withColumn("hour", hour)))
 
-    def fit_and_predict(training: DataFrame, held_out: DataFrame, labelled: list[bool]) -> DataFrame:
+    def fit_and_predict(
+        training: DataFrame, held_out: DataFrame, labelled: list[bool]
+    ) -> DataFrame:
         if not labelled:
             return held_out.withColumn("predicted_seconds", F.lit(0.0))
         examples = prepared(training.withColumn("label", F.log1p("scheduled_seconds")))
@@ -132,7 +136,7 @@ def trip_duration_errors(predictions: DataFrame) -> DataFrame:
 
 def cluster_route_schedules(feed: Feed, clusters: int = 4, min_trips: int = 5) -> DataFrame:
     """Group routes, by k-means, on the share of their trips that start in each hour of the day."""
-    starts = trip_summaries(feed).where(filled("first_departure")).select("trip_id", "first_departure")
+    starts = trip_summaries(feed).select("trip_id", "first_departure").dropna()
     shares = _per_hour(lambda is_hour: F.count_if(is_hour) / F.count("*"))
     profiles = (
         salted_join(route_trips(feed), starts, "trip_id")
@@ -179,7 +183,9 @@ def _cross_fit(
 
 def _per_hour(measure: Callable[[Column], Column]) -> Column:
     """An array of ``measure`` applied to "starts in this hour", for each hour of the day."""
-    return F.array(*(measure(F.col("start_hour").eqNullSafe(hour)) for hour in range(HOURS_PER_DAY)))
+    return F.array(
+        *(measure(F.col("start_hour").eqNullSafe(hour)) for hour in range(HOURS_PER_DAY))
+    )
 
 
 def _known_types(feed: Feed) -> DataFrame:
@@ -229,7 +235,8 @@ def _trip_facts(feed: Feed) -> DataFrame:
     """One row per trip, with nothing of its times but the hour it starts in and the label."""
     routes = feed.routes.groupBy("route_id").agg(F.min("route_type").alias("route_type"))
     listings = feed.trips.groupBy("trip_id").agg(F.min("route_id").alias("route_id"))
-    trips = trip_summaries(feed).join(salted_join(listings, routes, "route_id", "left"), "trip_id", "left")
+    typed = salted_join(listings, routes, "route_id", "left")
+    trips = trip_summaries(feed).join(typed, "trip_id", "left")
     duration, metres = F.col("duration"), _usable_metres()
     return trips.select(
         "trip_id",

@@ -64,8 +64,8 @@ def route_destinations(net: Network, number: str | None = None) -> DataFrame:
 def default_itinerary(net: Network, number: str | None = None) -> DataFrame:
     """The itinerary that is shown before the rider has picked a direction."""
     routes = _numbered_routes(net, number)
-    trips = numbered_trips(net, salted_join(routes, default_directions(net, routes), "numero_linha"))
-    stops = stops_along(net, trips, few_trips=number is not None)
+    directed = salted_join(routes, default_directions(net, routes), "numero_linha")
+    stops = stops_along(net, numbered_trips(net, directed), few_trips=number is not None)
     if number is None:
         return stops
     return stops.drop("numero_linha").orderBy("sequencia", "nome_ponto")
@@ -151,16 +151,20 @@ def variant_routes(net: Network) -> DataFrame:
 
 def default_directions(net: Network, routes: DataFrame) -> DataFrame:
     """For each ``numero_linha`` in ``routes``, the lowest direction of its leading route."""
-    lowest = net.trip_list().groupBy("fk_id_linha").agg(F.min("sentido").alias("sentido"))
-    directions = salted_join(_leading_routes(routes), lowest.where(filled("sentido")), "fk_id_linha")
-    return directions.select("numero_linha", "sentido")
+    trips = net.trip_list().where(filled("sentido"))
+    lowest = trips.groupBy("fk_id_linha").agg(F.min("sentido").alias("sentido"))
+    return salted_join(_leading_routes(routes), lowest, "fk_id_linha").drop("fk_id_linha")
 
 
 def numbered_trips(net: Network, routes: DataFrame) -> DataFrame:
-    """The distinct (trip, number, direction) of ``routes``, in their ``sentido`` if they have one."""
-    trips = net.trip_list().select(F.col("id_viagem").alias("fk_id_viagem"), "fk_id_linha", "sentido")
+    """The distinct trip, number and direction of ``routes``, within their ``sentido`` if any."""
+    trips = (
+        net.trip_list()
+        .where(filled("id_viagem", "sentido"))
+        .select(F.col("id_viagem").alias("fk_id_viagem"), "fk_id_linha", "sentido")
+    )
     shared = [column for column in ("fk_id_linha", "sentido") if column in routes.columns]
-    return salted_join(trips.where(filled(*trips.columns)), routes, shared).drop("fk_id_linha").distinct()
+    return salted_join(trips, routes, shared).drop("fk_id_linha").distinct()
 
 
 def stops_along(net: Network, trips: DataFrame, few_trips: bool = False) -> DataFrame:

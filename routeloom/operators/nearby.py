@@ -34,13 +34,15 @@ def nearest_served_stop(feed: Feed, radius_m: float = 500.0) -> DataFrame:
     if radius_m <= 0:
         raise ValueError("the radius must be positive")
     lat, lon = F.col("stop_lat"), F.col("stop_lon")
-    positions = feed.stops.where(filled("stop_id") & is_position(lat, lon)).select("stop_id", lat, lon)
+    listed = feed.stops.where(filled("stop_id")).select("stop_id", lat, lon)
+    positions = listed.where(is_position(lat, lon))
     served = served_stop_ids(build_network(feed)).toDF("stop_id").withColumn("served", F.lit(True))
     stops = materialize(salted_join(positions, served, "stop_id", "left"))
 
     seekers = stops.where(~filled("served")).drop("served").distinct()
     targets = stops.where(filled("served")).groupBy(lat, lon).agg(F.min("stop_id").alias("stop_id"))
-    pairs = _close_pairs(*(side.withColumns(cartesian(lat, lon)) for side in (seekers, targets)), radius_m)
+    axes = cartesian(lat, lon)
+    pairs = _close_pairs(seekers.withColumns(axes), targets.withColumns(axes), radius_m)
     distance = great_circle_m(lat, lon, F.col("target.stop_lat"), F.col("target.stop_lon"))
     nearest = (
         pairs.select("stop_id", distance.alias("distance_m"), F.col("target.stop_id").alias("to"))
@@ -94,7 +96,9 @@ def _probe_parts(probes: DataFrame, targets: DataFrame, reach: float) -> DataFra
         *(F.min(axis).alias(f"low_{axis}") for axis in _AXES),
         *(F.max(axis).alias(f"high_{axis}") for axis in _AXES),
     )
-    edges = [(F.col(f"low_{axis}") - F.col(axis), F.col(axis) - F.col(f"high_{axis}")) for axis in _AXES]
+    edges = [
+        (F.col(f"low_{axis}") - F.col(axis), F.col(axis) - F.col(f"high_{axis}")) for axis in _AXES
+    ]
     nearest = _length(F.greatest(below, above, F.lit(0.0)) for below, above in edges)
     furthest = _length(F.least(below, above) for below, above in edges)
     seeker = Window.partitionBy("stop_id", "stop_lat", "stop_lon")

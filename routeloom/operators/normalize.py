@@ -19,7 +19,11 @@ from routeloom.scale.skew import cluster_by, salted_join
 
 # For each table, the feed column that each of its columns is taken from.
 SOURCE_COLUMNS = {
-    "consorcio": {"id_consorcio": "agency_id", "nome_consorcio": "agency_name", "site": "agency_url"},
+    "consorcio": {
+        "id_consorcio": "agency_id",
+        "nome_consorcio": "agency_name",
+        "site": "agency_url",
+    },
     "escala": {"id_escala": "service_id", "seg_sex": "monday", "sab_dom": "weekend"},
     "pontos_de_onibus": {
         "id_ponto": "stop_id",
@@ -229,13 +233,17 @@ def _at_least_once(rows: DataFrame) -> DataFrame:
 def _route_rows(feed: Feed, rules: DataFrame) -> DataFrame:
     types = route_type_lookup(feed).withColumnRenamed("servico", "route_short_name")
     typed = feed.routes.join(types, [*feed.scope, "route_short_name"], "left")
-    typed = typed.withColumn("route_type", F.coalesce("tipo_rota", F.col("route_type").cast("string")))
+    typed = typed.withColumn(
+        "route_type", F.coalesce("tipo_rota", F.col("route_type").cast("string"))
+    )
     return attach_route_fares(typed, rules, feed.scope)
 
 
 def _trip_rows(feed: Feed) -> DataFrame:
     trip = [*feed.scope, "trip_id"]
-    windows = feed.frequencies.select(*trip, *WINDOW_TIMES, F.col("line_no").alias("window_line_no"))
+    windows = feed.frequencies.select(
+        *trip, *WINDOW_TIMES, F.col("line_no").alias("window_line_no")
+    )
     rows = salted_join(windows, feed.trips, trip, "right")
     return rows.withColumns({time: clock_time(time) for time in WINDOW_TIMES})
 

@@ -30,7 +30,7 @@ RANK_BLOCKS = 64
 
 
 def variant_overlap(feed: Feed) -> DataFrame:
-    """For each shortened or variant number: the stops it shares with, adds to and skips of its base."""
+    """For each shortened or variant number: its base's stops that it shares, adds to and skips."""
     prefix = rf"\A(?i:{PARTIAL_PREFIX}|{VARIANT_PREFIX})"
     routes = feed.routes.select("route_id", F.col("route_short_name").alias("number"))
     numbers = routes.select("number").where(filled("number")).distinct()
@@ -91,7 +91,9 @@ def similar_routes(feed: Feed, threshold: float = 0.7) -> DataFrame:
     members = route_stops(feed)
     sets = members.groupBy("route_id").agg(set_fingerprint("stop_id").alias("stops"))
     leaders = sets.groupBy("stops").agg(F.min("route_id").alias("leader"))
-    twins = materialize(salted_join(sets, leaders, "stops").select("route_id", "leader", "stops.size"))
+    twins = materialize(
+        salted_join(sets, leaders, "stops").select("route_id", "leader", "stops.size")
+    )
     sizes = twins.where(F.col("route_id") == F.col("leader")).drop("leader")
 
     candidates = _candidate_pairs(salted_join(members, sizes, "route_id"), least)

@@ -1,8 +1,8 @@
-"""Fact sheets per route, agency and stop. They count distinct things, free of the load's repeats."""
+"""Fact sheets per route, agency and stop. Their counts are free of the load's repeats."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routeloom.functions.columns import filled
@@ -39,7 +39,9 @@ def route_profile(feed: Feed) -> DataFrame:
     routes = feed.routes.select("route_id").where(filled("route_id")).distinct()
     stops = _count_by(stops_of(feed, trips), "route_id", "stop_count")
     sheet = _side_by_side("route_id", routes, schedule, stops, prices, weekends)
-    return sheet.fillna({"trip_count": 0, "window_count": 0, "stop_count": 0, "runs_weekends": False})
+    return sheet.fillna(
+        {"trip_count": 0, "window_count": 0, "stop_count": 0, "runs_weekends": False}
+    )
 
 
 def agency_scorecard(feed: Feed) -> DataFrame:
@@ -49,7 +51,9 @@ def agency_scorecard(feed: Feed) -> DataFrame:
         .groupBy("agency_id")
         .agg(F.min("agency_name").alias("agency_name"))
     )
-    routes = salted_join(_agency_routes(feed), feed.agency.select("agency_id"), "agency_id", "left_semi")
+    routes = salted_join(
+        _agency_routes(feed), feed.agency.select("agency_id"), "agency_id", "left_semi"
+    )
     runs = _trips_of_routes(feed, routes)
     trips = runs.drop("route_id").distinct()
     stops = stops_of(feed, trips)
@@ -75,16 +79,15 @@ def approx_stop_traffic(feed: Feed) -> DataFrame:
     Each task sends one sketch per stop, so the busiest terminal costs no more than any other.
     """
     calls = feed.stop_times.select("trip_id", "stop_id").where(filled("trip_id", "stop_id"))
-    estimates = (
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.when(filled(key), F.xxhash64(key)), SKETCH_BITS))
-        for key in ("trip_id", "route_id")
-    )
     routed = salted_join(calls, route_trips(feed), "trip_id", "left")
-    return routed.groupBy("stop_id").agg(*estimates).toDF("stop_id", "trip_estimate", "route_estimate")
+    return routed.groupBy("stop_id").agg(
+        _estimate_distinct("trip_id").alias("trip_estimate"),
+        _estimate_distinct("route_id").alias("route_estimate"),
+    )
 
 
 def approx_trip_durations(feed: Feed) -> DataFrame:
-    """Per agency: its timed trips and estimates of their median, 90th and 99th percentile duration."""
+    """Per agency: its timed trips and the estimated median and long tail of their durations."""
     quantiles = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
     trips = _trips_of_routes(feed, _agency_routes(feed)).drop("route_id").distinct()
     durations = trip_summaries(feed).select("trip_id", "duration").where(filled("duration"))
@@ -99,6 +102,12 @@ def approx_trip_durations(feed: Feed) -> DataFrame:
     )
 
 
+def _estimate_distinct(column: str) -> Column:
+    # The sketch skips empty text, which is an id like any other here, so it is given hashes.
+    hashed = F.when(filled(column), F.xxhash64(column))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, SKETCH_BITS))
+
+
 def _agency_routes(feed: Feed) -> DataFrame:
     pair = ["agency_id", "route_id"]
     return feed.routes.select(*pair).where(filled(*pair)).distinct()

@@ -38,7 +38,8 @@ def trips_per_agency(net: Network) -> DataFrame:
     routes = net.counted_routes().select("id_linha", "fk_id_consorcio", "row_count")
     combinations = F.col("row_count") * F.col("trip_rows")
     joined = salted_join(routes, trips, "id_linha")
-    return _per_agency_name(net, joined, combinations, "total_viagens").orderBy(F.desc("total_viagens"))
+    totals = _per_agency_name(net, joined, combinations, "total_viagens")
+    return totals.orderBy(F.desc("total_viagens"))
 
 
 def routes_per_fare(net: Network) -> DataFrame:
@@ -89,10 +90,12 @@ def _rows_with(column: str) -> Column:
 
 
 def _per_agency_name(net: Network, rows: DataFrame, amount: Column, total: str) -> DataFrame:
-    per_id = rows.groupBy(F.col("fk_id_consorcio").alias("id_consorcio")).agg(F.sum(amount).alias(total))
-    named = per_id.join(net.consorcio, "id_consorcio")
+    per_id = rows.groupBy("fk_id_consorcio").agg(F.sum(amount).alias(total))
+    named = per_id.join(net.consorcio, F.col("fk_id_consorcio") == F.col("id_consorcio"))
     return named.groupBy("nome_consorcio").agg(F.sum(total).alias(total))
 
 
 def _prices(net: Network) -> DataFrame:
-    return net.tarifa.select(F.col("id_tarifa").alias("fk_id_tarifa"), F.col("valor").cast("double"))
+    return net.tarifa.select(
+        F.col("id_tarifa").alias("fk_id_tarifa"), F.col("valor").cast("double")
+    )

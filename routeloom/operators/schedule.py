@@ -55,7 +55,9 @@ def stop_departures_by_hour(feed: Feed, day: str = "monday") -> DataFrame:
     an hour are counted by division.
     """
     services = feed.calendar.where(F.col(day) == 1).select("service_id")
-    trips = salted_join(feed.trips.select("trip_id", "service_id"), services, "service_id", "left_semi")
+    trips = salted_join(
+        feed.trips.select("trip_id", "service_id"), services, "service_id", "left_semi"
+    )
     calls = trip_calls(feed).where(filled("departure")).drop("stop_sequence")
     # Reading the same columns as the join below lets the two share one pass over stop_times.
     earliest = F.min(F.when(filled("stop_id"), F.col("departure"))).alias("earliest")
@@ -65,7 +67,8 @@ def stop_departures_by_hour(feed: Feed, day: str = "monday") -> DataFrame:
         .select("trip_id", "start_seconds", "duration_seconds", "headway_secs")
         .distinct()
     )
-    operating = calls.groupBy("trip_id").agg(earliest).join(trips.select("trip_id").distinct(), "trip_id")
+    starts = calls.groupBy("trip_id").agg(earliest)
+    operating = starts.join(trips.select("trip_id").distinct(), "trip_id")
     # A trip without windows runs once, like a window of one second that starts when the trip does.
     series = salted_join(windows, operating, "trip_id", "right").select(
         "trip_id",

@@ -1,8 +1,8 @@
 """Answer a whole log of typed searches at once.
 
 Each distinct question is answered once, however many visitors asked it, and the outcome is joined
-back to the log at the end. Terms are trimmed, match without regard to case or accents, and are never
-patterns. Answers are keyed by ``search_key``, the folded term.
+back to the log at the end. Terms are trimmed, match without regard to case or accents, and are
+never patterns. Answers are keyed by ``search_key``, the folded term.
 """
 
 from __future__ import annotations
@@ -92,7 +92,7 @@ def search_hours(searches: DataFrame) -> DataFrame:
 
 
 def search_demand(hours: DataFrame) -> DataFrame:
-    """Searches, and the blank ones among them, per hour and kind, from distinct ``search_hours``."""
+    """Searches, and the blank ones among them, per hour and kind of distinct ``search_hours``."""
     return hours.groupBy("hour_start", "kind").agg(
         F.count("*").alias("search_count"), F.count_if("rejected").alias("rejected_count")
     )

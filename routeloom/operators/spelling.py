@@ -14,7 +14,7 @@ STRETCH = 256
 
 
 def stop_name_variants(feed: Feed) -> DataFrame:
-    """Names that differ only in case, accents or outer white space, and their commonest spelling."""
+    """Names that differ only in case, accents or outer white space, with the commonest of them."""
     spellings = (
         feed.stops.where(trim_white_space("stop_name") != "")
         .groupBy("stop_name")

@@ -38,7 +38,8 @@ AGENCY_SCORECARD = f"""
         GROUP BY agency_id, stop_id
     )
     SELECT agency_id, agency_name,
-           (SELECT count(DISTINCT route_id) FROM routes WHERE agency_id = a.agency_id) AS route_count,
+           (SELECT count(DISTINCT route_id) FROM routes WHERE agency_id = a.agency_id)
+               AS route_count,
            (
                SELECT count(DISTINCT route_id) FROM routes
                WHERE agency_id = a.agency_id AND route_id IN ({ACTIVE_ROUTES})
@@ -112,7 +113,8 @@ VARIANT_OVERLAP = f"""
 ROUTE_TRANSFER_COUNTS = f"""
     WITH members AS ({ROUTE_STOPS})
     SELECT a.route_id, count(DISTINCT a.stop_id) AS stop_count,
-           count(DISTINCT b.stop_id) AS transfer_stops, count(DISTINCT b.route_id) AS connected_routes
+           count(DISTINCT b.stop_id) AS transfer_stops,
+           count(DISTINCT b.route_id) AS connected_routes
     FROM members a LEFT JOIN members b ON a.stop_id = b.stop_id AND a.route_id <> b.route_id
     GROUP BY ALL
 """
@@ -153,14 +155,16 @@ STOP_DEPARTURES_BY_HOUR = f"""
     WITH calls AS (
         SELECT *, min(departure) OVER (PARTITION BY trip_id) AS earliest FROM ({CALLS})
         WHERE departure IS NOT NULL
-          AND trip_id IN (SELECT trip_id FROM trips JOIN calendar USING (service_id) WHERE monday = 1)
+          AND trip_id IN (
+              SELECT trip_id FROM trips JOIN calendar USING (service_id) WHERE monday = 1
+          )
     ),
     runs AS (
         SELECT trip_id, unnest(range(opens, closes, headway_secs)) AS starts
         FROM ({_WINDOWS}) WHERE headway_secs > 0
     )
     SELECT stop_id,
-           CAST((departure + coalesce(starts - earliest, 0)) // 3600 % 24 AS INTEGER) AS hour_of_day,
+           CAST((departure + ifnull(starts - earliest, 0)) // 3600 % 24 AS INTEGER) AS hour_of_day,
            count(*) AS departures
     FROM calls LEFT JOIN runs USING (trip_id) GROUP BY ALL
 """
@@ -176,7 +180,8 @@ NEAREST_SERVED_STOP = f"""
         SELECT a.stop_id, b.stop_id AS nearest_stop_id,
                2 * 6371000 * asin(sqrt(least(1,
                    sin(radians(b.lat - a.lat) / 2) ** 2
-                   + cos(radians(a.lat)) * cos(radians(b.lat)) * sin(radians(b.lon - a.lon) / 2) ** 2
+                   + cos(radians(a.lat)) * cos(radians(b.lat))
+                     * sin(radians(b.lon - a.lon) / 2) ** 2
                ))) AS distance_m
         FROM positions a JOIN positions b ON b.lat BETWEEN a.lat - 0.005 AND a.lat + 0.005
         WHERE NOT a.served AND b.served AND distance_m <= 500

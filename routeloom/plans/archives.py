@@ -16,7 +16,8 @@ from routeloom.sources.merged_table import MergedTable
 
 def unpack_feeds(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Extract every archive into a folder of its own, and return the manifest."""
-    return archives.unpack_feeds(read_archives(spark, data_dir), output_folder(spark, target, "feeds"))
+    target = output_folder(spark, target, "feeds")
+    return archives.unpack_feeds(read_archives(spark, data_dir), target)
 
 
 def profile_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +37,9 @@ def load_feed_archives(spark: SparkSession, data_dir: str, target: str | None =
     """
     feeds = FeedStore(spark, output_folder(spark, target, "feed_store"))
     feeds.load(read_archives(spark, data_dir))
-    counts = feeds.row_counts().unpivot(list(archives.SCOPE), list(TABLES), "table_name", "row_count")
+    counts = feeds.row_counts().unpivot(
+        list(archives.SCOPE), list(TABLES), "table_name", "row_count"
+    )
     return counts.select("feed_name", "table_name", "archive_id", "row_count")
 
 

@@ -76,8 +76,8 @@ ROUTE_FANOUT = f"""
 
 BROKEN_TRIP_SEQUENCES = f"""
     WITH calls AS ({CALLS}),
-    listed AS (SELECT trip_id, count(*) AS n FROM stop_times WHERE trip_id IS NOT NULL GROUP BY ALL),
-    kept AS (SELECT trip_id, count(*) AS n, count(DISTINCT stop_id) AS stops FROM calls GROUP BY ALL),
+    listed AS (SELECT trip_id, count(*) AS n FROM stop_times WHERE trip_id IS NOT NULL GROUP BY 1),
+    kept AS (SELECT trip_id, count(*) AS n, count(DISTINCT stop_id) AS stops FROM calls GROUP BY 1),
     backward AS (
         SELECT trip_id, count(*) AS n
         FROM (

@@ -28,6 +28,8 @@ def rides_from_hub(spark: SparkSession, data_dir: str, origin: str | None = None
     return graph.rides_from_hub(read_parquet_feed(spark, data_dir), origin)
 
 
-def travel_time_from_hub(spark: SparkSession, data_dir: str, origin: str | None = None) -> DataFrame:
+def travel_time_from_hub(
+    spark: SparkSession, data_dir: str, origin: str | None = None
+) -> DataFrame:
     """The shortest riding time to every stop from ``origin``, by default the busiest stop."""
     return graph.travel_time_from_hub(read_parquet_feed(spark, data_dir), origin)

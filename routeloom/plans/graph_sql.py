@@ -11,10 +11,12 @@ LINKS = f"SELECT from_stop, to_stop, min(seconds) AS seconds FROM ({HOPS}) GROUP
 
 STATION_ROOTS = """
     WITH RECURSIVE parents AS (
-        SELECT stop_id, min(parent_station) AS parent FROM stops WHERE stop_id IS NOT NULL GROUP BY ALL
+        SELECT stop_id, min(parent_station) AS parent
+        FROM stops WHERE stop_id IS NOT NULL GROUP BY ALL
     ),
     descended AS (
-        SELECT stop_id, if(parent IS NULL, 'ok', 'dangling') AS status, stop_id AS root_id, 0 AS depth
+        SELECT stop_id, if(parent IS NULL, 'ok', 'dangling') AS status,
+               stop_id AS root_id, 0 AS depth
         FROM parents WHERE parent IS NULL OR parent NOT IN (SELECT stop_id FROM parents)
         UNION ALL
         SELECT p.stop_id, status, root_id, depth + 1

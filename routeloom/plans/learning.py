@@ -17,13 +17,19 @@ log = logging.getLogger(__name__)
 def predict_route_type(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """A type for every route number, learned from fares and schedules."""
     predictions = learning.predict_route_type(read_parquet_feed(spark, data_dir))
-    return _report(predictions, learning.route_type_errors, output_folder(spark, target, "route_types"))
+    return _report(
+        predictions, learning.route_type_errors, output_folder(spark, target, "route_types")
+    )
 
 
-def predict_trip_duration(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def predict_trip_duration(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """How long every trip should take, to fill in missing times and spot implausible ones."""
     predictions = learning.predict_trip_duration(read_parquet_feed(spark, data_dir))
-    return _report(predictions, learning.trip_duration_errors, output_folder(spark, target, "durations"))
+    return _report(
+        predictions, learning.trip_duration_errors, output_folder(spark, target, "durations")
+    )
 
 
 def cluster_route_schedules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +37,9 @@ def cluster_route_schedules(spark: SparkSession, data_dir: str) -> DataFrame:
     return learning.cluster_route_schedules(read_parquet_feed(spark, data_dir))
 
 
-def _report(predictions: DataFrame, errors: Callable[[DataFrame], DataFrame], target: str) -> DataFrame:
+def _report(
+    predictions: DataFrame, errors: Callable[[DataFrame], DataFrame], target: str
+) -> DataFrame:
     stored = store(predictions, f"{target}/predictions")
     log.info("held-out errors: %s", store(errors(stored), f"{target}/errors").first().asDict())
     return stored

@@ -16,13 +16,16 @@ def _outcomes(name: str) -> str:
     key, unique = ", ".join(table.key), table.unique_name or "CAST(NULL AS VARCHAR)"
     return f"""
         WITH keyed AS (
-            SELECT *, CASE WHEN {null_key} THEN 'null_key' WHEN {orphan or "FALSE"} THEN 'orphan' END
+            SELECT *,
+                CASE WHEN {null_key} THEN 'null_key' WHEN {orphan or "FALSE"} THEN 'orphan' END
                 AS bad_key
             FROM ({NETWORK[name]})
         ),
         single AS (
             SELECT *, coalesce(bad_key, CASE
-                WHEN row_number() OVER (PARTITION BY bad_key, {key} ORDER BY {unique} NULLS LAST) > 1
+                WHEN row_number() OVER (
+                    PARTITION BY bad_key, {key} ORDER BY {unique} NULLS LAST
+                ) > 1
                 THEN 'repeated_key' END) AS fault
             FROM keyed
         )
@@ -34,6 +37,10 @@ def _outcomes(name: str) -> str:
     """
 
 
+_ALL_OUTCOMES = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, outcome FROM {name}" for name in TABLES
+)
+
 LOADED_ROW_COUNTS = NETWORK_SIZES
 
 DATABASE_ROW_COUNTS = f"""
@@ -44,7 +51,7 @@ DATABASE_ROW_COUNTS = f"""
 CONSTRAINT_OUTCOMES = f"""
     WITH {", ".join(f"{name} AS ({_outcomes(name)})" for name in TABLES)}
     SELECT table_name, outcome, count(*) AS row_count
-    FROM ({" UNION ALL ".join(f"SELECT '{name}' AS table_name, outcome FROM {name}" for name in TABLES)})
+    FROM ({_ALL_OUTCOMES})
     GROUP BY ALL
 """
 

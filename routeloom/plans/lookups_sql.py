@@ -50,7 +50,10 @@ DEFAULT_ITINERARY = f"""
 ROUTES_AT_STOP = """
     SELECT DISTINCT stop_name AS nome_ponto, route_short_name AS numero_linha,
            route_long_name AS nome_linha, trip_headsign AS nome_destino
-    FROM stops JOIN stop_times USING (stop_id) JOIN trips USING (trip_id) JOIN routes USING (route_id)
+    FROM stops
+    JOIN stop_times USING (stop_id)
+    JOIN trips USING (trip_id)
+    JOIN routes USING (route_id)
     WHERE stop_name <> ''
 """
 

@@ -15,9 +15,12 @@ from routeloom.sources.warehouse import Warehouse
 
 
 def run_query_catalogue(
-    spark: SparkSession, data_dir: str, target: str | None = None, names: Iterable[str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    names: Iterable[str] | None = None,
 ) -> DataFrame:
-    """Load ``<target>/network`` and answer all questions, or those named, in ``<target>/answers``."""
+    """Load ``<target>/network``; answer all questions, or those named, in ``<target>/answers``."""
     target = output_folder(spark, target, "catalogue")
     refresh_network(spark, data_dir, f"{target}/network")
     stored = Warehouse(spark, f"{target}/network").network()

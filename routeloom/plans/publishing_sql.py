@@ -69,7 +69,8 @@ DASHBOARD_SNAPSHOT = f"""
             FROM ({reports_sql.FARES_BY_ROUTE_TYPE})
         UNION ALL SELECT 'average_fare', '', {_MONEY} FROM ({reports_sql.AVERAGE_FARE}) mean(valor)
         UNION ALL SELECT 'routes_per_agency', label, pct_label FROM slices WHERE chart = 'agencies'
-        UNION ALL SELECT 'route_status_counts', label, concat(quantity, chr(10), '(', pct_label, ')')
+        UNION ALL SELECT 'route_status_counts', label,
+                concat(quantity, chr(10), '(', pct_label, ')')
             FROM slices WHERE chart = 'routes'
         UNION ALL SELECT 'stop_status_counts', label,
                 concat({reports_sql.GROUPED_QUANTITY}, chr(10), '(', pct_label, ')')

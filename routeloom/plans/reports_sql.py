@@ -63,7 +63,8 @@ SHARE_OF_TOTAL = f"""
 """
 
 ROUTE_TYPE_LABELS = f"""
-    SELECT tipo, {_TYPE_LABEL} AS tipo_formatado, count(*) AS total_linhas FROM ({LINHA}) GROUP BY ALL
+    SELECT tipo, {_TYPE_LABEL} AS tipo_formatado, count(*) AS total_linhas
+    FROM ({LINHA}) GROUP BY ALL
 """
 
 ROUTE_PRICE_LABELS = f"""

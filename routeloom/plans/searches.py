@@ -13,7 +13,8 @@ from routeloom.sources.parquet import read_parquet_feed
 def itinerary_search(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The outcome of every route search. The itineraries found are written to ``target``."""
     net, log = read_network(spark, data_dir), read_searches(spark, data_dir)
-    answers = store(searches.itinerary_answers(net, log), output_folder(spark, target, "itineraries"))
+    target = output_folder(spark, target, "itineraries")
+    answers = store(searches.itinerary_answers(net, log), target)
     return searches.itinerary_outcomes(net, log, answers)
 
 

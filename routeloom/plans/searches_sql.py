@@ -16,7 +16,8 @@ ITINERARY_SEARCH = f"""
         JOIN trips USING (route_id) GROUP BY ALL
     ),
     extents AS (
-        SELECT search_key, direction_id AS sentido, count(DISTINCT (stop_name, sequencia)) AS length,
+        SELECT search_key, direction_id AS sentido,
+               count(DISTINCT (stop_name, sequencia)) AS length,
                max(sequencia) AS last_sequence
         FROM numbered
         JOIN trips USING (route_id)
@@ -26,7 +27,8 @@ ITINERARY_SEARCH = f"""
     ),
     resolved AS (
         SELECT search_id, search_key,
-               CASE WHEN typed IS NULL THEN 'rejected' WHEN usual IS NULL THEN 'not_found' ELSE 'ok' END
+               CASE WHEN typed IS NULL THEN 'rejected'
+                    WHEN usual IS NULL THEN 'not_found' ELSE 'ok' END
                    AS status,
                CASE WHEN status = 'ok' THEN coalesce(chosen, usual) END AS sentido
         FROM ({_ASKED}) LEFT JOIN defaults USING (search_key) WHERE kind = 'route'
@@ -55,7 +57,7 @@ STOP_SEARCH = f"""
     WHERE kind = 'stop'
 """
 
-# DuckDB's levenshtein counts bytes, so it only narrows the pairs; the edit is checked by code point.
+# DuckDB's levenshtein counts bytes, so it only narrows the pairs down for the exact check.
 STOP_NAME_SUGGESTIONS = f"""
     WITH names AS (
         SELECT {folded(trimmed("stop_name"))} AS name, count(DISTINCT stop_id) AS stop_count

@@ -5,7 +5,9 @@ PRICE = "CAST(price AS DOUBLE)"
 
 def seconds(time: str) -> str:
     """The time as seconds of the service day, null unless valid."""
-    hours, minutes, rest = (f"CAST(split_part(trim({time}), ':', {n}) AS BIGINT)" for n in (1, 2, 3))
+    hours, minutes, rest = (
+        f"CAST(split_part(trim({time}), ':', {n}) AS BIGINT)" for n in (1, 2, 3)
+    )
     valid = f"regexp_full_match({time}, ' *[0-9]{{1,3}}:[0-5][0-9]:[0-5][0-9] *')"
     return f"(CASE WHEN {valid} THEN {hours} * 3600 + {minutes} * 60 + {rest} END)"
 

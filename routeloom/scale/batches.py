@@ -40,7 +40,9 @@ def totals(frames: Mapping[str, DataFrame], name_column: str, **amounts: Column)
         *(F.lit(0).alias(total) for total in amounts),
     )
     measured = [amount.alias(total) for total, amount in amounts.items()]
-    rows = (frame.select(F.lit(name).alias(name_column), *measured) for name, frame in frames.items())
+    rows = (
+        frame.select(F.lit(name).alias(name_column), *measured) for name, frame in frames.items()
+    )
     sums = (F.sum(total).alias(total) for total in amounts)
     return union_all([zeros, *rows]).groupBy(name_column).agg(*sums)
 

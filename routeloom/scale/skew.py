@@ -64,8 +64,8 @@ class SaltedTable:
 def cluster_by(rows: DataFrame, *key: str) -> DataFrame:
     """Partition rows by ``key``, provided that a count of the key shows this to be balanced.
 
-    Aggregates, windows and joins whose keys include ``key`` then share that one shuffle. Rows with a
-    hot key are left as they are, and each later step shuffles them by its own finer key.
+    Aggregates, windows and joins whose keys include ``key`` then share that one shuffle. Rows with
+    a hot key are left as they are, and each later step shuffles them by its own finer key.
     """
     if not has_small_inputs(rows):
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -1,8 +1,8 @@
 """Downloaded feeds: ZIP archives, each with a side file, held as rows of a DataFrame.
 
-The columns are ``archive_id``, ``feed_name``, ``fetched_at``, ``zip_bytes`` and ``itinerary_csv``. An
-archive is *intact* if all its entries pass their checksums, and *usable* if it also has every file
-and column that a load needs. Tasks only unzip and split records; Spark does the rest.
+The columns are ``archive_id``, ``feed_name``, ``fetched_at``, ``zip_bytes`` and ``itinerary_csv``.
+An archive is *intact* if all its entries pass their checksums, and *usable* if it also has every
+file and column that a load needs. Tasks only unzip and split records; Spark does the rest.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ import functools
 from collections.abc import Callable, Iterable
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -37,8 +37,8 @@ _MANIFEST = "archive_id bigint, member string, status string, bytes bigint, sha2
 def read_zip_files(spark: SparkSession, folder: str) -> DataFrame:
     """Archives from landed files: every ``*.zip`` under ``folder``, at any depth.
 
-    The folder that a ZIP lies in names its feed and may hold its side file. Its modification time is
-    when it was fetched, and its id is a hash of that and its path.
+    The folder that a ZIP lies in names its feed and may hold its side file. Its modification time
+    is when it was fetched, and its id is a hash of that and its path.
     """
 
     def files(pattern: str) -> DataFrame:
@@ -46,7 +46,9 @@ def read_zip_files(spark: SparkSession, folder: str) -> DataFrame:
         found = reader.option("pathGlobFilter", pattern).load(folder)
         return found.withColumn("folder", F.regexp_replace("path", "/[^/]*$", ""))
 
-    side_files = files(zip_tasks.SIDE_FILE).select("folder", F.col("content").alias("itinerary_csv"))
+    side_files = files(zip_tasks.SIDE_FILE).select(
+        "folder", F.col("content").alias("itinerary_csv")
+    )
     in_utc = F.to_utc_timestamp("modificationTime", F.current_timezone()).cast("timestamp_ntz")
     return files("*.zip").join(side_files, "folder", "left").select(
         F.shiftrightunsigned(F.xxhash64("path", "modificationTime"), 1).alias("archive_id"),
@@ -100,11 +102,7 @@ class Downloads:
 
     def __init__(self, archives: DataFrame, names: Iterable[str] = FEED_FILES):
         self._files = {name: FEED_FILES[name] for name in names}
-        wanted = F.lit(None)
-        for file in self._files.values():
-            wanted = F.when(F.col("file_name") == file.file_name, F.lit(list(file.columns))).otherwise(wanted)
-        places = F.transform(wanted, lambda column: F.array_position("header", column).cast("int") - 1)
-        records = _records(_split(archives, self._files).withColumn("places", places))
+        records = _records(_split(archives, self._files).withColumn("places", _header_places()))
         # All files share the columns field_0, field_1, ..., in the order of their known columns.
         fields = (
             F.nullif(F.get("record", F.get("places", place)), F.lit("")).alias(f"field_{place}")
@@ -158,6 +156,14 @@ def _in_tasks(archives: DataFrame, task: Callable, columns: str) -> DataFrame:
     return spread(archives, "archive_id").mapInArrow(task, schema)
 
 
+def _header_places() -> Column:
+    """Where each known column of a chunk's file stands in its header, from 0; -1 if nowhere."""
+    names = F.lit([file.file_name for file in FEED_FILES.values()])
+    columns = F.lit([",".join(file.columns) for file in FEED_FILES.values()])
+    known = F.split(F.try_element_at(F.map_from_arrays(names, columns), "file_name"), ",")
+    return F.transform(known, lambda column: F.array_position("header", column).cast("int") - 1)
+
+
 def _records(chunks: DataFrame) -> DataFrame:
     """One row per ``record``. Rows without records stay, with a null ``line_no``."""
     records = chunks.select("*", F.posexplode_outer("records").alias("offset", "record"))

@@ -31,9 +31,9 @@ _PLACE_IN_PARTITION = (1 << 33) - 1
 def read_feed(spark: SparkSession, folder: str, typed: bool = True) -> Feed:
     """The ten files in ``folder``, with columns found by header name and a ``line_no`` for order.
 
-    Only empty fields are null, so ``007`` and ``NA`` stay text. An absent optional file is empty, an
-    absent optional column is null, and so, when ``typed``, is a value that does not parse. A missing
-    required file or column raises when the file is first used.
+    Only empty fields are null, so ``007`` and ``NA`` stay text. An absent optional file is empty,
+    an absent optional column is null, and so, when ``typed``, is a value that does not parse. A
+    missing required file or column raises when the file is first used.
     """
     return Feed(lambda name: _read_file(spark, folder, FEED_FILES[name], typed))
 
@@ -47,11 +47,12 @@ def _read_file(spark: SparkSession, folder: str, file: FeedFile, typed: bool) ->
     missing = [column for column in file.required if column not in records.columns]
     if missing and not file.optional:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
-    columns = []
-    for column, kind in file.columns.items():
-        text = F.nullif(column, F.lit("")) if column in records.columns else F.lit(None).cast("string")
-        columns.append(parse_value(text, kind if typed else "string").alias(column))
-    return records.select("line_no", *columns)
+    absent = [column for column in file.columns if column not in records.columns]
+    columns = (
+        parse_value(F.nullif(column, F.lit("")), kind if typed else "string").alias(column)
+        for column, kind in file.columns.items()
+    )
+    return records.withColumns(dict.fromkeys(absent, F.lit(""))).select("line_no", *columns)
 
 
 def _read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -69,7 +70,9 @@ def _read_records(spark: SparkSession, path: str) -> DataFrame:
         )
         if not stray_quotes:
             return _parse(records)
-        log.warning("%s has both line breaks in fields and stray quotes: one task must read it", path)
+        log.warning(
+            "%s has both line breaks in fields and stray quotes: one task must read it", path
+        )
     records = spark.read.csv(path, header=True, escape='"', multiLine=spans_lines)
     return records.withColumn("line_no", _line_no())
 
@@ -81,9 +84,9 @@ def _line_no() -> Column:
 
 
 def _join_broken_lines(lines: DataFrame) -> DataFrame:
-    """Whole records. Of a broken one, just the first and the last line hold an odd number of quotes."""
-    is_odd = F.regexp_count("text", F.lit('"')) % 2
-    counted = with_total_before(lines.withColumn("odd", is_odd), [], ["split"], ["line_no"], F.col("odd"))
+    """Whole records. Of a broken one, only the first and last line have an odd count of quotes."""
+    lines = lines.withColumn("odd", F.regexp_count("text", F.lit('"')) % 2)
+    counted = with_total_before(lines, [], ["split"], ["line_no"], F.col("odd"))
     is_piece = (F.col("odd") == 1) | (F.col("total_before") % 2 == 1)
     pieces = F.sort_array(F.collect_list(F.struct("line_no", "text")))["text"]
     joined = (
@@ -91,7 +94,8 @@ def _join_broken_lines(lines: DataFrame) -> DataFrame:
         .groupBy(quotient("total_before", 2))
         .agg(F.min("line_no").alias("line_no"), F.array_join(pieces, "\n").alias("text"))
     )
-    records = counted.where(~is_piece).select("line_no", "text").union(joined.select("line_no", "text"))
+    whole = counted.where(~is_piece).select("line_no", "text")
+    records = whole.union(joined.select(whole.columns))
     return records.withColumn("text", F.rtrim("text", F.lit("\r"))).where(F.col("text") != "")
 
 

@@ -17,7 +17,9 @@ from routeloom.scale.workspace import discard, materialize, materialize_measured
 from routeloom.sources.archives import IDENTITY, SCOPE, Downloads, inspect_archives
 from routeloom.sources.merged_table import MergedTable
 
-_LEDGER = "archive_id bigint, feed_name string, fetched_at timestamp_ntz, problem string, load bigint"
+_LEDGER = (
+    "archive_id bigint, feed_name string, fetched_at timestamp_ntz, problem string, load bigint"
+)
 _BAD_VALUES = "unparsable_values"
 _COLUMNS = {
     **{name: ddl(table.columns) for name, table in TABLES.items()},
@@ -44,14 +46,16 @@ class FeedStore:
         Archives may come in any order and more than once, so a stopped load is simply run again.
         """
         load = self._ledger.next_batch()
-        entries = materialize(inspect_archives(archives).withColumn("load", F.lit(None).cast("bigint")))
+        not_loaded = F.lit(None).cast("bigint")
+        entries = materialize(inspect_archives(archives).withColumn("load", not_loaded))
         known = _merge_entries(self._ledger.read().unionByName(entries))
         due = _newest_usable(known).where(~filled("load")).withColumn("load", F.lit(load))
         due, feeds = materialize_measured(due, F.count("*"))
         if feeds:
             downloads = Downloads(archives.join(due, "archive_id", "left_semi"))
             tables = build_network(downloads.feed()).frames()
-            self._write({**tables, _BAD_VALUES: unparsable_values(downloads.feed(typed=False))}, load)
+            tables[_BAD_VALUES] = unparsable_values(downloads.feed(typed=False))
+            self._write(tables, load)
             downloads.close()
         self._ledger.upsert(entries.unionByName(due), load)
         discard(entries, due)
@@ -119,4 +123,5 @@ def _merge_entries(entries: DataFrame) -> DataFrame:
 
 def _newest_usable(entries: DataFrame) -> DataFrame:
     newest_first = [F.desc("fetched_at"), F.desc("archive_id")]
-    return first_rows(entries.where(~filled("problem")), ["feed_name"], newest_first, 1).drop("row_no")
+    usable = entries.where(~filled("problem"))
+    return first_rows(usable, ["feed_name"], newest_first, 1).drop("row_no")

@@ -19,7 +19,8 @@ class Warehouse:
         self.spark = spark
         self._folder = Folder(spark, location)
         self.location = self._folder.uri
-        self.database = database or f"network_{hashlib.sha256(self.location.encode()).hexdigest()[:12]}"
+        digest = hashlib.sha256(self.location.encode()).hexdigest()
+        self.database = database or f"network_{digest[:12]}"
 
     def path(self, table: str) -> str:
         if table not in TABLES:
@@ -87,7 +88,9 @@ class Warehouse:
         columns = TABLES[table].columns
         if sorted(rows.columns) != sorted(columns):
             raise ValueError(f"{table} has the columns {list(columns)}, not {rows.columns}")
-        typed = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in columns.items()))
+        typed = rows.selectExpr(
+            *(f"CAST({name} AS {kind}) AS {name}" for name, kind in columns.items())
+        )
         typed.write.mode(mode).parquet(path)
 
     def _refresh_catalog(self, table: str) -> None:

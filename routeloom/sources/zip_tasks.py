@@ -1,8 +1,8 @@
 """What tasks do with one downloaded archive: verify it, split its CSV files, write its entries.
 
-Spark has no reader for ZIP bytes, so this is the only code here that runs in Python on executors. It
-imports nothing else from the package and travels with the tasks, so executors need no installation.
-Entries are streamed: memory use follows the compressed size, not the extracted one.
+Spark has no reader for ZIP bytes, so this is the only code here that runs in Python on executors.
+It imports nothing else from the package and travels with the tasks, so executors need no
+installation. Entries are streamed: memory use follows the compressed size, not the extracted one.
 """
 
 from __future__ import annotations
@@ -173,7 +173,7 @@ def _safe_paths(names: Iterable[str]) -> dict[str, str]:
 
 
 def _write(system: fs.FileSystem, opener: Callable[[], BinaryIO], path: str, staging: str) -> dict:
-    """Write a file aside and move it into place, so that a stopped task never leaves half of one."""
+    """Write a file aside and move it into place, so that a stopped task leaves no half file."""
     partial = f"{staging}/{uuid.uuid4().hex}"
     digest, size = hashlib.sha256(), 0
     system.create_dir(staging)

@@ -32,7 +32,7 @@ class LiveTable(abc.ABC):
         self.target = str(target)
 
     def start(self, rows: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Follow the stream at an interval such as ``"1 minute"``, or else until it is caught up."""
+        """Follow the stream at an interval such as ``"1 minute"``, or else until caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         prepared = self.prepare(rows)
         writer = (

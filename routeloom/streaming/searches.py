@@ -15,8 +15,8 @@ _COUNTS = ("search_count", "rejected_count")
 class SearchDemand(LiveTable):
     """Searches per hour and kind, each counted once however often or late it is delivered.
 
-    No lateness is too late, so there is no watermark: the state keeps one small entry per search, on
-    disk and spread over the executors.
+    No lateness is too late, so there is no watermark: the state keeps one small entry per search,
+    on disk and spread over the executors.
     """
 
     def __init__(self, spark: SparkSession, target: str):
@@ -40,4 +40,6 @@ class SearchDemand(LiveTable):
 
     @staticmethod
     def _merge(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("hour_start", "kind").agg(*(F.sum(name).alias(name) for name in _COUNTS))
+        return counts.groupBy("hour_start", "kind").agg(
+            *(F.sum(name).alias(name) for name in _COUNTS)
+        )

@@ -17,13 +17,38 @@ NAMES = [
     *("Rua A", "Rua B", "Rua Ab", "rua a", "Rua 🚏", "Rua Ａ", "a", "", " ", "%", 'x"y,\nz'),
     "Longa " * 50,
 ]
-TERMS = ["praca s", "Praca Sa\n", "rua", "rua ", "ruaa", "Rua 🚌", "b", "_", "\r\n", "Longa " * 49 + "Lonja"]
+TERMS = [
+    "praca s",
+    "Praca Sa\n",
+    "rua",
+    "rua ",
+    "ruaa",
+    "Rua 🚌",
+    "b",
+    "_",
+    "\r\n",
+    "Longa " * 49 + "Lonja",
+]
 NUMBERS = ["1", "01", "2", "SP1", "sp1", "Sv2", "SV9", " SV1", "SP", "", "LECD1", "lécd2", "SPSP1"]
 TYPES = ["regular", "REGULAR", "brt", "brt ", "Frescão", "distrital", ""]
 BAD_TIMES = ["", "7h30", "12:30", "08:61:00", "-1:00:00", "1000:00:00", "1:00:00\n", "１:00:00"]
 PRICES = [Decimal(price) for price in ("0.00", "4.30", "4.35", "15.00", "15.00", "1280.50")]
 AGENCIES = [1, 2, 3, 4, 5, 2**31, -(2**31)]
-CSV_NUMBERS = ["0", "1", "1", " 1 ", "+7", "128", "-128", "2147483648", "9" * 30, "1.5", "x", "\t1", ""]
+CSV_NUMBERS = [
+    "0",
+    "1",
+    "1",
+    " 1 ",
+    "+7",
+    "128",
+    "-128",
+    "2147483648",
+    "9" * 30,
+    "1.5",
+    "x",
+    "\t1",
+    "",
+]
 CSV_PRICES = ["4.3", "4.30", " 4.30", "15", "-0.5", "4,30", "4.301", "123456789", ".5", "NA", ""]
 
 
@@ -36,25 +61,37 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
 
     def table(size: int, **choices: list) -> list[dict]:
         records = [
-            {name: None if rng.random() < 0.08 else rng.choice(pool) for name, pool in choices.items()}
+            {
+                name: None if rng.random() < 0.08 else rng.choice(
+                    pool
+                ) for name, pool in choices.items()
+            }
             for _ in range(size)
         ]
         records += rng.choices(records, k=size // 8)
         places = rng.sample(range(-size, size * 3), len(records))
         return [record | {"line_no": place} for record, place in zip(records, places)]
 
-    times = [f"{h}:{m:02d}:{s:02d}" for h in (0, 5, 6, 23, 24, 26) for m in (0, 20, 59) for s in (0, 59)]
+    times = [
+        f"{h}:{m:02d}:{s:02d}" for h in (0, 5, 6, 23, 24, 26) for m in (0, 20, 59) for s in (0, 59)
+    ]
     times += [" 05:00:00 ", "005:20:00", "100:00:00", *BAD_TIMES]
     flags = [0, 0, 1, 1, 200]
     start = datetime(2025, 3, 9, 1, 59, 59, 999999)
     searches = [
-        record | {"search_id": n, "kind": kind, "searched_at": start + timedelta(minutes=n, microseconds=n % 2)}
+        record | {
+            "search_id": n,
+            "kind": kind,
+            "searched_at": start + timedelta(minutes=n, microseconds=n % 2),
+        }
         for kind, terms, first in (("route", NUMBERS + TERMS[:4], 0), ("stop", NAMES + TERMS, 1000))
         for n, record in enumerate(table(90, term=terms, direction_id=[None, 0, 1, 7]), first)
     ]
     return {
         "agency": table(9, agency_id=AGENCIES[1:], agency_name=NAMES[:4], agency_url=NAMES[-3:]),
-        "calendar": table(7, service_id=ids("C", 5), monday=flags, saturday=flags, sunday=[0, 0, 1]),
+        "calendar": table(
+            7, service_id=ids("C", 5), monday=flags, saturday=flags, sunday=[0, 0, 1]
+        ),
         "fare_attributes": table(9, fare_id=ids("F", 6), price=PRICES, agency_id=AGENCIES),
         "routes": table(
             36,
@@ -109,7 +146,13 @@ def _odd_archive(rng: random.Random, archive_id: int) -> dict:
     files = {file.file_name: _odd_csv(rng, file.required) for file in FEED_FILES.values()}
     side_file = files.pop("itinerario.csv") if rng.random() < 0.7 else None
     entries = [(name, content) for name, content in files.items() if rng.random() < 0.98]
-    strays = [("routes.txt", "stale"), ("docs/", ""), ("../x", "x"), ("/x", "x"), ("é/stops.txt", "")]
+    strays = [
+        ("routes.txt", "stale"),
+        ("docs/", ""),
+        ("../x", "x"),
+        ("/x", "x"),
+        ("é/stops.txt", ""),
+    ]
     content = zipped(rng.sample(strays, 2) + entries)
     # Deliberately damaged downloads: missing, cut off, an error page, and a flipped byte.
     damaged = [None, content[:-30], b"<html>503</html>", content.replace(b"stop_id", b"stop_iD", 1)]

@@ -20,7 +20,13 @@ FIELD = re.compile(r'(?:"((?:[^"]|"")*)"|([^,\r\n]*))(,|\r?\n|\Z)')
 PRICE = re.compile(r" *[+-]?[0-9]{1,8}(\.[0-9]{1,2})? *")
 TIME = re.compile(r" *[0-9]{1,3}:[0-5][0-9]:[0-5][0-9] *")
 INTEGER = re.compile(r" *[+-]?[0-9]+ *")
-LIMITS = {"agency_id": 2**31, "stop_sequence": 2**31, "monday": 128, "sunday": 128, "direction_id": 128}
+LIMITS = {
+    "agency_id": 2**31,
+    "stop_sequence": 2**31,
+    "monday": 128,
+    "sunday": 128,
+    "direction_id": 128,
+}
 
 
 def parse_csv(content: bytes) -> list[list[str]]:
@@ -71,7 +77,9 @@ class Archive:
                     groups[record[key]].append(record)
             return groups
 
-        rules, windows = matching("fare_rules.txt", "route_id"), matching("frequencies.txt", "trip_id")
+        rules, windows = matching("fare_rules.txt", "route_id"), matching(
+            "frequencies.txt", "trip_id"
+        )
         paths = matching("itinerario.csv", "servico")
         return {
             "consorcio": len(self.records("agency.txt")),
@@ -84,7 +92,9 @@ class Archive:
                 * max(1, len({path.get("tipo_rota") for path in paths[route["route_short_name"]]}))
                 for route in self.records("routes.txt")
             ),
-            "viagem": sum(max(1, len(windows[trip["trip_id"]])) for trip in self.records("trips.txt")),
+            "viagem": sum(
+                max(1, len(windows[trip["trip_id"]])) for trip in self.records("trips.txt")
+            ),
             "pontos_de_parada": len(
                 {(call["trip_id"], call["stop_id"]) for call in self.records("stop_times.txt")}
             ),
@@ -164,7 +174,8 @@ def feed_states(archives: list[Archive]):
         state = [None] * 4
         for latest in usable[feed][-1:]:
             sizes = latest.table_sizes()
-            state = latest.id, latest.fetched_at, sizes["pontos_de_onibus"], sizes["pontos_de_parada"]
+            stored = sizes["pontos_de_onibus"], sizes["pontos_de_parada"]
+            state = latest.id, latest.fetched_at, *stored
         yield feed, downloads, downloads - len(usable[feed]), *state
 
 

@@ -25,7 +25,8 @@ F2,4.30,2
 F3,15.00,2
 """,
     # A shared number, a leading zero, and stale fares.
-    "routes.txt": """route_id,route_short_name,route_long_name,route_desc,route_type,agency_id,fare_id
+    "routes.txt": """\
+route_id,route_short_name,route_long_name,route_desc,route_type,agency_id,fare_id
 R1,610,Circular,,700,1,OLD
 R2,610,Noturna,,700,1,
 R3,SP10,Parcial,,700,1,

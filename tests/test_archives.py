@@ -41,7 +41,9 @@ def download(archive_id, feed="town", day=1, changes=None, content=None, side_fi
 
 def archives_of(spark, *downloads):
     table = arrow_table("feed_archives", downloads)
-    return spark.createDataFrame(table).withColumn("fetched_at", F.col("fetched_at").cast("timestamp_ntz"))
+    return spark.createDataFrame(table).withColumn(
+        "fetched_at", F.col("fetched_at").cast("timestamp_ntz")
+    )
 
 
 def files_under(folder: Path) -> dict[str, bytes]:
@@ -59,7 +61,9 @@ def test_unpacking_stays_inside_the_archives_folder(spark, tmp_path):
     accepted = ["docs/notes.gz", "twice", "..hidden", "a b/100%.txt"]
     content = zipped({name: name for name in refused + accepted})
     target = tmp_path / "feeds #1"
-    manifest = unpack_feeds(archives_of(spark, download(5, content=content, side_file=b"s")), target)
+    manifest = unpack_feeds(
+        archives_of(spark, download(5, content=content, side_file=b"s")), target
+    )
 
     statuses = dict(rows(manifest.select("member", "status")))
     assert {name for name, status in statuses.items() if status == "rejected"} == set(refused)
@@ -81,7 +85,9 @@ def test_any_single_damaged_byte_is_survived():
         for flip in (0x01, 0x0C, 0xFF):
             damaged = content[:place] + bytes([content[place] ^ flip]) + content[place + 1 :]
             entries = zip_tasks.open_entries(damaged, None)
-            assert entries is None or all(e().read() in (b"stop_id\nS1\n", b"x") for e in entries.values())
+            assert entries is None or all(
+                e().read() in (b"stop_id\nS1\n", b"x") for e in entries.values()
+            )
 
 
 def test_problems_are_named(spark):
@@ -105,7 +111,9 @@ def test_files_come_typed_or_raw_with_their_places(spark):
     changes = {"fare_attributes.txt": fares, "frequencies.txt": None}
     downloads = Downloads(archives_of(spark, download(1, changes=changes)))
     columns = ["line_no", "fare_id", "price", "agency_id"]
-    raw, typed = (downloads.file("fare_attributes", typed).select(columns) for typed in (False, True))
+    raw, typed = (
+        downloads.file("fare_attributes", typed).select(columns) for typed in (False, True)
+    )
     assert sorted(rows(raw)) == [(1, "NA", "4.3", "007"), (2, None, "4,30", None)]
     assert sorted(rows(typed)) == [(1, "NA", Decimal("4.30"), 7), (2, None, None, None)]
     assert rows(downloads.file("frequencies")) == []
@@ -140,7 +148,9 @@ def test_store_follows_each_feed_on_its_own(spark, town, tmp_path):
         sizes = store.row_counts().select("feed_name", "archive_id", "tarifa", "pontos_de_parada")
         assert sorted(rows(sizes)) == [("north", 3, 1, 0), ("south", 2, 3, 8)]
     assert store.archives().count() == 5
-    assert rows(store.unparsable_values()) == [("north", 3, "fare_attributes.txt", 1, "price", "free")]
+    assert rows(store.unparsable_values()) == [
+        ("north", 3, "fare_attributes.txt", 1, "price", "free")
+    ]
     assert bag(store.table("tarifa").select("feed_name")) == {("north",): 1, ("south",): 3}
     assert rows(lookups.route_itinerary(store.network("south"), "SP10", 0)) == [("Centro", 1)]
     with pytest.raises(KeyError):
@@ -167,7 +177,11 @@ def test_load_that_stops_before_its_ledger_entry_changes_nothing(spark, tmp_path
 def test_registry_ignores_order_batching_and_repeats(spark, odd_dir, tmp_path):
     archives = read_archives(spark, odd_dir)
     registry = MergedTable(spark, tmp_path, history.SIGHTINGS_SCHEMA, history.merge_sightings)
-    for batch in ("hour(fetched_at) >= 3", "hour(fetched_at) <= 1", "hour(fetched_at) IN (1, 2, 3)"):
+    for batch in (
+        "hour(fetched_at) >= 3",
+        "hour(fetched_at) <= 1",
+        "hour(fetched_at) IN (1, 2, 3)",
+    ):
         registry.upsert(history.stop_sightings(archives.where(batch)))
     expected = plain_archives.stop_registry(plain_archives.read(odd_dir))
     assert bag(history.stop_registry(registry.read())) == bag(expected)

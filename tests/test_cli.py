@@ -37,7 +37,9 @@ def test_from_landed_zip_files_to_answers(run, tmp_path):
     landed, tables = tmp_path / "landed", tmp_path / "tables"
     for feed in ("north", "south"):
         (landed / feed).mkdir(parents=True)
-        (landed / feed / "feed.zip").write_bytes(zipped(small_town.files_with({"itinerario.csv": None})))
+        (landed / feed / "feed.zip").write_bytes(
+            zipped(small_town.files_with({"itinerario.csv": None}))
+        )
     (landed / "north" / "itinerario.csv").write_text(small_town.FILES["itinerario.csv"])
     sizes = run("load-archives", landed, tables)
     assert {record["feed_name"]: record["linha"] for record in sizes} == {"north": 8, "south": 7}

@@ -30,22 +30,32 @@ def test_columns_go_by_name_and_only_empty_fields_are_null(spark, tmp_path):
 
 
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
-@pytest.mark.parametrize("names", [["plain", "a,b", 'q"q'], ["plain", "two\nlines", '"\n\n,"\r\nx']])
+@pytest.mark.parametrize(
+    "names", [["plain", "a,b", 'q"q'], ["plain", "two\nlines", '"\n\n,"\r\nx']]
+)
 def test_order_and_content_survive_splitting(spark, tmp_path, names, ending):
     rng = random.Random(3)
     records = [(f"S{n}", rng.choice(names), None, rng.choice(names)) for n in range(2000)]
     content = io.StringIO(newline="")
     csv.writer(content, lineterminator=ending).writerows([STOP_COLUMNS, *records])
     folder = write_csv_files(tmp_path, {"stops.txt": content.getvalue()})
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "0"}):
-        assert rows(read_feed(spark, folder).stops.orderBy("line_no").select(STOP_COLUMNS)) == records
+    with settings(
+        spark, {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "0"}
+    ):
+        assert rows(
+            read_feed(spark, folder).stops.orderBy("line_no").select(STOP_COLUMNS)
+        ) == records
 
 
 @pytest.mark.parametrize(("field", "name"), [("plain", "plain"), ('"two\nlines"', "two\nlines")])
 def test_stray_quotes_join_no_records(spark, tmp_path, field, name):
     stops = f'{",".join(STOP_COLUMNS)}\nS1,5" gauge\nS2,{field}\nS3,6" gauge\n'
     read = read_feed(spark, write_csv_files(tmp_path, {"stops.txt": stops})).stops
-    assert rows(read.orderBy("line_no").select("stop_name")) == [('5" gauge',), (name,), ('6" gauge',)]
+    assert rows(read.orderBy("line_no").select("stop_name")) == [
+        ('5" gauge',),
+        (name,),
+        ('6" gauge',),
+    ]
 
 
 def test_unparsable_values_become_null_and_are_reported(spark, tmp_path):

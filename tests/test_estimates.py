@@ -14,16 +14,22 @@ from tests.support import rows, sql_rows, trip_calling_at, write_tables
 def test_stop_traffic_is_close(spark, data_dir):
     exact = sorted(sql_rows(data_dir, analysis_sql.EXACT_STOP_TRAFFIC))
     estimates = sorted(rows(analysis.approx_stop_traffic(spark, data_dir)))
-    assert estimates == [(stop, *(pytest.approx(n, rel=0.03) for n in counts)) for stop, *counts in exact]
+    assert estimates == [
+        (stop, *(pytest.approx(n, rel=0.03) for n in counts)) for stop, *counts in exact
+    ]
 
 
 def test_duration_quantiles_have_the_right_ranks(spark, data_dir):
     exact = dict(sql_rows(data_dir, analysis_sql.SORTED_AGENCY_DURATIONS))
     estimates = rows(analysis.approx_trip_durations(spark, data_dir))
-    assert {row[:2] for row in estimates} == {(agency, len(found)) for agency, found in exact.items()}
+    assert {row[:2] for row in estimates} == {
+        (agency, len(found)) for agency, found in exact.items()
+    }
     for agency, count, *quantiles in estimates:
         for share, value in zip((0.5, 0.9, 0.99), quantiles):
-            ranks = range(bisect.bisect_left(exact[agency], value), bisect.bisect(exact[agency], value))
+            ranks = range(
+                bisect.bisect_left(exact[agency], value), bisect.bisect(exact[agency], value)
+            )
             assert min(abs(rank + 1 - share * count) for rank in ranks) <= 0.005 * count + 1
 
 
@@ -31,10 +37,15 @@ def test_route_types(spark, data_dir, tmp_path):
     listed = defaultdict(set)
     for number, kind in sql_rows(data_dir, "SELECT servico, lower(tipo_rota) FROM itinerario"):
         listed[number] |= {kind} & set(ROUTE_TYPES)
-    numbers = {number for (number,) in sql_rows(data_dir, "SELECT route_short_name FROM routes")} - {None}
+    numbers = {
+        number for (number,) in sql_rows(data_dir, "SELECT route_short_name FROM routes")
+    } - {None}
     predictions = rows(learning.predict_route_type(spark, data_dir, tmp_path))
     assert sorted(row[:2] for row in predictions) == [
-        (number, min(listed[number]) if len(listed[number]) == 1 else None) for number in sorted(numbers)
+        (
+            number,
+            min(listed[number]) if len(listed[number]) == 1 else None,
+        ) for number in sorted(numbers)
     ]
     assert all(predicted in ROUTE_TYPES for _, _, predicted in predictions)
 
@@ -57,8 +68,12 @@ def test_trip_durations(spark, data_dir, tmp_path):
     timed = np.array([row[1:] for row in predictions if row[1] is not None])
     if len(timed):
         scheduled, predicted = timed.T
-        error, naive = (np.abs(scheduled - guess).mean() for guess in (predicted, np.median(scheduled)))
-        assert rows(spark.read.parquet(f"{tmp_path}/errors")) == [pytest.approx((len(timed), error, naive))]
+        error, naive = (
+            np.abs(scheduled - guess).mean() for guess in (predicted, np.median(scheduled))
+        )
+        assert rows(spark.read.parquet(f"{tmp_path}/errors")) == [
+            pytest.approx((len(timed), error, naive))
+        ]
         assert len(timed) < 1000 or error <= 0.4 * naive
 
 
@@ -70,7 +85,10 @@ def test_a_rows_own_label_does_not_reach_its_prediction(spark, tmp_path):
             routes=[{"route_id": n, "route_short_name": n} for n in names],
             fare_rules=[{"route_id": n, "fare_id": n} for n in names],
             itinerario=[
-                {"servico": n, "tipo_rota": ROUTE_TYPES[int(n) % 2] if int(n) else first_type} for n in names
+                {
+                    "servico": n,
+                    "tipo_rota": ROUTE_TYPES[int(n) % 2] if int(n) else first_type,
+                } for n in names
             ],
             trips=[{"trip_id": n, "route_id": n} for n in names],
             stop_times=[c for n in names for c in trip_calling_at(n, "abc", int(n) or first_pace)],
@@ -91,7 +109,9 @@ def test_schedule_clusters(spark, data_dir):
     for route, _, hour in sql_rows(data_dir, starts):
         hours[route][hour] += 1
     found = sorted(rows(learning.cluster_route_schedules(spark, data_dir)))
-    assert [row[:2] for row in found] == sorted((r, n.sum()) for r, n in hours.items() if n.sum() >= 5)
+    assert [row[:2] for row in found] == sorted(
+        (r, n.sum()) for r, n in hours.items() if n.sum() >= 5
+    )
     clusters = np.array([cluster for _, _, cluster in found])
     assert set(clusters) <= {0, 1, 2, 3}
 
@@ -101,4 +121,6 @@ def test_schedule_clusters(spark, data_dir):
         centres = np.array([profiles[clusters == cluster].mean(axis=0) for cluster in range(4)])
         distances = ((profiles[:, None] - centres) ** 2).sum(axis=2)
         assert (distances.argmin(axis=1) == clusters).mean() >= 0.95
-        assert ((profiles - centres[clusters]) ** 2).sum() <= 0.85 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
+        assert ((profiles - centres[clusters]) ** 2).sum() <= 0.85 * (
+            (profiles - profiles.mean(axis=0)) ** 2
+        ).sum()

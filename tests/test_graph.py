@@ -12,7 +12,11 @@ def test_deep_chains_dangling_parents_and_cycles(spark, tmp_path):
     parents |= {"orphan": "nowhere", "child": "orphan", "self": "self", "tail": "c0", "tip": "tail"}
     parents |= {f"c{n}": f"c{(n + 1) % 4}" for n in range(4)}
     stops = [{"stop_id": stop, "parent_station": parent} for stop, parent in parents.items()]
-    roots = {stop: rest for stop, *rest in rows(graph.station_roots(spark, write_tables(tmp_path, stops=stops)))}
+    roots = {
+        stop: rest for stop, *rest in rows(
+            graph.station_roots(spark, write_tables(tmp_path, stops=stops))
+        )
+    }
     expected = {stop: ["cycle", None, None] for stop in parents}
     expected |= {f"d{n}": ["ok", "d0", n] for n in range(70)}
     expected |= {"orphan": ["dangling", "orphan", 0], "child": ["dangling", "orphan", 1]}
@@ -20,7 +24,9 @@ def test_deep_chains_dangling_parents_and_cycles(spark, tmp_path):
 
 
 def test_a_long_chain_of_trips_is_one_component(spark, tmp_path):
-    calls = [call for n in range(300) for call in trip_calling_at(f"T{n}", [f"s{n:03}", f"s{n + 1:03}"])]
+    calls = [
+        call for n in range(300) for call in trip_calling_at(f"T{n}", [f"s{n:03}", f"s{n + 1:03}"])
+    ]
     calls += trip_calling_at("village", ["v2", "v1", "v2"]) + trip_calling_at("lone", ["w"])
     found = rows(graph.network_components(spark, write_tables(tmp_path, stop_times=calls)))
     chain = [(f"s{n:03}", "s000", 301) for n in range(301)]
@@ -28,8 +34,12 @@ def test_a_long_chain_of_trips_is_one_component(spark, tmp_path):
 
 
 def test_rides_go_forwards_only(spark, tmp_path):
-    calls = [call for n in range(6) for call in trip_calling_at(f"T{n}", [f"x{n}", f"s{n}", f"s{n + 1}"])]
-    rides = dict(rows(graph.rides_from_hub(spark, write_tables(tmp_path, stop_times=calls), origin="s0")))
+    calls = [
+        call for n in range(6) for call in trip_calling_at(f"T{n}", [f"x{n}", f"s{n}", f"s{n + 1}"])
+    ]
+    rides = dict(
+        rows(graph.rides_from_hub(spark, write_tables(tmp_path, stop_times=calls), origin="s0"))
+    )
     assert rides == {f"s{n}": n for n in range(7)} | {f"x{n}": None for n in range(6)}
 
 
@@ -37,8 +47,13 @@ def test_many_quick_hops_beat_one_slow_one(spark, tmp_path):
     stops = [f"s{n}" for n in range(25)]
     calls = trip_calling_at("local", stops) + trip_calling_at("slow", ["s0", "s24", "end"], 30)
     calls += trip_calling_at("instant", ["end", "twin", "end"], 0)
-    times = dict(rows(graph.travel_time_from_hub(spark, write_tables(tmp_path, stop_times=calls), "s0")))
-    assert times == {stop: 60 * n for n, stop in enumerate(stops)} | {"end": 54 * 60, "twin": 54 * 60}
+    times = dict(
+        rows(graph.travel_time_from_hub(spark, write_tables(tmp_path, stop_times=calls), "s0"))
+    )
+    assert times == {stop: 60 * n for n, stop in enumerate(stops)} | {
+        "end": 54 * 60,
+        "twin": 54 * 60,
+    }
 
 
 def test_importance_solves_the_pagerank_equations(spark, data_dir):
@@ -51,6 +66,8 @@ def test_importance_solves_the_pagerank_equations(spark, data_dir):
         for a, b in links:
             moves[index[b], index[a]] = 1
         moves[:, moves.sum(axis=0) == 0] = 1
-        exact = np.linalg.solve(np.eye(size) - 0.85 * moves / moves.sum(axis=0), np.full(size, 0.15 / size))
+        exact = np.linalg.solve(
+            np.eye(size) - 0.85 * moves / moves.sum(axis=0), np.full(size, 0.15 / size)
+        )
         assert np.abs(exact - [scores[stop] for stop in index]).sum() < 1e-6
         assert sum(scores.values()) == pytest.approx(1, abs=1e-12)

@@ -1,4 +1,4 @@
-"""Every job that SQL can state gives exactly the rows of that SQL, on ordinary, odd and no input."""
+"""Every job that SQL can state gives exactly that SQL's rows, on ordinary, odd and no input."""
 
 import pytest
 

@@ -8,14 +8,18 @@ import pytest
 from routeloom.operators import overlap
 from routeloom.plans import analysis, analysis_sql, searches, searches_sql
 from routeloom.sources.parquet import read_parquet_feed
-from tests.support import assert_matches_sql, bag, rows, trip_calling_at, write_tables
+from tests.support import assert_matches_sql, bag, trip_calling_at, write_tables
 
 
 def one_trip_per_route(folder, stops_by_route: dict[str, list[str]]) -> str:
     return write_tables(
         folder,
         trips=[{"trip_id": route, "route_id": route} for route in stops_by_route],
-        stop_times=[call for route, stops in stops_by_route.items() for call in trip_calling_at(route, stops)],
+        stop_times=[
+            call for route, stops in stops_by_route.items() for call in trip_calling_at(
+                route, stops
+            )
+        ],
     )
 
 
@@ -51,26 +55,34 @@ def test_transfer_counts_do_not_depend_on_what_counts_as_a_hub(
     monkeypatch.setattr(overlap, "HUB_DEGREE", degree)
     monkeypatch.setattr(overlap, "SIGNATURE_LENGTH", length)
     folder = one_trip_per_route(tmp_path, families)
-    assert_matches_sql(analysis.route_transfer_counts(spark, folder), folder, analysis_sql.ROUTE_TRANSFER_COUNTS)
+    assert_matches_sql(
+        analysis.route_transfer_counts(spark, folder), folder, analysis_sql.ROUTE_TRANSFER_COUNTS
+    )
 
 
 def test_a_terminal_with_billions_of_pairs_is_counted_without_listing_them(spark, tmp_path):
     count = 60_000
-    folder = one_trip_per_route(tmp_path, {f"R{n}": ["terminal", f"s{n // 2}"] for n in range(count)})
+    folder = one_trip_per_route(
+        tmp_path, {f"R{n}": ["terminal", f"s{n // 2}"] for n in range(count)}
+    )
     counts = analysis.route_transfer_counts(spark, folder).drop("route_id")
     assert bag(counts) == {(2, 2, count - 1): count}
     assert analysis.similar_routes(spark, folder).count() == count // 2
 
 
 def test_suggestions_cover_every_edit_at_every_place(spark, tmp_path, as_if_large):
-    words = ["".join(letters) for size in range(1, 9) for letters in itertools.product("a🚌", repeat=size)]
+    words = [
+        "".join(letters) for size in range(1, 9) for letters in itertools.product("a🚌", repeat=size)
+    ]
     random.Random(6).shuffle(words)
     folder = write_tables(
         tmp_path,
         stops=[{"stop_id": word, "stop_name": word} for word in words[::2]],
         searches=[{"search_id": n, "kind": "stop", "term": word} for n, word in enumerate(words)],
     )
-    assert_matches_sql(searches.suggest_stop_names(spark, folder), folder, searches_sql.STOP_NAME_SUGGESTIONS)
+    assert_matches_sql(
+        searches.suggest_stop_names(spark, folder), folder, searches_sql.STOP_NAME_SUGGESTIONS
+    )
 
 
 def test_suggestions_read_long_texts_to_their_end(spark, tmp_path):
@@ -81,7 +93,9 @@ def test_suggestions_read_long_texts_to_their_end(spark, tmp_path):
         stops=[{"stop_name": name}],
         searches=[{"search_id": n, "kind": "stop", "term": term} for n, term in enumerate(terms)],
     )
-    assert bag(searches.suggest_stop_names(spark, folder)) == bag((term, name, 1, 0) for term in terms[:3])
+    assert bag(searches.suggest_stop_names(spark, folder)) == bag(
+        (term, name, 1, 0) for term in terms[:3]
+    )
 
 
 def test_nearest_stop_at_the_pole_the_date_line_and_in_a_crowd(spark, tmp_path):
@@ -94,7 +108,15 @@ def test_nearest_stop_at_the_pole_the_date_line_and_in_a_crowd(spark, tmp_path):
     positions += [(near(-17, 0.01), near(0, 0.01) % 360 - 180) for _ in range(60)]
     for spread in (1e-2, 1e-4, 1e-6):
         positions += [(near(-23, spread), near(-43, spread)) for _ in range(400)]
-    stops = [{"stop_id": f"s{n}", "stop_lat": lat, "stop_lon": lon} for n, (lat, lon) in enumerate(positions)]
+    stops = [
+        {
+            "stop_id": f"s{n}",
+            "stop_lat": lat,
+            "stop_lon": lon,
+        } for n, (lat, lon) in enumerate(positions)
+    ]
     served = trip_calling_at("T", [stop["stop_id"] for stop in stops[::2]])
     folder = write_tables(tmp_path, stops=stops, stop_times=served)
-    assert_matches_sql(analysis.nearest_served_stop(spark, folder), folder, analysis_sql.NEAREST_SERVED_STOP)
+    assert_matches_sql(
+        analysis.nearest_served_stop(spark, folder), folder, analysis_sql.NEAREST_SERVED_STOP
+    )

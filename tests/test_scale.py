@@ -23,7 +23,9 @@ def largest_share(frame) -> float:
 @pytest.fixture(scope="module")
 def sides(spark):
     keys = ["hot"] * 60 + [None] * 20 + ["alone"] * 12 + ["a", "b", "b"]
-    skewed = spark.createDataFrame([(key, 1, n % 2) for n, key in enumerate(keys)], "k string, j int, x int")
+    skewed = spark.createDataFrame(
+        [(key, 1, n % 2) for n, key in enumerate(keys)], "k string, j int, x int"
+    )
     partners = [("hot", 1, 1), ("hot", 1, 2), ("hot", 2, 3), (None, 1, 4), ("b", 1, 5), ("c", 1, 6)]
     return skewed, spark.createDataFrame(partners, "k string, j int, y int")
 
@@ -43,7 +45,9 @@ def test_salted_join_equals_a_plain_join(sides, as_if_large, how):
 def test_keys_beyond_the_hot_list_still_join(sides, as_if_large, monkeypatch):
     monkeypatch.setattr(skew, "MAX_HOT_KEYS", 1)
     skewed, other = sides
-    assert bag(skew.salted_join(skewed, other, ["k", "j"], "left")) == bag(skewed.join(other, ["k", "j"], "left"))
+    assert bag(skew.salted_join(skewed, other, ["k", "j"], "left")) == bag(
+        skewed.join(other, ["k", "j"], "left")
+    )
 
 
 @pytest.mark.parametrize("hot_key", ["0", "NULL"])
@@ -57,7 +61,9 @@ def test_salted_join_spreads_a_key_with_half_of_the_rows(spark, hot_key):
 
 
 def test_repeat_rows_numbers_and_spreads_the_copies(spark, as_if_large):
-    counted = spark.createDataFrame([("a", 0), ("b", 1), (None, 5), ("c", 1001)], "k string, n bigint")
+    counted = spark.createDataFrame(
+        [("a", 0), ("b", 1), (None, 5), ("c", 1001)], "k string, n bigint"
+    )
     repeated = skew.repeat_rows(counted, "n", "copy")
     assert bag(repeated) == bag((key, copy + 1) for key, n in rows(counted) for copy in range(n))
     assert largest_share(repeated) < 0.25
@@ -67,16 +73,33 @@ def test_repeat_rows_numbers_and_spreads_the_copies(spark, as_if_large):
 def test_with_next_equals_lead(spark, span):
     rng = random.Random(1)
     starts = {"a": -20, "b": 0, "c": 40}
-    data = [(k, n, rng.choice([None, n])) for k, low in starts.items() for n in rng.sample(range(low, 90), 15)]
+    data = [
+        (
+            k,
+            n,
+            rng.choice([None, n]),
+        ) for k, low in starts.items() for n in rng.sample(range(low, 90), 15)
+    ]
     frame = spark.createDataFrame(data, "k string, n int, v int")
-    plain = frame.withColumn("next", F.lead(F.struct("v")).over(Window.partitionBy("k").orderBy("n")))
+    plain = frame.withColumn(
+        "next", F.lead(F.struct("v")).over(Window.partitionBy("k").orderBy("n"))
+    )
     shown = ["k", "n", F.isnull("next"), "next.v"]
-    assert bag(ordered.with_next(frame, ["k"], ["n"], span, ["v"]).select(shown)) == bag(plain.select(shown))
+    assert bag(
+        ordered.with_next(frame, ["k"], ["n"], span, ["v"]).select(shown)
+    ) == bag(plain.select(shown))
 
 
 def test_total_before_equals_a_running_sum(spark):
     rng = random.Random(2)
-    data = [(rng.choice(["a", "b", None]), rng.choice([1, 2, 3, None]), n, rng.randrange(4)) for n in range(80)]
+    data = [
+        (
+            rng.choice(["a", "b", None]),
+            rng.choice([1, 2, 3, None]),
+            n,
+            rng.randrange(4),
+        ) for n in range(80)
+    ]
     frame = spark.createDataFrame(data, "k string, block int, n int, amount int")
     running = F.sum("amount").over(Window.partitionBy("k").orderBy("block", "n")) - F.col("amount")
     blocked = ordered.with_total_before(frame, ["k"], ["block"], ["n"], F.col("amount"))
@@ -87,7 +110,9 @@ def test_run_together_keeps_the_job_group_and_raises_failures(spark):
     context = spark.sparkContext
     context.setLocalProperty("spark.jobGroup.id", "together")
     try:
-        groups = batches.run_together(spark, lambda _: context.getLocalProperty("spark.jobGroup.id"), "ab")
+        groups = batches.run_together(
+            spark, lambda _: context.getLocalProperty("spark.jobGroup.id"), "ab"
+        )
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     assert groups == {"a": "together", "b": "together"}

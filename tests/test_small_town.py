@@ -43,7 +43,9 @@ def test_rules_replace_fares_and_the_side_file_replaces_types(town):
 
 
 def test_preview_follows_file_order_and_wraps_times(town_feed):
-    preview = normalize.preview_trips(town_feed, 4).select("row_no", "id_viagem", "hora_inicio", "hora_fim")
+    preview = normalize.preview_trips(town_feed, 4).select(
+        "row_no", "id_viagem", "hora_inicio", "hora_fim"
+    )
     assert rows(preview) == [
         (1, "T1", "05:07", "09:00"),
         (2, "T1", "23:30", "01:10"),
@@ -136,7 +138,10 @@ def test_gaps_in_the_network(town):
     assert rows(coverage.inactive_route_count(town)) == [(3,)]
     assert dict(rows(coverage.route_status_counts(town))) == {"Ativa": 4, "Inativa": 2}
     labels = ("Com viagem", "Sem viagem")
-    assert dict(rows(coverage.stop_status_counts(town, labels))) == {"Com viagem": 4, "Sem viagem": 1}
+    assert dict(rows(coverage.stop_status_counts(town, labels))) == {
+        "Com viagem": 4,
+        "Sem viagem": 1,
+    }
 
 
 def test_totals(town):
@@ -146,7 +151,11 @@ def test_totals(town):
     assert rows(reports.routes_per_fare(town)) == [(4.3, 4), (15.0, 1)]
     assert rows(reports.average_fare(town)) == [(pytest.approx(23.6 / 3, rel=1e-14),)]
     by_type = rows(reports.fares_by_route_type(town))
-    assert sorted(by_type[:2]) + by_type[2:] == [("Especial", 4.3), ("Regular", 4.3), ("Frescão", 15.0)]
+    assert sorted(by_type[:2]) + by_type[2:] == [
+        ("Especial", 4.3),
+        ("Regular", 4.3),
+        ("Frescão", 15.0),
+    ]
 
 
 def test_audits(town):

@@ -18,7 +18,11 @@ from tests.support import arrow_table, assert_matches_sql, bag, duck, rows, writ
 
 
 def json_records(folder: Path) -> list[dict]:
-    return [json.loads(line) for file in folder.glob("*.json") for line in file.read_bytes().splitlines()]
+    return [
+        json.loads(line) for file in folder.glob(
+            "*.json"
+        ) for line in file.read_bytes().splitlines()
+    ]
 
 
 @pytest.fixture
@@ -47,7 +51,9 @@ def test_reload_replaces_every_row(spark, warehouse, odd_dir):
 
 def test_reload_checks_its_inputs_before_replacing_anything(spark, warehouse, tmp_path):
     broken = write_tables(tmp_path / "broken")
-    pq.write_table(arrow_table("stop_times", []).drop_columns("stop_id"), f"{broken}/stop_times.parquet")
+    pq.write_table(
+        arrow_table("stop_times", []).drop_columns("stop_id"), f"{broken}/stop_times.parquet"
+    )
     with pytest.raises(ValueError, match="stop_times.stop_id"):
         loading.refresh_network(spark, broken, warehouse.location)
     assert dict(rows(warehouse.row_counts())) == small_town.ROW_COUNTS
@@ -67,7 +73,11 @@ def test_constrained_load_passes_the_audits_and_loses_no_row(spark, city_dir, od
     loading.load_with_constraints(spark, city_dir, tmp_path)
     loading.load_with_constraints(spark, odd_dir, tmp_path)
     net = Warehouse(spark, tmp_path).network()
-    for audit in (integrity.check_primary_keys, integrity.check_unique_names, integrity.check_foreign_keys):
+    for audit in (
+        integrity.check_primary_keys,
+        integrity.check_unique_names,
+        integrity.check_foreign_keys,
+    ):
         assert rows(audit(net)) == []
     for name, sql in tables_sql.NETWORK.items():
         quarantined = spark.read.parquet(str(tmp_path / "quarantine" / name)).drop("outcome")
@@ -76,7 +86,9 @@ def test_constrained_load_passes_the_audits_and_loses_no_row(spark, city_dir, od
 
 def test_invalid_times_are_reported(spark, tmp_path):
     windows = [{"trip_id": "T", "start_time": "7h30"}, {"start_time": "7:30:00", "end_time": ""}]
-    tables.build_trips(spark, write_tables(tmp_path / "in", frequencies=windows), tmp_path / "report")
+    tables.build_trips(
+        spark, write_tables(tmp_path / "in", frequencies=windows), tmp_path / "report"
+    )
     report = spark.read.parquet(str(tmp_path / "report"))
     assert sorted(rows(report)) == [(1, "T", "start_time", "7h30"), (2, None, "end_time", "")]
 
@@ -102,12 +114,16 @@ def test_bad_sql_raises(town, query):
 
 
 def test_statements_change_the_stored_table(spark, warehouse):
-    unused = "id_tarifa NOT IN (SELECT fk_id_tarifa FROM linha WHERE numero_linha IN ('610', '007'))"
+    unused = "id_tarifa NOT IN (SELECT fk_id_tarifa FROM linha WHERE id_linha IN ('R1', 'R6'))"
     run_statement(warehouse, Insert("tarifa", "SELECT 1 AS valor"))
     run_statement(warehouse, Delete("tarifa", unused))
     raised = {"valor": "valor + :rise", "id_tarifa": "concat(id_tarifa, '@', valor)"}
-    run_statement(warehouse, Update("tarifa", raised, "id_tarifa = :fare"), rise=Decimal("0.40"), fare="F1")
-    expected = bag([("F1@4.30", Decimal("4.70")), ("F3", Decimal("15.00")), (None, Decimal("1.00"))])
+    run_statement(
+        warehouse, Update("tarifa", raised, "id_tarifa = :fare"), rise=Decimal("0.40"), fare="F1"
+    )
+    expected = bag(
+        [("F1@4.30", Decimal("4.70")), ("F3", Decimal("15.00")), (None, Decimal("1.00"))]
+    )
     assert bag(warehouse.read("tarifa")) == expected
     assert bag(spark.table(f"{warehouse.database}.tarifa")) == expected
 
@@ -126,7 +142,9 @@ def test_failed_statements_leave_the_table_as_it_was(warehouse):
 
 
 def test_catalogue_stores_every_answer_in_full(spark, town, odd_dir, tmp_path):
-    assert rows(catalogue.store_answers(town, f"{tmp_path}/answers", ["route_fare"])) == [("route_fare", 5)]
+    assert rows(
+        catalogue.store_answers(town, f"{tmp_path}/answers", ["route_fare"])
+    ) == [("route_fare", 5)]
     publishing.run_query_catalogue(spark, odd_dir, tmp_path)
     for name, sql in publishing_sql.CATALOGUE_ANSWERS.items():
         assert_matches_sql(spark.read.parquet(f"{tmp_path}/answers/{name}"), odd_dir, sql)
