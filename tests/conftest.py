@@ -1,8 +1,10 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from routeloom.operators import calls, nearby, overlap, spelling
@@ -71,6 +73,26 @@ def data_dir(request) -> str:
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture(scope="session")
+def finished_jobs() -> dict[tuple, Future]:
+    return {}
+
+
+@pytest.fixture
+def result(request, spark, finished_jobs, data_dir, job) -> pa.Table:
+    """What ``job`` returns for ``data_dir``, or its error.
+
+    Small jobs leave most cores idle, so the first test to ask runs all selected jobs side by side.
+    """
+    if (job, data_dir) not in finished_jobs:
+        asking = (item for item in request.session.items if "result" in item.fixturenames)
+        with ThreadPoolExecutor(6) as pool:
+            for each in dict.fromkeys(item.callspec.params["job"] for item in asking):
+                future = pool.submit(lambda run=each: run(spark, data_dir).toArrow())
+                finished_jobs[each, data_dir] = future
+    return finished_jobs[job, data_dir].result()
+
+
 @pytest.fixture(scope="session")
 def town_folder(tmp_path_factory) -> str:
     return small_town.write_csv_files(tmp_path_factory.mktemp("town"))

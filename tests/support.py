@@ -78,24 +78,25 @@ def sql_rows(data_dir: str, sql: str) -> list[tuple]:
         return connection.sql(sql).fetchall()
 
 
-def rows(frame: DataFrame) -> list[tuple]:
+def rows(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows of a result, in its order."""
-    return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
+    table = result.toArrow() if isinstance(result, DataFrame) else result
+    return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
-def bag(result: DataFrame | Iterable[tuple]) -> Counter:
+def bag(result: DataFrame | pa.Table | Iterable[tuple]) -> Counter:
     """Rows without their order, with floats cut to nine digits."""
-    found = rows(result) if isinstance(result, DataFrame) else result
+    found = rows(result) if isinstance(result, DataFrame | pa.Table) else result
     return Counter(
         tuple(float(f"{value:.9g}") if isinstance(value, float) else value for value in row)
         for row in found
     )
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, data_dir: str, sql: str) -> None:
     with duck(data_dir) as connection:
         expected = connection.sql(sql)
-        assert result.columns == expected.columns
+        assert result.schema.names == expected.columns
         assert bag(result) == bag(expected.fetchall())
 
 

@@ -51,8 +51,8 @@ def files_under(folder: Path) -> dict[str, bytes]:
 
 
 @pytest.mark.parametrize("job", BRUTE_FORCE)
-def test_job_matches_plain_python(spark, data_dir, job):
-    assert bag(job(spark, data_dir)) == bag(BRUTE_FORCE[job](plain_archives.read(data_dir)))
+def test_job_matches_plain_python(data_dir, job, result):
+    assert bag(result) == bag(BRUTE_FORCE[job](plain_archives.read(data_dir)))
 
 
 def test_unpacking_stays_inside_the_archives_folder(spark, tmp_path):

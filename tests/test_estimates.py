@@ -11,17 +11,19 @@ from routeloom.plans import analysis, analysis_sql, learning
 from tests.support import rows, sql_rows, trip_calling_at, write_tables
 
 
-def test_stop_traffic_is_close(spark, data_dir):
+@pytest.mark.parametrize("job", [analysis.approx_stop_traffic])
+def test_stop_traffic_is_close(data_dir, result):
     exact = sorted(sql_rows(data_dir, analysis_sql.EXACT_STOP_TRAFFIC))
-    estimates = sorted(rows(analysis.approx_stop_traffic(spark, data_dir)))
+    estimates = sorted(rows(result))
     assert estimates == [
         (stop, *(pytest.approx(n, rel=0.03) for n in counts)) for stop, *counts in exact
     ]
 
 
-def test_duration_quantiles_have_the_right_ranks(spark, data_dir):
+@pytest.mark.parametrize("job", [analysis.approx_trip_durations])
+def test_duration_quantiles_have_the_right_ranks(data_dir, result):
     exact = dict(sql_rows(data_dir, analysis_sql.SORTED_AGENCY_DURATIONS))
-    estimates = rows(analysis.approx_trip_durations(spark, data_dir))
+    estimates = rows(result)
     assert {row[:2] for row in estimates} == {
         (agency, len(found)) for agency, found in exact.items()
     }
@@ -99,7 +101,8 @@ def test_a_rows_own_label_does_not_reach_its_prediction(spark, tmp_path):
     assert predict("frescao", 1) == pytest.approx(predict("distrital", 170))
 
 
-def test_schedule_clusters(spark, data_dir):
+@pytest.mark.parametrize("job", [learning.cluster_route_schedules])
+def test_schedule_clusters(data_dir, result):
     hours = defaultdict(lambda: np.zeros(24))
     starts = f"""
         SELECT DISTINCT route_id, trip_id, first_departure // 3600 % 24
@@ -108,7 +111,7 @@ def test_schedule_clusters(spark, data_dir):
     """
     for route, _, hour in sql_rows(data_dir, starts):
         hours[route][hour] += 1
-    found = sorted(rows(learning.cluster_route_schedules(spark, data_dir)))
+    found = sorted(rows(result))
     assert [row[:2] for row in found] == sorted(
         (r, n.sum()) for r, n in hours.items() if n.sum() >= 5
     )

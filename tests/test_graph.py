@@ -56,10 +56,11 @@ def test_many_quick_hops_beat_one_slow_one(spark, tmp_path):
     }
 
 
-def test_importance_solves_the_pagerank_equations(spark, data_dir):
+@pytest.mark.parametrize("job", [graph.stop_importance])
+def test_importance_solves_the_pagerank_equations(data_dir, result):
     links = [(a, b) for a, b, _ in sql_rows(data_dir, graph_sql.LINKS)]
     index = {stop: n for n, stop in enumerate(sorted({stop for link in links for stop in link}))}
-    scores = dict(rows(graph.stop_importance(spark, data_dir)))
+    scores = dict(rows(result))
     assert scores.keys() == index.keys()
     if size := len(index):
         moves = np.zeros((size, size))

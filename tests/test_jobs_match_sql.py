@@ -118,5 +118,5 @@ STATED_IN_SQL = {
 
 
 @pytest.mark.parametrize("job", STATED_IN_SQL)
-def test_job_matches_its_sql(spark, data_dir, job):
-    assert_matches_sql(job(spark, data_dir), data_dir, STATED_IN_SQL[job])
+def test_job_matches_its_sql(data_dir, job, result):
+    assert_matches_sql(result, data_dir, STATED_IN_SQL[job])
