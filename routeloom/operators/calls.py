@@ -65,32 +65,24 @@ def stops_of(feed: Feed, trips: DataFrame) -> DataFrame:
 
 def check_trip_sequences(feed: Feed) -> DataFrame:
     """Trips with under two calls, skipped rows, revisits, or times that run backwards."""
-    # Rows that cannot be calls gather at a null position, so that one pass counts them too.
-    position = F.when(filled("stop_id"), F.col("stop_sequence")).alias("stop_sequence")
-    calls = (
-        cluster_by(feed.stop_times.where(filled("trip_id")), "trip_id")
-        .groupBy("trip_id", position)
-        .agg(
-            F.count("*").alias("listed"),
-            F.min_by("stop_id", "line_no").alias("stop_id"),
-            service_time(F.min_by("departure_time", "line_no")).alias("departure"),
-        )
-        .withColumn("is_call", filled("stop_sequence"))
-        .withColumn("is_timed", filled("stop_sequence", "departure"))
-        .fillna({"stop_sequence": 0})
-    )
-    call_count = F.count_if("is_call")
-    distinct_stops = F.count_distinct(F.when(F.col("is_call"), F.col("stop_id")))
-    goes_back = F.col("is_timed") & (F.col("next.departure") < F.col("departure"))
-    return (
+    # Timed calls are ordered among themselves, so that a missing time hides no step backwards.
+    calls = trip_calls(feed).withColumn("is_timed", filled("departure"))
+    goes_back = F.col("next.departure") < F.col("departure")
+    kept = (
         _with_next_call(calls, ["trip_id", "is_timed"], ["departure"])
         .groupBy("trip_id")
         .agg(
-            call_count.alias("call_count"),
-            (F.sum("listed") - call_count).alias("skipped_rows"),
-            (call_count - distinct_stops).alias("revisits"),
+            F.count("*").alias("call_count"),
+            (F.count("*") - F.count_distinct("stop_id")).alias("revisits"),
             F.count_if(goes_back).alias("backward_steps"),
         )
+    )
+    listed = feed.stop_times.where(filled("trip_id")).groupBy("trip_id").count()
+    skipped_rows = (F.col("count") - F.col("call_count")).alias("skipped_rows")
+    return (
+        listed.join(kept, "trip_id", "left")
+        .fillna(0)
+        .select("trip_id", "call_count", skipped_rows, "revisits", "backward_steps")
         .where("call_count < 2 OR skipped_rows + revisits + backward_steps > 0")
     )
 

@@ -214,9 +214,10 @@ def _propagate(
 def _contract(edges: DataFrame) -> DataFrame:
     """For each ``node`` of the edges ``a`` to ``b``, the one ``leader`` of its component.
 
-    Every pass merges each node into its neighbour with the lowest hash, which removes a constant
-    share of the nodes whatever the shape of the graph (Bögeholz, Brand and Todor, "In-database
-    Connected Component Analysis", 2020). No two node numbers have the same 64-bit hash.
+    Every pass merges each node into its neighbour with the lowest hash, and on into that one's,
+    which removes a constant share of the nodes whatever the shape of the graph (Bögeholz, Brand and
+    Todor, "In-database Connected Component Analysis", 2020). No two node numbers have the same
+    64-bit hash.
     """
     merges = []
     for seed in itertools.count():
@@ -224,6 +225,7 @@ def _contract(edges: DataFrame) -> DataFrame:
         lower = F.when(rank["a"] < rank["b"], F.col("a")).otherwise(F.col("b"))
         offers = edges.select(lower.alias("leader"), F.explode(F.array("a", "b")).alias("node"))
         leaders = offers.groupBy("node").agg(F.min_by("leader", rank["leader"]).alias("leader"))
+        leaders = materialize(_follow(leaders, "leader", leaders))
         merged = _follow(_follow(edges, "a", leaders), "b", leaders, measured_on=edges)
         left = merged.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         edges, remaining = materialize_measured(left.where("a != b").distinct(), F.count("*"))

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+_SPARK_OUTPUT = "{part-*,_*,.*.crc,.spark-staging-*}"
+
 
 class Folder:
     """A path, with the few metadata operations that Spark's readers and writers do not offer."""
@@ -34,16 +38,27 @@ class Folder:
         """Put an empty file of that name in the folder."""
         self._system.create(self._location.suffix(f"/{marker}")).close()
 
-    def marked_children(self, marker: str) -> list[str]:
-        """Names of the subfolders that hold the marker."""
-        found = self._system.globStatus(self._location.suffix(f"/*/{marker}")) or ()
-        return sorted(status.getPath().getParent().getName() for status in found)
+    def find(self, pattern: str) -> list[str]:
+        """The paths below the folder that match a glob pattern, relative to it and sorted."""
+        prefix = f"{self.uri}/"
+        return sorted(f.getPath().toString().removeprefix(prefix) for f in self._glob(pattern))
+
+    def holds_only_spark_output(self) -> bool:
+        """Whether there is nothing at this path but what a DataFrame writer leaves behind."""
+        if not self.exists():
+            return True
+        return len(self._system.listStatus(self._location)) == len(self._glob(_SPARK_OUTPUT))
 
     def move_to(self, other: Folder) -> None:
         """Rename the folder to a path that does not exist yet."""
         if other.exists() or not self._system.rename(self._location, other._location):
             raise OSError(f"cannot move {self.uri} to {other.uri}")
 
+    def _glob(self, pattern: str) -> Sequence:
+        literal = re.sub(r"[][{}*?\\]", r"\\\g<0>", self.uri)
+        glob = self._spark._jvm.org.apache.hadoop.fs.Path(f"{literal}/{pattern}")
+        return self._system.globStatus(glob) or ()
+
 
 class ScratchFolder(Folder):
     """A new, uniquely named folder under ``parent``, which goes when the application ends.

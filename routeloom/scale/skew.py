@@ -67,13 +67,15 @@ def cluster_by(rows: DataFrame, *key: str) -> DataFrame:
     Aggregates, windows and joins whose keys include ``key`` then share that one shuffle. Rows with
     a hot key are left as they are, and each later step shuffles them by its own finer key.
     """
-    if not has_small_inputs(rows):
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        loads = rows.groupBy(F.pmod(F.hash(*key), partitions)).count()
-        excess = F.max("count") - 2 * F.sum("count") / partitions
-        if loads.agg(excess > ROWS_PER_SLICE).first()[0]:
-            return rows
-    return rows.repartition(*key)
+    return rows.repartition(*key) if has_small_inputs(rows) or is_balanced(rows, *key) else rows
+
+
+def is_balanced(rows: DataFrame, *key: str) -> bool:
+    """Whether a shuffle by ``key`` gives no partition much over twice its share. Reads the key."""
+    partitions = shuffle_partitions(rows.sparkSession)
+    loads = rows.groupBy(F.pmod(F.hash(*key), partitions)).count()
+    excess = F.max("count") - 2 * F.sum("count") / partitions
+    return not loads.agg(excess > ROWS_PER_SLICE).first()[0]
 
 
 def repeat_rows(rows: DataFrame, copies: str, copy_no: str) -> DataFrame:
@@ -94,20 +96,21 @@ def spread(rows: DataFrame, *by: str) -> DataFrame:
     Naming the number of partitions keeps adaptive execution from merging them again.
     """
     spark = rows.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *by)
+    cores = spark.sparkContext.defaultParallelism
+    partitions = cores if has_small_inputs(rows) else max(cores, shuffle_partitions(spark))
+    return rows.repartition(partitions, *by)
 
 
-def has_small_inputs(rows: DataFrame) -> bool:
-    """Whether every table that ``rows`` reads is within the session's broadcast threshold."""
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return largest_input_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+def shuffle_partitions(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().numShufflePartitions()
 
 
-def largest_input_bytes(rows: DataFrame) -> int:
-    """The size of the largest table that ``rows`` reads. Spark takes unknown sizes to be huge."""
+def has_small_inputs(rows: DataFrame) -> bool:
+    """Whether every table that ``rows`` reads is known to be within the broadcast threshold."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return max(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
+    sizes = (leaves.apply(place).stats().sizeInBytes() for place in range(leaves.size()))
+    return all(int(str(size)) <= threshold for size in sizes)
 
 
 def _key_list(on: str | Sequence[str]) -> list[str]:

@@ -8,9 +8,9 @@ import uuid
 import weakref
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 
-from routeloom.scale.folders import ScratchFolder
+from routeloom.scale.folders import Folder, ScratchFolder
 
 _scratch_folders: weakref.WeakKeyDictionary[DataFrame, ScratchFolder] = weakref.WeakKeyDictionary()
 
@@ -60,7 +60,14 @@ def discard(*frames: DataFrame) -> None:
             folder.remove()
 
 
+def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces an earlier result at ``path``. Any other files there are an error."""
+    if not Folder(rows.sparkSession, path).holds_only_spark_output():
+        raise FileExistsError(f"{path} holds files that are not an earlier result")
+    return rows.write.mode("overwrite")
+
+
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Make ``rows`` the contents of the Parquet table at ``path``, and read them back from it."""
-    rows.write.mode("overwrite").parquet(path)
+    replacing(rows, path).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

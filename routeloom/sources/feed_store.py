@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,10 +15,12 @@ from routeloom.scale.batches import run_together, union_all
 from routeloom.scale.folders import Folder
 from routeloom.scale.ordered import first_rows
 from routeloom.scale.skew import salted_join
-from routeloom.scale.workspace import discard, materialize, materialize_measured
+from routeloom.scale.workspace import discard, materialize_measured, replacing
 from routeloom.sources.archives import IDENTITY, SCOPE, Downloads, inspect_archives
 from routeloom.sources.merged_table import MergedTable
 
+log = logging.getLogger(__name__)
+
 _LEDGER = (
     "archive_id bigint, feed_name string, fetched_at timestamp_ntz, problem string, load bigint"
 )
@@ -46,8 +50,10 @@ class FeedStore:
         Archives may come in any order and more than once, so a stopped load is simply run again.
         """
         load = self._ledger.next_batch()
-        not_loaded = F.lit(None).cast("bigint")
-        entries = materialize(inspect_archives(archives).withColumn("load", not_loaded))
+        inspected = inspect_archives(archives).withColumn("load", F.lit(None).cast("bigint"))
+        entries, unusable = materialize_measured(inspected, F.count("problem"))
+        if unusable:
+            log.warning("%d archives are not usable; see %s/ledger", unusable, self._folder.uri)
         known = _merge_entries(self._ledger.read().unionByName(entries))
         due = _newest_usable(known).where(~filled("load")).withColumn("load", F.lit(load))
         due, feeds = materialize_measured(due, F.count("*"))
@@ -107,7 +113,8 @@ class FeedStore:
 
     def _write(self, tables: dict[str, DataFrame], load: int) -> None:
         def write(name: str) -> None:
-            tables[name].write.mode("overwrite").parquet(f"{self._folder.uri}/{name}/load={load}")
+            path = f"{self._folder.uri}/{name}/load={load}"
+            replacing(tables[name], path).parquet(path)
 
         run_together(self._spark, write, reversed(tables))
 

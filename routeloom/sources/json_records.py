@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from routeloom.scale.workspace import replacing
+
 
 def export_json(rows: DataFrame, path: str) -> DataFrame:
     """Make ``rows`` the records at ``path``, nulls written out, and read them back from there."""
-    rows.write.mode("overwrite").json(path, ignoreNullFields=False)
+    replacing(rows, path).json(path, ignoreNullFields=False)
     return rows.sparkSession.read.schema(rows.schema).json(path, mode="FAILFAST")
 
 

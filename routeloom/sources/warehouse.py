@@ -10,10 +10,22 @@ from pyspark.sql import DataFrame, SparkSession
 from routeloom.model import TABLES, Network, ddl
 from routeloom.scale.batches import row_counts, run_together
 from routeloom.scale.folders import Folder
+from routeloom.scale.skew import has_small_inputs, is_balanced, shuffle_partitions
+from routeloom.scale.workspace import replacing
+
+VISITS = "pontos_de_parada"
+VISIT_TRIP = "fk_id_viagem"
+
+_BUCKETS_MARKER = "_BUCKETS_"
 
 
 class Warehouse:
-    """Tables at ``<location>/<table>``, which ``create_schema`` also enters in Spark's catalog."""
+    """Tables at ``<location>/<table>``, which ``create_schema`` also enters in Spark's catalog.
+
+    A full reload of a large feed stores the visits in buckets by trip. The load has them
+    partitioned that way already, and questions then join them to trips without a shuffle. The
+    folders say all there is to know, so the catalog need not outlive the session.
+    """
 
     def __init__(self, spark: SparkSession, location: str, database: str | None = None):
         self.spark = spark
@@ -29,16 +41,14 @@ class Warehouse:
 
     def create_schema(self) -> None:
         """Create the database and the eight typed tables where they are missing. Rows stay."""
-        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": self.database})
-        for name, table in TABLES.items():
-            (self._folder / name).create()
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({ddl(table.columns)}) "
-                "USING parquet LOCATION :path",
-                {"name": f"{self.database}.{name}", "path": self.path(name)},
-            )
+        for table in TABLES:
+            self._register(table, self._buckets(table))
 
     def read(self, table: str) -> DataFrame:
+        if buckets := self._buckets(table):
+            name = self._register(table, buckets)
+            self.spark.catalog.refreshTable(name)
+            return self.spark.table(name)
         path = self.path(table)
         return self.spark.read.schema(ddl(TABLES[table].columns)).parquet(path)
 
@@ -49,51 +59,95 @@ class Warehouse:
     def row_counts(self) -> DataFrame:
         return row_counts(self.network().frames(), "table_name")
 
-    def append_table(self, table: str, rows: DataFrame) -> None:
-        """Add rows to a table, creating it if it is missing. Nothing is merged."""
-        self._write(table, rows, self.path(table), "append")
-        self._refresh_catalog(table)
+    def refresh_network(self, net: Network) -> DataFrame:
+        """Replace all eight tables and report their row counts. Safe to run again after a stop."""
+        tables = net.frames()
+        calls = net.visit_list()
+        worth_bucketing = not has_small_inputs(calls) and is_balanced(calls, VISIT_TRIP)
+        self.create_schema()
+
+        def replace(table: str) -> None:
+            if table == VISITS and worth_bucketing:
+                self._replace_bucketed(tables[table], shuffle_partitions(self.spark))
+            else:
+                self.replace_table(table, tables[table])
+
+        largest_first = reversed(tables)
+        run_together(self.spark, replace, largest_first)
+        return self.row_counts()
 
     def replace_table(self, table: str, rows: DataFrame) -> None:
         """Make ``rows``, which must not read this table, its contents."""
-        self._write(table, rows, self.path(table), "overwrite")
-        self._refresh_catalog(table)
+        replacing(_conform(table, rows), self.path(table)).parquet(self.path(table))
+        self._update_catalog(table)
+
+    def append_table(self, table: str, rows: DataFrame) -> None:
+        """Add rows to a table, creating it if it is missing. Nothing is merged."""
+        rows = _conform(table, rows)
+        if buckets := self._buckets(table):
+            rows.repartition(buckets, VISIT_TRIP).write.insertInto(self._register(table, buckets))
+        else:
+            rows.write.mode("append").parquet(self.path(table))
+            self._update_catalog(table)
 
     def rewrite_table(self, table: str, rows: DataFrame) -> None:
         """Make ``rows``, which may read this table, its contents; on failure it stays as it was.
 
-        The rows are written aside and swapped in when complete. What the table held before is kept
-        under ``<location>/_edits``.
+        The rows are written aside, without buckets, and swapped in when complete. What the table
+        held before is kept under ``<location>/_edits``.
         """
         current = Folder(self.spark, self.path(table))
         edit = self._folder / "_edits" / f"{table}-{uuid.uuid4().hex}"
-        self._write(table, rows, (edit / "after").uri, "errorifexists")
+        _conform(table, rows).write.parquet((edit / "after").uri)
         current.move_to(edit / "before")
         try:
             (edit / "after").move_to(current)
         except BaseException:
             (edit / "before").move_to(current)
             raise
-        self._refresh_catalog(table)
+        self._update_catalog(table)
+
+    def _replace_bucketed(self, visits: DataFrame, buckets: int) -> None:
+        rows = _conform(VISITS, visits).repartition(buckets, VISIT_TRIP)
+        replacing(rows, self.path(VISITS)).insertInto(self._register(VISITS, buckets))
+        (self._folder / VISITS).mark(f"{_BUCKETS_MARKER}{buckets}")
+
+    def _buckets(self, table: str) -> int | None:
+        markers = self._folder.find(f"{table}/{_BUCKETS_MARKER}*") if table == VISITS else []
+        return int(markers[0].rpartition("_")[2]) if markers else None
+
+    def _register(self, table: str, buckets: int | None) -> str:
+        """Make the catalog describe the table's folder with that layout, and return its name."""
+        name, path = f"{self.database}.{table}", self.path(table)
+        owner = f"routeloom table at {path},"
+        description = f"{owner} {buckets or 'no'} buckets"
+        if self.spark.catalog.tableExists(name):
+            registered = self.spark.catalog.getTable(name).description or ""
+            if registered == description:
+                return name
+            if not registered.startswith(owner):
+                raise ValueError(f"{name} exists already, and is not the table at {path}")
+            # The table is external, so only its catalog entry goes.
+            self.spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
+        elif not self.spark.catalog.databaseExists(self.database):
+            self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:db)", {"db": self.database})
+        (self._folder / table).create()
+        layout = f"CLUSTERED BY ({VISIT_TRIP}) INTO {buckets} BUCKETS" if buckets else ""
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({ddl(TABLES[table].columns)}) "
+            f"USING parquet {layout} LOCATION :path COMMENT :description",
+            {"name": name, "path": path, "description": description},
+        )
+        return name
 
-    def refresh_network(self, net: Network) -> DataFrame:
-        """Replace all eight tables and report their row counts. Safe to run again after a stop."""
-        tables = net.frames()
-        self.create_schema()
-        largest_first = reversed(tables)
-        run_together(self.spark, lambda name: self.replace_table(name, tables[name]), largest_first)
-        return self.row_counts()
+    def _update_catalog(self, table: str) -> None:
+        """After a write without buckets, bring the catalog entry, if there is one, up to date."""
+        if self.spark.catalog.tableExists(f"{self.database}.{table}"):
+            self.spark.catalog.refreshTable(self._register(table, None))
 
-    def _write(self, table: str, rows: DataFrame, path: str, mode: str) -> None:
-        columns = TABLES[table].columns
-        if sorted(rows.columns) != sorted(columns):
-            raise ValueError(f"{table} has the columns {list(columns)}, not {rows.columns}")
-        typed = rows.selectExpr(
-            *(f"CAST({name} AS {kind}) AS {name}" for name, kind in columns.items())
-        )
-        typed.write.mode(mode).parquet(path)
 
-    def _refresh_catalog(self, table: str) -> None:
-        name = f"{self.database}.{table}"
-        if self.spark.catalog.tableExists(name):
-            self.spark.catalog.refreshTable(name)
+def _conform(table: str, rows: DataFrame) -> DataFrame:
+    columns = TABLES[table].columns
+    if sorted(rows.columns) != sorted(columns):
+        raise ValueError(f"{table} has the columns {list(columns)}, not {rows.columns}")
+    return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in columns.items()))

@@ -82,9 +82,12 @@ def split_files(
     """For each archive, a row with its ``problem``, then the wanted files in chunks of records."""
     rows, records = [], 0
     for archive in _archives(batches):
-        entries = open_entries(archive.pop("zip_bytes"), archive.pop("itinerary_csv"))
+        side_file = archive.pop("itinerary_csv")
+        entries = open_entries(archive.pop("zip_bytes"), side_file)
         parts = [{"problem": _problem(entries, required)}]
-        names = [name for name in wanted if name in (entries or ())]
+        # The side file is a download of its own. An entry of that name does not stand in for it.
+        present = set(entries or ()) - ({SIDE_FILE} if side_file is None else set())
+        names = [name for name in wanted if name in present]
         for part in itertools.chain(parts, *(_chunks(name, entries[name]) for name in names)):
             rows.append(archive | part)
             records += 1 + len(part.get("records", ()))

@@ -153,6 +153,7 @@ def _odd_archive(rng: random.Random, archive_id: int) -> dict:
         ("/x", "x"),
         ("é/stops.txt", ""),
     ]
+    strays.append(("itinerario.csv", "servico,tipo_rota\n7,inside\n7,the zip\n"))
     content = zipped(rng.sample(strays, 2) + entries)
     # Deliberately damaged downloads: missing, cut off, an error page, and a flipped byte.
     damaged = [None, content[:-30], b"<html>503</html>", content.replace(b"stop_id", b"stop_iD", 1)]

@@ -48,12 +48,17 @@ class Archive:
     feed: str
     fetched_at: datetime
     entries: dict[str, bytes] | None
+    side_file: bytes | None
+
+    def lines(self, file_name: str) -> list[list[str]]:
+        content = self.side_file if file_name == "itinerario.csv" else self.entries.get(file_name)
+        return parse_csv(content or b"") or [[]]
 
     def header(self, file_name: str) -> list[str]:
-        return next(iter(parse_csv(self.entries.get(file_name, b""))), [])
+        return self.lines(file_name)[0]
 
     def records(self, file_name: str) -> list[dict]:
-        header, *lines = parse_csv(self.entries.get(file_name, b"")) or [[]]
+        header, *lines = self.lines(file_name)
         return [
             {name: value or None for name, value in zip(header, line + [""] * len(header))}
             for line in lines
@@ -111,7 +116,8 @@ def read(data_dir: str) -> list[Archive]:
                 entries["itinerario.csv"] = row["itinerary_csv"]
         except zipfile.BadZipFile:
             entries = None
-        archives.append(Archive(row["archive_id"], row["feed_name"], row["fetched_at"], entries))
+        identity = row["archive_id"], row["feed_name"], row["fetched_at"]
+        archives.append(Archive(*identity, entries, row["itinerary_csv"]))
     return sorted(archives, key=lambda archive: (archive.fetched_at, archive.id))
 
 

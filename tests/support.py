@@ -100,6 +100,12 @@ def assert_matches_sql(result: DataFrame | pa.Table, data_dir: str, sql: str) ->
         assert bag(result) == bag(expected.fetchall())
 
 
+def plan_of(frame: DataFrame, mode: str = "simple") -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        frame.explain(mode)
+    return printed.getvalue()
+
+
 @contextlib.contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]):
     before = {key: spark.conf.get(key) for key in values}

@@ -29,12 +29,14 @@ BRUTE_FORCE = {
 }
 
 
-def download(archive_id, feed="town", day=1, changes=None, content=None, side_file=None):
+def download(archive_id, feed="town", day=1, changes=None, content=None):
+    files = small_town.files_with(changes)
+    side_file = files.pop("itinerario.csv").encode()
     return {
         "archive_id": archive_id,
         "feed_name": feed,
         "fetched_at": datetime(2025, 3, day),
-        "zip_bytes": content or zipped(small_town.files_with(changes)),
+        "zip_bytes": content or zipped(files),
         "itinerary_csv": side_file,
     }
 
@@ -62,7 +64,7 @@ def test_unpacking_stays_inside_the_archives_folder(spark, tmp_path):
     content = zipped({name: name for name in refused + accepted})
     target = tmp_path / "feeds #1"
     manifest = unpack_feeds(
-        archives_of(spark, download(5, content=content, side_file=b"s")), target
+        archives_of(spark, download(5, content=content, changes={"itinerario.csv": "s"})), target
     )
 
     statuses = dict(rows(manifest.select("member", "status")))

@@ -14,7 +14,16 @@ from routeloom.operators.adhoc import Delete, Insert, Update, run_sql, run_state
 from routeloom.plans import loading, publishing, publishing_sql, searches, tables, tables_sql
 from routeloom.sources.warehouse import Warehouse
 from tests import small_town
-from tests.support import arrow_table, assert_matches_sql, bag, duck, rows, write_tables
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    bag,
+    duck,
+    plan_of,
+    rows,
+    settings,
+    write_tables,
+)
 
 
 def json_records(folder: Path) -> list[dict]:
@@ -49,6 +58,40 @@ def test_reload_replaces_every_row(spark, warehouse, odd_dir):
     assert_matches_sql(spark.table(in_catalog), odd_dir, tables_sql.ROUTES)
 
 
+def test_large_feeds_get_visits_that_join_without_a_shuffle(spark, town, warehouse):
+    visits = rows(town.pontos_de_parada)
+
+    def reopened_is_bucketed(expected) -> bool:
+        stored = Warehouse(spark, warehouse.location, "reopened").read("pontos_de_parada")
+        assert bag(stored) == bag(expected)
+        assert bag(stored.where("fk_id_viagem = 'T2'")) == bag(v for v in expected if v[0] == "T2")
+        assert bag(spark.table(f"{warehouse.database}.pontos_de_parada")) == bag(expected)
+        return "Exchange" not in plan_of(stored.groupBy("fk_id_viagem").count())
+
+    assert not reopened_is_bucketed(visits)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        warehouse.refresh_network(town)
+        assert reopened_is_bucketed(visits)
+        with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+            warehouse.refresh_network(town)
+    warehouse.append_table("pontos_de_parada", town.pontos_de_parada)
+    assert reopened_is_bucketed(visits * 2)
+    run_statement(warehouse, Delete("pontos_de_parada", "sequencia > 1"))
+    assert not reopened_is_bucketed([visit for visit in visits * 2 if visit[2] == 1])
+
+
+def test_what_is_not_an_earlier_result_is_never_replaced(spark, empty_dir, warehouse, tmp_path):
+    notes = tmp_path / "notes" / "keep.txt"
+    notes.parent.mkdir()
+    notes.write_text("mine")
+    for target in (notes, notes.parent):
+        with pytest.raises(FileExistsError):
+            publishing.export_table(spark, empty_dir, target)
+    assert notes.read_text() == "mine"
+    with pytest.raises(ValueError, match="exists already"):
+        Warehouse(spark, tmp_path / "elsewhere", warehouse.database).create_schema()
+
+
 def test_reload_checks_its_inputs_before_replacing_anything(spark, warehouse, tmp_path):
     broken = write_tables(tmp_path / "broken")
     pq.write_table(
