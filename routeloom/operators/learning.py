@@ -12,7 +12,7 @@ from collections.abc import Callable
 
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import FeatureHasher, HashingTF, VectorAssembler
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -34,6 +34,9 @@ ROUTE_TYPES = ("regular", "brt", "frescao", "distrital")
 # Clues about a route number are hashed to this many values, which bounds how many it can gather.
 CLUE_VALUES = 4096
 
+# Route type codes, of which feeds use a handful, are hashed to this many indicators.
+TYPE_CODE_VALUES = 16
+
 # A longer trip is taken for an error in its times.
 LONGEST_TRIP_SECONDS = 6 * SECONDS_PER_HOUR
 
@@ -52,11 +55,12 @@ def predict_route_type(feed: Feed) -> DataFrame:
         .agg(F.collect_set(F.pmod(F.xxhash64("clue"), CLUE_VALUES)).alias("clues"))
     )
     numbers = clues.join(_known_types(feed), "numero_linha", "left")
-    features = HashingTF(inputCol="clues", outputCol="features", numFeatures=CLUE_VALUES)
 
     def fit_and_predict(training: DataFrame, held_out: DataFrame, types: list[str]) -> DataFrame:
         if len(types) < 2:
             return held_out.withColumn("predicted_type", F.lit((types or ROUTE_TYPES)[0]))
+        # Folds are fitted side by side, and a transformer is not safe to share between threads.
+        features = HashingTF(inputCol="clues", outputCol="features", numFeatures=CLUE_VALUES)
         label = F.array_position(F.lit(types), F.col("known_type")) - 1
         examples = features.transform(training.withColumn("label", label.cast("double")))
         predicted = NaiveBayes(smoothing=0.05).fit(examples).transform(features.transform(held_out))
@@ -89,20 +93,16 @@ def predict_trip_duration(feed: Feed) -> DataFrame:
     A log-linear model of length, calls, starting hour and type code is corrected by the pace of the
     route's other trips.
     """
-    numeric = ["log_metres", "has_metres", "log_calls", "log_calls_alone"]
-    hashed = FeatureHasher(inputCols=["route_type"], outputCol="code", numFeatures=32)
-    features = VectorAssembler(inputCols=[*numeric, "hour", "code"], outputCol="features")
-    hour = array_to_vector(_per_hour(lambda is_hour: is_hour.cast("double")))
-
-    def prepared(trips: DataFrame) -> DataFrame:
-        return features.transform(hashed.transform(trips.withColumn("hour", hour)))
+    features = _trip_features()
 
     def fit_and_predict(
         training: DataFrame, held_out: DataFrame, labelled: list[bool]
     ) -> DataFrame:
         if not labelled:
             return held_out.withColumn("predicted_seconds", F.lit(0.0))
-        examples = prepared(training.withColumn("label", F.log1p("scheduled_seconds")))
+        examples = training.withColumns(
+            {"features": features, "label": F.log1p("scheduled_seconds")}
+        )
         model = LinearRegression(regParam=0.001, solver="normal").fit(examples)
         residual = F.sum(F.col("label") - F.col("prediction"))
         paces = (
@@ -110,7 +110,7 @@ def predict_trip_duration(feed: Feed) -> DataFrame:
             .groupBy("route_id")
             .agg((residual / (F.count("*") + PACE_PRIOR_TRIPS)).alias("pace"))
         )
-        predicted = model.transform(prepared(held_out)).select(*held_out.columns, "prediction")
+        predicted = model.transform(held_out.withColumn("features", features)).drop("features")
         estimate = F.col("prediction") + F.coalesce("pace", F.lit(0.0))
         bounded = F.least(F.greatest(estimate, F.lit(0.0)), F.lit(math.log1p(LONGEST_TRIP_SECONDS)))
         paced = salted_join(predicted, paces, "route_id", "left")
@@ -237,15 +237,23 @@ def _trip_facts(feed: Feed) -> DataFrame:
     listings = feed.trips.groupBy("trip_id").agg(F.min("route_id").alias("route_id"))
     typed = salted_join(listings, routes, "route_id", "left")
     trips = trip_summaries(feed).join(typed, "trip_id", "left")
-    duration, metres = F.col("duration"), _usable_metres()
+    duration = F.col("duration")
     return trips.select(
         "trip_id",
         "route_id",
-        "route_type",
-        F.when(duration <= LONGEST_TRIP_SECONDS, duration).alias("scheduled_seconds"),
+        "listed_calls",
+        _usable_metres().alias("metres"),
+        F.pmod(F.xxhash64("route_type"), TYPE_CODE_VALUES).alias("type_code"),
         hour_of_day("first_departure").alias("start_hour"),
-        F.coalesce(F.log(metres), F.lit(0.0)).alias("log_metres"),
-        metres.isNotNull().cast("double").alias("has_metres"),
-        F.log("listed_calls").alias("log_calls"),
-        F.when(metres.isNull(), F.log("listed_calls")).otherwise(0.0).alias("log_calls_alone"),
+        F.when(duration <= LONGEST_TRIP_SECONDS, duration).alias("scheduled_seconds"),
     )
+
+
+def _trip_features() -> Column:
+    """Where a trip's length is unknown, its number of calls gets a second weight to stand in."""
+    no_length = F.isnull("metres").cast("double")
+    calls = F.log("listed_calls")
+    sizes = F.array(F.coalesce(F.log("metres"), F.lit(0.0)), calls, no_length, no_length * calls)
+    hours = _per_hour(lambda is_hour: is_hour.cast("double"))
+    codes = F.array(*((F.col("type_code") == n).cast("double") for n in range(TYPE_CODE_VALUES)))
+    return array_to_vector(F.concat(sizes, hours, codes))
