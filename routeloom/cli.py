@@ -11,6 +11,7 @@ import pkgutil
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from routeloom import plans
@@ -53,11 +54,14 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("routeloom").setLevel(logging.INFO)
-    result = arguments.action(get_session(), arguments)
-    if arguments.output:
-        export_json(result, arguments.output)
-    else:
-        result.show(arguments.show, truncate=False)
+    try:
+        result = arguments.action(get_session(), arguments)
+        if arguments.output:
+            export_json(result, arguments.output)
+        else:
+            result.show(arguments.show, truncate=False)
+    except (AnalysisException, FileExistsError, KeyError, ValueError) as mistake:
+        raise SystemExit(f"routeloom: {str(mistake).splitlines()[0]}") from mistake
 
 
 def _load(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
@@ -116,9 +120,12 @@ def _call(
     keywords = {}
     for name, text in options:
         if name not in parameters:
-            raise SystemExit(f"{function.__name__} has no option {name}")
-        takes_text = "str" in parameters[name].annotation.split(" | ")
-        keywords[name] = text if takes_text else json.loads(text)
+            raise ValueError(f"{function.__name__} has no option {name}")
+        kind = parameters[name].annotation
+        try:
+            keywords[name] = text if "str" in kind.split(" | ") else json.loads(text)
+        except json.JSONDecodeError as error:
+            raise ValueError(f"{name} takes {kind}, not {text!r}") from error
     return function(*leading, **keywords)
 
 

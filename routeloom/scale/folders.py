@@ -31,6 +31,10 @@ class Folder:
     def exists(self) -> bool:
         return self._system.exists(self._location)
 
+    def size(self) -> int:
+        """The bytes in all files below the folder."""
+        return self._system.getContentSummary(self._location).getLength()
+
     def create(self) -> None:
         self._system.mkdirs(self._location)
 

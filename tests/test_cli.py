@@ -51,5 +51,18 @@ def test_jobs_are_listed_and_run_by_name(run, city_dir, capsys):
     assert "The mean ticket price." in capsys.readouterr().out
     counts = run("run", "stop_status_counts", city_dir, 'labels=["yes", "no"]')
     assert {record["status_ponto"] for record in counts} == {"yes", "no"}
-    with pytest.raises(SystemExit, match="no option colour"):
-        run("run", "average_fare", city_dir, "colour=red")
+
+
+@pytest.mark.parametrize(
+    ("arguments", "message"),
+    [
+        (["ask", "average_fare", "colour=red"], "no option colour"),
+        (["ask", "first_stops", "direction=x"], "direction takes int"),
+        (["ask", "routes_at_stop", "stop_name= "], "blank"),
+        (["sql", "SELECT nothing FROM linha"], "UNRESOLVED_COLUMN"),
+    ],
+)
+def test_mistakes_end_with_one_line(run, town_warehouse, arguments, message):
+    command, *rest = arguments
+    with pytest.raises(SystemExit, match=f"^routeloom: .*{message}.*$"):
+        run(command, town_warehouse.location, *rest)
