@@ -54,33 +54,40 @@ class Insert:
 
 
 def run_statement(
-    warehouse: Warehouse, statement: Delete | Update | Insert, /, **parameters: Any
+    warehouse: Warehouse, statement: Delete | Update | Insert | str, /, **parameters: Any
 ) -> None:
     """Apply one change to a stored table. If it fails, it raises and the table stays as it was.
 
     Conditions and expressions may have subqueries over all eight tables, as they were before the
-    change, and ``:name`` parameters.
+    change, and ``:name`` parameters. Plain text is for what Spark SQL can do by itself, such as
+    CREATE, INSERT and DROP, and runs in the warehouse's database.
     """
-    net, table = warehouse.network(), statement.table
-    columns = net[table].columns
+    net = warehouse.network()
     match statement:
-        case Insert(select=select):
+        case Insert(table, select):
             rows = run_sql(net, select, **parameters)
-            absent = {column: F.lit(None) for column in columns if column not in rows.columns}
-            warehouse.append_table(table, rows.withColumns(absent))
-        case Delete(where=where):
+            absent = [column for column in TABLES[table].columns if column not in rows.columns]
+            warehouse.append_table(table, rows.withColumns(dict.fromkeys(absent, F.lit(None))))
+        case Delete(table, where):
             kept = f"SELECT * FROM {table} WHERE ({where}\n) IS NOT TRUE"
             warehouse.rewrite_table(table, run_sql(net, kept, **parameters))
-        case Update(values=values, where=where):
-            if unknown := sorted(set(values) - set(columns)):
-                raise ValueError(f"{table} has no column {', '.join(unknown)}")
-            types = TABLES[table].columns
-            amended = ", ".join(
-                f"IF(_chosen, CAST(({values[name]}\n) AS {types[name]}), {name}) AS {name}"
-                if name in values
-                else name
-                for name in columns
-            )
-            marked = f"SELECT *, ({where}\n) AS _chosen FROM {table}"
-            rows = run_sql(net, f"SELECT {amended} FROM ({marked}) AS {table}", **parameters)
-            warehouse.rewrite_table(table, rows)
+        case Update(table):
+            warehouse.rewrite_table(table, run_sql(net, _updated_rows(statement), **parameters))
+        case str():
+            with warehouse.as_current_database():
+                warehouse.spark.sql(statement, parameters)
+        case _:
+            raise TypeError(f"not a statement: {statement!r}")
+
+
+def _updated_rows(update: Update) -> str:
+    columns = TABLES[update.table].columns
+    if unknown := sorted(set(update.values) - set(columns)):
+        raise ValueError(f"{update.table} has no column {', '.join(unknown)}")
+    changed = {
+        name: f"IF(_chosen, CAST(({value}\n) AS {columns[name]}), {name}) AS {name}"
+        for name, value in update.values.items()
+    }
+    amended = ", ".join(changed.get(name, name) for name in columns)
+    marked = f"SELECT *, ({update.where}\n) AS _chosen FROM {update.table}"
+    return f"SELECT {amended} FROM ({marked}) AS {update.table}"

@@ -119,9 +119,15 @@ class FeedStore:
         run_together(self._spark, write, reversed(tables))
 
     def _stored(self, name: str) -> DataFrame:
-        schema = f"feed_name string, archive_id bigint, {_COLUMNS[name]}, load bigint"
+        """A table's rows in the loads that can still hold current ones."""
+        reader = self._spark.read.schema(
+            f"feed_name string, archive_id bigint, {_COLUMNS[name]}, load bigint"
+        )
         folder = self._folder / name
-        return self._spark.read.schema(schema).parquet(*([folder.uri] if folder.exists() else []))
+        rows = reader.parquet(folder.uri) if folder.exists() else reader.parquet()
+        if self._ledger.next_batch() <= 1:
+            return rows
+        return rows.where(F.col("load") >= self.current().agg(F.min("load")).scalar())
 
 
 def _merge_entries(entries: DataFrame) -> DataFrame:

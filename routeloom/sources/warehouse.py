@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import contextlib
 import hashlib
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,6 +46,17 @@ class Warehouse:
         for table in TABLES:
             self._register(table, self._buckets(table))
 
+    @contextlib.contextmanager
+    def as_current_database(self) -> Iterator[None]:
+        """Let the session's SQL name the tables without their database for a while."""
+        self.create_schema()
+        before = self.spark.catalog.currentDatabase()
+        self.spark.catalog.setCurrentDatabase(self.database)
+        try:
+            yield
+        finally:
+            self.spark.catalog.setCurrentDatabase(before)
+
     def read(self, table: str) -> DataFrame:
         if buckets := self._buckets(table):
             name = self._register(table, buckets)

@@ -171,6 +171,14 @@ def test_statements_change_the_stored_table(spark, warehouse):
     assert bag(spark.table(f"{warehouse.database}.tarifa")) == expected
 
 
+def test_plain_statements_run_in_the_warehouses_database(spark, warehouse):
+    run_statement(warehouse, "INSERT INTO tarifa VALUES (:fare, 2.50)", fare="F4")
+    run_statement(warehouse, "CREATE VIEW cheap AS SELECT id_tarifa FROM tarifa WHERE valor < 3")
+    assert warehouse.read("tarifa").count() == 4
+    assert rows(spark.table(f"{warehouse.database}.cheap")) == [("F4",)]
+    assert spark.catalog.currentDatabase() == "default"
+
+
 def test_failed_statements_leave_the_table_as_it_was(warehouse):
     before = bag(warehouse.read("tarifa"))
     for statement in (
