@@ -12,7 +12,7 @@ from routeloom.functions.columns import filled, quotient
 from routeloom.functions.times import service_time
 from routeloom.model import Feed
 from routeloom.scale.ordered import first_rows, with_next
-from routeloom.scale.skew import cluster_by, salted_join
+from routeloom.scale.skew import broadcast_if_small, cluster_by, salted_join
 
 # No task orders more calls of one trip than this.
 CALLS_PER_BLOCK = 20_000
@@ -60,7 +60,7 @@ def route_trips(feed: Feed) -> DataFrame:
 def stops_of(feed: Feed, trips: DataFrame) -> DataFrame:
     """The distinct stops that ``trips`` call at, by their columns other than ``trip_id``."""
     calls = feed.stop_times.select("trip_id", "stop_id").where(filled("trip_id", "stop_id"))
-    return salted_join(calls, trips, "trip_id").drop("trip_id").distinct()
+    return salted_join(calls, broadcast_if_small(trips), "trip_id").drop("trip_id").distinct()
 
 
 def check_trip_sequences(feed: Feed) -> DataFrame:

@@ -75,11 +75,14 @@ def _flag_repeats(counted: DataFrame, table: Table) -> DataFrame:
 
 def _keep_least(rows: DataFrame, key: tuple[str, ...], rank: Column, outcome: str) -> DataFrame:
     # Without a filter before the aggregate, both sides of the join share the work done so far.
-    competing = F.when((F.col("outcome") == LOADED) & filled(*key), rank)
+    competes = (F.col("outcome") == LOADED) & filled(*key)
     keyed = rows.withColumn("key", F.struct(*key))
     contested = (
         keyed.groupBy("key")
-        .agg(F.min(competing).alias("least"), F.count(competing).alias("rivals"))
+        .agg(
+            F.min(F.when(competes, rank)).alias("least"),
+            F.sum(F.when(competes, F.col("copies"))).alias("rivals"),
+        )
         .where(F.col("rivals") > 1)
         .drop("rivals")
     )

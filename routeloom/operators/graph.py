@@ -17,12 +17,15 @@ from pyspark.sql import functions as F
 from routeloom.functions.columns import filled, set_fingerprint
 from routeloom.model import Feed
 from routeloom.operators.calls import trip_calls, trip_hops
-from routeloom.scale.skew import SaltedTable, salted_join
+from routeloom.scale.skew import SaltedTable, broadcast_if_small, salted_join
 from routeloom.scale.workspace import discard, materialize, materialize_measured
 
 # Steps along the links that run as one query, sharing one shuffle of the links.
 STEPS_PER_PASS = 10
 
+# How many links away a node looks for another to merge into, in one pass of finding components.
+MERGE_RADIUS = 6
+
 
 def station_roots(feed: Feed) -> DataFrame:
     """Each stop's topmost parent and its depth; ``status`` is ok, dangling or cycle.
@@ -65,7 +68,8 @@ def network_components(feed: Feed) -> DataFrame:
     # Tying every stop of a trip to one of them connects the same stops as tying them all pairwise.
     # Picking it by hash makes trips that overlap pick the same one.
     anchor = F.min_by("stop_id", F.xxhash64("stop_id")).alias("anchor")
-    ties = salted_join(calls, calls.groupBy("trip_id").agg(anchor), "trip_id")
+    anchors = broadcast_if_small(calls.groupBy("trip_id").agg(anchor))
+    ties = salted_join(calls, anchors, "trip_id")
     nodes, edges = _numbered(ties.drop("trip_id").distinct().toDF("from_stop", "to_stop"))
     labelled = materialize(_follow(nodes, "node", _contract(edges.toDF("a", "b"))))
     components = labelled.groupBy("node").agg(
@@ -214,24 +218,26 @@ def _propagate(
 def _contract(edges: DataFrame) -> DataFrame:
     """For each ``node`` of the edges ``a`` to ``b``, the one ``leader`` of its component.
 
-    Every pass merges each node into its neighbour with the lowest hash, and on into that one's,
-    which removes a constant share of the nodes whatever the shape of the graph (Bögeholz, Brand and
-    Todor, "In-database Connected Component Analysis", 2020). No two node numbers have the same
-    64-bit hash.
+    Every pass merges each node into the one with the lowest hash in its vicinity, which removes a
+    fixed share of the nodes whatever the shape of the graph (after Bögeholz, Brand and Todor,
+    "In-database Connected Component Analysis", 2020). No two node numbers have the same hash.
     """
+    ends = F.explode(F.array("a", "b"))
     merges = []
     for seed in itertools.count():
-        rank = {column: F.xxhash64(F.lit(seed), column) for column in ("a", "b", "leader")}
-        lower = F.when(rank["a"] < rank["b"], F.col("a")).otherwise(F.col("b"))
-        offers = edges.select(lower.alias("leader"), F.explode(F.array("a", "b")).alias("node"))
-        leaders = offers.groupBy("node").agg(F.min_by("leader", rank["leader"]).alias("leader"))
-        leaders = materialize(_follow(leaders, "leader", leaders))
-        merged = _follow(_follow(edges, "a", leaders), "b", leaders, measured_on=edges)
-        left = merged.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        edges, remaining = materialize_measured(left.where("a != b").distinct(), F.count("*"))
+        # An edge becomes a link each way, and one from each end to itself.
+        both_ways = edges.withColumn("node", ends).select("node", ends.alias("to_node"))
+        links, remaining = materialize_measured(both_ways.distinct(), F.count("*"))
+        leaders = links.where("node = to_node").toDF("node", "leader")
         if not remaining:
             break
-        merges.append(leaders)
+        outgoing = SaltedTable(links, "node")
+        lowest = F.min_by("leader", F.xxhash64(F.lit(seed), "leader")).alias("leader")
+        for _ in range(MERGE_RADIUS):
+            leaders = outgoing.join(leaders).groupBy(F.col("to_node").alias("node")).agg(lowest)
+        merges.append(materialize(leaders))
+        edges = links.where("node < to_node").toDF("a", "b")
+        edges = _follow(_follow(edges, "a", merges[-1]), "b", merges[-1], edges).where("a != b")
     for earlier in reversed(merges):
         leaders = _follow(earlier, "leader", leaders)
     return leaders

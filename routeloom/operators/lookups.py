@@ -16,7 +16,7 @@ from routeloom.functions.columns import filled
 from routeloom.functions.text import fold, has_prefix, matches_term
 from routeloom.model import Network
 from routeloom.scale.ordered import first_rows, with_total_before
-from routeloom.scale.skew import repeat_rows, salted_join
+from routeloom.scale.skew import broadcast_if_small, repeat_rows, salted_join
 
 # Prefixes of route numbers: trial lines, shortened services and variant services.
 EXPERIMENTAL_PREFIX = "LECD"
@@ -173,7 +173,8 @@ def stops_along(net: Network, trips: DataFrame, few_trips: bool = False) -> Data
     if few_trips:
         # Unlike an inner join, a semi join can be pushed below the deduplication of the visits.
         visits = visits.join(trips, "fk_id_viagem", "left_semi")
-    positions = visits.join(trips, "fk_id_viagem").drop("fk_id_viagem").distinct()
+    # Visits come partitioned by trip where they can, so a merge join moves only the trips.
+    positions = visits.join(trips.hint("merge"), "fk_id_viagem").drop("fk_id_viagem").distinct()
     names = net.pontos_de_onibus.select(F.col("id_ponto").alias("fk_id_ponto"), "nome_ponto")
     named = positions.join(names.distinct(), "fk_id_ponto")
     return named.select("numero_linha", "sentido", "nome_ponto", "sequencia").distinct()
@@ -191,7 +192,8 @@ def routes_calling(net: Network, stops: DataFrame, few_stops: bool = False) -> D
         F.col("id_linha").alias("fk_id_linha"), "numero_linha", "nome_linha"
     )
     # Trips collapse into routes first, which leaves a busy stop one row per route and destination.
-    served = visits.join(trips.distinct(), "fk_id_viagem").drop("fk_id_viagem").distinct()
+    routed = visits.join(broadcast_if_small(trips.distinct()), "fk_id_viagem")
+    served = routed.drop("fk_id_viagem").distinct()
     labels = stops.drop("fk_id_ponto").columns
     return (
         served.join(stops.distinct(), "fk_id_ponto")

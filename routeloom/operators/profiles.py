@@ -10,7 +10,7 @@ from routeloom.model import Feed
 from routeloom.operators.calls import route_trips, stops_of, trip_summaries
 from routeloom.operators.coverage import weekend_route_ids
 from routeloom.operators.normalize import build_network
-from routeloom.scale.skew import salted_join
+from routeloom.scale.skew import broadcast_if_small, salted_join
 
 # 2**14 registers give a standard error under 1%. A sketch stays tiny while its count is low.
 SKETCH_BITS = 14
@@ -79,7 +79,7 @@ def approx_stop_traffic(feed: Feed) -> DataFrame:
     Each task sends one sketch per stop, so the busiest terminal costs no more than any other.
     """
     calls = feed.stop_times.select("trip_id", "stop_id").where(filled("trip_id", "stop_id"))
-    routed = salted_join(calls, route_trips(feed), "trip_id", "left")
+    routed = salted_join(calls, broadcast_if_small(route_trips(feed)), "trip_id", "left")
     return routed.groupBy("stop_id").agg(
         _estimate_distinct("trip_id").alias("trip_estimate"),
         _estimate_distinct("route_id").alias("route_estimate"),

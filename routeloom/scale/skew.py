@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routeloom.scale.workspace import materialize_measured
@@ -105,12 +106,25 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().numShufflePartitions()
 
 
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Make ``lookup`` the broadcast side of its join, if its size is within the threshold.
+
+    Left alone, Spark weighs a measured size against a compressed one, and may pick the larger
+    table.
+    """
+    plan = lookup._jdf.queryExecution().optimizedPlan()
+    return F.broadcast(lookup) if _fits_broadcast(lookup.sparkSession, plan) else lookup
+
+
 def has_small_inputs(rows: DataFrame) -> bool:
     """Whether every table that ``rows`` reads is known to be within the broadcast threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (leaves.apply(place).stats().sizeInBytes() for place in range(leaves.size()))
-    return all(int(str(size)) <= threshold for size in sizes)
+    return all(_fits_broadcast(rows.sparkSession, leaves.apply(n)) for n in range(leaves.size()))
+
+
+def _fits_broadcast(spark: SparkSession, plan: JavaObject) -> bool:
+    threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(plan.stats().sizeInBytes())) <= threshold
 
 
 def _key_list(on: str | Sequence[str]) -> list[str]:
