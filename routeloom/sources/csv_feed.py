@@ -19,6 +19,7 @@ log = logging.getLogger(__name__)
 
 _BYTE_ORDER_MARK = "\ufeff"
 
+# Patterns for a line that ends within a quoted field, and for a record without stray quotes.
 _OPEN_QUOTE = r'"[^"]*+(?:""[^"]*+)*+'
 _ENDS_INSIDE_QUOTES = rf'\A(?:(?:{_OPEN_QUOTE}"|(?!"))[^,]*+,)*+{_OPEN_QUOTE}\z'
 _FIELD = rf'(?:{_OPEN_QUOTE}"|[^",]*+)'
@@ -62,6 +63,8 @@ def _read_records(spark: SparkSession, path: str) -> DataFrame:
         _line_no().alias("line_no"),
         F.ltrim("value", F.lit(_BYTE_ORDER_MARK)).alias("text"),
     )
+    if len(lines.inputFiles()) > 1:
+        raise ValueError(f"{path} is a folder of several files, whose records have no order")
     text = F.col("text")
     spans_lines = not lines.where(text.contains('"') & text.rlike(_ENDS_INSIDE_QUOTES)).isEmpty()
     if spans_lines:

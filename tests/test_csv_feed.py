@@ -3,16 +3,34 @@ import io
 import random
 from decimal import Decimal
 
+import pyarrow.csv
+import pyarrow.parquet as pq
 import pytest
 
+from routeloom.model import FEED_FILES
 from routeloom.operators import integrity, normalize
+from routeloom.plans import tables_sql
 from routeloom.sources.csv_feed import read_feed
 from tests.small_town import write_csv_files
-from tests.support import bag, rows, settings
+from tests.support import bag, rows, settings, sql_rows
 
 STOP_COLUMNS = ["stop_id", "stop_name", "parent_station", "platform_code"]
 
 
+def test_a_whole_feed_loads_from_csv_as_it_does_from_parquet(spark, city_dir, tmp_path):
+    for name, file in FEED_FILES.items():
+        table = pq.read_table(f"{city_dir}/{name}.parquet")
+        if file.order_matters:
+            table = table.sort_by("line_no").drop_columns("line_no")
+        pyarrow.csv.write_csv(table, tmp_path / file.file_name)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "200k"}):
+        net = normalize.build_network(read_feed(spark, str(tmp_path)))
+        for name, sql in tables_sql.NETWORK.items():
+            # CSV cannot tell empty text from null.
+            expected = ([None if v == "" else v for v in row] for row in sql_rows(city_dir, sql))
+            assert bag(net[name]) == bag(expected)
+
+
 def test_columns_go_by_name_and_only_empty_fields_are_null(spark, tmp_path):
     stops = (
         "\ufeffplatform_code,extra,stop_name,parent_station,stop_id\r\n"
