@@ -12,23 +12,25 @@ from routeloom.operators import integrity, normalize
 from routeloom.plans import tables_sql
 from routeloom.sources.csv_feed import read_feed
 from tests.small_town import write_csv_files
-from tests.support import bag, rows, settings, sql_rows
+from tests.support import assert_matches_sql, bag, rows, settings, write_tables
 
 STOP_COLUMNS = ["stop_id", "stop_name", "parent_station", "platform_code"]
 
 
 def test_a_whole_feed_loads_from_csv_as_it_does_from_parquet(spark, city_dir, tmp_path):
+    # CSV cannot tell empty text from null, so the Parquet copy gets nulls for it too.
+    records = {}
     for name, file in FEED_FILES.items():
         table = pq.read_table(f"{city_dir}/{name}.parquet")
         if file.order_matters:
             table = table.sort_by("line_no").drop_columns("line_no")
         pyarrow.csv.write_csv(table, tmp_path / file.file_name)
+        records[name] = [{k: v for k, v in row.items() if v != ""} for row in table.to_pylist()]
+    as_parquet = write_tables(tmp_path / "parquet", **records)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "200k"}):
         net = normalize.build_network(read_feed(spark, str(tmp_path)))
         for name, sql in tables_sql.NETWORK.items():
-            # CSV cannot tell empty text from null.
-            expected = ([None if v == "" else v for v in row] for row in sql_rows(city_dir, sql))
-            assert bag(net[name]) == bag(expected)
+            assert_matches_sql(net[name], as_parquet, sql)
 
 
 def test_columns_go_by_name_and_only_empty_fields_are_null(spark, tmp_path):
