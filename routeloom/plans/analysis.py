@@ -9,60 +9,60 @@ from routeloom.sources.parquet import read_parquet_feed
 
 
 def route_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One fact sheet per route: trips, windows, stops, fares and weekend service."""
+    """What there is to know about each route, in one row, with every thing counted once."""
     return profiles.route_profile(read_parquet_feed(spark, data_dir))
 
 
 def agency_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Agencies compared by their routes, trips and stops, and the stops that only they serve."""
+    """Each operator's real size, and how many stops would lose all service without it."""
     return profiles.agency_scorecard(read_parquet_feed(spark, data_dir))
 
 
 def approx_stop_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct trips and routes at every stop."""
+    """How busy each stop is: its trips and routes, estimated to within about one percent."""
     return profiles.approx_stop_traffic(read_parquet_feed(spark, data_dir))
 
 
 def approx_trip_durations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated median and long tail of trip durations per agency."""
+    """How long each operator's trips take: estimates of the median, 90th and 99th percentile."""
     return profiles.approx_trip_durations(read_parquet_feed(spark, data_dir))
 
 
 def trip_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct stop sequences of each route and direction, and the main one."""
+    """The different ways that a route's trips take, as ids joined by ``>``, and the usual one."""
     return calls.trip_patterns(read_parquet_feed(spark, data_dir))
 
 
 def stop_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stop-to-stop links, with their traffic and running times."""
+    """The network's edges: consecutive stops, the trips between them and how long those take."""
     return calls.stop_links(read_parquet_feed(spark, data_dir))
 
 
 def variant_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each shortened or variant service compared with the ordinary route of its number."""
+    """How far an SP or SV line departs from the line it is named after, counted in stops."""
     return overlap.variant_overlap(read_parquet_feed(spark, data_dir))
 
 
 def route_transfer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every route, how many others a rider can change to at a shared stop."""
+    """How well connected each route is: its shared stops, and the other routes met there."""
     return overlap.route_transfer_counts(read_parquet_feed(spark, data_dir))
 
 
 def similar_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of routes that serve nearly the same stops."""
+    """Possible duplicates: pairs of routes that have at least 70% of their stops in common."""
     return overlap.similar_routes(read_parquet_feed(spark, data_dir))
 
 
 def route_service_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each route's unbroken spans of service, and the gaps between them."""
+    """From when to when each route runs without a break, and how long its breaks are."""
     return schedule.route_service_spans(read_parquet_feed(spark, data_dir))
 
 
 def stop_departures_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekday departures at every stop, by hour."""
+    """How many buses leave each stop in each hour of a Monday, counting every repeat of a trip."""
     return schedule.stop_departures_by_hour(read_parquet_feed(spark, data_dir))
 
 
 def nearest_served_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each unserved stop, the nearest served one within walking distance."""
+    """Where to send riders from a stop that no bus calls at: the closest in use, within 500 m."""
     return nearby.nearest_served_stop(read_parquet_feed(spark, data_dir))

@@ -15,18 +15,18 @@ from routeloom.sources.merged_table import MergedTable
 
 
 def unpack_feeds(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Extract every archive into a folder of its own, and return the manifest."""
+    """Turn the downloads into plain files that any tool can open, and list what was written."""
     target = output_folder(spark, target, "feeds")
     return archives.unpack_feeds(read_archives(spark, data_dir), target)
 
 
 def profile_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the CSV files of every download by header name, and profile what each column holds."""
+    """A first look at what publishers send: counts and the greatest value of every CSV column."""
     return integrity.profile_columns(archives.read_cells(read_archives(spark, data_dir)))
 
 
 def check_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the raw values in each download that do not fit the declared column types."""
+    """Where a download's raw text will not fit its column, and the first record to look at."""
     return integrity.check_column_types(archives.read_cells(read_archives(spark, data_dir)))
 
 
@@ -44,12 +44,12 @@ def load_feed_archives(spark: SparkSession, data_dir: str, target: str | None =
 
 
 def route_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The routes added, removed or changed between each download and the one before it."""
+    """A change log of routes, from comparing each usable download with the publisher's previous."""
     return history.route_changes(read_archives(spark, data_dir))
 
 
 def fare_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Write the price history of every fare across downloads, and return it."""
+    """What each fare cost from when until when. The loaded tables only know today's price."""
     periods = history.fare_history(read_archives(spark, data_dir))
     return store(periods, output_folder(spark, target, "fare_history"))
 
@@ -57,7 +57,7 @@ def fare_history(spark: SparkSession, data_dir: str, target: str | None = None)
 def upsert_stop_registry(
     spark: SparkSession, data_dir: str, target: str | None = None, batches: int = 2
 ) -> DataFrame:
-    """Merge the stops of all downloads into the registry at ``target``, and return it.
+    """Keep, in ``target``, every stop that a publisher has ever listed, and whether it still does.
 
     Archives are merged in ``batches`` of consecutive ids, each committed before the next begins.
     """

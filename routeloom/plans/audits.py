@@ -10,35 +10,39 @@ from routeloom.sources.parquet import read_parquet_feed
 
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repeated and null primary keys in the eight tables."""
+    """The key values that would stop a table from loading into a database with primary keys."""
     return integrity.check_primary_keys(read_network(spark, data_dir))
 
 
 def check_unique_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Agency names that are not unique."""
+    """Names that several agency rows carry. The per-agency reports merge those rows."""
     return integrity.check_unique_names(read_network(spark, data_dir))
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Values without a parent, for all eight foreign keys."""
+    """Ids that point at nothing. Inner joins drop their rows without a word."""
     return integrity.check_foreign_keys(read_network(spark, data_dir))
 
 
 def check_value_limits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many values are too long, out of range or not valid times."""
+    """Per feed column, how many values a database column of the declared type would refuse."""
     return integrity.check_value_limits(read_parquet_feed(spark, data_dir))
 
 
 def route_fanout_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which routes the load repeats, and how far that inflates their trip counts."""
+    """Why a route has several rows in ``linha``, and what that does to its trip count."""
     return integrity.route_fanout_report(read_parquet_feed(spark, data_dir))
 
 
 def check_trip_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips whose stop list is broken, or that lose calls when each stop is kept once."""
+    """Trips whose itinerary cannot be trusted, each with a count per kind of fault.
+
+    They have under two calls, unusable or doubled rows, a return to a stop that the visit table
+    drops, or a departure earlier than the one before.
+    """
     return calls.check_trip_sequences(read_parquet_feed(spark, data_dir))
 
 
 def stop_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop names that are spelled in several ways, and the spelling to prefer."""
+    """A clean-up list: spellings of one stop name, each with the commonest to replace it by."""
     return spelling.stop_name_variants(read_parquet_feed(spark, data_dir))

@@ -10,47 +10,51 @@ from routeloom.sources.parquet import read_parquet_feed
 
 
 def weekend_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The routes that run at weekends."""
+    """Numbers and names of the lines that a rider can take on a weekend."""
     return coverage.weekend_routes(read_network(spark, data_dir))
 
 
 def routes_without_weekend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The routes that do not run at weekends, including those that never run."""
+    """The gaps in weekend service: route rows with no weekend trip, or no trip at all."""
     return coverage.routes_without_weekend(read_network(spark, data_dir))
 
 
 def route_service_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each route's weekday and weekend coverage, as loaded and as the calendar has it."""
+    """On which days each route runs, with two answers for the weekend.
+
+    One comes from the loaded flag and one from the calendar's own days. Where they differ, a
+    Saturday service is not in the calendar's second row.
+    """
     return coverage.route_service_days(read_parquet_feed(spark, data_dir))
 
 
 def unserved_stops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stops at which no trip calls."""
+    """Stops that are published but never called at: candidates for removal or for a new line."""
     return coverage.unserved_stops(read_network(spark, data_dir))
 
 
 def routes_with_unscheduled_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The routes that have a trip without a service."""
+    """Routes with a trip that names no service, so nobody can tell on which days it runs."""
     return coverage.routes_with_unscheduled_trips(read_network(spark, data_dir))
 
 
 def routes_without_fare(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The routes whose fare is missing or unknown."""
+    """Route rows for which no price can be shown, because their fare is null or not listed."""
     return coverage.routes_without_fare(read_network(spark, data_dir))
 
 
 def inactive_route_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of route rows that have no trip."""
+    """How many rows of ``linha`` have no trip. Repeats count, unlike in the status counts."""
     return coverage.inactive_route_count(read_network(spark, data_dir))
 
 
 def route_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The numbers of active and inactive routes."""
+    """How much of the published network operates: route ids with and without a trip."""
     return coverage.route_status_counts(read_network(spark, data_dir))
 
 
 def stop_status_counts(
     spark: SparkSession, data_dir: str, labels: tuple[str, str] = coverage.STOP_STATUS_LABELS
 ) -> DataFrame:
-    """The numbers of served and unserved stops, under those two ``labels``."""
+    """How many stop ids are in use and how many are not, under those two ``labels``."""
     return coverage.stop_status_counts(read_network(spark, data_dir), labels)

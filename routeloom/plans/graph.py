@@ -9,27 +9,27 @@ from routeloom.sources.parquet import read_parquet_feed
 
 
 def station_roots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stop's topmost parent station, with broken and circular chains flagged."""
+    """The station that each stop ultimately belongs to, or why its parents lead nowhere."""
     return graph.station_roots(read_parquet_feed(spark, data_dir))
 
 
 def network_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The separate networks that the served stops form."""
+    """Which stops can be reached from one another at all. Small components are isolated lines."""
     return graph.network_components(read_parquet_feed(spark, data_dir))
 
 
 def stop_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How central each stop is in the network of links."""
+    """The PageRank of each stop: high where much of the network leads to it."""
     return graph.stop_importance(read_parquet_feed(spark, data_dir))
 
 
 def rides_from_hub(spark: SparkSession, data_dir: str, origin: str | None = None) -> DataFrame:
-    """The fewest buses to every stop from ``origin``, by default the busiest stop."""
+    """How many buses it takes to get to each stop from ``origin``, by default the busiest stop."""
     return graph.rides_from_hub(read_parquet_feed(spark, data_dir), origin)
 
 
 def travel_time_from_hub(
     spark: SparkSession, data_dir: str, origin: str | None = None
 ) -> DataFrame:
-    """The shortest riding time to every stop from ``origin``, by default the busiest stop."""
+    """The seconds on board to each stop from ``origin``, by default the busiest; waits excluded."""
     return graph.travel_time_from_hub(read_parquet_feed(spark, data_dir), origin)

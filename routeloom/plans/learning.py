@@ -15,7 +15,7 @@ log = logging.getLogger(__name__)
 
 
 def predict_route_type(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """A type for every route number, learned from fares and schedules."""
+    """A likely type for every route number, also for those that the side file leaves out."""
     predictions = learning.predict_route_type(read_parquet_feed(spark, data_dir))
     return _report(
         predictions, learning.route_type_errors, output_folder(spark, target, "route_types")
@@ -25,7 +25,7 @@ def predict_route_type(spark: SparkSession, data_dir: str, target: str | None =
 def predict_trip_duration(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """How long every trip should take, to fill in missing times and spot implausible ones."""
+    """An expected duration for every trip: a stand-in for missing times and a check on the rest."""
     predictions = learning.predict_trip_duration(read_parquet_feed(spark, data_dir))
     return _report(
         predictions, learning.trip_duration_errors, output_folder(spark, target, "durations")
@@ -33,7 +33,7 @@ def predict_trip_duration(
 
 
 def cluster_route_schedules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Routes grouped by when they run, such as all-day, rush-hour and night lines."""
+    """Four groups of routes whose trips are spread over the day in a like way."""
     return learning.cluster_route_schedules(read_parquet_feed(spark, data_dir))
 
 

@@ -11,62 +11,69 @@ from routeloom.plans.inputs import read_network
 
 
 def route_itinerary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stops and their positions, for every route number and direction."""
+    """Where each route number stops on its way, in either direction.
+
+    All trips of the number are merged, so a position can show more than one stop. ``trip_patterns``
+    keeps them apart.
+    """
     return lookups.route_itinerary(read_network(spark, data_dir))
 
 
 def first_stops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first five rows of every itinerary."""
+    """The opening five rows of each itinerary, for lists that have no room for all of it."""
     return lookups.first_stops(read_network(spark, data_dir))
 
 
 def route_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The directions and destinations offered for every route number."""
+    """The choices of direction, with their headsigns, to offer for each route number.
+
+    Where routes share a number, the one with the smallest id speaks for it.
+    """
     return lookups.route_destinations(read_network(spark, data_dir))
 
 
 def default_itinerary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every route number's itinerary in the first direction it offers."""
+    """The itinerary to show for each route number before the rider picks a direction."""
     return lookups.default_itinerary(read_network(spark, data_dir))
 
 
 def routes_at_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The routes and destinations that call at every stop name."""
+    """Which buses a rider can board at each stop name, and where they are heading."""
     return lookups.routes_at_stop(read_network(spark, data_dir))
 
 
 def route_timetable(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All operating windows of every route number, numbered in timetable order."""
+    """When each route number runs: its windows, numbered by direction, start and end."""
     return lookups.route_timetable(read_network(spark, data_dir))
 
 
 def first_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first 100 trip windows of every route, direction and service."""
+    """How the day begins: the earliest 100 trip rows per route, direction and service."""
     return lookups.first_trips(read_network(spark, data_dir))
 
 
 def experimental_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trial routes, whose numbers start with LECD."""
+    """Lines that run as a trial, known by the prefix LECD in any case or accents."""
     return lookups.experimental_routes(read_network(spark, data_dir))
 
 
 def partial_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shortened services, whose numbers start with SP."""
+    """Lines that cover part of another line's way, known by the prefix SP."""
     return lookups.partial_routes(read_network(spark, data_dir))
 
 
 def variant_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The variant services, whose numbers start with SV."""
+    """Lines that take a different way than their namesake, known by the prefix SV."""
     return lookups.variant_routes(read_network(spark, data_dir))
 
 
 def route_fare(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fares of every route number."""
+    """What a ride costs on each route number, one row per route row and fare row."""
     return lookups.route_fare(read_network(spark, data_dir))
 
 
 def routes_at_price(
     spark: SparkSession, data_dir: str, price: Decimal | float | str = "15.00"
 ) -> DataFrame:
-    """The routes whose fare is ``price``."""
+    """Where a ticket of ``price`` is what gets charged, one row per route row and fare row."""
     return lookups.routes_at_price(read_network(spark, data_dir), price)

@@ -28,13 +28,13 @@ def run_query_catalogue(
 
 
 def publish_api_answers(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Write the answers of the fourteen web endpoints, for every argument, as JSON records."""
+    """Store what the fourteen web endpoints would reply, so that serving them needs no database."""
     target = output_folder(spark, target, "api_answers")
     return catalogue.publish_endpoints(read_network(spark, data_dir), target)
 
 
 def dashboard_snapshot(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Write the dashboard's eleven panels as JSON records, and return them."""
+    """Store everything that the dashboard shows on opening, formatted, and return it."""
     panels = dashboard.dashboard_snapshot(read_network(spark, data_dir))
     return export_json(panels, output_folder(spark, target, "dashboard"))
 

@@ -11,37 +11,40 @@ from routeloom.plans.inputs import read_network
 
 
 def routes_per_agency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Route rows per agency."""
+    """The size of each operator, in rows of ``linha`` that have a number."""
     return reports.routes_per_agency(read_network(spark, data_dir))
 
 
 def route_numbers_per_agency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct route numbers per agency."""
+    """The size of each operator as riders see it: its different route numbers."""
     return reports.route_numbers_per_agency(read_network(spark, data_dir))
 
 
 def trips_per_agency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trip rows per agency."""
+    """How much each operator runs, in joined rows of ``linha`` and ``viagem``.
+
+    Fare rules, types and windows all multiply this. ``agency_scorecard`` counts distinct trips.
+    """
     return reports.trips_per_agency(read_network(spark, data_dir))
 
 
 def routes_per_fare(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Routes per ticket price."""
+    """How common each price is: the pairs of route and fare that charge it."""
     return reports.routes_per_fare(read_network(spark, data_dir))
 
 
 def average_fare(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean ticket price."""
+    """The mean ticket price. Each fare row counts once, however many routes charge it."""
     return reports.average_fare(read_network(spark, data_dir))
 
 
 def fares_by_route_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The prices charged by each type of route."""
+    """What each kind of bus costs: the distinct pairs of displayed type and price."""
     return reports.fares_by_route_type(read_network(spark, data_dir))
 
 
 def share_of_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each slice of the three pie charts, with its count and percentage."""
+    """The numbers behind the pie charts of agencies, route status and stop status."""
     return dashboard.chart_shares(read_network(spark, data_dir))
 
 

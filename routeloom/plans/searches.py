@@ -11,7 +11,10 @@ from routeloom.sources.parquet import read_parquet_feed
 
 
 def itinerary_search(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """The outcome of every route search. The itineraries found are written to ``target``."""
+    """Replay the route searches: was each blank, unknown or answered, and with how many stops?
+
+    The itineraries themselves are written to ``target``, once each.
+    """
     net, log = read_network(spark, data_dir), read_searches(spark, data_dir)
     target = output_folder(spark, target, "itineraries")
     answers = store(searches.itinerary_answers(net, log), target)
@@ -19,18 +22,21 @@ def itinerary_search(spark: SparkSession, data_dir: str, target: str | None = No
 
 
 def stop_search(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """The outcome of every stop search. The routes found are written to ``target``."""
+    """Replay the stop searches: was each blank, unknown or answered, and with how many buses?
+
+    The answers themselves are written to ``target``, once each.
+    """
     net, log = read_network(spark, data_dir), read_searches(spark, data_dir)
     answers = store(searches.stop_answers(net, log), output_folder(spark, target, "stop_answers"))
     return searches.stop_outcomes(net, log, answers)
 
 
 def suggest_stop_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The intended stop names for searches that miss one by a single character."""
+    """Material for "did you mean": failed stop searches, with the names one typo away."""
     feed = read_parquet_feed(spark, data_dir)
     return spelling.suggest_stop_names(feed, read_searches(spark, data_dir))
 
 
 def frequent_search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The route numbers and stop names searched most, whose answers are worth keeping ready."""
+    """What to keep in a cache: the terms behind at least one search in five hundred."""
     return searches.frequent_search_terms(read_searches(spark, data_dir))
