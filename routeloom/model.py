@@ -229,6 +229,17 @@ class Feed(_NamedFrames):
 
     names = tuple(FEED_FILES)
 
+    agency: DataFrame
+    calendar: DataFrame
+    fare_attributes: DataFrame
+    routes: DataFrame
+    fare_rules: DataFrame
+    itinerario: DataFrame
+    stops: DataFrame
+    trips: DataFrame
+    frequencies: DataFrame
+    stop_times: DataFrame
+
     @classmethod
     def of(cls, **frames: DataFrame) -> Feed:
         """A feed of the given files. It serves the operators that read no others."""
@@ -250,6 +261,15 @@ class Network(_NamedFrames):
 
     names = tuple(TABLES)
 
+    consorcio: DataFrame
+    escala: DataFrame
+    pontos_de_onibus: DataFrame
+    tarifa: DataFrame
+    linha: DataFrame
+    viagem: DataFrame
+    pontos_de_parada: DataFrame
+    tarifa_consorcio: DataFrame
+
     def route_list(self) -> DataFrame:
         """``linha`` without type and fare. How often a row repeats means nothing."""
         return self.linha.drop("tipo", "fk_id_tarifa")

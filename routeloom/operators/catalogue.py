@@ -57,11 +57,18 @@ QUESTIONS = (
 def store_answers(net: Network, target: str, names: Iterable[str] | None = None) -> DataFrame:
     """Answer all questions, or those named, each into ``<target>/<name>``, and count the rows."""
     questions = {name: QUESTIONS[name] for name in names or QUESTIONS}
+    # The first stops come from the stored itineraries, which saves a pass over the visits.
+    shortens = {"route_itinerary", "first_stops"} <= questions.keys()
+    if shortens:
+        del questions["first_stops"]
     stored = run_together(
         net.consorcio.sparkSession,
         lambda name: store(questions[name](net), f"{target}/{name}"),
         questions,
     )
+    if shortens:
+        first_stops = lookups.shorten_itineraries(stored["route_itinerary"])
+        stored["first_stops"] = store(first_stops, f"{target}/first_stops")
     return row_counts(stored, "query_name")
 
 

@@ -133,7 +133,7 @@ def travel_time_from_hub(feed: Feed, origin: str | None = None) -> DataFrame:
     return nodes.join(times, "node").select("stop_id", best.alias("travel_seconds"))
 
 
-def stop_importance(feed: Feed, damping: float = 0.85, tolerance: float = 1e-6) -> DataFrame:
+def stop_importance(feed: Feed, damping: float = 0.85, tolerance: float = 5e-8) -> DataFrame:
     """The PageRank of each stop over the distinct links. All errors add up to under ``tolerance``.
 
     Stops without outgoing links spread their score evenly, which only rescales the solution of

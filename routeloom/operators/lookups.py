@@ -45,11 +45,15 @@ def first_stops(
     net: Network, number: str | None = None, direction: int | None = None, count: int = 5
 ) -> DataFrame:
     """The first rows, not positions, of each ``route_itinerary``."""
-    stops = route_itinerary(net, number, direction)
+    first = shorten_itineraries(route_itinerary(net, number, direction), count)
+    return first if number is None else first.orderBy(first.columns)
+
+
+def shorten_itineraries(stops: DataFrame, count: int = 5) -> DataFrame:
+    """``first_stops`` from a result of ``route_itinerary`` that is already at hand."""
     group = [key for key in ("numero_linha", "sentido") if key in stops.columns]
     first = first_rows(stops, group, ["sequencia", "nome_ponto"], count)
-    first = first.select(*group, "row_no", "nome_ponto", "sequencia")
-    return first if number is None else first.orderBy(*group, "row_no")
+    return first.select(*group, "row_no", "nome_ponto", "sequencia")
 
 
 def route_destinations(net: Network, number: str | None = None) -> DataFrame:

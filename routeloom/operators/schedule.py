@@ -9,7 +9,7 @@ from routeloom.functions.columns import filled, quotient
 from routeloom.functions.times import HOURS_PER_DAY, SECONDS_PER_HOUR, service_time
 from routeloom.model import Feed
 from routeloom.operators.calls import trip_calls
-from routeloom.scale.skew import salted_join
+from routeloom.scale.skew import is_balanced, salted_join
 
 
 def window_seconds(feed: Feed) -> DataFrame:
@@ -54,40 +54,46 @@ def stop_departures_by_hour(feed: Feed, day: str = "monday") -> DataFrame:
     A window starts a run every headway. The runs are not listed: those of a call that fall within
     an hour are counted by division.
     """
-    services = feed.calendar.where(F.col(day) == 1).select("service_id")
-    trips = salted_join(
-        feed.trips.select("trip_id", "service_id"), services, "service_id", "left_semi"
-    )
     calls = trip_calls(feed).where(filled("departure")).drop("stop_sequence")
-    # Reading the same columns as the join below lets the two share one pass over stop_times.
+    series = _series_of_runs(feed, calls, day)
+    if is_balanced(feed.frequencies, "trip_id"):
+        repeated = calls.join(series, "trip_id")
+    else:
+        repeated = salted_join(series, calls, "trip_id", measured_on=feed.frequencies)
+    first = F.col("departure") + F.col("shift")
+    last = first + F.col("duration") - 1
+    hours = F.sequence(quotient(first, SECONDS_PER_HOUR), quotient(last, SECONDS_PER_HOUR))
+    into_series = F.col("hour") * SECONDS_PER_HOUR - first
+    in_hour = _runs_before(into_series + SECONDS_PER_HOUR) - _runs_before(into_series)
+    return (
+        repeated.withColumn("hour", F.explode(hours))
+        .groupBy("stop_id", (F.col("hour") % HOURS_PER_DAY).cast("int").alias("hour_of_day"))
+        .agg(F.sum(in_hour).alias("departures"))
+        .where(F.col("departures") > 0)
+    )
+
+
+def _series_of_runs(feed: Feed, calls: DataFrame, day: str) -> DataFrame:
+    """Per window of a trip on ``day``: how it shifts the calls, its duration and its headway."""
+    services = feed.calendar.where(F.col(day) == 1).select("service_id")
+    trips = feed.trips.select("trip_id", "service_id")
+    operating = salted_join(trips, services, "service_id", "left_semi").select("trip_id").distinct()
+    # Using every column of the calls lets this share their one shuffle with the caller.
     earliest = F.min(F.when(filled("stop_id"), F.col("departure"))).alias("earliest")
+    starts = calls.groupBy("trip_id").agg(earliest).join(operating, "trip_id")
     windows = (
         _proper_windows(feed)
         .where(F.col("headway_secs") > 0)
         .select("trip_id", "start_seconds", "duration_seconds", "headway_secs")
         .distinct()
     )
-    starts = calls.groupBy("trip_id").agg(earliest)
-    operating = starts.join(trips.select("trip_id").distinct(), "trip_id")
     # A trip without windows runs once, like a window of one second that starts when the trip does.
-    series = salted_join(windows, operating, "trip_id", "right").select(
+    return salted_join(windows, starts, "trip_id", "right").select(
         "trip_id",
         F.coalesce(F.col("start_seconds") - F.col("earliest"), F.lit(0)).alias("shift"),
         F.coalesce("duration_seconds", F.lit(1)).alias("duration"),
         F.coalesce("headway_secs", F.lit(1)).alias("headway"),
     )
-    first = F.col("departure") + F.col("shift")
-    last = first + F.col("duration") - 1
-    hours = F.sequence(quotient(first, SECONDS_PER_HOUR), quotient(last, SECONDS_PER_HOUR))
-    into_series = F.col("hour") * SECONDS_PER_HOUR - first
-    in_hour = _runs_before(into_series + SECONDS_PER_HOUR) - _runs_before(into_series)
-    return (
-        calls.join(series, "trip_id")
-        .withColumn("hour", F.explode(hours))
-        .groupBy("stop_id", (F.col("hour") % HOURS_PER_DAY).cast("int").alias("hour_of_day"))
-        .agg(F.sum(in_hour).alias("departures"))
-        .where(F.col("departures") > 0)
-    )
 
 
 def _proper_windows(feed: Feed) -> DataFrame:

@@ -68,11 +68,16 @@ def cluster_by(rows: DataFrame, *key: str) -> DataFrame:
     Aggregates, windows and joins whose keys include ``key`` then share that one shuffle. Rows with
     a hot key are left as they are, and each later step shuffles them by its own finer key.
     """
-    return rows.repartition(*key) if has_small_inputs(rows) or is_balanced(rows, *key) else rows
+    return rows.repartition(*key) if is_balanced(rows, *key) else rows
 
 
 def is_balanced(rows: DataFrame, *key: str) -> bool:
-    """Whether a shuffle by ``key`` gives no partition much over twice its share. Reads the key."""
+    """Whether a shuffle by ``key`` gives no partition much over twice its share.
+
+    This reads the key column, unless the rows are too few for it to matter.
+    """
+    if has_small_inputs(rows):
+        return True
     partitions = shuffle_partitions(rows.sparkSession)
     loads = rows.groupBy(F.pmod(F.hash(*key), partitions)).count()
     excess = F.max("count") - 2 * F.sum("count") / partitions

@@ -3,6 +3,9 @@
 The columns are ``archive_id``, ``feed_name``, ``fetched_at``, ``zip_bytes`` and ``itinerary_csv``.
 An archive is *intact* if all its entries pass their checksums, and *usable* if it also has every
 file and column that a load needs. Tasks only unzip and split records; Spark does the rest.
+
+A compressed entry cannot be entered in the middle, so one task reads one archive, which as a Spark
+value is under 2 GB. A larger feed belongs in plain files, for ``csv_feed`` to split.
 """
 
 from __future__ import annotations
@@ -46,11 +49,10 @@ def read_zip_files(spark: SparkSession, folder: str) -> DataFrame:
         found = reader.option("pathGlobFilter", pattern).load(folder)
         return found.withColumn("folder", F.regexp_replace("path", "/[^/]*$", ""))
 
-    side_files = files(zip_tasks.SIDE_FILE).select(
-        "folder", F.col("content").alias("itinerary_csv")
-    )
+    side_files = files(zip_tasks.SIDE_FILE).selectExpr("folder", "content AS itinerary_csv")
+    landed = files("*.zip").join(side_files, "folder", "left")
     in_utc = F.to_utc_timestamp("modificationTime", F.current_timezone()).cast("timestamp_ntz")
-    return files("*.zip").join(side_files, "folder", "left").select(
+    return landed.select(
         F.shiftrightunsigned(F.xxhash64("path", "modificationTime"), 1).alias("archive_id"),
         F.substring_index("folder", "/", -1).alias("feed_name"),
         in_utc.alias("fetched_at"),
@@ -158,9 +160,9 @@ def _in_tasks(archives: DataFrame, task: Callable, columns: str) -> DataFrame:
 
 def _header_places() -> Column:
     """Where each known column of a chunk's file stands in its header, from 0; -1 if nowhere."""
-    names = F.lit([file.file_name for file in FEED_FILES.values()])
-    columns = F.lit([",".join(file.columns) for file in FEED_FILES.values()])
-    known = F.split(F.try_element_at(F.map_from_arrays(names, columns), "file_name"), ",")
+    pairs = ((file.file_name, list(file.columns)) for file in FEED_FILES.values())
+    columns_by_file = F.create_map(*(F.lit(part) for pair in pairs for part in pair))
+    known = F.try_element_at(columns_by_file, "file_name")
     return F.transform(known, lambda column: F.array_position("header", column).cast("int") - 1)
 
 

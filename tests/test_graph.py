@@ -70,5 +70,5 @@ def test_importance_solves_the_pagerank_equations(data_dir, result):
         exact = np.linalg.solve(
             np.eye(size) - 0.85 * moves / moves.sum(axis=0), np.full(size, 0.15 / size)
         )
-        assert np.abs(exact - [scores[stop] for stop in index]).sum() < 1e-6
+        assert np.abs(exact - [scores[stop] for stop in index]).sum() < 5e-8
         assert sum(scores.values()) == pytest.approx(1, abs=1e-12)
