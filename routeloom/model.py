@@ -261,6 +261,9 @@ class Network(_NamedFrames):
 
     names = tuple(TABLES)
 
+    # The tables that are certain to have one row per key, so that nobody has to check.
+    unique_by_key: tuple[str, ...] = ()
+
     consorcio: DataFrame
     escala: DataFrame
     pontos_de_onibus: DataFrame

@@ -17,15 +17,18 @@ from routeloom.sources.warehouse import Warehouse
 def run_sql(net: Network, query: str, /, **parameters: Any) -> DataFrame:
     """Run a Spark SQL SELECT that names the tables, with ``:name`` parameters bound as values.
 
-    The tables are visible to this query alone, so it disturbs no view of the session and can run
-    beside queries over other networks. Anything but a query is refused.
+    A parameter that is a DataFrame is one more table. The tables are visible to this query alone,
+    so it disturbs no view of the session and can run beside queries over other networks. Anything
+    but a query is refused.
     """
+    own = {name: value for name, value in parameters.items() if isinstance(value, DataFrame)}
+    values = {name: value for name, value in parameters.items() if name not in own}
     named = [name for name in TABLES if re.search(rf"\b{name}\b", query, re.IGNORECASE)]
-    tables = {name: net[name] for name in named or TABLES}
+    tables = ({name: net[name] for name in named} | own) or net.frames()
     definitions = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
     body = query.rstrip().removesuffix(";").replace("{", "{{").replace("}", "}}")
     spark = next(iter(tables.values())).sparkSession
-    return spark.sql(f"WITH {definitions} (\n{body}\n)", parameters, **tables)
+    return spark.sql(f"WITH {definitions} (\n{body}\n)", values, **tables)
 
 
 @dataclass(frozen=True)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from routeloom.scale.workspace import materialize
 LOADED = "loaded"
 
 
-def classify_rows(net: Network, unique_already: Collection[str] = ()) -> dict[str, DataFrame]:
+def classify_rows(net: Network) -> dict[str, DataFrame]:
     """Every table with an ``outcome`` for each row: the first of these that applies.
 
     * ``null_key``: its primary key holds a null.
@@ -24,14 +24,12 @@ def classify_rows(net: Network, unique_already: Collection[str] = ()) -> dict[st
     * ``repeated_key``: another row of its key stays, the smallest by its other columns, nulls last.
     * ``repeated_name``: a remaining row with a lower key has its unique name.
     * ``loaded``.
-
-    Tables in ``unique_already`` are known to have one row per key and are spared that shuffle.
     """
     classified: dict[str, DataFrame] = {}
 
     def classify(name: str) -> DataFrame:
         table = TABLES[name]
-        if name in unique_already:
+        if name in net.unique_by_key:
             rows = _flag_missing_keys(net[name], table, classified)
         else:
             counted = net[name].groupBy(*table.columns).agg(F.count("*").alias("copies"))
@@ -56,7 +54,11 @@ def _flag_missing_keys(
         (parent_key,) = TABLES[parent].key
         loaded = classified[parent].where(F.col("outcome") == LOADED)
         known = loaded.select(F.col(parent_key).alias(column), F.lit(True).alias("known"))
-        rows = salted_join(rows, known, column, "left", measured_on=source)
+        if column == table.key[0]:
+            # Visits come partitioned by trip, which a salt would undo.
+            rows = rows.join(known, column, "left")
+        else:
+            rows = salted_join(rows, known, column, "left", measured_on=source)
         rows = _reject(rows, filled(column) & ~filled("known"), "orphan").drop("known")
     return rows
 

@@ -146,9 +146,10 @@ def _counted(net: Network, name: str) -> DataFrame:
 def _broken_keys(net: Network, name: str) -> DataFrame:
     key = TABLES[name].key
     first, second = [*map(F.col, key), F.lit(None)][:2]
+    rows = _counted(net, name)
+    suspects = rows.where(~filled(*key)) if name in net.unique_by_key else rows
     return (
-        _counted(net, name)
-        .groupBy(*key)
+        suspects.groupBy(*key)
         .agg(F.sum("row_count").alias("row_count"))
         .where((F.col("row_count") > 1) | ~filled(*key))
         .select(

@@ -191,6 +191,8 @@ def build_visits(feed: Feed) -> DataFrame:
 class _DerivedNetwork(Network):
     """A network computed from a feed, whose narrow views read only the files they need."""
 
+    unique_by_key = ("pontos_de_parada",)
+
     def __init__(self, feed: Feed, weekend: str):
         builders = {
             "consorcio": build_agencies,

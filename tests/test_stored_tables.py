@@ -148,6 +148,13 @@ def test_sql_binds_values_and_leaves_no_views(spark, town):
     assert spark.catalog.listTables() == views
 
 
+def test_sql_can_join_the_callers_own_rows(spark, town):
+    wanted = spark.createDataFrame([("F3",)], "id_tarifa string")
+    query = "SELECT valor FROM tarifa JOIN wanted USING (id_tarifa)"
+    assert rows(run_sql(town, query, wanted=wanted)) == [(Decimal("15.00"),)]
+    assert rows(run_sql(town, "SELECT :n + 1", n=1)) == [(2,)]
+
+
 @pytest.mark.parametrize(
     "query", ["SELECT nothing FROM linha", "SELECT :unbound FROM linha", "DROP TABLE linha"]
 )
