@@ -66,7 +66,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _load(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Replace the eight stored tables with those of a folder of CSV files."""
-    net = normalize.build_network(read_feed(spark, arguments.folder), arguments.weekend)
+    feed = read_feed(spark, arguments.folder)
+    normalize.require_columns(spark, feed)
+    net = normalize.build_network(feed, arguments.weekend)
     return Warehouse(spark, arguments.tables, arguments.database).refresh_network(net)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import threading
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
@@ -9,6 +10,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from routeloom.scale.skew import is_balanced
+
 
 def ddl(columns: Mapping[str, str]) -> str:
     """Spell a mapping of column names to types as a Spark schema string."""
@@ -205,12 +208,12 @@ class _NamedFrames:
         self.scope = scope
         self._open_frame = open_frame
         self._frames: dict[str, DataFrame] = {}
-        self._lock = threading.RLock()
+        self._locks = {name: threading.Lock() for name in self.names}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self.names:
             raise KeyError(f"{name!r} is not one of {', '.join(self.names)}")
-        with self._lock:
+        with self._locks[name]:
             if name not in self._frames:
                 self._frames[name] = self._open_frame(name)
             return self._frames[name]
@@ -285,6 +288,11 @@ class Network(_NamedFrames):
         """``pontos_de_parada`` without positions. How often a row repeats means nothing."""
         return self.pontos_de_parada.drop("sequencia")
 
+    @functools.cached_property
+    def balanced_by_trip(self) -> bool:
+        """Whether partitioning the visits by trip overloads no task. Counted once."""
+        return is_balanced(self.visit_list(), *self.scope, "fk_id_viagem")
+
     def counted_routes(self) -> DataFrame:
         """Rows of ``linha``, each standing for ``row_count`` equal ones."""
         return self.linha.withColumn("row_count", F.lit(1).cast("bigint"))

@@ -8,14 +8,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routeloom.functions.times import clock_time, is_valid_time
 from routeloom.functions.values import WINDOW_TIMES
 from routeloom.model import FEED_FILES, TABLES, Feed, Network
+from routeloom.scale.batches import run_together
 from routeloom.scale.ordered import first_rows
-from routeloom.scale.skew import cluster_by, salted_join
+from routeloom.scale.skew import salted_join
 
 # For each table, the feed column that each of its columns is taken from.
 SOURCE_COLUMNS = {
@@ -61,13 +62,14 @@ SOURCE_COLUMNS = {
 WEEKEND_RULES = ("second_row", "saturday_or_sunday")
 
 
-def require_columns(feed: Feed) -> None:
-    """Raise, naming everything that is missing, unless the feed has all that a load reads."""
+def require_columns(spark: SparkSession, feed: Feed) -> None:
+    """Open all ten files, and raise, naming what is missing, unless a load can read them."""
+    files = run_together(spark, feed.__getitem__, feed.names)
     missing = [
         f"{name}.{column}"
         for name, file in FEED_FILES.items()
         for column in (*file.required, *(["line_no"] if file.order_matters else []))
-        if column not in feed[name].columns
+        if column not in files[name].columns
     ]
     if missing:
         raise ValueError(f"the feed lacks the columns {', '.join(missing)}")
@@ -182,12 +184,6 @@ def dedupe_stop_visits(visits: DataFrame, scope: Sequence[str] = ()) -> DataFram
     )
 
 
-def build_visits(feed: Feed) -> DataFrame:
-    """``pontos_de_parada``: one row per trip and stop, with the rows of a trip kept together."""
-    visits = cluster_by(build_stop_visits(feed), *feed.scope, "fk_id_viagem")
-    return dedupe_stop_visits(visits, feed.scope).drop("line_no")
-
-
 class _DerivedNetwork(Network):
     """A network computed from a feed, whose narrow views read only the files they need."""
 
@@ -201,7 +197,7 @@ class _DerivedNetwork(Network):
             "tarifa": build_fares,
             "linha": build_routes,
             "viagem": build_trips,
-            "pontos_de_parada": build_visits,
+            "pontos_de_parada": self._build_visits,
             "tarifa_consorcio": build_fare_agencies,
         }
         super().__init__(lambda table: builders[table](feed), feed.scope)
@@ -227,6 +223,13 @@ class _DerivedNetwork(Network):
         trips = salted_join(self._feed.trips, windows, trip, "left")
         return _as_table(_at_least_once(trips), "viagem", [*self.scope, "row_count"], WINDOW_TIMES)
 
+    def _build_visits(self, feed: Feed) -> DataFrame:
+        """One row per trip and stop. Keeping a trip's rows together saves later joins a shuffle."""
+        visits = build_stop_visits(feed)
+        if self.balanced_by_trip:
+            visits = visits.repartition(*feed.scope, "fk_id_viagem")
+        return dedupe_stop_visits(visits, feed.scope).drop("line_no")
+
 
 def _at_least_once(rows: DataFrame) -> DataFrame:
     return rows.withColumn("row_count", F.coalesce("count", F.lit(1)))

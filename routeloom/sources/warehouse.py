@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from routeloom.model import TABLES, Network, ddl
 from routeloom.scale.batches import row_counts, run_together
 from routeloom.scale.folders import Folder
-from routeloom.scale.skew import has_small_inputs, is_balanced, shuffle_partitions
+from routeloom.scale.skew import has_small_inputs, shuffle_partitions
 from routeloom.scale.workspace import replacing
 
 VISITS = "pontos_de_parada"
@@ -75,8 +75,7 @@ class Warehouse:
     def refresh_network(self, net: Network) -> DataFrame:
         """Replace all eight tables and report their row counts. Safe to run again after a stop."""
         tables = net.frames()
-        calls = net.visit_list()
-        worth_bucketing = not has_small_inputs(calls) and is_balanced(calls, VISIT_TRIP)
+        worth_bucketing = net.balanced_by_trip and not has_small_inputs(net.visit_list())
         self.create_schema()
 
         def replace(table: str) -> None:

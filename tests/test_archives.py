@@ -1,8 +1,14 @@
+import csv
+import io
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
 
+import hypothesis
+import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from routeloom.model import TABLES
@@ -92,6 +98,23 @@ def test_any_single_damaged_byte_is_survived():
             )
 
 
+@given(
+    st.lists(st.lists(st.text('a é,"\r\n\\'), min_size=1, max_size=4), min_size=1, max_size=6),
+    st.sampled_from([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]),
+    st.sampled_from(["\n", "\r\n", "\r\n\r\n"]),
+    st.sampled_from(["utf-8", "utf-8-sig"]),
+)
+@hypothesis.settings(deadline=None, database=None)
+def test_any_records_survive_a_trip_through_an_archive(records, quoting, ending, encoding):
+    text = io.StringIO(newline="")
+    csv.writer(text, quoting=quoting, lineterminator=ending).writerows(records)
+    archive = {"zip_bytes": zipped({"f": text.getvalue().encode(encoding)}), "itinerary_csv": None}
+    fields = pa.list_(pa.string())
+    schema = pa.schema({"header": fields, "records": pa.list_(fields)})
+    (batch,) = zip_tasks.split_files([pa.RecordBatch.from_pylist([archive])], schema, ["f"], {})
+    assert batch.to_pylist()[1:] == [{"header": records[0], "records": records[1:]}]
+
+
 def test_problems_are_named(spark):
     archives = archives_of(
         spark,
