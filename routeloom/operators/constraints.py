@@ -11,7 +11,7 @@ from routeloom.functions.columns import filled
 from routeloom.model import TABLES, Network, Table
 from routeloom.scale.batches import run_together
 from routeloom.scale.skew import repeat_rows, salted_join
-from routeloom.scale.workspace import materialize
+from routeloom.scale.workspace import discard, materialize
 
 LOADED = "loaded"
 
@@ -25,15 +25,22 @@ def classify_rows(net: Network) -> dict[str, DataFrame]:
     * ``repeated_name``: a remaining row with a lower key has its unique name.
     * ``loaded``.
     """
+    spark = net.consorcio.sparkSession
+
+    def count_copies(name: str) -> DataFrame:
+        rows = net[name]
+        return materialize(rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")))
+
+    counted = run_together(spark, count_copies, TABLES.keys() - set(net.unique_by_key))
     classified: dict[str, DataFrame] = {}
 
     def classify(name: str) -> DataFrame:
         table = TABLES[name]
-        if name in net.unique_by_key:
-            rows = _flag_missing_keys(net[name], table, classified)
+        if name in counted:
+            rows = _flag_missing_keys(counted[name], table, classified)
+            rows = _flag_repeats(rows, table, counted[name])
         else:
-            counted = net[name].groupBy(*table.columns).agg(F.count("*").alias("copies"))
-            rows = _flag_repeats(_flag_missing_keys(counted, table, classified), table)
+            rows = _flag_missing_keys(net[name], table, classified)
         return materialize(rows.select(*table.columns, "outcome"))
 
     while len(classified) < len(TABLES):
@@ -42,7 +49,8 @@ def classify_rows(net: Network) -> dict[str, DataFrame]:
             for name, table in TABLES.items()
             if name not in classified and set(table.foreign_keys.values()) <= set(classified)
         ]
-        classified.update(run_together(net.consorcio.sparkSession, classify, ready))
+        classified.update(run_together(spark, classify, ready))
+    discard(*counted.values())
     return {name: classified[name] for name in TABLES}
 
 
@@ -63,33 +71,33 @@ def _flag_missing_keys(
     return rows
 
 
-def _flag_repeats(counted: DataFrame, table: Table) -> DataFrame:
-    """Pick each key's row by aggregation, so that no task has to hold all rows of a key."""
+def _flag_repeats(rows: DataFrame, table: Table, source: DataFrame) -> DataFrame:
+    """Settle repeated keys and names among distinct rows, then bring their ``copies`` back."""
     nulls_last = (part for column in table.columns for part in (F.isnull(column), F.col(column)))
-    counted = _keep_least(counted, table.key, F.struct(*nulls_last), "repeated_key")
-    counted = counted.withColumn("kept_for_key", F.col("outcome") == LOADED)
+    rows = _keep_least(rows, table.key, F.struct(*nulls_last), "repeated_key", source)
+    rows = rows.withColumn("kept_for_key", F.col("outcome") == LOADED)
     if table.unique_name:
-        counted = _keep_least(counted, (table.unique_name,), F.struct(*table.key), "repeated_name")
+        name = (table.unique_name,)
+        rows = _keep_least(rows, name, F.struct(*table.key), "repeated_name", source)
     is_spare = F.col("kept_for_key") & (F.col("copy_no") > 1)
     outcome = F.when(is_spare, "repeated_key").otherwise(F.col("outcome"))
-    return repeat_rows(counted, "copies", "copy_no").withColumn("outcome", outcome)
+    return repeat_rows(rows, "copies", "copy_no").withColumn("outcome", outcome)
 
 
-def _keep_least(rows: DataFrame, key: tuple[str, ...], rank: Column, outcome: str) -> DataFrame:
+def _keep_least(
+    rows: DataFrame, key: tuple[str, ...], rank: Column, outcome: str, source: DataFrame
+) -> DataFrame:
+    """Pick each key's row by aggregation, so that no task has to hold all rows of a key."""
     # Without a filter before the aggregate, both sides of the join share the work done so far.
-    competes = (F.col("outcome") == LOADED) & filled(*key)
-    keyed = rows.withColumn("key", F.struct(*key))
+    competing = F.when((F.col("outcome") == LOADED) & filled(*key), rank)
+    keyed, source = (frame.withColumn("key", F.struct(*key)) for frame in (rows, source))
     contested = (
         keyed.groupBy("key")
-        .agg(
-            F.min(F.when(competes, rank)).alias("least"),
-            F.sum(F.when(competes, F.col("copies"))).alias("rivals"),
-        )
+        .agg(F.min(competing).alias("least"), F.count(competing).alias("rivals"))
         .where(F.col("rivals") > 1)
-        .drop("rivals")
     )
-    ranked = salted_join(keyed, contested, "key", "left")
-    return _reject(ranked, rank > F.col("least"), outcome).drop("key", "least")
+    ranked = salted_join(keyed, contested, "key", "left", measured_on=source)
+    return _reject(ranked, rank > F.col("least"), outcome).drop("key", "least", "rivals")
 
 
 def _reject(rows: DataFrame, condition: Column, outcome: str) -> DataFrame:
