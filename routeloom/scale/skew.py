@@ -13,7 +13,7 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routeloom.scale.workspace import materialize_measured
+from routeloom.scale.workspace import materialize
 
 ROWS_PER_SLICE = 20_000
 MAX_SLICES = 10_000
@@ -51,10 +51,8 @@ class SaltedTable:
     def __init__(self, rows: DataFrame, on: str | Sequence[str]):
         self._rows = rows
         self._keys = _key_list(on)
-        self._hot = None
-        if not has_small_inputs(rows):
-            hot, found = materialize_measured(_hot_keys(rows, self._keys), F.count("*"))
-            self._hot = hot if found else None
+        balanced = is_balanced(rows, *self._keys)
+        self._hot = None if balanced else materialize(_hot_keys(rows, self._keys))
 
     def join(self, other: DataFrame, how: str = "inner") -> DataFrame:
         if self._hot is None:
