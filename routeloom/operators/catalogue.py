@@ -54,9 +54,14 @@ QUESTIONS = (
 )
 
 
-def store_answers(net: Network, target: str, names: Iterable[str] | None = None) -> DataFrame:
+def store_answers(
+    net: Network, target: str, names: str | Iterable[str] | None = None
+) -> DataFrame:
     """Answer all questions, or those named, each into ``<target>/<name>``, and count the rows."""
-    questions = {name: QUESTIONS[name] for name in names or QUESTIONS}
+    names = [names] if isinstance(names, str) else list(names or QUESTIONS)
+    if unknown := sorted(set(names) - QUESTIONS.keys()):
+        raise ValueError(f"the catalogue has no question {', '.join(unknown)}")
+    questions = {name: QUESTIONS[name] for name in names}
     # The first stops come from the stored itineraries, which saves a pass over the visits.
     shortens = {"route_itinerary", "first_stops"} <= questions.keys()
     if shortens:

@@ -71,7 +71,7 @@ def network_components(feed: Feed) -> DataFrame:
     anchors = broadcast_if_small(calls.groupBy("trip_id").agg(anchor))
     ties = salted_join(calls, anchors, "trip_id")
     nodes, edges = _numbered(ties.drop("trip_id").distinct().toDF("from_stop", "to_stop"))
-    labelled = materialize(_follow(nodes, "node", _contract(edges.toDF("a", "b"))))
+    labelled = materialize(_follow(nodes, "node", _component_leaders(edges.toDF("a", "b"))))
     components = labelled.groupBy("node").agg(
         F.min("stop_id").alias("component_id"), F.count("*").alias("component_size")
     )
@@ -215,7 +215,7 @@ def _propagate(
     return state
 
 
-def _contract(edges: DataFrame) -> DataFrame:
+def _component_leaders(edges: DataFrame) -> DataFrame:
     """For each ``node`` of the edges ``a`` to ``b``, the one ``leader`` of its component.
 
     Every pass merges each node into the one with the lowest hash in its vicinity, which removes a

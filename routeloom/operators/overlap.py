@@ -38,9 +38,11 @@ def variant_overlap(feed: Feed) -> DataFrame:
         F.col("number").alias("variant_number"),
         F.regexp_replace("number", prefix, "").alias("base_number"),
     )
-    sides = variants.select(
-        "variant_number", F.explode(F.array("variant_number", "base_number")).alias("number")
-    ).withColumn("is_variant", F.col("number") == F.col("variant_number"))
+    sides = (
+        variants.withColumn("number", F.explode(F.array("variant_number", "base_number")))
+        .withColumn("is_variant", F.col("number") == F.col("variant_number"))
+        .drop("base_number")
+    )
     side_routes = salted_join(routes, sides, "number").drop("number").distinct()
     side_trips = salted_join(feed.trips.select("route_id", "trip_id"), side_routes, "route_id")
     on_variant, on_base = F.col("on_variant"), F.col("on_base")
@@ -69,9 +71,9 @@ def route_transfer_counts(feed: Feed) -> DataFrame:
     """
     members = route_stops(feed)
     signatures = materialize(_hub_signatures(members))
-    hub_calls = signatures.select(
-        "route_id", "hubs", F.posexplode("hubs").alias("place", "stop_id")
-    ).select("route_id", "stop_id", F.slice("hubs", 1, F.col("place")).alias("busier"))
+    hubs = signatures.select("*", F.posexplode("hubs").alias("place", "stop_id"))
+    busier = F.slice("hubs", 1, F.col("place")).alias("busier")
+    hub_calls = hubs.select("route_id", "stop_id", busier)
     met = _met_at_hubs(hub_calls).unionByName(_met_elsewhere(members, hub_calls, signatures))
     connections = met.groupBy("route_id").agg(F.sum("met").alias("connected_routes"))
     sizes = members.groupBy("route_id").agg(

@@ -18,7 +18,7 @@ def run_query_catalogue(
     spark: SparkSession,
     data_dir: str,
     target: str | None = None,
-    names: Iterable[str] | None = None,
+    names: str | Iterable[str] | None = None,
 ) -> DataFrame:
     """Load ``<target>/network``; answer all questions, or those named, in ``<target>/answers``."""
     target = output_folder(spark, target, "catalogue")

@@ -59,15 +59,11 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
     def ids(prefix: str, count: int, hot: bool = False) -> list[str]:
         return [f"{prefix}{n}" for n in range(count)] + [f"{prefix}0"] * (count // 2 if hot else 0)
 
+    def pick(pool: list):
+        return None if rng.random() < 0.08 else rng.choice(pool)
+
     def table(size: int, **choices: list) -> list[dict]:
-        records = [
-            {
-                name: None if rng.random() < 0.08 else rng.choice(
-                    pool
-                ) for name, pool in choices.items()
-            }
-            for _ in range(size)
-        ]
+        records = [{name: pick(pool) for name, pool in choices.items()} for _ in range(size)]
         records += rng.choices(records, k=size // 8)
         places = rng.sample(range(-size, size * 3), len(records))
         return [record | {"line_no": place} for record, place in zip(records, places)]

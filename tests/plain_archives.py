@@ -82,9 +82,8 @@ class Archive:
                     groups[record[key]].append(record)
             return groups
 
-        rules, windows = matching("fare_rules.txt", "route_id"), matching(
-            "frequencies.txt", "trip_id"
-        )
+        rules = matching("fare_rules.txt", "route_id")
+        windows = matching("frequencies.txt", "trip_id")
         paths = matching("itinerario.csv", "servico")
         return {
             "consorcio": len(self.records("agency.txt")),

@@ -59,12 +59,10 @@ def test_order_and_content_survive_splitting(spark, tmp_path, names, ending):
     content = io.StringIO(newline="")
     csv.writer(content, lineterminator=ending).writerows([STOP_COLUMNS, *records])
     folder = write_csv_files(tmp_path, {"stops.txt": content.getvalue()})
-    with settings(
-        spark, {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "0"}
-    ):
-        assert rows(
-            read_feed(spark, folder).stops.orderBy("line_no").select(STOP_COLUMNS)
-        ) == records
+    splits = {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "0"}
+    with settings(spark, splits):
+        stops = read_feed(spark, folder).stops
+        assert rows(stops.orderBy("line_no").select(STOP_COLUMNS)) == records
 
 
 @pytest.mark.parametrize(("field", "name"), [("plain", "plain"), ('"two\nlines"', "two\nlines")])

@@ -39,15 +39,11 @@ def test_route_types(spark, data_dir, tmp_path):
     listed = defaultdict(set)
     for number, kind in sql_rows(data_dir, "SELECT servico, lower(tipo_rota) FROM itinerario"):
         listed[number] |= {kind} & set(ROUTE_TYPES)
-    numbers = {
-        number for (number,) in sql_rows(data_dir, "SELECT route_short_name FROM routes")
-    } - {None}
+    numbers = {row[0] for row in sql_rows(data_dir, "SELECT route_short_name FROM routes")} - {None}
     predictions = rows(learning.predict_route_type(spark, data_dir, tmp_path))
     assert sorted(row[:2] for row in predictions) == [
-        (
-            number,
-            min(listed[number]) if len(listed[number]) == 1 else None,
-        ) for number in sorted(numbers)
+        (number, min(listed[number]) if len(listed[number]) == 1 else None)
+        for number in sorted(numbers)
     ]
     assert all(predicted in ROUTE_TYPES for _, _, predicted in predictions)
 
@@ -87,10 +83,8 @@ def test_a_rows_own_label_does_not_reach_its_prediction(spark, tmp_path):
             routes=[{"route_id": n, "route_short_name": n} for n in names],
             fare_rules=[{"route_id": n, "fare_id": n} for n in names],
             itinerario=[
-                {
-                    "servico": n,
-                    "tipo_rota": ROUTE_TYPES[int(n) % 2] if int(n) else first_type,
-                } for n in names
+                {"servico": n, "tipo_rota": ROUTE_TYPES[int(n) % 2] if int(n) else first_type}
+                for n in names
             ],
             trips=[{"trip_id": n, "route_id": n} for n in names],
             stop_times=[c for n in names for c in trip_calling_at(n, "abc", int(n) or first_pace)],
@@ -124,6 +118,5 @@ def test_schedule_clusters(data_dir, result):
         centres = np.array([profiles[clusters == cluster].mean(axis=0) for cluster in range(4)])
         distances = ((profiles[:, None] - centres) ** 2).sum(axis=2)
         assert (distances.argmin(axis=1) == clusters).mean() >= 0.95
-        assert ((profiles - centres[clusters]) ** 2).sum() <= 0.85 * (
-            (profiles - profiles.mean(axis=0)) ** 2
-        ).sum()
+        overall_spread = ((profiles - profiles.mean(axis=0)) ** 2).sum()
+        assert ((profiles - centres[clusters]) ** 2).sum() <= 0.85 * overall_spread

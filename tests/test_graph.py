@@ -12,11 +12,8 @@ def test_deep_chains_dangling_parents_and_cycles(spark, tmp_path):
     parents |= {"orphan": "nowhere", "child": "orphan", "self": "self", "tail": "c0", "tip": "tail"}
     parents |= {f"c{n}": f"c{(n + 1) % 4}" for n in range(4)}
     stops = [{"stop_id": stop, "parent_station": parent} for stop, parent in parents.items()]
-    roots = {
-        stop: rest for stop, *rest in rows(
-            graph.station_roots(spark, write_tables(tmp_path, stops=stops))
-        )
-    }
+    found = rows(graph.station_roots(spark, write_tables(tmp_path, stops=stops)))
+    roots = {stop: rest for stop, *rest in found}
     expected = {stop: ["cycle", None, None] for stop in parents}
     expected |= {f"d{n}": ["ok", "d0", n] for n in range(70)}
     expected |= {"orphan": ["dangling", "orphan", 0], "child": ["dangling", "orphan", 1]}
@@ -37,9 +34,8 @@ def test_rides_go_forwards_only(spark, tmp_path):
     calls = [
         call for n in range(6) for call in trip_calling_at(f"T{n}", [f"x{n}", f"s{n}", f"s{n + 1}"])
     ]
-    rides = dict(
-        rows(graph.rides_from_hub(spark, write_tables(tmp_path, stop_times=calls), origin="s0"))
-    )
+    folder = write_tables(tmp_path, stop_times=calls)
+    rides = dict(rows(graph.rides_from_hub(spark, folder, origin="s0")))
     assert rides == {f"s{n}": n for n in range(7)} | {f"x{n}": None for n in range(6)}
 
 
@@ -47,13 +43,9 @@ def test_many_quick_hops_beat_one_slow_one(spark, tmp_path):
     stops = [f"s{n}" for n in range(25)]
     calls = trip_calling_at("local", stops) + trip_calling_at("slow", ["s0", "s24", "end"], 30)
     calls += trip_calling_at("instant", ["end", "twin", "end"], 0)
-    times = dict(
-        rows(graph.travel_time_from_hub(spark, write_tables(tmp_path, stop_times=calls), "s0"))
-    )
-    assert times == {stop: 60 * n for n, stop in enumerate(stops)} | {
-        "end": 54 * 60,
-        "twin": 54 * 60,
-    }
+    folder = write_tables(tmp_path, stop_times=calls)
+    expected = {stop: 60 * n for n, stop in enumerate(stops)} | {"end": 54 * 60, "twin": 54 * 60}
+    assert dict(rows(graph.travel_time_from_hub(spark, folder, origin="s0"))) == expected
 
 
 @pytest.mark.parametrize("job", [graph.stop_importance])

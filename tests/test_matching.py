@@ -16,9 +16,9 @@ def one_trip_per_route(folder, stops_by_route: dict[str, list[str]]) -> str:
         folder,
         trips=[{"trip_id": route, "route_id": route} for route in stops_by_route],
         stop_times=[
-            call for route, stops in stops_by_route.items() for call in trip_calling_at(
-                route, stops
-            )
+            call
+            for route, stops in stops_by_route.items()
+            for call in trip_calling_at(route, stops)
         ],
     )
 
@@ -109,11 +109,8 @@ def test_nearest_stop_at_the_pole_the_date_line_and_in_a_crowd(spark, tmp_path):
     for spread in (1e-2, 1e-4, 1e-6):
         positions += [(near(-23, spread), near(-43, spread)) for _ in range(400)]
     stops = [
-        {
-            "stop_id": f"s{n}",
-            "stop_lat": lat,
-            "stop_lon": lon,
-        } for n, (lat, lon) in enumerate(positions)
+        {"stop_id": f"s{n}", "stop_lat": lat, "stop_lon": lon}
+        for n, (lat, lon) in enumerate(positions)
     ]
     served = trip_calling_at("T", [stop["stop_id"] for stop in stops[::2]])
     folder = write_tables(tmp_path, stops=stops, stop_times=served)

@@ -74,31 +74,24 @@ def test_with_next_equals_lead(spark, span):
     rng = random.Random(1)
     starts = {"a": -20, "b": 0, "c": 40}
     data = [
-        (
-            k,
-            n,
-            rng.choice([None, n]),
-        ) for k, low in starts.items() for n in rng.sample(range(low, 90), 15)
+        (k, n, rng.choice([None, n]))
+        for k, low in starts.items()
+        for n in rng.sample(range(low, 90), 15)
     ]
     frame = spark.createDataFrame(data, "k string, n int, v int")
     plain = frame.withColumn(
         "next", F.lead(F.struct("v")).over(Window.partitionBy("k").orderBy("n"))
     )
     shown = ["k", "n", F.isnull("next"), "next.v"]
-    assert bag(
-        ordered.with_next(frame, ["k"], ["n"], span, ["v"]).select(shown)
-    ) == bag(plain.select(shown))
+    blocked = ordered.with_next(frame, ["k"], ["n"], span, ["v"])
+    assert bag(blocked.select(shown)) == bag(plain.select(shown))
 
 
 def test_total_before_equals_a_running_sum(spark):
     rng = random.Random(2)
     data = [
-        (
-            rng.choice(["a", "b", None]),
-            rng.choice([1, 2, 3, None]),
-            n,
-            rng.randrange(4),
-        ) for n in range(80)
+        (rng.choice(["a", "b", None]), rng.choice([1, 2, 3, None]), n, rng.randrange(4))
+        for n in range(80)
     ]
     frame = spark.createDataFrame(data, "k string, block int, n int, amount int")
     running = F.sum("amount").over(Window.partitionBy("k").orderBy("block", "n")) - F.col("amount")

@@ -27,11 +27,8 @@ from tests.support import (
 
 
 def json_records(folder: Path) -> list[dict]:
-    return [
-        json.loads(line) for file in folder.glob(
-            "*.json"
-        ) for line in file.read_bytes().splitlines()
-    ]
+    files = folder.glob("*.json")
+    return [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
 
 
 @pytest.fixture
@@ -200,9 +197,10 @@ def test_failed_statements_leave_the_table_as_it_was(warehouse):
 
 
 def test_catalogue_stores_every_answer_in_full(spark, town, odd_dir, tmp_path):
-    assert rows(
-        catalogue.store_answers(town, f"{tmp_path}/answers", ["route_fare"])
-    ) == [("route_fare", 5)]
+    one = catalogue.store_answers(town, f"{tmp_path}/answers", "route_fare")
+    assert rows(one) == [("route_fare", 5)]
+    with pytest.raises(ValueError, match="no question weather"):
+        catalogue.store_answers(town, f"{tmp_path}/answers", ["route_fare", "weather"])
     publishing.run_query_catalogue(spark, odd_dir, tmp_path)
     for name, sql in publishing_sql.CATALOGUE_ANSWERS.items():
         assert_matches_sql(spark.read.parquet(f"{tmp_path}/answers/{name}"), odd_dir, sql)
