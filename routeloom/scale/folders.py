@@ -28,6 +28,11 @@ class Folder:
         """The path with its scheme, so that it means the same on every machine."""
         return self._location.toString()
 
+    @property
+    def escaped_uri(self) -> str:
+        """``uri`` for libraries other than Spark, which expect percent signs for odd characters."""
+        return self._location.toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._system.exists(self._location)
 
