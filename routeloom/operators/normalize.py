@@ -17,6 +17,7 @@ from routeloom.model import FEED_FILES, TABLES, Feed, Network
 from routeloom.scale.batches import run_together
 from routeloom.scale.ordered import first_rows
 from routeloom.scale.skew import salted_join
+from routeloom.scale.workspace import materialize
 
 # For each table, the feed column that each of its columns is taken from.
 SOURCE_COLUMNS = {
@@ -162,8 +163,9 @@ def invalid_window_times(feed: Feed) -> DataFrame:
 
 def preview_trips(feed: Feed, count: int = 50) -> DataFrame:
     """The first rows of ``viagem`` in file order, numbered by ``row_no``."""
-    # Every trip gives at least one row, so later trips cannot reach the preview.
-    leading = feed.trips.orderBy(*feed.scope, "line_no").limit(count)
+    # Every trip gives at least one row, so later trips cannot reach the preview. Once stored, these
+    # few have a known size, and are sent to the windows instead of the windows being shuffled.
+    leading = materialize(feed.trips.orderBy(*feed.scope, "line_no").limit(count))
     rows = _trip_rows(feed.replacing(trips=leading))
     first = first_rows(rows, [], [*feed.scope, "line_no", "window_line_no"], count)
     return _as_table(first, "viagem", ["row_no", *feed.scope])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Sequence
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -30,8 +31,9 @@ class Folder:
 
     @property
     def escaped_uri(self) -> str:
-        """``uri`` for libraries other than Spark, which expect percent signs for odd characters."""
-        return self._location.toUri().toASCIIString()
+        """``uri`` for Arrow. Hadoop leaves paths unescaped and has its own name for S3."""
+        scheme, rest = self.uri.split(":", 1)
+        return f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}"
 
     def exists(self) -> bool:
         return self._system.exists(self._location)

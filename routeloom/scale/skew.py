@@ -7,13 +7,14 @@ side of an outer join. ``salted_join`` covers the other cases.
 
 from __future__ import annotations
 
+import weakref
 from collections.abc import Sequence
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routeloom.scale.workspace import materialize
+from routeloom.scale.workspace import discard, materialize_measured
 
 ROWS_PER_SLICE = 20_000
 MAX_SLICES = 10_000
@@ -21,6 +22,8 @@ MAX_SLICES = 10_000
 # Only the largest keys are sliced. Any other holds under 1 / MAX_HOT_KEYS of the rows.
 MAX_HOT_KEYS = 10_000
 
+_measured: weakref.WeakKeyDictionary[SparkSession, dict] = weakref.WeakKeyDictionary()
+
 
 def salted_join(
     skewed: DataFrame,
@@ -32,31 +35,32 @@ def salted_join(
     """``skewed.join(other, on, how)``, with each hot key of ``skewed`` spread over many tasks.
 
     Rows of a hot key are dealt into slices, and their partners in ``other`` are repeated once per
-    slice. Where ``other`` comes from tables that Spark can broadcast, nothing needs slicing.
+    slice. Nothing needs slicing where a side comes from tables that Spark can broadcast, or where
+    no key is hot.
 
-    Finding the hot keys reads ``skewed`` again, or else ``measured_on``: cheaper rows with much the
-    same keys. Which keys are taken to be hot never changes the result.
+    The hot keys are counted at once, in ``skewed`` or else in ``measured_on``: cheaper rows with
+    much the same keys. Which keys are taken to be hot never changes the result.
     """
     keys = _key_list(on)
-    if has_small_inputs(other):
+    other_is_small = has_small_inputs(other)
+    if (other_is_small and how != "right") or has_small_inputs(skewed):
         return skewed.join(other, keys, how)
+    if other_is_small:
+        return _keep_small_side(skewed, other, keys)
     if measured_on is None or how == "right":
         measured_on = skewed
     return _join_slices(skewed, other, keys, how, _hot_keys(measured_on, keys))
 
 
 class SaltedTable:
-    """The skewed side of many ``salted_join`` calls, whose hot keys are looked for only once."""
+    """The skewed side of many joins, which is sliced only if its partitions are out of balance."""
 
     def __init__(self, rows: DataFrame, on: str | Sequence[str]):
         self._rows = rows
         self._keys = _key_list(on)
-        balanced = is_balanced(rows, *self._keys)
-        self._hot = None if balanced else materialize(_hot_keys(rows, self._keys))
+        self._hot = None if is_balanced(rows, *self._keys) else _hot_keys(rows, self._keys)
 
     def join(self, other: DataFrame, how: str = "inner") -> DataFrame:
-        if self._hot is None:
-            return self._rows.join(other, self._keys, how)
         return _join_slices(self._rows, other, self._keys, how, self._hot)
 
 
@@ -134,24 +138,53 @@ def _key_list(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
 
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """At most ``MAX_HOT_KEYS`` keys, which makes them safe to broadcast, and their slice counts."""
+def _keep_small_side(skewed: DataFrame, small: DataFrame, keys: list[str]) -> DataFrame:
+    """A right join as an inner one plus the rest, since Spark never broadcasts the kept side."""
+    matched = skewed.join(broadcast_if_small(small), keys)
+    unmatched = small.join(matched.select(keys).distinct(), keys, "left_anti")
+    return matched.unionByName(unmatched, allowMissingColumns=True)
+
+
+def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
+    """The hot keys and their slice counts, or None. ``MAX_HOT_KEYS`` makes them safe to broadcast.
+
+    The same keys of the same opened tables are counted only once. Opening a table again, which may
+    find other files, gives its columns new ids and so a new count.
+    """
+    keyed = rows.select(F.struct(*keys).alias("_key"))
+    plan = keyed._jdf.queryExecution().optimizedPlan()
+    leaves = plan.collectLeaves()
+    identity = plan.semanticHash(), *(str(leaves.apply(n).output()) for n in range(leaves.size()))
+    known = _measured.setdefault(rows.sparkSession, {})
+    if identity not in known:
+        known[identity] = _count_hot_keys(keyed)
+    return known[identity]
+
+
+def _count_hot_keys(keyed: DataFrame) -> DataFrame | None:
     slices = F.least(F.ceil(F.col("count") / ROWS_PER_SLICE), F.lit(MAX_SLICES))
-    return (
-        rows.groupBy(F.struct(*keys).alias("_key"))
+    hot, found = materialize_measured(
+        keyed.groupBy("_key")
         .count()
         .where(F.col("count") > ROWS_PER_SLICE)
         .orderBy(F.desc("count"), "_key")
         .limit(MAX_HOT_KEYS)
-        .select("_key", slices.alias("_slices"))
+        .select("_key", slices.alias("_slices")),
+        F.count("*"),
     )
+    if found:
+        return hot
+    discard(hot)
+    return None
 
 
 def _join_slices(
-    skewed: DataFrame, other: DataFrame, keys: list[str], how: str, hot: DataFrame
+    skewed: DataFrame, other: DataFrame, keys: list[str], how: str, hot: DataFrame | None
 ) -> DataFrame:
     if how not in ("inner", "left", "right", "left_semi", "left_anti"):
         raise ValueError(f"cannot salt a join of type {how!r}")
+    if hot is None:
+        return skewed.join(other, keys, how)
     is_hot = F.struct(*keys) == F.col("_key")
     can_match = F.array_min(F.array(*(F.col(key).isNotNull() for key in keys)))
 
