@@ -11,14 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routeloom.llm.credentials import STRONG_PARTS, find_secrets
+from routeloom.llm.decontamination import find_leaks
 from routeloom.llm.frames import text_of
+from routeloom.llm.jaccard import JaccardJoin
+from routeloom.llm.language import declared_language, identify_languages, visible_text
+from routeloom.llm.letter_models import LetterModels
 from routeloom.llm.packing import pack_documents
 from routeloom.llm.personal_data import ENTITY_KINDS, find_personal_data
+from routeloom.llm.quality import QualityModel
 from routeloom.llm.sharding import assign_shards
 from routeloom.llm.spans import listing, of_kinds
 from routeloom.llm.tables import read_corpus
 from routeloom.llm.token_files import TokenStore
 from routeloom.llm.tokenizing import tokenizer_file
+from routeloom.llm.top_k import quantised, top_inner_products
 from routeloom.scale.workspace import output_folder
 
 
@@ -33,11 +39,61 @@ def secrets_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _span_report(find_secrets(read_corpus(spark, data_dir)), "secrets", list(STRONG_PARTS))
 
 
+def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every web page, by text, markup and address, and of every document.
+
+    A row has either a ``page_id`` or a ``doc_id``. A document's source stands in for a host.
+    """
+    docs = read_corpus(spark, data_dir)
+    models = LetterModels.fit(docs)
+    html = F.col("html")
+    pages = read_corpus(spark, data_dir, "pages").withColumns(
+        {"doc_id": F.col("page_id"), "text": visible_text(html)}
+    )
+    of_pages = identify_languages(pages, models, F.col("url"), declared_language(html))
+    return identify_languages(docs, models, F.col("source")).unionByName(
+        of_pages.withColumnRenamed("doc_id", "page_id"), allowMissingColumns=True
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
+    """Score every document's quality. A quarter of them is ``held_out`` from learning."""
+    docs, labels = read_corpus(spark, data_dir), read_corpus(spark, data_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    scores = QualityModel.fit(docs, labels.where(~held_out)).score(docs)
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share nine tenths of their three-word shingles."""
+    return JaccardJoin(read_corpus(spark, data_dir), words=3, threshold=0.9).groups()
+
+
+def best_matching_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with which its inner product is largest."""
+    embeddings = read_corpus(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantised(F.col("embedding"), 256).alias("vector"))
+    return top_inner_products(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
+
+
+def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which benchmark items each document holds, and how many of their words."""
+    found = find_leaks(read_corpus(spark, data_dir), read_corpus(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.array_join(F.col("leaks.item_id").cast("array<string>"), ",").alias("item_ids"),
+        F.aggregate("leaks.matched_words", F.lit(0), lambda a, b: a + b).alias("matched_words"),
+        F.array_contains("leaks.reparameterised", True).alias("reparameterised"),
+    )
+
+
 def encode_documents(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store all documents as bit-packed token ids, and list each as the files give it back."""
     store = TokenStore(spark, output_folder(spark, target, "token_files"))
     store.write(read_corpus(spark, data_dir), tokenizer_file("word_bpe_49k.json"), end_id=2)
-    return store.documents().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    return store.documents().withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
 def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,7 +42,7 @@ def pack_documents(
 
     Every document ends in ``end_id``, which is all that a null or empty text has. A long text runs
     through as many sequences as it needs. Documents at one point of the curve follow ``doc_id``,
-    nulls first, and repeated rows are all packed. No rows give no pieces. Other columns are ignored.
+    nulls first, and repeated rows are all packed. No rows give none. Other columns are ignored.
     """
     if length < 1 or not 1 <= dimensions <= 16:
         raise ValueError("sequences hold at least one id, and the curve has 1 to 16 dimensions")

@@ -99,7 +99,8 @@ def find_personal_data(
         )
     )
     discard(found, texts, risks, spans)
-    return attach(docs, findings).withColumn("personal_data", F.coalesce("personal_data", F.array()))
+    attached = attach(docs, findings)
+    return attached.withColumn("personal_data", F.coalesce("personal_data", F.array()))
 
 
 def sanitise(docs: DataFrame, **thresholds: float) -> DataFrame:
@@ -179,7 +180,8 @@ def _revealing_terms(
         lambda pages: F.transform(
             "entities",
             lambda mention: F.struct(
-                mention["entity"].alias("entity"), _terms_near(pages, mention, context).alias("near")
+                mention["entity"].alias("entity"),
+                _terms_near(pages, mention, context).alias("near"),
             ),
         ),
     )

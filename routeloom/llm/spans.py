@@ -51,7 +51,8 @@ def paged(text: Column) -> Column:
 
 def excerpt(pages: Column, start: Column, end: Column) -> Column:
     """The text from ``start``, which is not negative, up to ``end``; empty if that is no later."""
-    numbers = F.sequence(quotient(start, PAGE_LENGTH), quotient(F.greatest(start, end), PAGE_LENGTH))
+    end = F.greatest(start, end)
+    numbers = F.sequence(quotient(start, PAGE_LENGTH), quotient(end, PAGE_LENGTH))
     around = F.array_join(F.transform(numbers, lambda page: F.get(pages, page.cast("int"))), "")
     return F.substring(around, start % PAGE_LENGTH + 1, end - start)
 
