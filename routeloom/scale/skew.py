@@ -109,6 +109,21 @@ def spread(rows: DataFrame, *by: str) -> DataFrame:
     return rows.repartition(partitions, *by)
 
 
+def fills_the_cluster(rows: DataFrame) -> bool:
+    """Whether the tables that ``rows`` reads are large enough to give every core a scan task."""
+    spark = rows.sparkSession
+    task_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return stored_bytes(rows) >= task_bytes * spark.sparkContext.defaultParallelism
+
+
+def stored_bytes(rows: DataFrame) -> int:
+    """The size of the tables that ``rows`` reads, as far as Spark knows it."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (int(str(leaves.apply(n).stats().sizeInBytes())) for n in range(leaves.size()))
+    unknown = rows.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    return sum(size for size in sizes if size < unknown)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().numShufflePartitions()
 
