@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routeloom.llm.arrays import as_lists, bounds_of, chunks, ngram_hashes, owners_of
-from routeloom.llm.frames import attach, fingerprint, row_key, text_of
+from routeloom.llm.frames import attach, fingerprint, row_key, text_of, without
 from routeloom.llm.templates import UNIT, View, views
 from routeloom.scale.skew import salted_join
 from routeloom.scale.workspace import discard, materialize, materialize_measured
@@ -66,7 +66,7 @@ def decontaminate(
 ) -> DataFrame:
     """The rows, with all their columns, in which ``find_leaks`` finds nothing."""
     leaks = _leaks(docs, benchmark, window, min_words, min_share, min_consistency)
-    return docs.join(leaks, row_key(docs) == leaks["key"], "left_anti")
+    return without(docs, leaks, row_key(docs))
 
 
 def _leaks(

@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 import contextlib
+import functools
 from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routeloom.scale.skew import shuffle_partitions
+from routeloom.scale.skew import has_small_inputs, shuffle_partitions, stored_bytes
 from routeloom.scale.workspace import materialize
 
 PARTITION_BYTES = 64 << 20
 
+# A filter on document ids takes at most 32 MB.
+FILTER_BITS_PER_ID = 24
+MAX_FILTER_BITS = 2**28
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -38,18 +43,40 @@ def row_key(docs: DataFrame) -> Column:
 
 
 def attach(docs: DataFrame, findings: DataFrame) -> DataFrame:
-    """Add the columns of ``findings``, which has at most one row per ``key``; null without one."""
-    added = [name for name in findings.columns if name != "key"]
-    kept = docs.drop(*added)
-    return kept.join(findings, row_key(kept) == findings["key"], "left").drop(findings["key"])
+    """Add the columns of stored ``findings``, at most one row per ``key``; null without one."""
+    kept = docs.drop(*findings.drop("key").columns)
+    return _join_few(kept, findings, row_key(kept), "left")
+
+
+def without(docs: DataFrame, findings: DataFrame, key: Column) -> DataFrame:
+    """The rows whose ``key`` is not that of any of the stored ``findings``."""
+    return _join_few(docs, findings, key, "left_anti")
 
 
-def stored_bytes(rows: DataFrame) -> int:
-    """The size of the tables that ``rows`` reads, as far as Spark knows it."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (int(str(leaves.apply(n).stats().sizeInBytes())) for n in range(leaves.size()))
-    unknown = rows.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes()
-    return sum(size for size in sizes if size < unknown)
+def may_be_among(docs: DataFrame, findings: DataFrame) -> Column:
+    """True for every row whose id is in a ``key`` of the stored ``findings``, and for few others.
+
+    This is a Bloom filter of bounded size. With too many findings it lets more rows pass.
+    """
+    words = min(findings.count() * FILTER_BITS_PER_ID, MAX_FILTER_BITS) // 64 + 1
+
+    def word_and_bits(doc_id: Column) -> tuple[Column, Column]:
+        hashed = F.xxhash64(doc_id.cast("bigint"))
+        places = (F.shiftright(hashed, shift).cast("int") for shift in (40, 46, 52, 58))
+        bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+        return F.pmod(hashed, F.lit(words)).cast("int"), functools.reduce(_bitwise_or, bits)
+
+    in_order = F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"]
+    stored = materialize(
+        docs.sparkSession.range(words)
+        .selectExpr("int(id) AS word", "0L AS bits")
+        .union(findings.select(*word_and_bits(F.col("key.doc_id"))))
+        .groupBy("word")
+        .agg(F.bit_or("bits").alias("bits"))
+        .agg(in_order.alias("words"))
+    )
+    word, bits = word_and_bits(docs["doc_id"])
+    return F.get(stored.scalar(), word).bitwiseAND(bits) == bits
 
 
 def partitions_for(rows: DataFrame) -> int:
@@ -75,3 +102,19 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+def _join_few(docs: DataFrame, findings: DataFrame, key: Column, how: str) -> DataFrame:
+    """Most documents have no finding. If findings cannot be broadcast, those skip the shuffle."""
+
+    def joined(rows: DataFrame) -> DataFrame:
+        return rows.join(findings, key == findings["key"], how).drop(findings["key"])
+
+    if has_small_inputs(findings):
+        return joined(docs)
+    suspect = may_be_among(docs, findings)
+    return joined(docs.where(suspect)).unionByName(docs.where(~suspect), allowMissingColumns=True)
+
+
+def _bitwise_or(one: Column, other: Column) -> Column:
+    return one.bitwiseOR(other)

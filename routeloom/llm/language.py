@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from routeloom.llm.frames import row_key, text_of
+from routeloom.llm.frames import row_key, text_of, without
 from routeloom.llm.letter_models import UNDETERMINED, LetterModels
 from routeloom.llm.spans import let
 from routeloom.scale.skew import salted_join
@@ -63,7 +63,7 @@ def identify_languages(
     ignored.
     """
     verdicts = _verdicts(docs, models, _key(docs, address, declared), wanted, min_confidence)
-    return verdicts.select("key.row.doc_id", "language", "confidence", "text_language", "accepted")
+    return verdicts.select("key.doc_id", "language", "confidence", "text_language", "accepted")
 
 
 def keep_identified(
@@ -78,16 +78,16 @@ def keep_identified(
     key = _key(docs, address, declared)
     verdicts = _verdicts(docs, models, key, wanted, min_confidence)
     rejected = materialize(verdicts.where(~F.col("accepted")).select("key"))
-    return docs.join(rejected, key == rejected["key"], "left_anti")
+    return without(docs, rejected, key)
 
 
 def _key(docs: DataFrame, address: Column | None, declared: Column | None) -> Column:
     """All that a row's verdict depends on."""
     host = F.regexp_extract(F.lower(F.lit(address).cast("string")), _HOST, 1)
-    return F.struct(
-        row_key(docs).alias("row"),
-        F.nullif(host, F.lit("")).alias("host"),
-        F.lit(declared).cast("string").alias("declared"),
+    return (
+        row_key(docs)
+        .withField("host", F.nullif(host, F.lit("")))
+        .withField("declared", F.lit(declared).cast("string"))
     )
 
 

@@ -79,10 +79,11 @@ def views(texts: pa.Array) -> tuple[View, View]:
     values, symbols = values.take(words.codes), symbols.take(words.codes)
     is_kept = np.append(run_starts(symbols) | (symbols > UNIT), True)
     is_kept[words.bounds] = True
-    kept = np.flatnonzero(is_kept)
+    places = np.flatnonzero(is_kept)
+    kept = places[:-1]
     return (
         View(False, ~values, values, np.arange(len(values) + 1), words.bounds),
-        View(True, symbols[kept[:-1]], values[kept[:-1]], kept, np.searchsorted(kept, words.bounds)),
+        View(True, symbols[kept], values[kept], places, np.searchsorted(places, words.bounds)),
     )
 
 
