@@ -1,7 +1,7 @@
 """Routes compared by the stops they share.
 
 A terminal lies on a fixed share of all routes, so pairing the routes at each stop would grow with
-the square of the network. Every operator here is exact and avoids that.
+the square of the network. Every operator here is exact, and makes no row for such a pair.
 """
 
 from __future__ import annotations
@@ -11,12 +11,12 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from routeloom.functions.columns import filled, set_fingerprint
+from routeloom.functions.columns import filled, quotient, set_fingerprint
 from routeloom.model import Feed
 from routeloom.operators.calls import route_trips, stops_of
 from routeloom.operators.lookups import PARTIAL_PREFIX, VARIANT_PREFIX
 from routeloom.scale.ordered import first_rows, with_total_before
-from routeloom.scale.skew import salted_join
+from routeloom.scale.skew import has_small_inputs, salted_join, spread
 from routeloom.scale.workspace import materialize
 
 # A stop on more routes than this is a hub.
@@ -71,10 +71,9 @@ def route_transfer_counts(feed: Feed) -> DataFrame:
     """
     members = route_stops(feed)
     signatures = materialize(_hub_signatures(members))
-    hubs = signatures.select("*", F.posexplode("hubs").alias("place", "stop_id"))
-    busier = F.slice("hubs", 1, F.col("place")).alias("busier")
-    hub_calls = hubs.select("route_id", "stop_id", busier)
-    met = _met_at_hubs(hub_calls).unionByName(_met_elsewhere(members, hub_calls, signatures))
+    hub_calls = signatures.select("route_id", "number", F.explode("hubs").alias("stop_id"))
+    elsewhere = _met_elsewhere(members, hub_calls, signatures.drop("number"))
+    met = _met_at_hubs(signatures, hub_calls).unionByName(elsewhere)
     connections = met.groupBy("route_id").agg(F.sum("met").alias("connected_routes"))
     sizes = members.groupBy("route_id").agg(
         F.count("*").alias("stop_count"), F.count_if(F.col("degree") > 1).alias("transfer_stops")
@@ -91,10 +90,12 @@ def similar_routes(feed: Feed, threshold: float = 0.7) -> DataFrame:
         raise ValueError("the threshold lies above 0 and is at most 1")
     least = Fraction(threshold).limit_denominator(1_000_000)
     members = route_stops(feed)
-    sets = members.groupBy("route_id").agg(set_fingerprint("stop_id").alias("stops"))
+    # Each stop flips one of 64 bits, so two routes differ in at least as many stops as bits.
+    parity = F.expr("bit_xor(shiftleft(1L, hash(stop_id) & 63))").alias("parity")
+    sets = members.groupBy("route_id").agg(set_fingerprint("stop_id").alias("stops"), parity)
     leaders = sets.groupBy("stops").agg(F.min("route_id").alias("leader"))
     twins = materialize(
-        salted_join(sets, leaders, "stops").select("route_id", "leader", "stops.size")
+        salted_join(sets, leaders, "stops").select("route_id", "leader", "stops.size", "parity")
     )
     sizes = twins.where(F.col("route_id") == F.col("leader")).drop("leader")
 
@@ -123,35 +124,42 @@ def similar_routes(feed: Feed, threshold: float = 0.7) -> DataFrame:
 def route_stops(feed: Feed) -> DataFrame:
     """The distinct pairs of route and stop, with the stop's ``degree``: its number of routes."""
     members = stops_of(feed, route_trips(feed))
+    if not has_small_inputs(members):
+        members = materialize(members)
     degrees = members.groupBy("stop_id").agg(F.count("*").alias("degree"))
     return materialize(salted_join(members, degrees, "stop_id"))
 
 
 def _hub_signatures(members: DataFrame) -> DataFrame:
-    """The ``hubs`` of each route that has any, busiest first."""
+    """The ``hubs`` of each route that has any, busiest first, and a ``number`` from 1."""
     at_hubs = members.where(F.col("degree") > HUB_DEGREE)
     ranked = first_rows(at_hubs, ["route_id"], [F.desc("degree"), "stop_id"], SIGNATURE_LENGTH)
     in_order = F.sort_array(F.collect_list(F.struct("row_no", "stop_id")))["stop_id"]
-    return ranked.groupBy("route_id").agg(in_order.alias("hubs"))
+    signatures = ranked.groupBy("route_id").agg(in_order.alias("hubs"))
+    return signatures.withColumn("number", F.monotonically_increasing_id() + 1)
 
 
-def _met_at_hubs(hub_calls: DataFrame) -> DataFrame:
-    """For each route and hub, the number of other routes for which it is the busiest one shared.
+def _met_at_hubs(signatures: DataFrame, hub_calls: DataFrame) -> DataFrame:
+    """For each route, the number of other routes that it meets at any of its hubs.
 
-    That depends only on which busier hubs a route has. At the main terminal there are none, so all
-    its routes form one group; at the next hub there are two groups, and so on.
+    A hub's routes are bitmaps, one per block of 32,768 route numbers. Routes with the same hubs
+    meet the same routes, so each distinct set of hubs unites its bitmaps once and counts the bits.
     """
-    groups = hub_calls.groupBy("stop_id", "busier").count()
-    others = groups.withColumnRenamed("busier", "busier_of_other")
+    position = F.bitmap_bit_position("number")
+    used_bytes = (quotient(F.max(position), 8) + 1).cast("int")
+    bitmaps = hub_calls.groupBy("stop_id", F.bitmap_bucket_number("number").alias("block")).agg(
+        F.substring(F.bitmap_construct_agg(position), 1, used_bytes).alias("routes")
+    )
+    sets = signatures.groupBy("hubs").agg(F.min("number").alias("set_no"))
+    set_calls = spread(sets, "set_no").select("set_no", F.explode("hubs").alias("stop_id"))
     reach = (
-        salted_join(groups.drop("count"), others, "stop_id")
-        .where(~F.arrays_overlap("busier", "busier_of_other"))
-        .groupBy("stop_id", "busier")
-        .agg(F.sum("count").alias("routes"))
+        salted_join(set_calls, bitmaps, "stop_id", measured_on=hub_calls)
+        .groupBy("set_no", "block")
+        .agg(F.bitmap_count(F.bitmap_or_agg("routes")).alias("routes"))
+        .groupBy("set_no")
+        .agg((F.sum("routes") - 1).alias("met"))
     )
-    itself = (F.size("busier") == 0).cast("int")
-    reached = salted_join(hub_calls, reach, ["stop_id", "busier"])
-    return reached.select("route_id", (F.col("routes") - itself).alias("met"))
+    return salted_join(signatures, sets.join(reach, "set_no"), "hubs").select("route_id", "met")
 
 
 def _met_elsewhere(members: DataFrame, hub_calls: DataFrame, signatures: DataFrame) -> DataFrame:
@@ -178,7 +186,8 @@ def _candidate_pairs(members: DataFrame, least: Fraction) -> DataFrame:
 
     With each route's stops ordered rarest first, a similar pair must share one of the first few,
     and have enough stops left from there on (Xiao et al., "Efficient Similarity Joins for Near
-    Duplicate Detection", 2008). Hubs come last, so they do not take part.
+    Duplicate Detection", 2008). Hubs come last, so they seldom take part. Where a route has only
+    hubs, the join itself discards pairs whose parities differ too much.
     """
     blocked = members.withColumn("block", F.pmod(F.xxhash64("stop_id"), RANK_BLOCKS))
     leading = (
@@ -186,15 +195,19 @@ def _candidate_pairs(members: DataFrame, least: Fraction) -> DataFrame:
         .withColumn("rest", F.col("size") - F.col("total_before"))
         .where(F.col("rest") * least.denominator >= F.col("size") * least.numerator)
         .where(F.col("degree") > 1)
-        .select("stop_id", "route_id", "size", "rest")
+        .select("stop_id", "route_id", "size", "rest", "parity")
     )
     leading = materialize(leading)
-    side_a, side_b = (leading.toDF("stop_id", end, f"size_{end}", f"rest_{end}") for end in "ab")
+    side_a, side_b = (
+        leading.toDF("stop_id", end, f"size_{end}", f"rest_{end}", f"parity_{end}") for end in "ab"
+    )
+    differing = F.bit_count(F.col("parity_a").bitwiseXOR(F.col("parity_b")))
+    most_shared = F.least("rest_a", "rest_b", quotient(F.col("sizes") - differing, 2))
     return (
         salted_join(side_a, side_b, "stop_id")
         .withColumn("sizes", F.col("size_a") + F.col("size_b"))
         .where(F.col("a") < F.col("b"))
-        .where(_is_similar(F.least("rest_a", "rest_b"), F.col("sizes"), least))
+        .where(_is_similar(most_shared, F.col("sizes"), least))
         .select("a", "b", "sizes")
         .distinct()
     )

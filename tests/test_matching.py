@@ -1,7 +1,10 @@
 """The searches that prune candidates find exactly what comparing everything finds."""
 
+import functools
 import itertools
+import operator
 import random
+from collections import Counter
 
 import pytest
 
@@ -70,6 +73,20 @@ def test_a_terminal_with_billions_of_pairs_is_counted_without_listing_them(spark
     assert analysis.similar_routes(spark, folder).count() == count // 2
 
 
+def test_routes_with_many_hubs_each_are_counted_without_pairing_them(spark, tmp_path):
+    rng = random.Random(8)
+    stops_by_route = {f"R{n}": [f"s{k}" for k in rng.sample(range(60), 12)] for n in range(8_000)}
+    routes_at = Counter()
+    for number, stops in enumerate(stops_by_route.values()):
+        routes_at.update(dict.fromkeys(stops, 1 << number))
+    expected = (
+        (route, 12, 12, functools.reduce(operator.or_, map(routes_at.get, stops)).bit_count() - 1)
+        for route, stops in stops_by_route.items()
+    )
+    folder = one_trip_per_route(tmp_path, stops_by_route)
+    assert bag(analysis.route_transfer_counts(spark, folder)) == bag(expected)
+
+
 def test_suggestions_cover_every_edit_at_every_place(spark, tmp_path, as_if_large):
     words = [
         "".join(letters) for size in range(1, 9) for letters in itertools.product("a🚌", repeat=size)
