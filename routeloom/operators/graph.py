@@ -2,8 +2,8 @@
 
 Each algorithm repeats a join until nothing changes, without a limit on depth. The state after each
 pass is a table in the shared folder, so a lost executor costs one pass at most, and all that comes
-back from a pass is one number. Algorithms with many passes number the stops first, because a
-``node`` number is cheaper to shuffle and compare than an id.
+back from a pass is a short summary. The searches touch only their frontier. The algorithms that
+pass over all links number the stops first, because a number is cheaper to shuffle than an id.
 """
 
 from __future__ import annotations
@@ -17,12 +17,17 @@ from pyspark.sql import functions as F
 from routeloom.functions.columns import filled, set_fingerprint
 from routeloom.model import Feed
 from routeloom.operators.calls import trip_calls, trip_hops
+from routeloom.scale.batches import run_together, union_all
+from routeloom.scale.frontier import LookupTable, Probe, least_costs
 from routeloom.scale.skew import SaltedTable, broadcast_if_small, salted_join
 from routeloom.scale.workspace import discard, materialize, materialize_measured
 
 # Steps along the links that run as one query, sharing one shuffle of the links.
 STEPS_PER_PASS = 10
 
+# The longest shortcut along a line skips two to the power of this many stops.
+SHORTCUT_LEVELS = 8
+
 # How many links away a node looks for another to merge into, in one pass of finding components.
 MERGE_RADIUS = 6
 
@@ -87,26 +92,23 @@ def busiest_stop(feed: Feed) -> DataFrame:
 def rides_from_hub(feed: Feed, origin: str | None = None) -> DataFrame:
     """The fewest rides to each stop from ``origin``, by default the busiest; null if none do."""
     calls = materialize(_calls_of_distinct_trips(feed))
-    by_stop, by_trip = SaltedTable(calls, "stop_id"), SaltedTable(calls, "trip_id")
-    stops = feed.stop_times.select("stop_id").where(filled("stop_id")).distinct()
-    at_origin = F.col("stop_id") == _origin(feed, origin).scalar()
-    reached = materialize(stops.withColumn("rides", F.when(at_origin, 0)))
-    for ride in itertools.count(1):
-        superseded = reached
-        frontier = reached.where(F.col("rides") == ride - 1).select("stop_id")
-        earliest = F.min("stop_sequence").alias("boarded")
-        boardings = by_stop.join(frontier).groupBy("trip_id").agg(earliest)
-        ahead = by_trip.join(boardings).where(F.col("stop_sequence") > F.col("boarded"))
-        offers = reached.union(ahead.select("stop_id", F.lit(ride)))
-        reached, new_stops = materialize_measured(
-            offers.groupBy("stop_id").agg(F.min("rides").alias("rides")),
-            F.count_if(F.col("rides") == ride),
-        )
-        discard(superseded)
-        if not new_stops:
-            break
+    by_stop, by_trip = run_together(
+        calls.sparkSession,
+        lambda key: LookupTable(calls.withColumnRenamed("stop_id", "node"), key),
+        ["node", "trip_id"],
+    ).values()
+
+    def ride_on(frontier: Probe) -> DataFrame:
+        earliest = F.min("stop_sequence").alias("boarded"), (F.min("cost") + 1).alias("cost")
+        boardings = by_stop.join(frontier).groupBy("trip_id").agg(*earliest)
+        return by_trip.join(Probe.store(boardings, "trip_id")).where("stop_sequence > boarded")
+
+    reached = least_costs(_origin(feed, origin).selectExpr("stop_id AS node", "0 AS cost"), ride_on)
+    for table in (by_stop, by_trip):
+        table.close()
     discard(calls)
-    return reached
+    stops = feed.stop_times.select("stop_id").where(filled("stop_id")).distinct()
+    return stops.join(reached.toDF("stop_id", "rides"), "stop_id", "left")
 
 
 def travel_time_from_hub(feed: Feed, origin: str | None = None) -> DataFrame:
@@ -114,23 +116,17 @@ def travel_time_from_hub(feed: Feed, origin: str | None = None) -> DataFrame:
 
     Changing is free and waiting is ignored.
     """
-    hops = trip_hops(feed).where(filled("seconds")).drop("trip_id")
-    start = materialize(_origin(feed, origin))
-    # Standing still makes the origin a node even if no hop touches it.
-    hops = hops.union(start.select("stop_id", "stop_id", F.lit(0)))
-    quickest = hops.groupBy("from_stop", "to_stop").agg(F.min("seconds").alias("weight"))
-    nodes, links = _numbered(quickest)
-    best = F.col("value")
-    improved = ~best.eqNullSafe(F.col("before"))
-    # Only a stop whose time has just improved has anything new to offer its neighbours.
-    is_news = improved | ~filled("weight")
-    relax = _gathering(F.min(best + F.coalesce("weight", F.lit(0))))
-
-    times = nodes.join(start, "stop_id").selectExpr("node", "0L AS value", "BIGINT(NULL) AS before")
-    times = _propagate(
-        nodes, links, times, lambda offers: relax(offers.where(is_news)), F.count_if(improved) == 0
+    hops = trip_hops(feed).where(filled("seconds"))
+    quickest = hops.groupBy("from_stop", "to_stop").min("seconds")
+    levels = _with_shortcuts(materialize(quickest.toDF("node", "to_node", "weight")))
+    links = LookupTable(union_all(levels), "node")
+    discard(*levels)
+    times = least_costs(
+        _origin(feed, origin).selectExpr("stop_id AS node", "0L AS cost"),
+        lambda news: links.join(news).selectExpr("to_node AS node", "cost + weight AS cost"),
     )
-    return nodes.join(times, "node").select("stop_id", best.alias("travel_seconds"))
+    links.close()
+    return times.toDF("stop_id", "travel_seconds")
 
 
 def stop_importance(feed: Feed, damping: float = 0.85, tolerance: float = 5e-8) -> DataFrame:
@@ -171,6 +167,36 @@ def _calls_of_distinct_trips(feed: Feed) -> DataFrame:
     return calls.join(chosen.select("trip_id"), "trip_id")
 
 
+def _with_shortcuts(links: DataFrame) -> list[DataFrame]:
+    """The links, and links that skip 2, 4, 8, ... stops along lines that do not branch.
+
+    A shortcut takes as long as the way it stands for, so it changes no result. A search then needs
+    about as many steps for a line as its length has binary digits.
+    """
+    levels = [links]
+    for _ in range(SHORTCUT_LEVELS):
+        ways = F.struct("to_node", "weight")
+        plain = (
+            levels[-1]
+            .groupBy("node")
+            .agg(F.count("*").alias("ways"), F.array(F.min(ways), F.max(ways)).alias("ends"))
+            .where("ways <= 2")
+            .select("node", F.inline(F.array_distinct("ends")))
+        )
+        onward = plain.toDF("to_node", "beyond", "further")
+        doubled, count = materialize_measured(
+            salted_join(plain, onward, "to_node", measured_on=levels[-1])
+            .where("node != beyond")
+            .groupBy("node", F.col("beyond").alias("to_node"))
+            .agg(F.min(F.col("weight") + F.col("further")).alias("weight")),
+            F.count("*"),
+        )
+        levels.append(doubled)
+        if not count:
+            break
+    return levels
+
+
 def _numbered(links: DataFrame) -> tuple[DataFrame, DataFrame]:
     """A ``node`` for each stop of the links, and the links between ``node`` and ``to_node``."""
     links = materialize(links)

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from routeloom.plans import graph, graph_sql
+from routeloom.scale.frontier import LookupTable
 from tests.support import rows, sql_rows, trip_calling_at, write_tables
 
 
@@ -48,6 +49,16 @@ def test_many_quick_hops_beat_one_slow_one(spark, tmp_path):
     assert dict(rows(graph.travel_time_from_hub(spark, folder, origin="s0"))) == expected
 
 
+def test_a_line_of_hundreds_of_stops_takes_few_steps(spark, tmp_path, monkeypatch):
+    stops = [f"s{n}" for n in range(400)]
+    calls = trip_calling_at("out", stops) + trip_calling_at("back", stops[::-1], 2)
+    join, steps = LookupTable.join, []
+    monkeypatch.setattr(LookupTable, "join", lambda *given: steps.append(1) or join(*given))
+    found = graph.travel_time_from_hub(spark, write_tables(tmp_path, stop_times=calls), origin="s9")
+    assert dict(rows(found)) == {f"s{n}": max(60 * (n - 9), 120 * (9 - n)) for n in range(400)}
+    assert len(steps) <= 12
+
+
 @pytest.mark.parametrize("job", [graph.stop_importance])
 def test_importance_solves_the_pagerank_equations(data_dir, result):
     links = [(a, b) for a, b, _ in sql_rows(data_dir, graph_sql.LINKS)]
