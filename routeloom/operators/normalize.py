@@ -6,7 +6,7 @@ Ids match as exact text, within the feed's scope, and a null matches nothing.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,6 +81,17 @@ def build_network(feed: Feed, weekend: str = "second_row") -> Network:
     return _DerivedNetwork(feed, weekend)
 
 
+def build_shared_network(feed: Feed, weekend: str = "second_row") -> Network:
+    """``build_network`` for many questions at once: ``linha``, which most read, is built once."""
+    return _DerivedNetwork(feed, weekend, routes=materialize(build_routes(feed)))
+
+
+def networks_by_trips(feed: Feed, weekend: str = "second_row") -> Callable[[DataFrame], Network]:
+    """The feed's network for each batch of trips. Routes and window counts are computed once."""
+    routes, windows = materialize(build_routes(feed)), materialize(_window_counts(feed))
+    return lambda trips: _DerivedNetwork(feed.replacing(trips=trips), weekend, routes, windows)
+
+
 def build_agencies(feed: Feed) -> DataFrame:
     """``consorcio``: one row per agency row."""
     return _as_table(feed.agency, "consorcio", feed.scope)
@@ -187,25 +198,38 @@ def dedupe_stop_visits(visits: DataFrame, scope: Sequence[str] = ()) -> DataFram
 
 
 class _DerivedNetwork(Network):
-    """A network computed from a feed, whose narrow views read only the files they need."""
+    """A network computed from a feed, whose narrow views read only the files they need.
+
+    ``routes`` and ``windows`` are ``linha`` and the windows per trip, if they are stored already.
+    """
 
     unique_by_key = ("pontos_de_parada",)
 
-    def __init__(self, feed: Feed, weekend: str):
+    def __init__(
+        self,
+        feed: Feed,
+        weekend: str,
+        routes: DataFrame | None = None,
+        windows: DataFrame | None = None,
+    ):
         builders = {
             "consorcio": build_agencies,
             "escala": lambda files: build_calendar(files, weekend),
             "pontos_de_onibus": build_stops,
             "tarifa": build_fares,
-            "linha": build_routes,
+            "linha": build_routes if routes is None else lambda _: routes,
             "viagem": build_trips,
             "pontos_de_parada": self._build_visits,
             "tarifa_consorcio": build_fare_agencies,
         }
         super().__init__(lambda table: builders[table](feed), feed.scope)
         self._feed = feed
+        self._routes_are_stored = routes is not None
+        self._windows = windows
 
     def route_list(self) -> DataFrame:
+        if self._routes_are_stored:
+            return super().route_list()
         return _as_table(self._feed.routes, "linha", self.scope, without=("route_type", "fare_id"))
 
     def trip_list(self) -> DataFrame:
@@ -215,14 +239,15 @@ class _DerivedNetwork(Network):
         return build_stop_visits(self._feed).drop("line_no", "sequencia")
 
     def counted_routes(self) -> DataFrame:
+        if self._routes_are_stored:
+            return super().counted_routes()
         rules = self._feed.fare_rules.groupBy(*self.scope, "route_id", "fare_id").count()
         routes = _route_rows(self._feed, rules)
         return _as_table(_at_least_once(routes), "linha", [*self.scope, "row_count"])
 
     def counted_trips(self) -> DataFrame:
-        trip = [*self.scope, "trip_id"]
-        windows = self._feed.frequencies.groupBy(*trip).count()
-        trips = salted_join(self._feed.trips, windows, trip, "left")
+        windows = _window_counts(self._feed) if self._windows is None else self._windows
+        trips = salted_join(self._feed.trips, windows, [*self.scope, "trip_id"], "left")
         return _as_table(_at_least_once(trips), "viagem", [*self.scope, "row_count"], WINDOW_TIMES)
 
     def _build_visits(self, feed: Feed) -> DataFrame:
@@ -233,6 +258,10 @@ class _DerivedNetwork(Network):
         return dedupe_stop_visits(visits, feed.scope).drop("line_no")
 
 
+def _window_counts(feed: Feed) -> DataFrame:
+    return feed.frequencies.groupBy(*feed.scope, "trip_id").count()
+
+
 def _at_least_once(rows: DataFrame) -> DataFrame:
     return rows.withColumn("row_count", F.coalesce("count", F.lit(1)))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from routeloom.model import Network
-from routeloom.operators.normalize import build_network
+from routeloom.operators.normalize import build_network, build_shared_network
 from routeloom.sources.parquet import read_parquet_feed, read_table
 
 
@@ -14,6 +14,11 @@ def read_network(spark: SparkSession, data_dir: str) -> Network:
     return build_network(read_parquet_feed(spark, data_dir))
 
 
+def read_shared_network(spark: SparkSession, data_dir: str) -> Network:
+    """The eight tables for a job that asks many questions of them."""
+    return build_shared_network(read_parquet_feed(spark, data_dir))
+
+
 def read_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "searches")
 

@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from routeloom.operators import catalogue, dashboard
-from routeloom.plans.inputs import read_network
+from routeloom.plans.inputs import read_network, read_shared_network
 from routeloom.plans.loading import refresh_network
 from routeloom.scale.workspace import output_folder
 from routeloom.sources.json_records import export_json
@@ -30,12 +30,12 @@ def run_query_catalogue(
 def publish_api_answers(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store what the fourteen web endpoints would reply, so that serving them needs no database."""
     target = output_folder(spark, target, "api_answers")
-    return catalogue.publish_endpoints(read_network(spark, data_dir), target)
+    return catalogue.publish_endpoints(read_shared_network(spark, data_dir), target)
 
 
 def dashboard_snapshot(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store everything that the dashboard shows on opening, formatted, and return it."""
-    panels = dashboard.dashboard_snapshot(read_network(spark, data_dir))
+    panels = dashboard.dashboard_snapshot(read_shared_network(spark, data_dir))
     return export_json(panels, output_folder(spark, target, "dashboard"))
 
 

@@ -56,6 +56,7 @@ def empty_dir(tmp_path_factory) -> str:
 def as_if_large(spark, monkeypatch):
     """Make a few rows take the paths of a large feed: no broadcasts, and tiny slices and blocks."""
     monkeypatch.setattr(skew, "ROWS_PER_SLICE", 5)
+    monkeypatch.setattr(skew, "_measured", {})
     monkeypatch.setattr(calls, "CALLS_PER_BLOCK", 3)
     monkeypatch.setattr(overlap, "HUB_DEGREE", 2)
     monkeypatch.setattr(overlap, "SIGNATURE_LENGTH", 3)

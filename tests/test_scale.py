@@ -60,6 +60,26 @@ def test_salted_join_spreads_a_key_with_half_of_the_rows(spark, hot_key):
         assert largest_share(skew.salted_join(facts, lookup, "k", "left").where(used)) < 0.25
 
 
+def test_a_small_kept_side_leaves_the_large_one_where_it_is(spark):
+    windows = spark.range(2_000_000, numPartitions=8).selectExpr("id % 2 * id % 1000 AS trip", "id")
+    trips = spark.range(1_002).selectExpr("nullif(id, 1001) AS trip")
+    with settings(spark, KEEP_PARTITIONS):
+        joined = skew.salted_join(windows, trips, "trip", "right")
+        assert largest_share(joined.where("id IS NULL OR id % 7 = 0")) < 0.25
+        assert rows(joined.agg(F.count("id"), F.count_if(F.isnull("id")))) == [(2_000_000, 501)]
+
+
+def test_hot_keys_are_counted_once_per_opened_table(spark, odd_dir, as_if_large, monkeypatch):
+    count, counted = skew._count_hot_keys, []
+    monkeypatch.setattr(skew, "_count_hot_keys", lambda keyed: counted.append(1) or count(keyed))
+    routes = spark.read.parquet(f"{odd_dir}/routes.parquet")
+    for opened in (1, 2):
+        trips = spark.read.parquet(f"{odd_dir}/trips.parquet")
+        for columns in (["route_id"], ["trip_id", "route_id"]):
+            skew.salted_join(trips.select(columns), routes, "route_id")
+        assert len(counted) == opened
+
+
 def test_repeat_rows_numbers_and_spreads_the_copies(spark, as_if_large):
     counted = spark.createDataFrame(
         [("a", 0), ("b", 1), (None, 5), ("c", 1001)], "k string, n bigint"
