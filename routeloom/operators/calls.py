@@ -5,6 +5,8 @@ Unlike the visits in ``pontos_de_parada``, calls keep a loop's return to a stop,
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,12 +20,46 @@ from routeloom.scale.skew import broadcast_if_small, cluster_by, salted_join
 CALLS_PER_BLOCK = 20_000
 
 
-def trip_calls(feed: Feed) -> DataFrame:
+def trip_calls(feed: Feed, *carried: Column) -> DataFrame:
     """The first listed row for each trip and position, with its ``departure`` in seconds."""
     usable = feed.stop_times.where(filled("trip_id", "stop_id", "stop_sequence"))
     usable = cluster_by(usable, "trip_id")
+    departure = service_time("departure_time").alias("departure")
     return first_rows(usable, ["trip_id", "stop_sequence"], ["line_no"], 1).select(
-        "trip_id", "stop_sequence", "stop_id", service_time("departure_time").alias("departure")
+        "trip_id", "stop_sequence", "stop_id", departure, *carried
+    )
+
+
+def fill_stop_times(feed: Feed) -> DataFrame:
+    """Every call with its ``departure_seconds``, and the ``time_source`` of that.
+
+    A valid time is ``listed``. Any other lies on the line between the trip's nearest listed calls:
+    by ``distance`` if all three have one that fits, and otherwise by ``position`` among the calls.
+    It is ``unknown`` at either end of a trip, and where those two run backwards.
+    """
+    travelled = F.col("shape_dist_traveled")
+    calls = trip_calls(feed, F.when(F.abs(travelled) < math.inf, travelled).alias("metres"))
+    before, after, metres = F.col("before"), F.col("after"), F.col("metres")
+
+    def between(measure: str) -> Column:
+        share = (F.col(measure) - before[measure]) / (after[measure] - before[measure])
+        return before["departure"] + (after["departure"] - before["departure"]) * share
+
+    fits = (after["metres"] > before["metres"]) & metres.between(before["metres"], after["metres"])
+    is_bounded = after["departure"] >= before["departure"]
+    source = (
+        F.when(filled("departure"), "listed")
+        .when(is_bounded & fits, "distance")
+        .when(is_bounded, "position")
+        .otherwise("unknown")
+    )
+    estimate = F.when(is_bounded & fits, between("metres")).when(is_bounded, between("rank"))
+    return _with_timed_neighbours(calls).select(
+        "trip_id",
+        "stop_sequence",
+        "stop_id",
+        F.coalesce(F.col("departure").cast("double"), estimate).alias("departure_seconds"),
+        source.alias("time_source"),
     )
 
 
@@ -130,6 +166,49 @@ def trip_patterns(feed: Feed) -> DataFrame:
     )
 
 
+def _with_timed_neighbours(calls: DataFrame) -> DataFrame:
+    """Add each call's ``rank`` in its trip, and the nearest timed calls ``before`` and ``after``.
+
+    Calls are ordered within blocks, and one row per block hands on its first and last timed call.
+    """
+
+    def nearest(call: Column, keys: list[str], order: Column) -> Column:
+        earlier = Window.partitionBy(keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.last(call, ignorenulls=True).over(earlier)
+
+    def ranked_in_trip(call: str) -> Column:
+        return F.col(call).withField("rank", F.col(f"{call}.rank") + F.col("offset"))
+
+    block, timed = ["trip_id", "block"], F.col("timed")
+    local = (
+        calls.withColumn("block", quotient("stop_sequence", CALLS_PER_BLOCK))
+        .withColumn("rank", F.row_number().over(Window.partitionBy(block).orderBy("stop_sequence")))
+        .withColumn("timed", F.when(filled("departure"), F.struct("rank", "departure", "metres")))
+    )
+    # Using every column of the calls lets both readers of them share one shuffle.
+    counted = F.count("stop_id").alias("calls")
+    calls_so_far = F.sum("calls").over(Window.partitionBy("trip_id").orderBy("block"))
+    blocks = (
+        local.groupBy(block)
+        .agg(counted, F.min(timed).alias("head"), F.max(timed).alias("tail"))
+        .withColumn("offset", calls_so_far - F.col("calls"))
+        .withColumn("carried_on", nearest(ranked_in_trip("tail"), ["trip_id"], F.asc("block")))
+        .withColumn("carried_back", nearest(ranked_in_trip("head"), ["trip_id"], F.desc("block")))
+    )
+    return (
+        local.withColumn("before", nearest(timed, block, F.asc("stop_sequence")))
+        .withColumn("after", nearest(timed, block, F.desc("stop_sequence")))
+        .join(blocks, block)
+        .withColumns(
+            {
+                "rank": F.col("rank") + F.col("offset"),
+                "before": F.coalesce(ranked_in_trip("before"), "carried_on"),
+                "after": F.coalesce(ranked_in_trip("after"), "carried_back"),
+            }
+        )
+    )
+
+
 def _with_next_call(calls: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
     return with_next(calls, keys, ["stop_sequence"], CALLS_PER_BLOCK, values)
 

@@ -73,6 +73,16 @@ def stop_departures_by_hour(feed: Feed, day: str = "monday") -> DataFrame:
     )
 
 
+def run_windows(feed: Feed) -> DataFrame:
+    """The distinct windows that start runs: valid times, some duration and a positive headway."""
+    return (
+        _proper_windows(feed)
+        .where(F.col("headway_secs") > 0)
+        .select("trip_id", "start_seconds", "duration_seconds", "headway_secs")
+        .distinct()
+    )
+
+
 def _series_of_runs(feed: Feed, calls: DataFrame, day: str) -> DataFrame:
     """Per window of a trip on ``day``: how it shifts the calls, its duration and its headway."""
     services = feed.calendar.where(F.col(day) == 1).select("service_id")
@@ -81,14 +91,8 @@ def _series_of_runs(feed: Feed, calls: DataFrame, day: str) -> DataFrame:
     # Using every column of the calls lets this share their one shuffle with the caller.
     earliest = F.min(F.when(filled("stop_id"), F.col("departure"))).alias("earliest")
     starts = calls.groupBy("trip_id").agg(earliest).join(operating, "trip_id")
-    windows = (
-        _proper_windows(feed)
-        .where(F.col("headway_secs") > 0)
-        .select("trip_id", "start_seconds", "duration_seconds", "headway_secs")
-        .distinct()
-    )
     # A trip without windows runs once, like a window of one second that starts when the trip does.
-    return salted_join(windows, starts, "trip_id", "right").select(
+    return salted_join(run_windows(feed), starts, "trip_id", "right").select(
         "trip_id",
         F.coalesce(F.col("start_seconds") - F.col("earliest"), F.lit(0)).alias("shift"),
         F.coalesce("duration_seconds", F.lit(1)).alias("duration"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from routeloom.operators import calls, nearby, overlap, profiles, schedule
+from routeloom.operators import calls, nearby, overlap, profiles, schedule, supply
 from routeloom.sources.parquet import read_parquet_feed
 
 
@@ -63,6 +63,16 @@ def stop_departures_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return schedule.stop_departures_by_hour(read_parquet_feed(spark, data_dir))
 
 
+def daily_service_supply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each agency plans for each date: routes, trips, runs and vehicle kilometres."""
+    return supply.daily_service_supply(read_parquet_feed(spark, data_dir))
+
+
+def fill_stop_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A complete timetable: calls without a time get one from the timed calls around them."""
+    return calls.fill_stop_times(read_parquet_feed(spark, data_dir))
+
+
 def nearest_served_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where to send riders from a stop that no bus calls at: the closest in use, within 500 m."""
     return nearby.nearest_served_stop(read_parquet_feed(spark, data_dir))

@@ -169,6 +169,69 @@ STOP_DEPARTURES_BY_HOUR = f"""
     FROM calls LEFT JOIN runs USING (trip_id) GROUP BY ALL
 """
 
+DAILY_SERVICE_SUPPLY = f"""
+    WITH days AS (
+        SELECT *, CAST(unnest(generate_series(
+            try_strptime(start_date, '%Y%m%d'), try_strptime(end_date, '%Y%m%d'), INTERVAL 1 DAY
+        )) AS DATE) AS service_date
+        FROM calendar
+        WHERE regexp_full_match(start_date || '-' || end_date, '[0-9]{{8}}-[0-9]{{8}}')
+    ),
+    running AS (
+        SELECT DISTINCT agency_id, service_date, route_id, trip_id
+        FROM trips JOIN routes USING (route_id) JOIN days USING (service_id)
+        WHERE agency_id IS NOT NULL AND trip_id IS NOT NULL AND 1 =
+            [monday, tuesday, wednesday, thursday, friday, saturday, sunday][isodow(service_date)]
+    ),
+    runs AS (
+        SELECT trip_id, sum(len(range(opens, closes, headway_secs))) AS runs
+        FROM ({_WINDOWS}) WHERE headway_secs > 0 GROUP BY ALL
+    ),
+    lengths AS (
+        SELECT trip_id, max(shape_dist_traveled) - min(shape_dist_traveled) AS metres
+        FROM stop_times WHERE isfinite(shape_dist_traveled) GROUP BY ALL
+    ),
+    of_routes AS (
+        SELECT agency_id, service_date, count(DISTINCT route_id) AS route_count
+        FROM running GROUP BY ALL
+    )
+    SELECT agency_id, service_date, route_count, count(*) AS trip_count,
+           CAST(sum(ifnull(runs, 1)) AS BIGINT) AS run_count,
+           sum(ifnull(runs, 1) * ifnull(metres, 0)) / 1000 AS vehicle_km
+    FROM (SELECT DISTINCT agency_id, service_date, trip_id FROM running)
+    JOIN of_routes USING (agency_id, service_date)
+    LEFT JOIN runs USING (trip_id) LEFT JOIN lengths USING (trip_id)
+    GROUP BY ALL
+"""
+
+FILLED_STOP_TIMES = f"""
+    WITH calls AS (
+        SELECT trip_id, stop_sequence, stop_id, {seconds("departure_time")} AS t,
+               CASE WHEN isfinite(shape_dist_traveled) THEN shape_dist_traveled END AS d,
+               dense_rank() OVER (PARTITION BY trip_id ORDER BY stop_sequence) AS n
+        FROM stop_times
+        WHERE trip_id IS NOT NULL AND stop_id IS NOT NULL AND stop_sequence IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY trip_id, stop_sequence ORDER BY line_no) = 1
+    ),
+    timed AS (SELECT * FROM calls WHERE t IS NOT NULL),
+    judged AS (
+        SELECT c.*, a, b, CASE
+            WHEN c.t IS NOT NULL THEN 'listed'
+            WHEN (b.t >= a.t) IS NOT TRUE THEN 'unknown'
+            WHEN b.d > a.d AND c.d BETWEEN a.d AND b.d THEN 'distance'
+            ELSE 'position' END AS time_source
+        FROM calls c
+        ASOF LEFT JOIN timed a ON a.trip_id = c.trip_id AND a.n < c.n
+        ASOF LEFT JOIN timed b ON b.trip_id = c.trip_id AND b.n > c.n
+    )
+    SELECT trip_id, stop_sequence, stop_id, CASE time_source
+        WHEN 'listed' THEN t
+        WHEN 'distance' THEN a.t + (b.t - a.t) * ((d - a.d) / (b.d - a.d))
+        WHEN 'position' THEN a.t + (b.t - a.t) * ((n - a.n) / (b.n - a.n))
+        END AS departure_seconds, time_source
+    FROM judged
+"""
+
 NEAREST_SERVED_STOP = f"""
     WITH positions AS (
         SELECT stop_id, stop_lat AS lat, stop_lon AS lon, stop_id IN ({SERVED_STOPS}) AS served
