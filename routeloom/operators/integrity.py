@@ -79,21 +79,33 @@ def profile_columns(cells: DataFrame) -> DataFrame:
 
 
 def unparsable_values(raw: Feed) -> DataFrame:
-    """The values of an untyped feed that a load cannot read, and stores as null or 00:00."""
+    """The values of an untyped feed that a load cannot read.
+
+    It stores a number that does not parse as null, such a time as 00:00, and text that is not valid
+    UTF-8 with U+FFFD in place of the bad bytes.
+    """
     findings = []
     for name, file in FEED_FILES.items():
         unreadable = [
             F.when(~_parses(column, kind), _named(column_name=F.lit(column), value=F.col(column)))
             for column, kind in file.required.items()
-            if kind != "string" or column in WINDOW_TIMES
         ]
-        if unreadable:
-            file_name = F.lit(file.file_name).alias("file_name")
-            values = F.inline(F.array(*unreadable))
-            findings.append(raw[name].select(*raw.scope, file_name, "line_no", values))
+        file_name = F.lit(file.file_name).alias("file_name")
+        records = raw[name].where(F.coalesce(*unreadable).isNotNull())
+        values = F.inline(F.array(*unreadable))
+        findings.append(records.select(*raw.scope, file_name, "line_no", values))
     return union_all(findings).where(filled("value"))
 
 
+def unparsable_report(raw: Feed) -> DataFrame:
+    """``unparsable_values`` by ``record_no``, with the ``raw_value`` and a time's replacement."""
+    return (
+        unparsable_values(raw)
+        .withColumnsRenamed({"line_no": "record_no", "value": "raw_value"})
+        .withColumn("replacement", F.when(F.col("column_name").isin(*WINDOW_TIMES), "00:00"))
+    )
+
+
 def route_fanout_report(feed: Feed) -> DataFrame:
     """For each route that ``linha`` repeats: why, and how far that inflates its trip count."""
     net = build_network(feed)
@@ -135,6 +147,8 @@ def _named(**fields: Column) -> Column:
 def _parses(column: str, kind: str) -> Column:
     if column in WINDOW_TIMES:
         return is_valid_time(column)
+    if kind == "string":
+        return F.col("is_utf8") | ~F.col(column).contains("\N{REPLACEMENT CHARACTER}")
     return parse_value(F.col(column), kind).isNotNull()
 
 

@@ -10,7 +10,7 @@ from routeloom.operators import history, integrity
 from routeloom.plans.inputs import read_archives
 from routeloom.scale.workspace import output_folder, store
 from routeloom.sources import archives
-from routeloom.sources.feed_store import FeedStore
+from routeloom.sources.feed_store import FeedStore, newest_downloads
 from routeloom.sources.merged_table import MergedTable
 
 
@@ -43,6 +43,12 @@ def load_feed_archives(spark: SparkSession, data_dir: str, target: str | None =
     return counts.select("feed_name", "table_name", "archive_id", "row_count")
 
 
+def unparsable_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a load of each publisher's newest download cannot read, by file, record and column."""
+    downloads = newest_downloads(read_archives(spark, data_dir))
+    return integrity.unparsable_report(downloads.feed(typed=False))
+
+
 def route_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A change log of routes, from comparing each usable download with the publisher's previous."""
     return history.route_changes(read_archives(spark, data_dir))

@@ -2,7 +2,7 @@
 
 The columns are ``archive_id``, ``feed_name``, ``fetched_at``, ``zip_bytes`` and ``itinerary_csv``.
 An archive is *intact* if all its entries pass their checksums, and *usable* if it also has every
-file and column that a load needs. Tasks only unzip and split records; Spark does the rest.
+file and column that a load needs. Tasks only unzip; Spark splits the records and fields.
 
 A compressed entry cannot be entered in the middle, so one task reads one archive, which as a Spark
 value is under 2 GB. A larger feed belongs in plain files, for ``csv_feed`` to split.
@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import functools
 from collections.abc import Callable, Iterable
-from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,10 +19,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from routeloom.functions.columns import filled
+from routeloom.functions.csv_text import RECORD, field_value, split_fields, split_records
 from routeloom.functions.values import parse_value
 from routeloom.model import FEED_FILES, Feed
 from routeloom.scale.folders import Folder
-from routeloom.scale.skew import spread
+from routeloom.scale.skew import fills_the_cluster, spread
 from routeloom.scale.workspace import discard, materialize, store
 from routeloom.sources import zip_tasks
 
@@ -32,7 +32,7 @@ SCOPE = ("feed_name", "archive_id")
 
 _CHUNKS = (
     "archive_id bigint, feed_name string, fetched_at timestamp_ntz, problem string, "
-    "file_name string, header array<string>, first_record bigint, records array<array<string>>"
+    "file_name string, header array<string>, first_record bigint, text binary"
 )
 _MANIFEST = "archive_id bigint, member string, status string, bytes bigint, sha256 string"
 
@@ -40,8 +40,9 @@ _MANIFEST = "archive_id bigint, member string, status string, bytes bigint, sha2
 def read_zip_files(spark: SparkSession, folder: str) -> DataFrame:
     """Archives from landed files: every ``*.zip`` under ``folder``, at any depth.
 
-    The folder that a ZIP lies in names its feed and may hold its side file. Its modification time
-    is when it was fetched, and its id is a hash of that and its path.
+    The folder that a ZIP lies in names its feed and may hold its side file. The later of their
+    modification times is when it was fetched, and its id is a hash of both and of its path. So a
+    new side file alone makes a new download.
     """
 
     def files(pattern: str) -> DataFrame:
@@ -49,11 +50,14 @@ def read_zip_files(spark: SparkSession, folder: str) -> DataFrame:
         found = reader.option("pathGlobFilter", pattern).load(folder)
         return found.withColumn("folder", F.regexp_replace("path", "/[^/]*$", ""))
 
-    side_files = files(zip_tasks.SIDE_FILE).selectExpr("folder", "content AS itinerary_csv")
+    side_files = files(zip_tasks.SIDE_FILE).selectExpr(
+        "folder", "content AS itinerary_csv", "modificationTime AS side_time"
+    )
     landed = files("*.zip").join(side_files, "folder", "left")
-    in_utc = F.to_utc_timestamp("modificationTime", F.current_timezone()).cast("timestamp_ntz")
+    times = ["modificationTime", "side_time"]
+    in_utc = F.to_utc_timestamp(F.greatest(*times), F.current_timezone()).cast("timestamp_ntz")
     return landed.select(
-        F.shiftrightunsigned(F.xxhash64("path", "modificationTime"), 1).alias("archive_id"),
+        F.shiftrightunsigned(F.xxhash64("path", *times), 1).alias("archive_id"),
         F.substring_index("folder", "/", -1).alias("feed_name"),
         in_utc.alias("fetched_at"),
         F.col("content").alias("zip_bytes"),
@@ -65,13 +69,22 @@ def unpack_feeds(archives: DataFrame, target: str) -> DataFrame:
     """Extract every intact archive, with its side file, to ``<target>/<archive_id>/``.
 
     Returns the manifest, which is also kept in ``<target>/manifest``. An entry is ``written``, or
-    ``rejected`` if its name leaves the folder or cannot be a file there. An archive that is not
-    intact gives one ``unreadable`` row. Running again rewrites the same files.
+    ``rejected`` if its name leaves the folder, clashes with an earlier file or folder, is written
+    over by a later entry, or is refused by the store. An archive that is not intact gives one
+    ``unreadable`` row. After any run the folders hold exactly the written files: an earlier folder
+    that differs is moved to ``<target>/_superseded``.
     """
-    uri = Folder(archives.sparkSession, target).uri
-    task = functools.partial(zip_tasks.write_files, target_uri=_arrow_uri(uri))
+    spark = archives.sparkSession
+    folder = Folder(spark, target)
+    manifest = folder / "manifest"
+    task = functools.partial(zip_tasks.write_files, target_uri=folder.escaped_uri)
     contents = archives.select("archive_id", "zip_bytes", "itinerary_csv")
-    return store(_in_tasks(contents, task, _MANIFEST), f"{uri}/manifest")
+    if manifest.exists():
+        # Archives that have gone are unpacked without bytes, which sets their folders aside.
+        earlier = spark.read.schema(contents.schema).parquet(manifest.uri).distinct()
+        gone = _in_tasks(earlier.join(archives, "archive_id", "left_anti"), task, _MANIFEST)
+        gone.write.format("noop").mode("append").save()
+    return store(_in_tasks(contents, task, _MANIFEST), manifest.uri)
 
 
 def inspect_archives(archives: DataFrame) -> DataFrame:
@@ -94,23 +107,29 @@ def read_cells(archives: DataFrame) -> DataFrame:
             "file_name",
             "column_name",
             F.col("line_no").alias("record_no"),
-            F.nullif(F.get("record", "place"), F.lit("")).alias("value"),
+            field_value(F.get("fields", "place")).alias("value"),
         )
     )
 
 
 class Downloads:
-    """Some or all feed files of many archives, unpacked once into a table in the shared folder."""
+    """Some or all feed files of many archives, unpacked once into a table in the shared folder.
+
+    Archives that are ``verified`` already skip the pass over their checksums.
+    """
 
-    def __init__(self, archives: DataFrame, names: Iterable[str] = FEED_FILES):
+    def __init__(
+        self, archives: DataFrame, names: Iterable[str] = FEED_FILES, verified: bool = False
+    ):
         self._files = {name: FEED_FILES[name] for name in names}
-        records = _records(_split(archives, self._files).withColumn("places", _header_places()))
+        chunks = _split(archives, self._files, verify=not verified)
+        records = _records(chunks.withColumn("places", _header_places()))
         # All files share the columns field_0, field_1, ..., in the order of their known columns.
         fields = (
-            F.nullif(F.get("record", F.get("places", place)), F.lit("")).alias(f"field_{place}")
+            field_value(F.get("fields", F.get("places", place))).alias(f"field_{place}")
             for place in range(max(len(file.columns) for file in self._files.values()))
         )
-        rows = records.select(*IDENTITY, "problem", "line_no", *fields, "file_name")
+        rows = records.select(*IDENTITY, "problem", "line_no", "is_utf8", *fields, "file_name")
         self._rows = materialize(rows, partition_by="file_name")
 
     def usable(self) -> DataFrame:
@@ -121,7 +140,7 @@ class Downloads:
         """The records of one file in all intact archives, with their ``line_no`` from 1.
 
         An absent file has no records and an absent column is null, as is, when ``typed``, a value
-        that does not parse.
+        that does not parse. Otherwise ``is_utf8`` says whether a record's block was valid text.
         """
         file = self._files[name]
         columns = (
@@ -129,7 +148,7 @@ class Downloads:
             for place, (column, kind) in enumerate(file.columns.items())
         )
         records = self._rows.where((F.col("file_name") == file.file_name) & filled("line_no"))
-        return records.select(*SCOPE, "line_no", *columns)
+        return records.select(*SCOPE, "line_no", *columns, *([] if typed else ["is_utf8"]))
 
     def feed(self, typed: bool = True) -> Feed:
         """All the archives as one feed, in which ids have their meaning within an archive."""
@@ -140,22 +159,26 @@ class Downloads:
         discard(self._rows)
 
 
-def _split(archives: DataFrame, names: Iterable[str]) -> DataFrame:
+def _split(archives: DataFrame, names: Iterable[str], verify: bool = True) -> DataFrame:
     task = functools.partial(
         zip_tasks.split_files,
         wanted=[FEED_FILES[name].file_name for name in names],
         required={
             file.file_name: list(file.required) for file in FEED_FILES.values() if not file.optional
         },
+        record=RECORD,
+        verify=verify,
     )
     return _in_tasks(archives.select(*IDENTITY, "zip_bytes", "itinerary_csv"), task, _CHUNKS)
 
 
 def _in_tasks(archives: DataFrame, task: Callable, columns: str) -> DataFrame:
-    # Unpacking a byte costs far more than moving it, so the archives are dealt out evenly first.
+    # Unpacking a byte costs far more than moving it, so a few archives are dealt out first.
+    if not fills_the_cluster(archives):
+        archives = spread(archives, "archive_id")
     schema = StructType.fromDDL(columns)
     task = functools.partial(task, schema=to_arrow_schema(schema))
-    return spread(archives, "archive_id").mapInArrow(task, schema)
+    return archives.mapInArrow(task, schema)
 
 
 def _header_places() -> Column:
@@ -167,12 +190,13 @@ def _header_places() -> Column:
 
 
 def _records(chunks: DataFrame) -> DataFrame:
-    """One row per ``record``. Rows without records stay, with a null ``line_no``."""
-    records = chunks.select("*", F.posexplode_outer("records").alias("offset", "record"))
-    return records.withColumn("line_no", F.col("first_record") + F.col("offset")).drop("records")
-
-
-def _arrow_uri(uri: str) -> str:
-    """Hadoop leaves paths unescaped and has its own name for the S3 scheme."""
-    scheme, rest = uri.split(":", 1)
-    return f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}"
+    """One row per record, with its ``fields``. Rows without records stay, with no ``line_no``."""
+    text, first = F.col("text").cast("string"), F.col("first_record")
+    records = split_records(F.make_valid_utf8(text))
+    after_header = F.slice(records, F.when(first == 0, 2).otherwise(1), F.length("text"))
+    return (
+        chunks.withColumn("is_utf8", F.is_valid_utf8(text))
+        .select("*", F.posexplode_outer(after_header).alias("offset", "record"))
+        .withColumn("line_no", F.greatest(first, F.lit(1)) + F.col("offset"))
+        .withColumn("fields", split_fields(F.col("record")))
+    )

@@ -1,111 +1,225 @@
-"""One unpacked feed: a folder of CSV files."""
+"""One unpacked feed: CSV files in a folder, or landed as pieces in a table.
+
+Tasks share a file by lines, but a line alone does not show whether it starts a record or continues
+a quoted field. So each line is read both ways, and each stretch of lines is summed up the same way:
+where it ends if it starts outside quotes, and where if inside. Chaining those summaries tells every
+stretch how it really starts.
+"""
 
 from __future__ import annotations
 
 import csv
-import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from routeloom.functions.columns import quotient
+from routeloom.functions.csv_text import ends_inside_quotes, field_value, split_fields
 from routeloom.functions.values import parse_value
-from routeloom.model import FEED_FILES, Feed, FeedFile
+from routeloom.model import FEED_FILES, Feed
+from routeloom.scale.batches import union_all
 from routeloom.scale.folders import Folder
 from routeloom.scale.ordered import with_total_before
-from routeloom.scale.workspace import materialize_measured
-
-log = logging.getLogger(__name__)
+from routeloom.scale.skew import spread
+from routeloom.scale.workspace import discard, materialize
 
-_BYTE_ORDER_MARK = "\ufeff"
+LINES_PER_STRETCH = 100_000
+PIECES_PER_BLOCK = 100_000
 
-# Patterns for a line that ends within a quoted field, and for a record without stray quotes.
-_OPEN_QUOTE = r'"[^"]*+(?:""[^"]*+)*+'
-_ENDS_INSIDE_QUOTES = rf'\A(?:(?:{_OPEN_QUOTE}"|(?!"))[^,]*+,)*+{_OPEN_QUOTE}\z'
-_FIELD = rf'(?:{_OPEN_QUOTE}"|[^",]*+)'
-_WELL_QUOTED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_FILE_NAMES = [file.file_name for file in FEED_FILES.values()]
 
 # monotonically_increasing_id() keeps a row's place within its partition in the low 33 bits.
 _PLACE_IN_PARTITION = (1 << 33) - 1
 
 
 def read_feed(spark: SparkSession, folder: str, typed: bool = True) -> Feed:
-    """The ten files in ``folder``, with columns found by header name and a ``line_no`` for order.
+    """The ten files in ``folder``; see ``CsvFiles.feed``."""
+    return CsvFiles.in_folder(spark, folder).feed(typed)
+
+
+class CsvFiles:
+    """The numbered records of a feed's files, kept in the shared folder.
 
-    Only empty fields are null, so ``007`` and ``NA`` stay text. An absent optional file is empty,
-    an absent optional column is null, and so, when ``typed``, is a value that does not parse. A
-    missing required file or column raises when the file is first used.
+    ``lines`` has ``file_name``, ``text``, and a ``stretch`` and ``place`` that rise through a file.
     """
-    return Feed(lambda name: _read_file(spark, folder, FEED_FILES[name], typed))
-
-
-def _read_file(spark: SparkSession, folder: str, file: FeedFile, typed: bool) -> DataFrame:
-    path = f"{folder}/{file.file_name}"
-    if file.optional and not Folder(spark, path).exists():
-        records = spark.range(0).toDF("line_no")
-    else:
-        records = _read_records(spark, path)
-    missing = [column for column in file.required if column not in records.columns]
-    if missing and not file.optional:
-        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
-    absent = [column for column in file.columns if column not in records.columns]
-    columns = (
-        parse_value(F.nullif(column, F.lit("")), kind if typed else "string").alias(column)
-        for column, kind in file.columns.items()
-    )
-    return records.withColumns(dict.fromkeys(absent, F.lit(""))).select("line_no", *columns)
 
+    def __init__(self, lines: DataFrame):
+        self._lines = materialize(_marked_lines(lines), partition_by="file_name")
+        counts = self._lines.groupBy("file_name", "stretch").agg(F.max("begun").alias("records"))
+        earlier = F.sum("records").over(_across_stretches()) - F.col("records")
+        self._offsets = materialize(counts.select("file_name", "stretch", earlier.alias("earlier")))
+        headers = self._records(F.col("line_no") == 0).select("file_name", "text").collect()
+        self._headers = {name: next(csv.reader([text])) for name, text in headers}
+
+    @classmethod
+    def in_folder(cls, spark: SparkSession, folder: str) -> CsvFiles:
+        present = [name for name in _FILE_NAMES if Folder(spark, f"{folder}/{name}").exists()]
+        if not present:
+            raise ValueError(f"{folder} holds no feed files")
+        return cls(union_all(_lines_of_file(spark, folder, name) for name in present))
+
+    @classmethod
+    def from_pieces(cls, pieces: DataFrame) -> CsvFiles:
+        """Files given as ``file_name``, ``piece_no`` and ``content``, cut at any byte."""
+        return cls(_lines_of_pieces(pieces.where(F.col("file_name").isin(_FILE_NAMES))))
+
+    def feed(self, typed: bool = True) -> Feed:
+        """The files, with columns found by header name, and their records' ``line_no`` from 1.
+
+        Only empty fields are null, so ``007`` and ``NA`` stay text. An absent optional file is
+        empty, an absent optional column is null, and so, when ``typed``, is a value that does not
+        parse. Otherwise ``is_utf8`` says whether a record's bytes were valid. A missing required
+        file or column raises when the file is first used.
+        """
+        return Feed(lambda name: self._file(name, typed))
+
+    def close(self) -> None:
+        """Free the stored lines now rather than when the application ends."""
+        discard(self._lines, self._offsets)
+
+    def _file(self, name: str, typed: bool) -> DataFrame:
+        file = FEED_FILES[name]
+        header = self._headers.get(file.file_name, [])
+        missing = [column for column in file.required if column not in header]
+        if missing and not file.optional:
+            raise ValueError(f"{file.file_name} is missing or lacks {', '.join(missing)}")
+
+        def value(column: str, kind: str) -> Column:
+            field = F.get("fields", header.index(column) if column in header else -1)
+            return parse_value(field_value(field), kind if typed else "string").alias(column)
+
+        records = self._records((F.col("file_name") == file.file_name) & (F.col("line_no") > 0))
+        # Exploding a list of one keeps filters from splitting the record again for each column.
+        return records.withColumn("fields", F.explode(F.array(split_fields(F.col("text"))))).select(
+            "line_no",
+            *(value(column, kind) for column, kind in file.columns.items()),
+            *([] if typed else ["is_utf8"]),
+        )
 
-def _read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Spark splits a CSV file between tasks only if no quoted field spans lines, so look first."""
-    lines = spark.read.text(path, lineSep="\n").select(
-        F.col("_metadata.file_block_start").alias("split"),
-        _line_no().alias("line_no"),
-        F.ltrim("value", F.lit(_BYTE_ORDER_MARK)).alias("text"),
+    def _records(self, wanted: Column) -> DataFrame:
+        lines = (
+            # One row per stretch.
+            self._lines.join(F.broadcast(self._offsets), ["file_name", "stretch"])
+            .withColumn("line_no", F.col("earlier") + F.col("begun") - 1)
+            .where(wanted)
+        )
+        in_order = F.sort_array(F.collect_list(F.struct("place", "text")))["text"]
+        joined = (
+            lines.where("is_piece")
+            .groupBy("file_name", "line_no")
+            .agg(F.array_join(in_order, "\n").alias("text"), F.bool_and("is_utf8").alias("is_utf8"))
+        )
+        return joined.union(lines.where(~F.col("is_piece")).select(joined.columns))
+
+
+def _lines_of_file(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    start = F.col("_metadata.file_block_start")
+    lines = spark.read.text(f"{folder}/{name}", lineSep="\n").select(
+        F.lit(name).alias("file_name"),
+        start.alias("stretch"),
+        # A split has no more lines than bytes, so this rises through the whole file.
+        (start + F.monotonically_increasing_id().bitwiseAND(_PLACE_IN_PARTITION)).alias("place"),
+        F.col("value").alias("text"),
     )
     if len(lines.inputFiles()) > 1:
-        raise ValueError(f"{path} is a folder of several files, whose records have no order")
-    text = F.col("text")
-    spans_lines = not lines.where(text.contains('"') & text.rlike(_ENDS_INSIDE_QUOTES)).isEmpty()
-    if spans_lines:
-        records, stray_quotes = materialize_measured(
-            _join_broken_lines(lines), F.count_if(~text.rlike(_WELL_QUOTED))
+        raise ValueError(f"{folder}/{name} is a folder of files, whose records have no order")
+    return lines
+
+
+def _lines_of_pieces(pieces: DataFrame) -> DataFrame:
+    """Number the lines by counting breaks, and join those that run from one piece into the next."""
+    # Latin-1 has one character for each byte, so it survives a cut inside a UTF-8 character.
+    parts = F.split(F.decode("content", "ISO-8859-1"), "\n")
+    counts = pieces.select(
+        "file_name",
+        "piece_no",
+        quotient("piece_no", PIECES_PER_BLOCK).alias("block"),
+        (F.size(parts) - 1).alias("breaks"),
+    )
+    counts = with_total_before(counts, ["file_name"], ["block"], ["piece_no"], F.col("breaks"))
+    numbered = materialize(
+        spread(pieces, "file_name", "piece_no")
+        .join(counts, ["file_name", "piece_no"])
+        .select("*", F.posexplode(parts).alias("step", "text"))
+        .select(
+            "file_name",
+            (F.col("total_before") + F.col("step")).alias("place"),
+            "text",
+            F.when(F.col("step").isin(0, F.col("breaks")), F.col("piece_no")).alias("cut_in"),
         )
-        if not stray_quotes:
-            return _parse(records)
-        log.warning(
-            "%s has both line breaks in fields and stray quotes: one task must read it", path
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("cut_in", "text")))["text"]
+    cut = numbered.where("cut_in IS NOT NULL").groupBy("file_name", "place")
+    lines = numbered.where("cut_in IS NULL").drop("cut_in")
+    lines = lines.union(cut.agg(F.array_join(in_order, "")))
+    without_mark = F.when(F.col("place") == 0, F.regexp_replace("text", r"\A\xEF\xBB\xBF", ""))
+    return lines.withColumns(
+        {
+            "text": F.encode(without_mark.otherwise(F.col("text")), "ISO-8859-1").cast("string"),
+            "stretch": quotient("place", LINES_PER_STRETCH),
+        }
+    )
+
+
+def _marked_lines(lines: DataFrame) -> DataFrame:
+    """Lines with the records ``begun`` in their stretch, and whether each ``is_piece``."""
+    text, if_outside, if_inside = F.col("text"), F.col("if_outside"), F.col("if_inside")
+    lines = lines.withColumns(
+        {"if_outside": ends_inside_quotes(text, False), "if_inside": ends_inside_quotes(text, True)}
+    )
+    within = Window.partitionBy("file_name", "stretch").orderBy("place")
+    ends = {
+        name: _chained(within, F.lit(start), Window.unboundedFollowing)
+        for name, start in (("if_outside", False), ("if_inside", True))
+    }
+    # Nearly all lines end as they start. One of them stands for the rest of its stretch.
+    changes_state = F.when(if_outside | ~if_inside, F.col("place")).alias("place")
+    starts = (
+        lines.select("file_name", "stretch", changes_state, if_outside, if_inside)
+        .distinct()
+        .withColumns(ends)
+        .drop("place")
+        .distinct()
+        .select("file_name", "stretch", _chained(_across_stretches(), F.lit(False)).alias("start"))
+    )
+    inside = F.col("inside")
+    stays_inside = F.when(inside, if_inside).otherwise(if_outside)
+    begun = F.count_if(~inside).over(within.rowsBetween(Window.unboundedPreceding, 0))
+    valid = F.make_valid_utf8(text)
+    ended = F.when(~stays_inside & text.endswith("\r"), F.left(valid, F.length(valid) - 1))
+    return (
+        # One row per stretch.
+        lines.join(F.broadcast(starts), ["file_name", "stretch"])
+        .withColumn("inside", _chained(within, F.col("start")))
+        .where(inside | ~text.isin("", "\r"))
+        .select(
+            "stretch",
+            "place",
+            ended.otherwise(valid).alias("text"),
+            F.is_valid_utf8(text).alias("is_utf8"),
+            (inside | stays_inside).alias("is_piece"),
+            begun.alias("begun"),
+            "file_name",
         )
-    records = spark.read.csv(path, header=True, escape='"', multiLine=spans_lines)
-    return records.withColumn("line_no", _line_no())
-
-
-def _line_no() -> Column:
-    # A split has no more lines than bytes, so this rises through the whole file.
-    place = F.monotonically_increasing_id().bitwiseAND(_PLACE_IN_PARTITION)
-    return F.col("_metadata.file_block_start") + place + 1
-
-
-def _join_broken_lines(lines: DataFrame) -> DataFrame:
-    """Whole records. Of a broken one, only the first and last line have an odd count of quotes."""
-    lines = lines.withColumn("odd", F.regexp_count("text", F.lit('"')) % 2)
-    counted = with_total_before(lines, [], ["split"], ["line_no"], F.col("odd"))
-    is_piece = (F.col("odd") == 1) | (F.col("total_before") % 2 == 1)
-    pieces = F.sort_array(F.collect_list(F.struct("line_no", "text")))["text"]
-    joined = (
-        counted.where(is_piece)
-        .groupBy(quotient("total_before", 2))
-        .agg(F.min("line_no").alias("line_no"), F.array_join(pieces, "\n").alias("text"))
     )
-    whole = counted.where(~is_piece).select("line_no", "text")
-    records = whole.union(joined.select(whole.columns))
-    return records.withColumn("text", F.rtrim("text", F.lit("\r"))).where(F.col("text") != "")
-
-
-def _parse(records: DataFrame) -> DataFrame:
-    first = records.orderBy("line_no").first()
-    header = next(csv.reader([first.text]))
-    schema = ", ".join(f"field_{place} string" for place in range(len(header)))
-    fields = F.from_csv("text", schema, {"escape": '"'}).alias("fields")
-    parsed = records.where(F.col("line_no") > first.line_no).select("line_no", fields)
-    return parsed.select("line_no", "fields.*").toDF("line_no", *header)
+
+
+def _across_stretches() -> WindowSpec:
+    return Window.partitionBy("file_name").orderBy("stretch")
+
+
+def _chained(window: WindowSpec, start: Column, last_row: int = -1) -> Column:
+    """Whether reading is inside quotes after the window's rows up to ``last_row``.
+
+    A row keeps the state, turns it over, or sets it whatever it was. So what counts is the last row
+    that set it, and how many have turned it over since.
+    """
+    if_outside, if_inside = F.col("if_outside"), F.col("if_inside")
+
+    def turned(up_to: int) -> Column:
+        frame = window.rowsBetween(Window.unboundedPreceding, up_to)
+        return F.count_if(if_outside & ~if_inside).over(frame) % 2 == 1
+
+    setting = F.when(if_outside == if_inside, if_outside != turned(0))
+    frame = window.rowsBetween(Window.unboundedPreceding, last_row)
+    return F.coalesce(F.last(setting, ignorenulls=True).over(frame), start) != turned(last_row)

@@ -15,7 +15,7 @@ from routeloom.scale.batches import run_together, union_all
 from routeloom.scale.folders import Folder
 from routeloom.scale.ordered import first_rows
 from routeloom.scale.skew import salted_join
-from routeloom.scale.workspace import discard, materialize_measured, replacing
+from routeloom.scale.workspace import discard, materialize, materialize_measured, replacing
 from routeloom.sources.archives import IDENTITY, SCOPE, Downloads, inspect_archives
 from routeloom.sources.merged_table import MergedTable
 
@@ -58,7 +58,7 @@ class FeedStore:
         due = _newest_usable(known).where(~filled("load")).withColumn("load", F.lit(load))
         due, feeds = materialize_measured(due, F.count("*"))
         if feeds:
-            downloads = Downloads(archives.join(due, "archive_id", "left_semi"))
+            downloads = Downloads(archives.join(due, "archive_id", "left_semi"), verified=True)
             tables = build_network(downloads.feed()).frames()
             tables[_BAD_VALUES] = unparsable_values(downloads.feed(typed=False))
             self._write(tables, load)
@@ -130,6 +130,12 @@ class FeedStore:
         return rows.where(F.col("load") >= self.current().agg(F.min("load")).scalar())
 
 
+def newest_downloads(archives: DataFrame) -> Downloads:
+    """The files of the archives that a load into an empty store would take."""
+    newest = materialize(_newest_usable(inspect_archives(archives)))
+    return Downloads(archives.join(newest, "archive_id", "left_semi"), verified=True)
+
+
 def _merge_entries(entries: DataFrame) -> DataFrame:
     return entries.groupBy(*IDENTITY, "problem").agg(F.max("load").alias("load"))
 

@@ -19,6 +19,7 @@ SCHEMAS = {
         "archive_id bigint, feed_name string, fetched_at timestamp_ntz, zip_bytes binary, "
         "itinerary_csv binary"
     ),
+    "feed_csv": "piece_no bigint, file_name string, content binary",
 }
 
 

@@ -1,4 +1,4 @@
-"""What tasks do with one downloaded archive: verify it, split its CSV files, write its entries.
+"""What tasks do with one downloaded archive: verify it, cut its CSV files, write its entries.
 
 Spark has no reader for ZIP bytes, so this is the only code here that runs in Python on executors.
 It imports nothing else from the package and travels with the tasks, so executors need no
@@ -7,6 +7,8 @@ installation. Entries are streamed: memory use follows the compressed size, not
 
 from __future__ import annotations
 
+import codecs
+import contextlib
 import csv
 import functools
 import hashlib
@@ -14,6 +16,7 @@ import io
 import itertools
 import lzma
 import posixpath
+import re
 import struct
 import sys
 import uuid
@@ -32,12 +35,7 @@ SIDE_FILE = "itinerario.csv"
 NOT_INTACT = "not an intact ZIP"
 
 BLOCK_BYTES = 1 << 20
-RECORDS_PER_CHUNK = 2_000
-RECORDS_PER_BATCH = 20_000
-
-# What common file systems allow for one name, and a length that leaves room for the folder's path.
-MAX_NAME_BYTES = 255
-MAX_PATH_BYTES = 3_000
+BATCH_BYTES = 8 << 20
 
 # Damage to a ZIP surfaces as any of these, depending on which byte was hit.
 _DAMAGE = (
@@ -55,20 +53,25 @@ _DAMAGE = (
 Entries = dict[str, Callable[[], BinaryIO]]
 
 
-def open_entries(zip_bytes: bytes | None, side_file: bytes | None) -> Entries | None:
-    """An opener for the last file entry of each name, or None if the archive is not intact."""
+def open_entries(
+    zip_bytes: bytes | None, side_file: bytes | None, verify: bool = True
+) -> Entries | None:
+    """An opener for the last file entry of each name, in their order; None unless intact."""
     entries: Entries = {}
     try:
         archive = zipfile.ZipFile(io.BytesIO(zip_bytes or b""))
         for entry in archive.infolist():
-            with archive.open(entry) as content:
-                while content.read(BLOCK_BYTES):
-                    pass
+            if verify:
+                with archive.open(entry) as content:
+                    while content.read(BLOCK_BYTES):
+                        pass
             if not entry.orig_filename.endswith("/"):
+                entries.pop(entry.orig_filename, None)
                 entries[entry.orig_filename] = functools.partial(archive.open, entry)
     except _DAMAGE:
         return None
     if side_file is not None:
+        entries.pop(SIDE_FILE, None)
         entries[SIDE_FILE] = functools.partial(io.BytesIO, side_file)
     return entries
 
@@ -78,40 +81,48 @@ def split_files(
     schema: pa.Schema,
     wanted: Sequence[str],
     required: Mapping[str, Sequence[str]],
+    record: str,
+    verify: bool = True,
 ) -> Iterator[pa.RecordBatch]:
-    """For each archive, a row with its ``problem``, then the wanted files in chunks of records."""
-    rows, records = [], 0
+    """For each archive, a row with its ``problem``, then the wanted files in blocks of text.
+
+    Blocks end where a match of the pattern ``record`` does, and Spark splits them further.
+    """
+    rows, size, pattern = [], 0, re.compile(record.encode())
     for archive in _archives(batches):
         side_file = archive.pop("itinerary_csv")
-        entries = open_entries(archive.pop("zip_bytes"), side_file)
+        entries = open_entries(archive.pop("zip_bytes"), side_file, verify)
         parts = [{"problem": _problem(entries, required)}]
         # The side file is a download of its own. An entry of that name does not stand in for it.
         present = set(entries or ()) - ({SIDE_FILE} if side_file is None else set())
-        names = [name for name in wanted if name in present]
-        for part in itertools.chain(parts, *(_chunks(name, entries[name]) for name in names)):
+        blocks = (_blocks(name, entries[name], pattern) for name in wanted if name in present)
+        for part in itertools.chain(parts, *blocks):
             rows.append(archive | part)
-            records += 1 + len(part.get("records", ()))
-            if records >= RECORDS_PER_BATCH:
+            size += sys.getsizeof(rows[-1]) + len(part.get("text", b""))
+            if size >= BATCH_BYTES:
                 yield pa.RecordBatch.from_pylist(rows, schema)
-                rows, records = [], 0
+                rows, size = [], 0
     yield pa.RecordBatch.from_pylist(rows, schema)
 
 
 def write_files(
     batches: Iterable[pa.RecordBatch], schema: pa.Schema, target_uri: str
 ) -> Iterator[pa.RecordBatch]:
-    """Extract each archive to ``<target>/<archive_id>/`` and yield the manifest."""
+    """Extract each archive aside, swap it in as ``<target>/<archive_id>/``, yield the manifest."""
     system, target = fs.FileSystem.from_uri(target_uri)
     for archive in _archives(batches):
         entries = open_entries(archive["zip_bytes"], archive["itinerary_csv"])
-        rows = [{"status": "unreadable"}] if entries is None else []
-        paths = _safe_paths(entries or ())
-        for name, opener in (entries or {}).items():
-            row = {"member": name, "status": "rejected"}
-            if name in paths:
-                path = f"{target}/{archive['archive_id']}/{paths[name]}"
-                row |= _write(system, opener, path, f"{target}/_partial")
-            rows.append(row)
+        attempt = f"{archive['archive_id']}-{uuid.uuid4().hex}"
+        folder, fresh = f"{target}/{archive['archive_id']}", f"{target}/_partial/{attempt}"
+        written = _extract(system, entries or {}, fresh)
+        if _holds_exactly(system, folder, written):
+            system.delete_dir(fresh)
+        else:
+            _move_folder(system, folder, f"{target}/_superseded/{attempt}")
+            _move_folder(system, fresh, folder)
+        by_name = {row["member"]: row for row in written.values()}
+        rows = [by_name.get(name, {"member": name, "status": "rejected"}) for name in entries or ()]
+        rows += [{"status": "unreadable"}] if entries is None else []
         identity = {"archive_id": archive["archive_id"]}
         yield pa.RecordBatch.from_pylist([identity | row for row in rows], schema)
 
@@ -122,10 +133,10 @@ def _archives(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
             yield batch.slice(place, 1).to_pylist()[0]
 
 
-def _records(opener: Callable[[], BinaryIO]) -> Iterator[list[str]]:
+def _header(opener: Callable[[], BinaryIO]) -> list[str]:
     csv.field_size_limit(sys.maxsize)
     with io.TextIOWrapper(opener(), encoding="utf-8-sig", errors="replace", newline="") as text:
-        yield from filter(None, csv.reader(text))
+        return next(filter(None, csv.reader(text)), [])
 
 
 def _problem(entries: Entries | None, required: Mapping[str, Sequence[str]]) -> str | None:
@@ -136,55 +147,89 @@ def _problem(entries: Entries | None, required: Mapping[str, Sequence[str]]) ->
         if name not in entries:
             faults.append(f"no {name}")
             continue
-        header = next(_records(entries[name]), [])
+        header = _header(entries[name])
         faults += [f"no {column} in {name}" for column in columns if column not in header]
     return "; ".join(faults) or None
 
 
-def _chunks(name: str, opener: Callable[[], BinaryIO]) -> Iterator[dict]:
-    """At least one chunk, so that a file without records still shows its header."""
-    records = _records(opener)
-    header = next(records, [])
-    for first in itertools.count(1, RECORDS_PER_CHUNK):
-        chunk = list(itertools.islice(records, RECORDS_PER_CHUNK))
-        if not chunk and first > 1:
-            return
-        yield {"file_name": name, "header": header, "first_record": first, "records": chunk}
+def _blocks(name: str, opener: Callable[[], BinaryIO], record: re.Pattern) -> Iterator[dict]:
+    """At least one block. The header is record 0, and is alone only if nothing follows it."""
+    described, first = {"file_name": name, "header": _header(opener)}, 0
+    with opener() as content:
+        text = content.read(BLOCK_BYTES).removeprefix(codecs.BOM_UTF8)
+        while following := content.read(max(BLOCK_BYTES, len(text))):
+            # The last record may go on in what follows, so it waits for the next block.
+            if len(records := record.findall(text)) > (1 if first else 2):
+                cut = text.rindex(records[-1])
+                yield described | {"first_record": first, "text": text[:cut]}
+                text, first = text[cut:], first + len(records) - 1
+            text += following
+    yield described | {"first_record": first, "text": text}
+
+
+def _extract(system: fs.FileSystem, entries: Entries, folder: str) -> dict[str, dict]:
+    """Write the entries, in order, into a new folder. Gives the manifest row of each path there."""
+    system.create_dir(folder)
+    written, folders = {}, {"."}
+    for name, opener in entries.items():
+        if name.startswith("/") or ".." in name.split("/"):
+            continue
+        *parents, path = itertools.accumulate(posixpath.normpath(name).split("/"), posixpath.join)
+        if path in folders or not written.keys().isdisjoint(parents):
+            continue
+        if output := _create(system, folder, path):
+            with opener() as content, output:
+                copied = _copy(content, output.write)
+            written[path] = {"member": name, "status": "written", **copied}
+            folders.update(parents)
+        elif made := next((parent for parent in parents if parent not in folders), None):
+            # The folders made for a refused name must not stand in the way of a later file.
+            with contextlib.suppress(OSError, ValueError):
+                system.delete_dir(f"{folder}/{made}")
+    return written
+
+
+def _create(system: fs.FileSystem, folder: str, path: str) -> pa.NativeFile | None:
+    """Open a new file; None if the store refuses that name twice, though it takes a plain one."""
+    for _ in range(2):
+        try:
+            system.create_dir(posixpath.dirname(f"{folder}/{path}"))
+            return system.open_output_stream(f"{folder}/{path}", compression=None)
+        except (OSError, ValueError):
+            plain = f"{folder}/{uuid.uuid4().hex}"
+            system.open_output_stream(plain).close()
+            system.delete_file(plain)
+    return None
+
+
+def _copy(content: BinaryIO, write: Callable[[bytes], int]) -> dict:
+    digest, size = hashlib.sha256(), 0
+    while block := content.read(BLOCK_BYTES):
+        size += write(block)
+        digest.update(block)
+    return {"bytes": size, "sha256": digest.hexdigest()}
 
 
-def _safe_paths(names: Iterable[str]) -> dict[str, str]:
-    """The relative path of each entry that stays inside its folder and can exist there.
+def _files_in(system: fs.FileSystem, folder: str) -> set[str]:
+    listing = system.get_file_info(fs.FileSelector(folder, allow_not_found=True, recursive=True))
+    return {info.path.removeprefix(f"{folder}/") for info in listing if info.is_file}
 
-    Of names that mean one path the last wins, and a folder wins over a file of its name.
-    """
-    by_path = {}
-    for name in names:
-        segments = name.split("/")
-        escapes = name.startswith("/") or ".." in segments
-        storable = (
-            "\0" not in name
-            and len(name.encode()) <= MAX_PATH_BYTES
-            and all(len(segment.encode()) <= MAX_NAME_BYTES for segment in segments)
-        )
-        if storable and not escapes:
-            by_path[posixpath.normpath(name)] = name
-    folders = {"."}
-    for path in by_path:
-        while path := posixpath.dirname(path):
-            folders.add(path)
-    return {name: path for path, name in by_path.items() if path not in folders}
-
-
-def _write(system: fs.FileSystem, opener: Callable[[], BinaryIO], path: str, staging: str) -> dict:
-    """Write a file aside and move it into place, so that a stopped task leaves no half file."""
-    partial = f"{staging}/{uuid.uuid4().hex}"
-    digest, size = hashlib.sha256(), 0
-    system.create_dir(staging)
-    with opener() as content, system.open_output_stream(partial, compression=None) as output:
-        while block := content.read(BLOCK_BYTES):
-            output.write(block)
-            digest.update(block)
-            size += len(block)
-    system.create_dir(posixpath.dirname(path))
-    system.move(partial, path)
-    return {"status": "written", "bytes": size, "sha256": digest.hexdigest()}
+
+def _holds_exactly(system: fs.FileSystem, folder: str, written: Mapping[str, dict]) -> bool:
+    def matches(path: str) -> bool:
+        with system.open_input_stream(f"{folder}/{path}", compression=None) as content:
+            return _copy(content, len)["sha256"] == written[path]["sha256"]
+
+    return _files_in(system, folder) == written.keys() and all(map(matches, written))
+
+
+def _move_folder(system: fs.FileSystem, source: str, destination: str) -> None:
+    if system.get_file_info(source).type == fs.FileType.NotFound:
+        return
+    system.create_dir(posixpath.dirname(destination))
+    try:
+        system.move(source, destination)
+    except (OSError, NotImplementedError):
+        # Object stores move only files.
+        for path in _files_in(system, source):
+            system.move(f"{source}/{path}", f"{destination}/{path}")

@@ -226,3 +226,26 @@ def stop_registry(archives: list[Archive]):
             (first, _), (last, record) = sightings[0], sightings[-1]
             details = record["stop_name"], record["parent_station"]
             yield feed, stop, *details, first.fetched_at, last.fetched_at, last is history[-1]
+
+
+def parsed(text: str | None, kind: str) -> str | int | Decimal | None:
+    if text is None or kind == "string":
+        return text
+    if kind.startswith("decimal"):
+        return Decimal(text) if PRICE.fullmatch(text) else None
+    limit = 2 ** {"int": 31, "bigint": 63}[kind]
+    return int(text) if INTEGER.fullmatch(text) and -limit <= int(text) < limit else None
+
+
+def bad_values(archive: Archive):
+    for file in FEED_FILES.values():
+        for number, record in enumerate(archive.records(file.file_name), 1):
+            for column, kind in file.required.items():
+                text, is_time = record.get(column), column.endswith("_time")
+                if text and (TIME.fullmatch(text) if is_time else parsed(text, kind)) is None:
+                    yield file.file_name, number, column, text, "00:00" if is_time else None
+
+
+def unparsable_values(archives: list[Archive]):
+    for feed, (*_, newest) in versions(archives).items():
+        yield from ((feed, newest.id, *finding) for finding in bad_values(newest))

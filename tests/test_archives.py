@@ -1,14 +1,12 @@
 import csv
 import io
+import os
+import random
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
 
-import hypothesis
-import pyarrow as pa
 import pytest
-from hypothesis import given
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from routeloom.model import TABLES
@@ -17,7 +15,13 @@ from routeloom.plans import archives as jobs
 from routeloom.plans import streams
 from routeloom.plans.inputs import read_archives
 from routeloom.sources import zip_tasks
-from routeloom.sources.archives import Downloads, inspect_archives, unpack_feeds
+from routeloom.sources.archives import (
+    Downloads,
+    inspect_archives,
+    read_cells,
+    read_zip_files,
+    unpack_feeds,
+)
 from routeloom.sources.feed_store import FeedStore
 from routeloom.sources.merged_table import MergedTable
 from tests import plain_archives, small_town
@@ -28,6 +32,7 @@ BRUTE_FORCE = {
     jobs.profile_feed_files: plain_archives.column_profiles,
     jobs.check_column_types: plain_archives.type_faults,
     jobs.load_feed_archives: plain_archives.loaded_sizes,
+    jobs.unparsable_values: plain_archives.unparsable_values,
     jobs.route_changes: plain_archives.route_changes,
     jobs.fare_history: plain_archives.fare_periods,
     jobs.upsert_stop_registry: plain_archives.stop_registry,
@@ -66,8 +71,11 @@ def test_job_matches_plain_python(data_dir, job, result):
 def test_unpacking_stays_inside_the_archives_folder(spark, tmp_path):
     # Made-up hostile entries: paths that leave the folder, and names that no file can have.
     refused = ["../out", "a/../../out", f"{tmp_path}/out", "x" * 300, ".", "docs", "./twice"]
-    accepted = ["docs/notes.gz", "twice", "..hidden", "a b/100%.txt"]
-    content = zipped({name: name for name in refused + accepted})
+    refused += ["file/below", f"free/{'x' * 300}"]
+    earlier = ["docs/notes.gz", "file"]
+    later = ["twice", "..hidden", "a b/100%.txt", "free", "/".join(["d" * 150] * 20) + "x"]
+    accepted = earlier + later
+    content = zipped({name: name for name in earlier + refused + later})
     target = tmp_path / "feeds #1"
     manifest = unpack_feeds(
         archives_of(spark, download(5, content=content, changes={"itinerario.csv": "s"})), target
@@ -87,6 +95,42 @@ def test_unpacking_again_completes_a_half_written_folder(spark, tmp_path):
     assert files_under(tmp_path / "1") == {n: text.encode() for n, text in small_town.FILES.items()}
 
 
+def test_unpacking_again_leaves_exactly_the_manifests_files(spark, tmp_path):
+    unpack_feeds(archives_of(spark, *map(download, (1, 2, 3, 4))), tmp_path)
+    fewer = download(2, content=zipped({"stops.txt/now a folder": "x"})) | {"itinerary_csv": None}
+    again = archives_of(spark, download(1), fewer, download(3, content=b"an error page"))
+    written = unpack_feeds(again, tmp_path).where("status = 'written'")
+    assert {f"{n}/{name}" for n, name in rows(written.select("archive_id", "member"))} == {
+        path for path in files_under(tmp_path) if path[0].isdigit()
+    }
+    assert sorted(path.name[0] for path in (tmp_path / "_superseded").iterdir()) == ["2", "3", "4"]
+
+
+def test_a_new_side_file_alone_reloads_its_feed(spark, tmp_path):
+    landed, store = tmp_path / "landed" / "town", FeedStore(spark, tmp_path / "store")
+    landed.mkdir(parents=True)
+    (landed / "feed.zip").write_bytes(download(1)["zip_bytes"])
+    os.utime(landed / "feed.zip", (1_000, 1_000))
+    for time, kind in ((1_000, "regular"), (2_000, "brt")):
+        (landed / "itinerario.csv").write_text(f"servico,tipo_rota\n610,{kind}\n")
+        os.utime(landed / "itinerario.csv", (time, time))
+        store.load(read_zip_files(spark, str(landed.parent)))
+        assert rows(store.table("linha").where("id_linha = 'R1'").select("tipo")) == [(kind,)]
+
+
+def test_text_that_is_not_utf8_is_reported(spark, tmp_path):
+    # Latin-1 on purpose. The second file holds a real replacement character, which is valid.
+    changes = {
+        "stops.txt": small_town.FILES["stops.txt"].encode("latin-1"),
+        "agency.txt": "agency_id,agency_name,agency_url\n1,\N{REPLACEMENT CHARACTER},\n",
+    }
+    store = FeedStore(spark, tmp_path)
+    store.load(archives_of(spark, download(1, changes=changes)))
+    assert rows(store.unparsable_values()) == [
+        ("town", 1, "stops.txt", 1, "stop_name", "M\N{REPLACEMENT CHARACTER}ier")
+    ]
+
+
 def test_any_single_damaged_byte_is_survived():
     content = zipped({"stops.txt": "stop_id\nS1\n", "é.txt": "x"})
     for place in range(len(content)):
@@ -98,21 +142,26 @@ def test_any_single_damaged_byte_is_survived():
             )
 
 
-@given(
-    st.lists(st.lists(st.text('a é,"\r\n\\'), min_size=1, max_size=4), min_size=1, max_size=6),
-    st.sampled_from([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]),
-    st.sampled_from(["\n", "\r\n", "\r\n\r\n"]),
-    st.sampled_from(["utf-8", "utf-8-sig"]),
-)
-@hypothesis.settings(deadline=None, database=None)
-def test_any_records_survive_a_trip_through_an_archive(records, quoting, ending, encoding):
-    text = io.StringIO(newline="")
-    csv.writer(text, quoting=quoting, lineterminator=ending).writerows(records)
-    archive = {"zip_bytes": zipped({"f": text.getvalue().encode(encoding)}), "itinerary_csv": None}
-    fields = pa.list_(pa.string())
-    schema = pa.schema({"header": fields, "records": pa.list_(fields)})
-    (batch,) = zip_tasks.split_files([pa.RecordBatch.from_pylist([archive])], schema, ["f"], {})
-    assert batch.to_pylist()[1:] == [{"header": records[0], "records": records[1:]}]
+@pytest.mark.parametrize("block_bytes", [7, 1 << 20])
+def test_any_records_survive_a_trip_through_an_archive(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(zip_tasks, "BLOCK_BYTES", block_bytes)
+    rng, downloads, expected = random.Random(block_bytes), [], []
+
+    def record() -> list[str]:
+        sizes = rng.choices(range(6), k=rng.randint(1, 4))
+        return ["".join(rng.choices('a é,"\r\n\\', k=size)) for size in sizes]
+
+    for n in range(400):
+        header, records, text = record(), [record() for _ in range(n % 6)], io.StringIO(newline="")
+        quoting = rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+        ending = rng.choice(["\n", "\r\n", "\r\n\r\n"])
+        csv.writer(text, quoting=quoting, lineterminator=ending).writerows([header, *records])
+        content = zipped({"stops.txt": text.getvalue().encode(rng.choice(["utf-8", "utf-8-sig"]))})
+        downloads.append(download(n, content=content) | {"itinerary_csv": None})
+        for number, fields in list(enumerate(records, 1)) or [(None, [])]:
+            cells = zip(header, fields + [""] * 4)
+            expected += [(n, "stops.txt", name, number, value or None) for name, value in cells]
+    assert bag(read_cells(archives_of(spark, *downloads))) == bag(expected)
 
 
 def test_problems_are_named(spark):
@@ -144,8 +193,10 @@ def test_files_come_typed_or_raw_with_their_places(spark):
     assert rows(downloads.file("frequencies")) == []
 
 
-def test_places_run_on_across_chunks(spark):
-    count = zip_tasks.RECORDS_PER_BATCH + zip_tasks.RECORDS_PER_CHUNK
+def test_places_run_on_across_chunks(spark, monkeypatch):
+    monkeypatch.setattr(zip_tasks, "BLOCK_BYTES", 10_000)
+    monkeypatch.setattr(zip_tasks, "BATCH_BYTES", 50_000)
+    count = 22_000
     calls = "trip_id,stop_id,stop_sequence\n" + "".join(f"T,S,{n}\n" for n in range(1, count + 1))
     archives = archives_of(spark, download(1, changes={"stop_times.txt": calls}))
     read = Downloads(archives, ["stop_times"]).file("stop_times").select("line_no", "stop_sequence")
