@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from routeloom import plans
 from routeloom.model import Network
 from routeloom.operators import catalogue, dashboard, integrity, lookups, normalize
-from routeloom.operators.adhoc import run_sql
+from routeloom.operators.adhoc import run_script, run_sql
+from routeloom.scale.batches import row_counts
 from routeloom.session import get_session
 from routeloom.sources.archives import read_zip_files
-from routeloom.sources.csv_feed import read_feed
+from routeloom.sources.csv_feed import CsvFiles
 from routeloom.sources.database import Database
 from routeloom.sources.feed_store import FeedStore
 from routeloom.sources.json_records import export_json
@@ -66,10 +67,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _load(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Replace the eight stored tables with those of a folder of CSV files."""
-    feed = read_feed(spark, arguments.folder)
-    normalize.require_columns(spark, feed)
-    net = normalize.build_network(feed, arguments.weekend)
-    return Warehouse(spark, arguments.tables, arguments.database).refresh_network(net)
+    warehouse = Warehouse(spark, arguments.tables, arguments.database)
+    return warehouse.load_csv_feed(CsvFiles.in_folder(spark, arguments.folder), arguments.weekend)
 
 
 def _load_archives(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
@@ -86,7 +85,24 @@ def _ask(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 def _sql(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Run a SELECT over the stored tables."""
-    return run_sql(_network(spark, arguments), arguments.query, **dict(arguments.options))
+    options = dict(arguments.options, ignore_case_and_accents=arguments.ignore_case_and_accents)
+    return run_sql(_network(spark, arguments), arguments.query, **options)
+
+
+def _script(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    """Run a file of SELECTs over the stored tables, and store each result."""
+    options = dict(arguments.options, ignore_case_and_accents=arguments.ignore_case_and_accents)
+    script = arguments.file.read_text(encoding="utf-8-sig")
+    results = run_script(_network(spark, arguments), script, arguments.target, **options)
+    if not results:
+        raise ValueError(f"{arguments.file} holds no statement")
+    return row_counts({str(n): rows for n, rows in enumerate(results, 1)}, "statement_no")
+
+
+def _answer(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    """Store the answers to all standing questions, or to those named."""
+    net = _network(spark, arguments)
+    return catalogue.summarise_answers(net, arguments.target, arguments.names)
 
 
 def _publish(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
@@ -98,9 +114,7 @@ def _publish(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 def _to_database(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Replace the eight tables in a relational database with the stored ones."""
-    properties = json.loads(arguments.properties.read_text()) if arguments.properties else None
-    database = Database(spark, arguments.url, properties, arguments.connections)
-    return database.refresh_network(_network(spark, arguments))
+    return _database(spark, arguments.url, arguments).refresh_network(_network(spark, arguments))
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
@@ -108,7 +122,14 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return _call(jobs()[arguments.job], arguments.options, spark, arguments.data_dir)
 
 
+def _database(spark: SparkSession, url: str, arguments: argparse.Namespace) -> Database:
+    properties = json.loads(arguments.properties.read_text()) if arguments.properties else None
+    return Database(spark, url, properties, arguments.connections)
+
+
 def _network(spark: SparkSession, arguments: argparse.Namespace) -> Network:
+    if arguments.tables.startswith("jdbc:"):
+        return _database(spark, arguments.tables, arguments).network()
     if arguments.feed:
         return FeedStore(spark, arguments.tables).network(arguments.feed)
     return Warehouse(spark, arguments.tables).network()
@@ -153,8 +174,10 @@ def _parser() -> argparse.ArgumentParser:
         )
         sub.add_argument("--show", type=int, default=50, help="rows to print without --output")
         if reads_tables:
-            sub.add_argument("tables", help="where the tables were loaded")
+            sub.add_argument("tables", help="where the tables were loaded: a folder or JDBC URL")
             sub.add_argument("--feed", help="the publisher, for tables made by load-archives")
+            sub.add_argument("--properties", type=Path, help="a JSON file with a database login")
+            sub.add_argument("--connections", type=int, default=8, help="most database connections")
         return sub
 
     load = command("load", _load)
@@ -169,15 +192,21 @@ def _parser() -> argparse.ArgumentParser:
     ask.add_argument("question", choices=sorted(QUESTIONS))
     sql = command("sql", _sql, reads_tables=True)
     sql.add_argument("query")
+    script = command("script", _script, reads_tables=True)
+    script.add_argument("file", type=Path)
+    script.add_argument("target")
+    for sub in (sql, script):
+        sub.add_argument("--ignore-case-and-accents", action="store_true")
+    answer = command("answer", _answer, reads_tables=True)
+    answer.add_argument("target")
+    answer.add_argument("names", nargs="*", metavar="QUESTION")
     run = command("run", _run)
     run.add_argument("job", choices=sorted(jobs()), metavar="job")
     run.add_argument("data_dir")
-    for sub in (ask, sql, run):
+    for sub in (ask, sql, script, run):
         sub.add_argument("options", nargs="*", type=_option, metavar="NAME=VALUE")
 
     command("publish", _publish, reads_tables=True).add_argument("target")
     to_database = command("to-database", _to_database, reads_tables=True)
     to_database.add_argument("url", help="the JDBC address")
-    to_database.add_argument("--properties", type=Path, help="a JSON file with user and password")
-    to_database.add_argument("--connections", type=int, default=8)
     return parser

@@ -33,6 +33,15 @@ def fold(text: Column | str) -> Column:
     return F.lower(F.regexp_replace(F.translate(text, accented, plain), r"\p{Mn}+", ""))
 
 
+def fold_in_sql() -> tuple[str, str]:
+    """``fold`` as the SQL text to put before and after an expression of any collation."""
+    accented, plain = _accent_table()
+    return (
+        " lower(regexp_replace(translate(collate(string(",
+        f"), 'UTF8_BINARY'), '{accented}', '{plain}'), r'\\p{{Mn}}+', '')) ",
+    )
+
+
 def matches_term(text: Column | str, term: str) -> Column:
     """Whether ``text`` is what the user typed. The term is trimmed and is never a pattern."""
     if not term.strip():

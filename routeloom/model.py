@@ -276,6 +276,10 @@ class Network(_NamedFrames):
     pontos_de_parada: DataFrame
     tarifa_consorcio: DataFrame
 
+    def own_tables(self) -> dict[str, str]:
+        """The catalog names of tables and views that users have made beside the eight."""
+        return {}
+
     def route_list(self) -> DataFrame:
         """``linha`` without type and fare. How often a row repeats means nothing."""
         return self.linha.drop("tipo", "fk_id_tarifa")

@@ -7,28 +7,75 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
+from routeloom.functions.sql_text import split_statements, wrap_like_operands
+from routeloom.functions.text import fold_in_sql
 from routeloom.model import TABLES, Network
+from routeloom.scale.workspace import store
 from routeloom.sources.warehouse import Warehouse
 
 
-def run_sql(net: Network, query: str, /, **parameters: Any) -> DataFrame:
+class StatementError(ValueError):
+    """A statement of a script failed. The message says which."""
+
+
+def run_sql(
+    net: Network, query: str, /, *, ignore_case_and_accents: bool = False, **parameters: Any
+) -> DataFrame:
     """Run a Spark SQL SELECT that names the tables, with ``:name`` parameters bound as values.
 
-    A parameter that is a DataFrame is one more table. The tables are visible to this query alone,
-    so it disturbs no view of the session and can run beside queries over other networks. Anything
-    but a query is refused.
+    A parameter that is a DataFrame is one more table, and so is any that ``run_statement`` made.
+    The tables are visible to this query alone, so it disturbs no view of the session and can run
+    beside queries over other networks. Anything but a query is refused.
+
+    Text compares exactly, unless case and accents are to be ignored. That holds for ``=``, ``IN``,
+    ``LIKE``, joins, grouping and order, and returned text keeps its spelling.
     """
+
+    def is_named(name: str) -> bool:
+        return re.search(rf"\b{name}\b", query, re.IGNORECASE) is not None
+
     own = {name: value for name, value in parameters.items() if isinstance(value, DataFrame)}
     values = {name: value for name, value in parameters.items() if name not in own}
-    named = [name for name in TABLES if re.search(rf"\b{name}\b", query, re.IGNORECASE)]
-    tables = ({name: net[name] for name in named} | own) or net.frames()
-    definitions = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
-    body = query.rstrip().removesuffix(";").replace("{", "{{").replace("}", "}}")
+    made = {name: full for name, full in net.own_tables().items() if is_named(name)}
+    tables = {name: net[name] for name in TABLES if is_named(name)}
+    tables |= {name: SparkSession.active().table(full) for name, full in made.items()}
+    tables = (tables | own) or net.frames()
     spark = next(iter(tables.values())).sparkSession
-    return spark.sql(f"WITH {definitions} (\n{body}\n)", values, **tables)
+    body = query.rstrip().removesuffix(";")
+    if ignore_case_and_accents:
+        tables = {name: _collated(table, "UNICODE_CI_AI") for name, table in tables.items()}
+        # Spark's LIKE takes no collation that ignores accents.
+        body = wrap_like_operands(spark, body, *fold_in_sql())
+    definitions = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
+    body = body.replace("{", "{{").replace("}", "}}")
+    result = spark.sql(f"WITH {definitions} (\n{body}\n)", values, **tables)
+    return _collated(result, "UTF8_BINARY") if ignore_case_and_accents else result
+
+
+def run_script(net: Network, script: str, target: str, /, **options: Any) -> list[DataFrame]:
+    """Run each SELECT of a script with ``run_sql``, and store its result in ``<target>/<n>``.
+
+    Statements count from 1. A column name that a result repeats gets its place appended.
+    """
+    results = []
+    for number, statement in enumerate(split_statements(script), 1):
+        try:
+            rows = run_sql(net, statement, **options)
+            folded = [name.lower() for name in rows.columns]
+            names = (
+                name if folded.index(name.lower()) == place else f"{name}_{place + 1}"
+                for place, name in enumerate(rows.columns)
+            )
+            results.append(store(rows.toDF(*names), f"{target}/{number}"))
+        except (PySparkException, Py4JJavaError) as error:
+            raise StatementError(f"statement {number} failed: {error}\n{statement}") from error
+    return results
 
 
 @dataclass(frozen=True)
@@ -41,11 +88,15 @@ class Delete:
 
 @dataclass(frozen=True)
 class Update:
-    """Set columns to SQL expressions, all evaluated on the old row, where ``where`` is true."""
+    """Set columns to SQL expressions, all evaluated on the old row, where ``where`` is true.
+
+    Only rows that meet ``among`` are considered. The others stay out of the joins of ``where``.
+    """
 
     table: str
     values: Mapping[str, str]
     where: str = "TRUE"
+    among: str = "TRUE"
 
 
 @dataclass(frozen=True)
@@ -63,8 +114,9 @@ def run_statement(
 
     Conditions and expressions may have subqueries over all eight tables, as they were before the
     change, and ``:name`` parameters. Plain text is for what Spark SQL can do by itself, such as
-    CREATE, INSERT and DROP, and runs in the warehouse's database.
+    CREATE, INSERT and DROP, as ``Warehouse.execute`` describes.
     """
+    warehouse.recover()
     net = warehouse.network()
     match statement:
         case Insert(table, select):
@@ -77,8 +129,7 @@ def run_statement(
         case Update(table):
             warehouse.rewrite_table(table, run_sql(net, _updated_rows(statement), **parameters))
         case str():
-            with warehouse.as_current_database():
-                warehouse.spark.sql(statement, parameters)
+            warehouse.execute(statement, parameters)
         case _:
             raise TypeError(f"not a statement: {statement!r}")
 
@@ -92,5 +143,14 @@ def _updated_rows(update: Update) -> str:
         for name, value in update.values.items()
     }
     amended = ", ".join(changed.get(name, name) for name in columns)
-    marked = f"SELECT *, ({update.where}\n) AS _chosen FROM {update.table}"
-    return f"SELECT {amended} FROM ({marked}) AS {update.table}"
+    source = f"FROM {update.table} WHERE ({update.among}\n)"
+    marked = f"SELECT *, ({update.where}\n) AS _chosen {source}"
+    others = f"SELECT * {source} IS NOT TRUE"
+    return f"SELECT {amended} FROM ({marked}) AS {update.table} UNION ALL {others}"
+
+
+def _collated(rows: DataFrame, collation: str) -> DataFrame:
+    numbered = rows.toDF(*(f"column_{place}" for place in range(len(rows.columns))))
+    texts = (field.name for field in numbered.schema if isinstance(field.dataType, StringType))
+    recast = {name: F.col(name).cast(StringType(collation)) for name in texts}
+    return numbered.withColumns(recast).toDF(*rows.columns)

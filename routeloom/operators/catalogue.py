@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from routeloom.model import Network
 from routeloom.operators import coverage, lookups, reports
-from routeloom.scale.batches import row_counts, run_together, totals
+from routeloom.scale.batches import content_totals, row_counts, run_together, totals
 from routeloom.scale.workspace import store
 from routeloom.sources.json_records import export_json, nulls_per_record
 
@@ -58,6 +58,31 @@ def store_answers(
     net: Network, target: str, names: str | Iterable[str] | None = None
 ) -> DataFrame:
     """Answer all questions, or those named, each into ``<target>/<name>``, and count the rows."""
+    return row_counts(_stored_answers(net, target, names), "query_name")
+
+
+def summarise_answers(
+    net: Network, target: str, names: str | Iterable[str] | None = None
+) -> DataFrame:
+    """``store_answers``, also counting each answer's nulls and characters."""
+    return content_totals(_stored_answers(net, target, names), "query_name").drop("number_sum")
+
+
+def publish_endpoints(net: Network, target: str) -> DataFrame:
+    """Write each endpoint's answers as JSON into ``<target>/<name>``; count records and nulls."""
+    spark = net.consorcio.sparkSession
+
+    def publish(name: str) -> DataFrame:
+        export_json(ENDPOINTS[name](net), f"{target}/{name}")
+        return nulls_per_record(spark, f"{target}/{name}")
+
+    published = run_together(spark, publish, ENDPOINTS)
+    return totals(published, "endpoint", records=F.lit(1), null_values=F.col("nulls"))
+
+
+def _stored_answers(
+    net: Network, target: str, names: str | Iterable[str] | None
+) -> dict[str, DataFrame]:
     names = [names] if isinstance(names, str) else list(names or QUESTIONS)
     if unknown := sorted(set(names) - QUESTIONS.keys()):
         raise ValueError(f"the catalogue has no question {', '.join(unknown)}")
@@ -67,23 +92,11 @@ def store_answers(
     if shortens:
         del questions["first_stops"]
     stored = run_together(
-        net.consorcio.sparkSession,
+        net.tarifa.sparkSession,
         lambda name: store(questions[name](net), f"{target}/{name}"),
         questions,
     )
     if shortens:
         first_stops = lookups.shorten_itineraries(stored["route_itinerary"])
         stored["first_stops"] = store(first_stops, f"{target}/first_stops")
-    return row_counts(stored, "query_name")
-
-
-def publish_endpoints(net: Network, target: str) -> DataFrame:
-    """Write each endpoint's answers as JSON into ``<target>/<name>``; count records and nulls."""
-    spark = net.consorcio.sparkSession
-
-    def publish(name: str) -> DataFrame:
-        export_json(ENDPOINTS[name](net), f"{target}/{name}")
-        return nulls_per_record(spark, f"{target}/{name}")
-
-    published = run_together(spark, publish, ENDPOINTS)
-    return totals(published, "endpoint", records=F.lit(1), null_values=F.col("nulls"))
+    return stored

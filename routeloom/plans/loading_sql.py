@@ -1,7 +1,7 @@
 """The results of ``loading`` in DuckDB SQL."""
 
 from routeloom.model import TABLES
-from routeloom.plans.shared_sql import SERVED_STOPS
+from routeloom.plans.shared_sql import LINHA, SERVED_STOPS, folded
 from routeloom.plans.tables_sql import NETWORK, NETWORK_SIZES, STOPS
 
 
@@ -78,3 +78,14 @@ TIDIED_STOPS = f"""
     UNION ALL
     SELECT stop_id, NULL, NULL, NULL FROM ({SERVED_STOPS} EXCEPT SELECT id_ponto FROM kept)
 """
+
+SPELLING_CHECKS = f"""
+    SELECT 1 AS statement_no, stop_id AS item_id, stop_name AS item_text
+    FROM stops WHERE {folded("stop_name")} LIKE 'praca %'
+    UNION ALL
+    SELECT 2, id_linha, numero_linha FROM ({LINHA})
+    WHERE {folded("tipo")} IN ('frescao', 'brt') OR {folded("numero_linha")} LIKE 'lecd%'
+    UNION ALL
+    SELECT 3, id_linha, fk_id_tarifa
+    FROM ({LINHA}) JOIN fare_attributes ON {folded("fk_id_tarifa")} = {folded("fare_id")}
+"""

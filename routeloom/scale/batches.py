@@ -10,6 +10,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -50,3 +51,26 @@ def totals(frames: Mapping[str, DataFrame], name_column: str, **amounts: Column)
 def row_counts(frames: Mapping[str, DataFrame], name_column: str) -> DataFrame:
     """One row per frame with its ``row_count``."""
     return totals(frames, name_column, row_count=F.lit(1))
+
+
+def content_totals(frames: Mapping[str, DataFrame], name_column: str) -> DataFrame:
+    """Per frame, sums by which to compare copies: its rows, nulls, characters and numbers."""
+
+    def measured(frame: DataFrame) -> DataFrame:
+        nulls = (F.isnull(name).cast("int") for name in frame.columns)
+        texts = (F.length(name) for name, kind in frame.dtypes if kind == "string")
+        numeric = (field.name for field in frame.schema if isinstance(field.dataType, NumericType))
+        numbers = (F.col(name).try_cast("decimal(28,2)") for name in numeric)
+        amounts = {"nulls": nulls, "texts": texts, "numbers": numbers}
+        return frame.select(
+            *(sum(map(F.zeroifnull, each), F.lit(0)).alias(name) for name, each in amounts.items())
+        )
+
+    return totals(
+        {name: measured(frame) for name, frame in frames.items()},
+        name_column,
+        row_count=F.lit(1),
+        null_values=F.col("nulls"),
+        text_length=F.col("texts"),
+        number_sum=F.col("numbers").cast("decimal(38,2)"),
+    )

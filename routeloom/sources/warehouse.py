@@ -4,16 +4,23 @@ from __future__ import annotations
 
 import contextlib
 import hashlib
+import logging
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from routeloom.model import TABLES, Network, ddl
+from routeloom.operators.integrity import unparsable_report
+from routeloom.operators.normalize import build_network, require_columns
 from routeloom.scale.batches import row_counts, run_together
 from routeloom.scale.folders import Folder
 from routeloom.scale.skew import has_small_inputs, shuffle_partitions
-from routeloom.scale.workspace import replacing
+from routeloom.scale.workspace import replacing, store
+from routeloom.sources.csv_feed import CsvFiles
+
+log = logging.getLogger(__name__)
 
 VISITS = "pontos_de_parada"
 VISIT_TRIP = "fk_id_viagem"
@@ -44,30 +51,54 @@ class Warehouse:
     def create_schema(self) -> None:
         """Create the database and the eight typed tables where they are missing. Rows stay."""
         for table in TABLES:
+            self._recover(table)
             self._register(table, self._buckets(table))
 
-    @contextlib.contextmanager
-    def as_current_database(self) -> Iterator[None]:
-        """Let the session's SQL name the tables without their database for a while."""
-        self.create_schema()
-        before = self.spark.catalog.currentDatabase()
-        self.spark.catalog.setCurrentDatabase(self.database)
-        try:
-            yield
-        finally:
-            self.spark.catalog.setCurrentDatabase(before)
+    def execute(self, statement: str, parameters: Mapping[str, Any]) -> None:
+        """Run a Spark SQL statement in the warehouse's database.
+
+        New tables lie under ``<location>/own_tables``. Dropping one of the eight moves its rows to
+        ``<location>/_edits``, and the next write starts it empty. Names and columns are fixed.
+        """
+        catalog = self.spark.catalog
+        with self._as_current_database():
+            command = self.spark.sql(statement, dict(parameters))
+        is_drop = command._jdf.queryExecution().analyzed().nodeName().startswith("Drop")
+        for table, declared in TABLES.items():
+            name = f"{self.database}.{table}"
+            found = self.spark.table(name).dtypes if catalog.tableExists(name) else None
+            if found is None and is_drop:
+                (self._folder / table).move_to(self._new_edit(table) / "dropped")
+            elif found != list(declared.columns.items()):
+                self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
+                self.create_schema()
+                raise ValueError(f"{table} keeps its name and columns")
 
     def read(self, table: str) -> DataFrame:
         if buckets := self._buckets(table):
             name = self._register(table, buckets)
             self.spark.catalog.refreshTable(name)
             return self.spark.table(name)
-        path = self.path(table)
+        set_aside = self._set_aside(table)
+        path = set_aside.uri if set_aside else self.path(table)
         return self.spark.read.schema(ddl(TABLES[table].columns)).parquet(path)
 
     def network(self) -> Network:
         """The stored tables, each as it is when first used."""
-        return Network(self.read)
+        return _StoredNetwork(self)
+
+    def load_csv_feed(self, files: CsvFiles, weekend: str = "second_row") -> DataFrame:
+        """``refresh_network`` from CSV files, which are checked for their columns first.
+
+        Values that do not parse are listed in ``<location>/unparsable_values``.
+        """
+        feed = files.feed()
+        require_columns(self.spark, feed)
+        counts = self.refresh_network(build_network(feed, weekend))
+        report = f"{self.location}/unparsable_values"
+        if found := store(unparsable_report(files.feed(typed=False)), report).count():
+            log.warning("%d values could not be read; see %s", found, report)
+        return counts
 
     def row_counts(self) -> DataFrame:
         return row_counts(self.network().frames(), "table_name")
@@ -90,12 +121,14 @@ class Warehouse:
 
     def replace_table(self, table: str, rows: DataFrame) -> None:
         """Make ``rows``, which must not read this table, its contents."""
+        self._recover(table)
         replacing(_conform(table, rows), self.path(table)).parquet(self.path(table))
         self._update_catalog(table)
 
     def append_table(self, table: str, rows: DataFrame) -> None:
         """Add rows to a table, creating it if it is missing. Nothing is merged."""
         rows = _conform(table, rows)
+        self._recover(table)
         if buckets := self._buckets(table):
             rows.repartition(buckets, VISIT_TRIP).write.insertInto(self._register(table, buckets))
         else:
@@ -106,19 +139,48 @@ class Warehouse:
         """Make ``rows``, which may read this table, its contents; on failure it stays as it was.
 
         The rows are written aside, without buckets, and swapped in when complete. What the table
-        held before is kept under ``<location>/_edits``.
+        held before is kept under ``<location>/_edits``. If the job is killed in the middle of that
+        swap, readers find the old rows there, and the next write puts them back.
         """
-        current = Folder(self.spark, self.path(table))
-        edit = self._folder / "_edits" / f"{table}-{uuid.uuid4().hex}"
+        current, edit = Folder(self.spark, self.path(table)), self._new_edit(table)
         _conform(table, rows).write.parquet((edit / "after").uri)
+        self._recover(table)
         current.move_to(edit / "before")
-        try:
-            (edit / "after").move_to(current)
-        except BaseException:
-            (edit / "before").move_to(current)
-            raise
+        (edit / "after").move_to(current)
         self._update_catalog(table)
 
+    def recover(self) -> None:
+        """Undo any edit that was killed in the middle of its swap."""
+        for table in TABLES:
+            self._recover(table)
+
+    def _recover(self, table: str) -> None:
+        if set_aside := self._set_aside(table):
+            set_aside.move_to(self._folder / table)
+
+    def _set_aside(self, table: str) -> Folder | None:
+        """Where a table's rows are, if an edit has moved them out and its own not yet in."""
+        if Folder(self.spark, self.path(table)).exists():
+            return None
+        waiting = self._folder.find(f"_edits/{table}-*/after")
+        moved = (self._folder / f"{path.removesuffix('after')}before" for path in waiting)
+        return next((folder for folder in moved if folder.exists()), None)
+
+    def _new_edit(self, table: str) -> Folder:
+        edit = self._folder / f"_edits/{table}-{uuid.uuid4().hex}"
+        edit.create()
+        return edit
+
+    @contextlib.contextmanager
+    def _as_current_database(self) -> Iterator[None]:
+        self.create_schema()
+        before = self.spark.catalog.currentDatabase()
+        self.spark.catalog.setCurrentDatabase(self.database)
+        try:
+            yield
+        finally:
+            self.spark.catalog.setCurrentDatabase(before)
+
     def _replace_bucketed(self, visits: DataFrame, buckets: int) -> None:
         rows = _conform(VISITS, visits).repartition(buckets, VISIT_TRIP)
         replacing(rows, self.path(VISITS)).insertInto(self._register(VISITS, buckets))
@@ -142,7 +204,10 @@ class Warehouse:
             # The table is external, so only its catalog entry goes.
             self.spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
         elif not self.spark.catalog.databaseExists(self.database):
-            self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:db)", {"db": self.database})
+            self.spark.sql(
+                "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :path",
+                {"name": self.database, "path": f"{self.location}/own_tables"},
+            )
         (self._folder / table).create()
         layout = f"CLUSTERED BY ({VISIT_TRIP}) INTO {buckets} BUCKETS" if buckets else ""
         self.spark.sql(
@@ -158,6 +223,20 @@ class Warehouse:
             self.spark.catalog.refreshTable(self._register(table, None))
 
 
+class _StoredNetwork(Network):
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse.read)
+        self._warehouse = warehouse
+
+    def own_tables(self) -> dict[str, str]:
+        spark, database = self._warehouse.spark, self._warehouse.database
+        if not spark.catalog.databaseExists(database):
+            return {}
+        listed = spark.sql("SHOW TABLES IN IDENTIFIER(:name)", {"name": database}).collect()
+        names = {row.tableName for row in listed if not row.isTemporary} - TABLES.keys()
+        return {name: f"{database}.{name}" for name in names}
+
+
 def _conform(table: str, rows: DataFrame) -> DataFrame:
     columns = TABLES[table].columns
     if sorted(rows.columns) != sorted(columns):

@@ -9,10 +9,21 @@ import pytest
 
 from routeloom.model import FEED_FILES
 from routeloom.operators import integrity, normalize
-from routeloom.plans import tables_sql
-from routeloom.sources.csv_feed import read_feed
-from tests.small_town import write_csv_files
-from tests.support import assert_matches_sql, bag, rows, settings, write_tables
+from routeloom.plans import loading, tables_sql
+from routeloom.sources import csv_feed
+from routeloom.sources.csv_feed import CsvFiles, read_feed
+from routeloom.sources.warehouse import Warehouse
+from tests import plain_archives
+from tests.small_town import ROW_COUNTS, write_csv_files
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    bag,
+    rows,
+    settings,
+    sql_rows,
+    write_tables,
+)
 
 STOP_COLUMNS = ["stop_id", "stop_name", "parent_station", "platform_code"]
 
@@ -103,3 +114,81 @@ def test_missing_required_column_raises(spark, tmp_path):
     feed = read_feed(spark, write_csv_files(tmp_path, {"stop_times.txt": "trip_id,stop_id\n"}))
     with pytest.raises(ValueError, match="stop_sequence"):
         feed.frames()
+
+
+@pytest.mark.parametrize("landed_as", ["file", "pieces"])
+def test_tasks_share_a_file_with_stray_quotes_and_line_breaks(
+    spark, tmp_path, monkeypatch, landed_as
+):
+    monkeypatch.setattr(csv_feed, "LINES_PER_STRETCH", 20)
+    monkeypatch.setattr(csv_feed, "PIECES_PER_BLOCK", 100)
+    spelled = {
+        "São 🚏": "São 🚏",
+        '5" gauge': '5" gauge',
+        'a""b"': 'a""b"',
+        '"two\r\nS9,like,a,record\n"': "two\r\nS9,like,a,record\n",
+        '"\n,""\n\n"""': '\n,"\n\n"',
+        '"long' + "\nline" * 90 + '"': "long" + "\nline" * 90,
+    }
+    rng = random.Random(4)
+    fields = [rng.choices(list(spelled), [9, 9, 9, 5, 5, 1], k=4) for _ in range(500)]
+    endings = ["\n", "\r\n", "\n\n"]
+    lines = (",".join(each) + rng.choice(endings) for each in [STOP_COLUMNS, *fields])
+    content = "".join(lines).encode("utf-8-sig")
+    (tmp_path / "stops.txt").write_bytes(content)
+    pieces = [
+        {"piece_no": start - 500, "file_name": "stops.txt", "content": content[start : start + 7]}
+        for start in range(0, len(content), 7)
+    ]
+    splits = {"spark.sql.files.maxPartitionBytes": "400", "spark.sql.files.openCostInBytes": "0"}
+    if landed_as == "file":
+        with settings(spark, splits):
+            files = CsvFiles.in_folder(spark, str(tmp_path))
+    else:
+        files = CsvFiles.from_pieces(spark.createDataFrame(arrow_table("feed_csv", pieces)))
+    assert files._offsets.count() > 100
+    assert sorted(rows(files.feed().stops.select("line_no", *STOP_COLUMNS))) == [
+        (number, *map(spelled.get, each)) for number, each in enumerate(fields, 1)
+    ]
+
+
+def test_a_load_reports_bad_bytes_and_checks_files_before_replacing(spark, tmp_path):
+    folder, warehouse = write_csv_files(tmp_path / "feed"), Warehouse(spark, tmp_path / "tables")
+    # Latin-1 on purpose.
+    stops = tmp_path / "feed" / "stops.txt"
+    stops.write_bytes(stops.read_text(encoding="utf-8").encode("latin-1"))
+    warehouse.load_csv_feed(CsvFiles.in_folder(spark, folder))
+    assert rows(spark.read.parquet(f"{warehouse.location}/unparsable_values")) == [
+        ("stops.txt", 1, "stop_name", "M\N{REPLACEMENT CHARACTER}ier", None)
+    ]
+    broken = write_csv_files(tmp_path / "broken", {"trips.txt": None})
+    with pytest.raises(ValueError, match="trips.txt"):
+        warehouse.load_csv_feed(CsvFiles.in_folder(spark, broken))
+    assert dict(rows(warehouse.row_counts())) == ROW_COUNTS
+
+
+def test_the_landed_feed_loads_as_plain_python_reads_it(spark, city_dir, tmp_path):
+    files = {}
+    for piece in pq.read_table(f"{city_dir}/feed_csv.parquet").sort_by("piece_no").to_pylist():
+        files[piece["file_name"]] = files.get(piece["file_name"], b"") + piece["content"]
+    plain = plain_archives.Archive(0, "", None, files, files.get("itinerario.csv"))
+    records = {
+        name: [
+            {key: plain_archives.parsed(raw.get(key), kind) for key, kind in file.required.items()}
+            for raw in plain.records(file.file_name)
+        ]
+        for name, file in FEED_FILES.items()
+    }
+    as_parquet = write_tables(tmp_path / "parquet", **records)
+    summary, expected = loading.load_csv_feed(spark, city_dir, tmp_path / "tables"), []
+    for name, sql in tables_sql.NETWORK.items():
+        assert_matches_sql(Warehouse(spark, tmp_path / "tables").read(name), as_parquet, sql)
+        table = sql_rows(as_parquet, sql)
+        values = [value for row in table for value in row]
+        length = sum(len(value) for value in values if isinstance(value, str))
+        total = sum(value for value in values if isinstance(value, int | Decimal))
+        expected.append((name, len(table), values.count(None), length, total))
+    assert bag(summary) == bag(expected)
+    assert [kind for _, kind in summary.dtypes] == ["string", *["bigint"] * 3, "decimal(38,2)"]
+    report = spark.read.parquet(f"{tmp_path}/tables/unparsable_values")
+    assert bag(report) == bag(plain_archives.bad_values(plain))

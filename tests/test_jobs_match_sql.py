@@ -48,6 +48,7 @@ STATED_IN_SQL = {
     loading.refresh_database: loading_sql.DATABASE_ROW_COUNTS,
     loading.load_with_constraints: loading_sql.CONSTRAINT_OUTCOMES,
     loading.reach_at_price: loading_sql.REACH_AT_PRICE,
+    loading.run_sql_script: loading_sql.SPELLING_CHECKS,
     loading.tidy_stops: loading_sql.TIDIED_STOPS,
     lookups.route_itinerary: lookups_sql.ROUTE_ITINERARY,
     lookups.first_stops: lookups_sql.FIRST_STOPS,
@@ -105,6 +106,8 @@ STATED_IN_SQL = {
     analysis.similar_routes: analysis_sql.SIMILAR_ROUTES,
     analysis.route_service_spans: analysis_sql.ROUTE_SERVICE_SPANS,
     analysis.stop_departures_by_hour: analysis_sql.STOP_DEPARTURES_BY_HOUR,
+    analysis.daily_service_supply: analysis_sql.DAILY_SERVICE_SUPPLY,
+    analysis.fill_stop_times: analysis_sql.FILLED_STOP_TIMES,
     analysis.nearest_served_stop: analysis_sql.NEAREST_SERVED_STOP,
     graph.station_roots: graph_sql.STATION_ROOTS,
     graph.network_components: graph_sql.NETWORK_COMPONENTS,

@@ -12,6 +12,7 @@ from routeloom.model import TABLES
 from routeloom.operators import catalogue, integrity
 from routeloom.operators.adhoc import Delete, Insert, Update, run_sql, run_statement
 from routeloom.plans import loading, publishing, publishing_sql, searches, tables, tables_sql
+from routeloom.scale.folders import Folder
 from routeloom.sources.warehouse import Warehouse
 from tests import small_town
 from tests.support import (
@@ -183,6 +184,58 @@ def test_plain_statements_run_in_the_warehouses_database(spark, warehouse):
     assert spark.catalog.currentDatabase() == "default"
 
 
+def test_created_tables_lie_in_the_warehouse_and_can_be_queried(warehouse, tmp_path):
+    run_statement(warehouse, "CREATE TABLE dear AS SELECT id_tarifa FROM tarifa WHERE valor > 5")
+    assert list((tmp_path / "tables" / "own_tables" / "dear").glob("*.parquet"))
+    query = "SELECT id_linha FROM linha JOIN dear ON id_tarifa = fk_id_tarifa"
+    assert rows(run_sql(warehouse.network(), query)) == [("R6",)]
+
+
+def test_dropping_takes_effect_and_altering_is_refused(warehouse):
+    for statement in ("RENAME TO fares", "ADD COLUMN note string"):
+        with pytest.raises(ValueError, match="keeps its name and columns"):
+            run_statement(warehouse, f"ALTER TABLE tarifa {statement}")
+        assert warehouse.read("tarifa").count() == 3
+    run_statement(warehouse, "DROP TABLE tarifa")
+    with pytest.raises(AnalysisException):
+        run_sql(warehouse.network(), "SELECT * FROM tarifa")
+    run_statement(warehouse, "INSERT INTO tarifa VALUES ('F4', 2.50)")
+    assert rows(warehouse.read("tarifa")) == [("F4", Decimal("2.50"))]
+
+
+def test_a_stop_in_mid_commit_leaves_the_old_rows(spark, warehouse, monkeypatch):
+    before, move = rows(warehouse.read("tarifa")), Folder.move_to
+
+    def move_once(folder, other):
+        move(folder, other)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "move_to", move_once)
+        run_statement(warehouse, Delete("tarifa"))
+    reopened = Warehouse(spark, warehouse.location)
+    assert bag(reopened.read("tarifa")) == bag(before)
+    reopened.create_schema()
+    run_statement(reopened, Insert("tarifa", "SELECT * FROM tarifa"))
+    assert bag(reopened.read("tarifa")) == bag(before * 2)
+
+
+@pytest.mark.parametrize("parent", ["NULL", "'gone'"])
+def test_stops_with_one_parent_do_not_meet_in_one_task(spark, warehouse, tmp_path, parent):
+    columns = ["string(id)", "''", f"string({parent})", "''"]
+    stops = spark.range(8_000, numPartitions=8).selectExpr(*columns)
+    warehouse.replace_table("pontos_de_onibus", stops.toDF(*TABLES["pontos_de_onibus"].columns))
+    as_on_a_cluster = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, as_on_a_cluster):
+        run_statement(warehouse, loading.TIDY_STOPS[1])
+    files = (tmp_path / "tables" / "pontos_de_onibus").glob("*.parquet")
+    assert max(pq.read_metadata(file).num_rows for file in files) <= 4_000
+    assert bag(warehouse.read("pontos_de_onibus").select("ponto_mais_proximo")) == {(None,): 8_000}
+
+
 def test_failed_statements_leave_the_table_as_it_was(warehouse):
     before = bag(warehouse.read("tarifa"))
     for statement in (
