@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A job has hundreds of generated classes, and by default only a hundred stay compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column takes longer than building the plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
