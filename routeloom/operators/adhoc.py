@@ -144,7 +144,7 @@ def _updated_rows(update: Update) -> str:
     }
     amended = ", ".join(changed.get(name, name) for name in columns)
     source = f"FROM {update.table} WHERE ({update.among}\n)"
-    marked = f"SELECT *, ({update.where}\n) AS _chosen {source}"
+    marked = f"SELECT *, ({update.where}\n) AS _chosen {source} IS TRUE"
     others = f"SELECT * {source} IS NOT TRUE"
     return f"SELECT {amended} FROM ({marked}) AS {update.table} UNION ALL {others}"
 
