@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from routeloom.functions.columns import filled, set_fingerprint
 from routeloom.model import Feed
 from routeloom.operators.calls import trip_calls, trip_hops
-from routeloom.scale.batches import run_together, union_all
+from routeloom.scale.batches import union_all
 from routeloom.scale.frontier import LookupTable, Probe, least_costs
 from routeloom.scale.skew import SaltedTable, broadcast_if_small, salted_join
 from routeloom.scale.workspace import discard, materialize, materialize_measured
@@ -91,17 +91,13 @@ def busiest_stop(feed: Feed) -> DataFrame:
 
 def rides_from_hub(feed: Feed, origin: str | None = None) -> DataFrame:
     """The fewest rides to each stop from ``origin``, by default the busiest; null if none do."""
-    calls = materialize(_calls_of_distinct_trips(feed))
-    by_stop, by_trip = run_together(
-        calls.sparkSession,
-        lambda key: LookupTable(calls.withColumnRenamed("stop_id", "node"), key),
-        ["node", "trip_id"],
-    ).values()
+    calls = materialize(_calls_of_distinct_trips(feed).withColumnRenamed("stop_id", "node"))
+    by_stop, by_trip = LookupTable(calls, "node"), LookupTable(calls, "trip_id")
 
     def ride_on(frontier: Probe) -> DataFrame:
         earliest = F.min("stop_sequence").alias("boarded"), (F.min("cost") + 1).alias("cost")
         boardings = by_stop.join(frontier).groupBy("trip_id").agg(*earliest)
-        return by_trip.join(Probe.store(boardings, "trip_id")).where("stop_sequence > boarded")
+        return by_trip.join_own_keys(boardings).where("stop_sequence > boarded")
 
     reached = least_costs(_origin(feed, origin).selectExpr("stop_id AS node", "0 AS cost"), ride_on)
     for table in (by_stop, by_trip):
@@ -120,12 +116,12 @@ def travel_time_from_hub(feed: Feed, origin: str | None = None) -> DataFrame:
     quickest = hops.groupBy("from_stop", "to_stop").min("seconds")
     levels = _with_shortcuts(materialize(quickest.toDF("node", "to_node", "weight")))
     links = LookupTable(union_all(levels), "node")
-    discard(*levels)
     times = least_costs(
         _origin(feed, origin).selectExpr("stop_id AS node", "0L AS cost"),
         lambda news: links.join(news).selectExpr("to_node AS node", "cost + weight AS cost"),
     )
     links.close()
+    discard(*levels)
     return times.toDF("stop_id", "travel_seconds")
 
 

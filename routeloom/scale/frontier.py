@@ -6,11 +6,11 @@ import functools
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routeloom.scale.batches import union_all
-from routeloom.scale.skew import SaltedTable, has_small_inputs
+from routeloom.scale.skew import SaltedTable, is_small
 from routeloom.scale.workspace import discard, materialize, materialize_measured
 
 # Stored rows are sorted into buckets by their key. A probe that touches few reads only those.
@@ -33,7 +33,7 @@ class Probe(NamedTuple):
     def store(cls, rows: DataFrame, key: str) -> Probe:
         measures = F.struct(F.collect_set("bucket"), F.count("*"))
         stored, (buckets, size) = materialize_measured(_in_buckets(rows, key), measures)
-        return cls(stored, has_small_inputs(stored), buckets, size)
+        return cls(stored, is_small(stored), buckets, size)
 
     def narrow(self, table: DataFrame) -> DataFrame:
         """The part of a stored table that can hold the probe's keys."""
@@ -41,26 +41,34 @@ class Probe(NamedTuple):
             table = table.where(F.col("bucket").isin(self.buckets))
         return table.drop("bucket")
 
-    def sent(self, rows: DataFrame) -> DataFrame:
-        """``rows``, of which each probe row gives a few at most, as a broadcast if it is small."""
-        return F.broadcast(rows) if self.is_small else rows
-
 
 class LookupTable:
-    """Rows that are stored once and joined to many probes. A small probe never moves them."""
+    """Stored rows that are joined to many probes. A small probe never moves them.
+
+    A table that is itself small enough to broadcast is not worth sorting into buckets.
+    """
 
     def __init__(self, rows: DataFrame, key: str):
         self._key = key
-        self._rows = materialize(_in_buckets(rows, key))
+        self._is_small = is_small(rows)
+        self._rows = rows if self._is_small else materialize(_in_buckets(rows, key))
 
     def join(self, probe: Probe) -> DataFrame:
         asked = probe.rows.drop("bucket")
-        if probe.is_small:
-            return probe.narrow(self._rows).join(F.broadcast(asked), self._key)
-        return self._salted.join(asked)
+        if not probe.is_small:
+            return self._salted.join(asked)
+        rows = self._rows if self._is_small else probe.narrow(self._rows)
+        return rows.join(F.broadcast(asked), self._key)
+
+    def join_own_keys(self, asked: DataFrame) -> DataFrame:
+        """Join rows that are not stored, and are at most one for each key of the table."""
+        if self._is_small:
+            return self._rows.join(F.broadcast(asked), self._key)
+        return self.join(Probe.store(asked, self._key))
 
     def close(self) -> None:
-        discard(self._rows)
+        if not self._is_small:
+            discard(self._rows)
 
     @functools.cached_property
     def _salted(self) -> SaltedTable:
@@ -76,12 +84,7 @@ def least_costs(start: DataFrame, expand: Callable[[Probe], DataFrame]) -> DataF
     parts: list[Probe] = []
     offers = Probe.store(start, "node")
     while offers.size:
-        news = offers.rows
-        if parts:
-            earlier = offers.narrow(union_all(part.rows for part in parts))
-            offered = offers.sent(news.select("node", F.col("cost").alias("offer")))
-            beaten = earlier.join(offered, "node").where("cost <= offer").select("node")
-            news = news.join(offers.sent(beaten), "node", "left_anti")
+        news = _unbeaten(offers, union_all(part.rows for part in parts)) if parts else offers.rows
         parts.append(offers)
         offers = Probe.store(_least(expand(offers._replace(rows=news))), "node")
         if len(parts) > MAX_PARTS:
@@ -92,13 +95,20 @@ def least_costs(start: DataFrame, expand: Callable[[Probe], DataFrame]) -> DataF
     return _least(union_all(part.rows for part in [*parts, offers]))
 
 
-def _least(offers: DataFrame) -> DataFrame:
-    return offers.groupBy("node").agg(F.min("cost").alias("cost"))
+def _unbeaten(offers: Probe, earlier: DataFrame) -> DataFrame:
+    earlier = earlier.selectExpr("node AS known", "cost AS known_cost", "bucket")
+    same_node = F.col("node") == F.col("known")
+    if offers.is_small and not is_small(earlier):
+        # That leaves at most one row per offer and stored part.
+        asked = F.broadcast(offers.rows.select("node"))
+        earlier = F.broadcast(offers.narrow(earlier).join(asked, same_node, "left_semi"))
+    return offers.rows.join(earlier, same_node & F.expr("known_cost <= cost"), "left_anti")
 
 
-def _bucket(key: str) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int")
+def _least(offers: DataFrame) -> DataFrame:
+    return offers.groupBy("node").agg(F.min("cost").alias("cost"))
 
 
 def _in_buckets(rows: DataFrame, key: str) -> DataFrame:
-    return rows.withColumn("bucket", _bucket(key)).sortWithinPartitions("bucket")
+    bucket = F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int")
+    return rows.withColumn("bucket", bucket).sortWithinPartitions("bucket")

@@ -134,8 +134,12 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     Left alone, Spark weighs a measured size against a compressed one, and may pick the larger
     table.
     """
-    plan = lookup._jdf.queryExecution().optimizedPlan()
-    return F.broadcast(lookup) if _fits_broadcast(lookup.sparkSession, plan) else lookup
+    return F.broadcast(lookup) if is_small(lookup) else lookup
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether the rows themselves are known to be within the broadcast threshold."""
+    return _fits_broadcast(rows.sparkSession, rows._jdf.queryExecution().optimizedPlan())
 
 
 def has_small_inputs(rows: DataFrame) -> bool:
