@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,6 +30,12 @@ def parse_value(text: Column, kind: str) -> Column:
     return F.when(text.rlike(_SPELLINGS[kind]), value) if kind in _SPELLINGS else value
 
 
+def parse_values(kinds: Mapping[str, str]) -> dict[str, Column]:
+    """``parse_value`` for each of the columns whose type is not text."""
+    typed = ((name, kind) for name, kind in kinds.items() if kind != "string")
+    return {name: parse_value(F.col(name), kind) for name, kind in typed}
+
+
 def fits_bits(number: Column, bits: int) -> Column:
     return number.between(-(2 ** (bits - 1)), 2 ** (bits - 1) - 1)
 

@@ -82,18 +82,19 @@ def unparsable_values(raw: Feed) -> DataFrame:
     """The values of an untyped feed that a load cannot read.
 
     It stores a number that does not parse as null, such a time as 00:00, and text that is not valid
-    UTF-8 with U+FFFD in place of the bad bytes.
+    UTF-8 with U+FFFD in place of the bad bytes. Readers mark the latter by a column ``is_utf8``.
     """
     findings = []
     for name, file in FEED_FILES.items():
         unreadable = [
             F.when(~_parses(column, kind), _named(column_name=F.lit(column), value=F.col(column)))
             for column, kind in file.required.items()
+            if kind != "string" or column in WINDOW_TIMES or "is_utf8" in raw[name].columns
         ]
-        file_name = F.lit(file.file_name).alias("file_name")
-        records = raw[name].where(F.coalesce(*unreadable).isNotNull())
-        values = F.inline(F.array(*unreadable))
-        findings.append(records.select(*raw.scope, file_name, "line_no", values))
+        if unreadable:
+            file_name = F.lit(file.file_name).alias("file_name")
+            values = F.inline(F.array(*unreadable))
+            findings.append(raw[name].select(*raw.scope, file_name, "line_no", values))
     return union_all(findings).where(filled("value"))
 
 

@@ -51,10 +51,12 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     return stored
 
 
-def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+def materialize_measured(
+    rows: DataFrame, measure: Column, partition_by: str | None = None
+) -> tuple[DataFrame, Any]:
     """``materialize``, and the value of one aggregate taken while the rows are written."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, measure.alias("measure")))
+    stored = materialize(rows.observe(observation, measure.alias("measure")), partition_by)
     return stored, observation.get["measure"]
 
 

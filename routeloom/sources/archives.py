@@ -20,11 +20,11 @@ from pyspark.sql.types import StructType
 
 from routeloom.functions.columns import filled
 from routeloom.functions.csv_text import RECORD, field_value, split_fields, split_records
-from routeloom.functions.values import parse_value
+from routeloom.functions.values import parse_values
 from routeloom.model import FEED_FILES, Feed
 from routeloom.scale.folders import Folder
 from routeloom.scale.skew import fills_the_cluster, spread
-from routeloom.scale.workspace import discard, materialize, store
+from routeloom.scale.workspace import discard, materialize_measured, store
 from routeloom.sources import zip_tasks
 
 IDENTITY = ("archive_id", "feed_name", "fetched_at")
@@ -130,7 +130,8 @@ class Downloads:
             for place in range(max(len(file.columns) for file in self._files.values()))
         )
         rows = records.select(*IDENTITY, "problem", "line_no", "is_utf8", *fields, "file_name")
-        self._rows = materialize(rows, partition_by="file_name")
+        invalid = F.count_if(~F.col("is_utf8"))
+        self._rows, self._invalid = materialize_measured(rows, invalid, partition_by="file_name")
 
     def usable(self) -> DataFrame:
         """The archives that have no problem."""
@@ -140,15 +141,14 @@ class Downloads:
         """The records of one file in all intact archives, with their ``line_no`` from 1.
 
         An absent file has no records and an absent column is null, as is, when ``typed``, a value
-        that does not parse. Otherwise ``is_utf8`` says whether a record's block was valid text.
+        that does not parse. If any text was not valid UTF-8, ``is_utf8`` is false around it.
         """
         file = self._files[name]
-        columns = (
-            parse_value(F.col(f"field_{place}"), kind if typed else "string").alias(column)
-            for place, (column, kind) in enumerate(file.columns.items())
-        )
-        records = self._rows.where((F.col("file_name") == file.file_name) & filled("line_no"))
-        return records.select(*SCOPE, "line_no", *columns, *([] if typed else ["is_utf8"]))
+        fields = (f"field_{place} AS {column}" for place, column in enumerate(file.columns))
+        records = self._rows.where(f"file_name = '{file.file_name}' AND line_no IS NOT NULL")
+        flags = ["is_utf8"] if self._invalid and not typed else []
+        raw = records.selectExpr(*SCOPE, "line_no", *fields, *flags)
+        return raw.withColumns(parse_values(file.columns)) if typed else raw
 
     def feed(self, typed: bool = True) -> Feed:
         """All the archives as one feed, in which ids have their meaning within an archive."""

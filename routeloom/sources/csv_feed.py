@@ -21,7 +21,7 @@ from routeloom.scale.batches import union_all
 from routeloom.scale.folders import Folder
 from routeloom.scale.ordered import with_total_before
 from routeloom.scale.skew import spread
-from routeloom.scale.workspace import discard, materialize
+from routeloom.scale.workspace import discard, materialize, materialize_measured
 
 LINES_PER_STRETCH = 100_000
 PIECES_PER_BLOCK = 100_000
@@ -44,7 +44,9 @@ class CsvFiles:
     """
 
     def __init__(self, lines: DataFrame):
-        self._lines = materialize(_marked_lines(lines), partition_by="file_name")
+        self._lines, self._invalid = materialize_measured(
+            _marked_lines(lines), F.count_if(~F.col("is_utf8")), partition_by="file_name"
+        )
         counts = self._lines.groupBy("file_name", "stretch").agg(F.max("begun").alias("records"))
         earlier = F.sum("records").over(_across_stretches()) - F.col("records")
         self._offsets = materialize(counts.select("file_name", "stretch", earlier.alias("earlier")))
@@ -68,8 +70,8 @@ class CsvFiles:
 
         Only empty fields are null, so ``007`` and ``NA`` stay text. An absent optional file is
         empty, an absent optional column is null, and so, when ``typed``, is a value that does not
-        parse. Otherwise ``is_utf8`` says whether a record's bytes were valid. A missing required
-        file or column raises when the file is first used.
+        parse. If any record was not valid UTF-8, untyped ones have ``is_utf8``. A missing
+        required file or column raises when the file is first used.
         """
         return Feed(lambda name: self._file(name, typed))
 
@@ -93,7 +95,7 @@ class CsvFiles:
         return records.withColumn("fields", F.explode(F.array(split_fields(F.col("text"))))).select(
             "line_no",
             *(value(column, kind) for column, kind in file.columns.items()),
-            *([] if typed else ["is_utf8"]),
+            *(["is_utf8"] if self._invalid and not typed else []),
         )
 
     def _records(self, wanted: Column) -> DataFrame:

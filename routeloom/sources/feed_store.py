@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,9 +60,8 @@ class FeedStore:
         due, feeds = materialize_measured(due, F.count("*"))
         if feeds:
             downloads = Downloads(archives.join(due, "archive_id", "left_semi"), verified=True)
-            tables = build_network(downloads.feed()).frames()
-            tables[_BAD_VALUES] = unparsable_values(downloads.feed(typed=False))
-            self._write(tables, load)
+            net, raw = build_network(downloads.feed()), downloads.feed(typed=False)
+            self._write(lambda name: net[name] if name in TABLES else unparsable_values(raw), load)
             downloads.close()
         self._ledger.upsert(entries.unionByName(due), load)
         discard(entries, due)
@@ -69,7 +69,7 @@ class FeedStore:
     def compact(self) -> None:
         """Copy the current rows into one new load, after which no earlier load is read."""
         load = self._ledger.next_batch()
-        self._write({name: self.table(name) for name in _COLUMNS}, load)
+        self._write(self.table, load)
         self._ledger.upsert(self.current().withColumn("load", F.lit(load).cast("bigint")), load)
 
     def archives(self) -> DataFrame:
@@ -111,12 +111,12 @@ class FeedStore:
         counted = self.current().join(counts, ["archive_id", "load"], "left")
         return counted.select(*IDENTITY, *tables).fillna(0)
 
-    def _write(self, tables: dict[str, DataFrame], load: int) -> None:
+    def _write(self, table: Callable[[str], DataFrame], load: int) -> None:
         def write(name: str) -> None:
             path = f"{self._folder.uri}/{name}/load={load}"
-            replacing(tables[name], path).parquet(path)
+            replacing(table(name), path).parquet(path)
 
-        run_together(self._spark, write, reversed(tables))
+        run_together(self._spark, write, reversed(_COLUMNS))
 
     def _stored(self, name: str) -> DataFrame:
         """A table's rows in the loads that can still hold current ones."""
