@@ -182,24 +182,36 @@ def _extract(system: fs.FileSystem, entries: Entries, folder: str) -> dict[str,
                 copied = _copy(content, output.write)
             written[path] = {"member": name, "status": "written", **copied}
             folders.update(parents)
-        elif made := next((parent for parent in parents if parent not in folders), None):
-            # The folders made for a refused name must not stand in the way of a later file.
-            with contextlib.suppress(OSError, ValueError):
-                system.delete_dir(f"{folder}/{made}")
     return written
 
 
 def _create(system: fs.FileSystem, folder: str, path: str) -> pa.NativeFile | None:
-    """Open a new file; None if the store refuses that name twice, though it takes a plain one."""
-    for _ in range(2):
-        try:
-            system.create_dir(posixpath.dirname(f"{folder}/{path}"))
-            return system.open_output_stream(f"{folder}/{path}", compression=None)
-        except (OSError, ValueError):
-            plain = f"{folder}/{uuid.uuid4().hex}"
-            system.open_output_stream(plain).close()
-            system.delete_file(plain)
-    return None
+    """Open a new file; None if the store refuses that name."""
+    if "/" not in path:
+        with contextlib.suppress(OSError, ValueError):
+            return _open(system, f"{folder}/{path}")
+    return _open(system, f"{folder}/{path}") if _is_accepted(system, folder, path) else None
+
+
+def _is_accepted(system: fs.FileSystem, folder: str, path: str) -> bool:
+    """Try a path beside the folder, so that a refusal leaves no empty folders inside it.
+
+    Only failing twice, while a plain name works, is a refusal. Any other failure is raised.
+    """
+    trial = f"{folder}~"
+    try:
+        for _ in range(2):
+            with contextlib.suppress(OSError, ValueError), _open(system, f"{trial}/{path}"):
+                return True
+            _open(system, f"{trial}/{uuid.uuid4().hex}").close()
+        return False
+    finally:
+        system.delete_dir(trial)
+
+
+def _open(system: fs.FileSystem, path: str) -> pa.NativeFile:
+    system.create_dir(posixpath.dirname(path))
+    return system.open_output_stream(path, compression=None)
 
 
 def _copy(content: BinaryIO, write: Callable[[bytes], int]) -> dict:
