@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from routeloom.functions.columns import quotient
 from routeloom.llm.arrays import chunks
 from routeloom.llm.components import connected_components
-from routeloom.llm.frames import releasing_shuffles, row_key, text_of
+from routeloom.llm.frames import may_be_among, releasing_shuffles, row_key, text_of
 from routeloom.llm.shingles import PARITY_WORDS, rare_first_prefixes, shingle_sets
 from routeloom.scale.skew import salted_join
 from routeloom.scale.workspace import discard, materialize, materialize_measured
@@ -135,7 +135,8 @@ class JaccardJoin:
     def _texts_to_verify(self, docs: DataFrame) -> DataFrame:
         wanted = self._nodes.join(self._postings.select("entry.node").distinct(), "node")
         wanted = materialize(wanted.select("node", F.struct("doc_id", "fingerprint").alias("key")))
-        texts = docs.select(row_key(docs).alias("key"), text_of(docs).alias("text"))
+        texts = docs.where(may_be_among(docs, wanted))
+        texts = texts.select(row_key(docs).alias("key"), text_of(docs).alias("text"))
         return texts.join(wanted, "key").drop("key").dropDuplicates(["node"])
 
     def _suffices(self, overlap: Column, sizes: Column) -> Column:
