@@ -22,6 +22,9 @@ MAX_SLICES = 10_000
 # Only the largest keys are sliced. Any other holds under 1 / MAX_HOT_KEYS of the rows.
 MAX_HOT_KEYS = 10_000
 
+# A stream opens new tables without end, so a session forgets its counts after this many.
+MAX_REMEMBERED_COUNTS = 1_000
+
 _measured: weakref.WeakKeyDictionary[SparkSession, dict] = weakref.WeakKeyDictionary()
 
 
@@ -176,6 +179,8 @@ def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
     identity = plan.semanticHash(), *(str(leaves.apply(n).output()) for n in range(leaves.size()))
     known = _measured.setdefault(rows.sparkSession, {})
     if identity not in known:
+        if len(known) >= MAX_REMEMBERED_COUNTS:
+            known = _measured[rows.sparkSession] = {}
         known[identity] = _count_hot_keys(keyed)
     return known[identity]
 
