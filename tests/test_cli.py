@@ -30,7 +30,16 @@ def test_from_csv_files_to_answers(run, town_folder, tmp_path):
     query = "SELECT id_linha, descricao FROM linha WHERE numero_linha = :number"
     assert run("sql", tables, query, "number=007") == [{"id_linha": "R6", "descricao": None}]
     assert len(run("publish", tables, tmp_path / "site")) == 14
-    assert len(run("to-database", tables, "jdbc:derby:memory:from_cli;create=true")) == 8
+    url = "jdbc:derby:memory:from_cli;create=true"
+    assert len(run("to-database", tables, url)) == 8
+    assert run("answer", url, tmp_path / "answers", "average_fare") == [
+        {"query_name": "average_fare", "row_count": 1, "null_values": 0, "text_length": 0}
+    ]
+    script = tmp_path / "checks.sql"
+    script.write_text("SELECT * FROM linha WHERE numero_linha LIKE 'sp%';")
+    assert run("script", tables, script, tmp_path / "results", "--ignore-case-and-accents") == [
+        {"statement_no": "1", "row_count": 2}
+    ]
 
 
 def test_from_landed_zip_files_to_answers(run, tmp_path):
