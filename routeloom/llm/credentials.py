@@ -22,15 +22,24 @@ REDACTED = "[SECRET]"
 
 _VALUE = r"[A-Za-z0-9+/_.=-]"
 _IS = r"""["']?+\x20*+[:=]\x20*+["']?+"""
+_HAS_DIGIT = r"\A[^0-9]*+[0-9]"
 _HOST = r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)"
 
 
 class Part(NamedTuple):
-    """A kind of credential part. ``role`` is secret, identifier or endpoint."""
+    """A kind of credential part. ``role`` is secret, identifier or endpoint.
+
+    ``holds`` tests a match, and ``worth_searching`` is a quick test that any text with one passes.
+    """
 
     role: str
     pattern: str
     holds: Callable[[Column], Column] | None = None
+    worth_searching: Callable[[Column], Column] | None = None
+
+
+def _assigns(text: Column) -> Column:
+    return text.contains("=") | text.contains(":")
 
 
 def _looks_random(value: Column) -> Column:
@@ -45,14 +54,19 @@ STRONG_PARTS = {
         "secret",
         rf"(?i:password|passwd|secret|token|api_?key){_IS}{_VALUE}++",
         lambda match: match.rlike(rf"^[A-Za-z_]++{_IS}{_VALUE}{{6}}"),
+        _assigns,
     ),
-    "access": Part("identifier", r"AKIA[A-Z0-9]{16,}+"),
+    "access": Part("identifier", r"AKIA[A-Z0-9]{16,}+", None, lambda text: text.contains("AKIA")),
     "hex": Part("secret", r"[0-9a-f]{24,}+"),
 }
 WEAK_PARTS = {
-    "linked_secret": Part("secret", r"[A-Za-z0-9+/_-]{20,}+={0,2}", _looks_random),
+    "linked_secret": Part(
+        "secret", r"[A-Za-z0-9+/_-]{20,}+={0,2}", _looks_random, lambda text: text.rlike(_HAS_DIGIT)
+    ),
     "linked_password": Part(
-        "secret", rf"""(?i)(?<![a-z])(?:pass(?:word|wd|phrase)?|pwd|pin){_IS}[^\s"',;]{{3,}}+"""
+        "secret",
+        rf"""(?i)(?<![a-z])(?:pass(?:word|wd|phrase)?|pwd|pin){_IS}[^\s"',;]{{3,}}+""",
+        worth_searching=_assigns,
     ),
     "linked_identifier": Part(
         "identifier",
@@ -104,6 +118,8 @@ def redact_secrets(docs: DataFrame, reach: int = 200) -> DataFrame:
 
 
 def _found(text: Column, rank: int, part: Part) -> Column:
+    if part.worth_searching:
+        text = F.when(part.worth_searching(text), text).otherwise("")
     spans = matches(text, part.pattern)
     if part.holds:
         spans = F.filter(spans, lambda span: part.holds(span["value"]))
