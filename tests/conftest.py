@@ -17,6 +17,9 @@ from tests import small_town
 from tests.odd_rows import odd_tables
 from tests.support import settings, write_tables
 
+# Thousands of tiny jobs end before the optimising compiler pays off.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -27,7 +30,7 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
+            "spark.driver.extraJavaOptions": f"-Dderby.system.home={home} {QUICK_START}",
             "spark.sql.warehouse.dir": str(home / "warehouse"),
         },
     )
