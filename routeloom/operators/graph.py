@@ -19,12 +19,15 @@ from routeloom.model import Feed
 from routeloom.operators.calls import trip_calls, trip_hops
 from routeloom.scale.batches import union_all
 from routeloom.scale.frontier import LookupTable, Probe, least_costs
-from routeloom.scale.skew import SaltedTable, broadcast_if_small, salted_join
+from routeloom.scale.skew import SaltedTable, broadcast_if_small, is_small, salted_join
 from routeloom.scale.workspace import discard, materialize, materialize_measured
 
 # Steps along the links that run as one query, sharing one shuffle of the links.
 STEPS_PER_PASS = 10
 
+# Making shortcuts takes several passes over the links, so a search first tries this many steps.
+STEPS_WITHOUT_SHORTCUTS = 6
+
 # The longest shortcut along a line skips two to the power of this many stops.
 SHORTCUT_LEVELS = 8
 
@@ -114,14 +117,10 @@ def travel_time_from_hub(feed: Feed, origin: str | None = None) -> DataFrame:
     """
     hops = trip_hops(feed).where(filled("seconds"))
     quickest = hops.groupBy("from_stop", "to_stop").min("seconds")
-    levels = _with_shortcuts(materialize(quickest.toDF("node", "to_node", "weight")))
-    links = LookupTable(union_all(levels), "node")
-    times = least_costs(
-        _origin(feed, origin).selectExpr("stop_id AS node", "0L AS cost"),
-        lambda news: links.join(news).selectExpr("to_node AS node", "cost + weight AS cost"),
-    )
+    links = _TimedLinks(materialize(quickest.toDF("node", "to_node", "weight")))
+    start = _origin(feed, origin).selectExpr("stop_id AS node", "0L AS cost")
+    times = least_costs(start, links.offers)
     links.close()
-    discard(*levels)
     return times.toDF("stop_id", "travel_seconds")
 
 
@@ -163,6 +162,40 @@ def _calls_of_distinct_trips(feed: Feed) -> DataFrame:
     return calls.join(chosen.select("trip_id"), "trip_id")
 
 
+class _TimedLinks:
+    """The stored links of one search, which gain shortcuts once that search proves to be deep."""
+
+    def __init__(self, links: DataFrame):
+        self._levels = [links]
+        self._table = LookupTable(links, "node")
+        self._steps = itertools.count()
+
+    def offers(self, news: Probe) -> DataFrame:
+        """The costs one hop on from ``news``, and further if the links can be broadcast.
+
+        Another hop over such links is cheaper than storing a step.
+        """
+        if next(self._steps) == STEPS_WITHOUT_SHORTCUTS:
+            self._table.close()
+            self._levels = _with_shortcuts(self._levels[0])
+            self._table = LookupTable(union_all(self._levels), "node")
+        offers = self._table.join(news).selectExpr("to_node AS node", "cost + weight AS cost")
+        links = union_all(self._levels)
+        for _ in range(STEPS_PER_PASS - 1 if is_small(links) else 0):
+            offers = (
+                offers.groupBy("node")
+                .agg(F.min("cost").alias("cost"))
+                .join(F.broadcast(links), "node", "left")
+                .selectExpr("stack(2, node, cost, to_node, cost + weight) AS (node, cost)")
+                .where(filled("node"))
+            )
+        return offers
+
+    def close(self) -> None:
+        self._table.close()
+        discard(*self._levels)
+
+
 def _with_shortcuts(links: DataFrame) -> list[DataFrame]:
     """The links, and links that skip 2, 4, 8, ... stops along lines that do not branch.
 

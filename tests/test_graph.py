@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from routeloom.operators import graph as searches
 from routeloom.plans import graph, graph_sql
 from routeloom.scale.frontier import LookupTable
 from tests.support import rows, sql_rows, trip_calling_at, write_tables
@@ -59,6 +60,20 @@ def test_a_line_of_hundreds_of_stops_takes_few_steps(spark, tmp_path, monkeypatc
     assert len(steps) <= 12
 
 
+def test_a_shallow_search_makes_no_shortcuts(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(searches, "_with_shortcuts")
+    folder = write_tables(tmp_path, stop_times=trip_calling_at("loop", [*"abcdefgh", "a"]))
+    found = graph.travel_time_from_hub(spark, folder)
+    assert dict(rows(found)) == {stop: 60 * n for n, stop in enumerate("abcdefgh")}
+
+
+def test_shortcuts_can_join_a_search_of_large_links(spark, tmp_path, monkeypatch, as_if_large):
+    monkeypatch.setattr(searches, "STEPS_WITHOUT_SHORTCUTS", 1)
+    calls = trip_calling_at("local", "abcde") + trip_calling_at("slow", "ae", 30)
+    found = graph.travel_time_from_hub(spark, write_tables(tmp_path, stop_times=calls), origin="a")
+    assert dict(rows(found)) == {stop: 60 * n for n, stop in enumerate("abcde")}
+
+
 @pytest.mark.parametrize("job", [graph.stop_importance])
 def test_importance_solves_the_pagerank_equations(data_dir, result):
     links = [(a, b) for a, b, _ in sql_rows(data_dir, graph_sql.LINKS)]
