@@ -1,4 +1,4 @@
-"""From raw documents to training sequences.
+"""From raw documents to training sequences: ``python corpus_pipeline.py --help``.
 
 Each stage takes ``(spark, docs, sf_dir)``: all that the stage before it kept, and the folder of the
 corpus tables. All but the last return the columns of ``documents``. Null and empty texts go in the
@@ -8,6 +8,9 @@ docstring says. Long texts are processed whole, and an empty table stays empty.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +21,9 @@ from routeloom.llm.jobs import training_pieces
 from routeloom.llm.language import keep_identified
 from routeloom.llm.letter_models import LetterModels
 from routeloom.llm.tables import read_corpus
+from routeloom.scale.folders import Folder
 from routeloom.scale.workspace import output_folder, store
+from routeloom.session import get_session
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -60,10 +65,44 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is stored under ``target`` and read again."""
+def run(
+    spark: SparkSession, sf_dir: str, target: str | None = None, start_at: str | None = None
+) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is stored under ``target`` and read again.
+
+    After a stop, ``start_at`` names the stage to go on with. It takes what the stage before it
+    stored under ``target``, and it is an error if that stage did not finish.
+    """
+    names = [name for name, _ in STAGES]
+    if start_at not in (None, *names):
+        raise ValueError(f"the stages are {', '.join(names)}, not {start_at!r}")
+    done = names.index(start_at) if start_at else 0
     folder = output_folder(spark, target, "corpus_pipeline")
-    rows = read_corpus(spark, sf_dir)
-    for name, stage in STAGES:
+    rows = _finished(spark, f"{folder}/{names[done - 1]}") if done else read_corpus(spark, sf_dir)
+    for name, stage in STAGES[done:]:
         rows = store(stage(spark, rows, sf_dir), f"{folder}/{name}")
     return rows
+
+
+def _finished(spark: SparkSession, path: str) -> DataFrame:
+    if not (Folder(spark, path) / "_SUCCESS").exists():
+        raise FileNotFoundError(f"no stage has finished writing {path}")
+    return spark.read.parquet(path)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("data_dir", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("target", help="where each stage stores its result")
+    parser.add_argument("--start-at", choices=dict(STAGES), help="go on with a stopped run here")
+    arguments = parser.parse_args(argv)
+    pieces = run(get_session(), arguments.data_dir, arguments.target, arguments.start_at)
+    pieces.agg(
+        F.count_if(F.col("start") == 0).alias("documents"),
+        F.count_if(F.col("offset") == 0).alias("sequences"),
+        F.sum("length").alias("tokens"),
+    ).show()
+
+
+if __name__ == "__main__":
+    main()

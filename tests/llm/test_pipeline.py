@@ -61,6 +61,20 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, small_dir, tmp_path):
     assert sorted(packed) == kept["secrets"]
 
 
+def test_a_stopped_run_goes_on_from_a_finished_stage(spark, small_dir, tmp_path, capsys):
+    command = [small_dir, str(tmp_path), "--start-at", "packing"]
+    (tmp_path / "secrets").mkdir()
+    with pytest.raises(FileNotFoundError, match="secrets"):
+        corpus_pipeline.main(command)
+    with pytest.raises(ValueError, match="language_id"):
+        corpus_pipeline.run(spark, small_dir, str(tmp_path), start_at="unknown")
+    frame(spark, CLEAN[:2], SCHEMAS["documents"]).write.parquet(f"{tmp_path}/secrets", "append")
+    corpus_pipeline.main(command)
+    assert set(pq.read_table(tmp_path / "packing")["doc_id"].to_pylist()) == {0, 1}
+    assert {path.name for path in tmp_path.iterdir()} == {"secrets", "packing"}
+    assert "|2|1|" in capsys.readouterr().out.replace(" ", "")
+
+
 @pytest.mark.parametrize("records", [odd_documents(), []], ids=["odd", "empty"])
 @pytest.mark.parametrize("name", [name for name, _ in corpus_pipeline.STAGES])
 def test_a_stage_takes_odd_rows_and_none(spark, small_dir, name, records):
