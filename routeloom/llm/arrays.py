@@ -20,12 +20,18 @@ CHUNK_ROWS = 16_384
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def chunks(batches: Iterable[pa.RecordBatch], *columns: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that ``columns`` hold about ``CHUNK_BYTES``. No row is ever cut."""
+def chunks(
+    batches: Iterable[pa.RecordBatch], *columns: str, width: int = 1
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that ``columns`` hold about ``width`` times ``CHUNK_BYTES``.
+
+    No row is ever cut, and no chunk has more than ``CHUNK_ROWS``.
+    """
+    chunk_bytes = width * CHUNK_BYTES
     for batch in batches:
         sizes = sum(pc.binary_length(batch[name]).fill_null(0).to_numpy() for name in columns)
-        before = bounds_of(np.maximum(sizes, CHUNK_BYTES // CHUNK_ROWS))[:-1]
-        starts = np.flatnonzero(run_starts(before // CHUNK_BYTES))
+        before = bounds_of(np.maximum(sizes, chunk_bytes // CHUNK_ROWS))[:-1]
+        starts = np.flatnonzero(run_starts(before // chunk_bytes))
         for start, end in itertools.pairwise([*starts, len(batch)]):
             yield batch.slice(start, end - start)
 

@@ -43,6 +43,11 @@ from routeloom.llm.frames import fingerprint, id_and_text, partitions_for, repea
 MIN_BUCKETS = 256
 BUCKETS_PER_PARTITION = 4
 
+# A block gets one chunk of text for this many buckets, as far as a task's memory allows. That keeps
+# its cells filled, and the blocks few that report a token which every document has.
+BUCKETS_PER_CHUNK = 8_192
+MAX_CHUNKS_PER_BLOCK = 8
+
 # A suffix is summed up by whether it has an odd number of tokens in each of 4 x 64 classes.
 PARITY_WORDS = ("parity_0", "parity_1", "parity_2", "parity_3")
 
@@ -101,7 +106,9 @@ def _report_tokens(
     words: int, buckets: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """One cell per block and bucket, and the block's note to itself under a negative bucket."""
-    for block, chunk in enumerate(chunks(batches, "text"), TaskContext.get().partitionId() << 32):
+    width = min(max(buckets // BUCKETS_PER_CHUNK, 1), MAX_CHUNKS_PER_BLOCK)
+    blocks = chunks(batches, "text", width=width)
+    for block, chunk in enumerate(blocks, TaskContext.get().partitionId() << 32):
         shingles, bounds = shingle_sets(chunk["text"], words)
         tokens = (shingles % np.uint64(buckets << 32)).astype(np.int64)
         order = np.argsort(tokens)
