@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from routeloom.functions.columns import quotient
 from routeloom.llm.arrays import chunks
 from routeloom.llm.components import connected_components
-from routeloom.llm.frames import may_be_among, releasing_shuffles, row_key, text_of
+from routeloom.llm.frames import may_be_among, releasing_shuffles, row_key, text_of, without
 from routeloom.llm.shingles import PARITY_WORDS, rare_first_prefixes, shingle_sets
 from routeloom.scale.skew import salted_join
 from routeloom.scale.workspace import discard, materialize, materialize_measured
@@ -90,10 +90,19 @@ class JaccardJoin:
             "component_size",
         )
 
-    def first_of_groups(self) -> DataFrame:
-        """The row ``key`` of the document that names each group."""
+    def surplus(self) -> DataFrame:
+        """Each row ``key`` that a group holds beyond its first row.
+
+        ``is_first`` marks the key of a first row that is itself repeated.
+        """
         key = F.struct("doc_id", "fingerprint")
-        return self._grouped_rows().where(key == F.col("first")).select(key.alias("key")).distinct()
+        return (
+            self._grouped_rows()
+            .groupBy(key.alias("key"), (key == F.col("first")).alias("is_first"))
+            .count()
+            .where(~F.col("is_first") | (F.col("count") > 1))
+            .drop("count")
+        )
 
     def _distinct_texts(self) -> DataFrame:
         """One ``node`` for each text that has a prefix. A text with copies always has one."""
@@ -240,11 +249,19 @@ class JaccardJoin:
 def drop_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
     """Keep one row, with the smallest ``doc_id``, of each group that ``JaccardJoin`` finds.
 
-    Of rows that repeat both id and text, one stays. All columns are passed on.
+    Of rows that repeat both id and text, one stays. All columns are passed on. The surplus is taken
+    out of a scan, so that the bulk of the corpus needs no shuffle.
     """
-    firsts = materialize(JaccardJoin(docs, words, threshold).first_of_groups())
-    keyed = docs.select(row_key(docs).alias("key"), F.struct("*").alias("row"))
-    return keyed.dropDuplicates(["key"]).join(firsts, "key", "left_semi").select("row.*")
+    surplus = JaccardJoin(docs, words, threshold).surplus()
+    surplus, repeated = materialize_measured(surplus, F.count_if("is_first"))
+    kept = without(docs, surplus, row_key(docs))
+    return kept.union(_one_of_each(docs, surplus.where("is_first"))) if repeated else kept
+
+
+def _one_of_each(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    rows = docs.where(may_be_among(docs, keys))
+    keyed = rows.select(row_key(docs).alias("key"), F.struct("*").alias("row"))
+    return keyed.dropDuplicates(["key"]).join(keys, "key", "left_semi").select("row.*")
 
 
 def _distinct_pairs(rows: DataFrame, one: str, other: str) -> DataFrame:
