@@ -26,7 +26,7 @@ from routeloom.llm.arrays import (
     owners_of,
     ranges,
 )
-from routeloom.llm.frames import id_and_text
+from routeloom.llm.frames import id_and_text, partitions_for
 from routeloom.llm.prefix_sums import running_totals
 from routeloom.llm.tokenizing import SharedTokenizer
 from routeloom.scale.workspace import materialize
@@ -59,6 +59,9 @@ def pack_documents(
     positions = running_totals(encoded.drop("ids"), order, F.col("doc_tokens")).select(
         "row.number", F.col("amount_before").alias("position")
     )
+    # A task holds its positions in memory, so the number of tasks has to follow the corpus.
+    tasks = partitions_for(encoded)
+    encoded, positions = (rows.repartition(tasks, "number") for rows in (encoded, positions))
     return encoded.join(positions.hint("shuffle_hash"), "number").mapInArrow(
         functools.partial(_cut, stored_as, length),
         "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, "
