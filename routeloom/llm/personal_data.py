@@ -7,7 +7,8 @@ sanitization", 2016, the share of an entity's information that a term discloses
     PMI(entity; term) / IC(entity) = log(p(entity | term) / p(entity)) / -log(p(entity))
 
 which is 1 if the term always comes with the entity, and 0 if they are independent. The
-probabilities are shares of all documents, and a term comes with an entity where it stands near it.
+probabilities are shares of all documents, and a term comes with an entity wherever one document
+holds both. A document's terms are the words that are left once its entities are masked.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routeloom.llm.frames import attach, fingerprint, id_and_text
-from routeloom.llm.spans import excerpt, let, matches, paged, replace_spans
+from routeloom.llm.spans import matches, replace_spans
 from routeloom.scale.skew import salted_join
 from routeloom.scale.workspace import discard, materialize
 
@@ -62,15 +63,15 @@ ENTITY_KINDS = {
 
 
 def find_personal_data(
-    docs: DataFrame, max_disclosure: float = 0.9, min_support: int = 3, context: int = 200
+    docs: DataFrame, max_disclosure: float = 0.9, min_support: int = 3
 ) -> DataFrame:
     """Add ``personal_data``: spans with their ``kind`` and ``replacement``, by kind and then start.
 
     Emails, IP addresses, card numbers and phone numbers are the protected entities. In a document
     that mentions one, every term that discloses ``max_disclosure`` of it or more is listed too: as
-    generalised to its stem if the stem stays below that share, or else as removed. A term must lie
-    within ``context`` characters of the entity in ``min_support`` different texts to count, since
-    any rare word seems to reveal what it stands beside once. Other documents are left alone.
+    generalised to its stem if the stem stays below that share, or else as removed. A term must
+    share ``min_support`` different texts with the entity to count, at any distance, since any rare
+    word seems to reveal what it comes with once. Other documents are left alone.
 
     A null or empty text has no spans, and a long one is searched whole. Every row is answered and
     counted, whatever its ``doc_id``; repeated texts add no support. No rows give none. Other
@@ -90,7 +91,8 @@ def find_personal_data(
         .select("fingerprint", "copies", "first.*")
         .withColumn("text", _without_entities(F.col("text"), F.col("entities")))
     )
-    risks = materialize(_revealing_terms(corpus, texts, max_disclosure, min_support, context))
+    terms = materialize(_term_counts(corpus, found, texts).where(F.col("with_term") >= min_support))
+    risks = _revealing_terms(texts, terms, corpus.count(), max_disclosure, min_support)
     spans = materialize(_spans_of_texts(texts, risks))
     rows = found.select("doc_id", "fingerprint").distinct()
     findings = materialize(
@@ -98,7 +100,7 @@ def find_personal_data(
             F.struct("doc_id", "fingerprint").alias("key"), "personal_data"
         )
     )
-    discard(found, texts, risks, spans)
+    discard(found, texts, terms, risks, spans)
     attached = attach(docs, findings)
     return attached.withColumn("personal_data", F.coalesce("personal_data", F.array()))
 
@@ -161,68 +163,71 @@ def _stem(term: Column) -> Column:
     return F.substring(term, 1, STEM_LENGTH)
 
 
-def _terms_near(pages: Column, mention: Column, context: int) -> Column:
-    """The terms that lie wholly within ``context`` of a mention, in a text padded by a space."""
-    start = F.greatest(mention["start"] - context, F.lit(0))
-    around = _folded(excerpt(pages, start, mention["end"] + context + 2))
-    # The first and last piece touch the edge, so they are either empty or cut off.
-    pieces = F.split(around, f"[^{_TERM_CHARACTERS}]++")
-    return let(pieces, lambda each: F.slice(each, 2, F.size(each) - 2))
+def _term_counts(corpus: DataFrame, found: DataFrame, texts: DataFrame) -> DataFrame:
+    """The number of documents ``with_term``. Those ``found`` count as their masked ``texts``."""
+
+    def counted(rows: DataFrame, weight: Column) -> DataFrame:
+        return rows.select(F.explode(_terms(F.col("text"))).alias("term"), weight.alias("weight"))
+
+    return (
+        counted(corpus, F.lit(1))
+        .unionByName(counted(found, F.lit(-1)))
+        .unionByName(counted(texts, F.col("copies")))
+        .groupBy("term")
+        .agg(F.sum("weight").alias("with_term"))
+    )
 
 
 def _revealing_terms(
-    corpus: DataFrame, texts: DataFrame, max_disclosure: float, min_support: int, context: int
+    texts: DataFrame, terms: DataFrame, documents: int, max_disclosure: float, min_support: int
 ) -> DataFrame:
     """The pairs of ``entity`` and ``term`` over the limit, and whether the stem ``reveals`` too."""
-    padded = paged(F.concat(F.lit(" "), "text", F.lit(" ")))
-    contexts = let(
-        padded,
-        lambda pages: F.transform(
-            "entities",
-            lambda mention: F.struct(
-                mention["entity"].alias("entity"),
-                _terms_near(pages, mention, context).alias("near"),
-            ),
-        ),
-    )
-    together = materialize(
-        texts.select("fingerprint", "copies", F.inline(contexts))
-        .select("fingerprint", "copies", "entity", F.explode("near").alias("term"))
-        .distinct()
-        .groupBy("entity", "term")
-        .agg(F.sum("copies").alias("with_both"), F.count("*").alias("support"))
-        .where(F.col("support") >= min_support)
-        .withColumn("stem", _stem(F.col("term")))
+    prior = F.col("with_entity") / max(documents, 1)
+
+    def reveals(with_both: str, with_word: str) -> Column:
+        return F.col(with_both) / F.col(with_word) >= F.pow(prior, 1 - max_disclosure)
+
+    mentions = texts.select(
+        "fingerprint", "copies", F.explode(F.array_distinct("entities.entity")).alias("entity")
     )
     entities = materialize(
-        texts.select("copies", F.explode(F.array_distinct("entities.entity")).alias("entity"))
-        .groupBy("entity")
-        .agg(F.sum("copies").alias("with_entity"))
+        mentions.groupBy("entity")
+        .agg(F.sum("copies").alias("with_entity"), F.count("*").alias("support"))
+        # An entity that is in every document carries no information to disclose.
+        .where((F.col("support") >= min_support) & (prior < 1))
+        .drop("support")
     )
-    terms = materialize(
-        corpus.select(F.explode(_terms(F.col("text"))).alias("term"))
-        .groupBy("term")
-        .agg(F.count("*").alias("with_term"))
-        .where(F.col("with_term") >= min_support)
+    supported = materialize(salted_join(mentions, entities, "entity"))
+
+    # A term is at most in all of an entity's documents, so one that is too common even for that
+    # needs no pair. The bound rises with the entity's count, so a text's commonest entity sets it.
+    may_reveal = reveals("with_entity", "with_term")
+    commonest = supported.groupBy("fingerprint").agg(F.max("with_entity").alias("with_entity"))
+    used = texts.join(commonest, "fingerprint").select(
+        "fingerprint", "with_entity", F.explode(_terms(F.col("text"))).alias("term")
     )
-    stems = materialize(
-        terms.groupBy(_stem(F.col("term")).alias("stem")).agg(F.max("with_term").alias("with_stem"))
+    rare = materialize(salted_join(used, terms, "term").where(may_reveal).drop("with_entity"))
+    pairs = materialize(
+        salted_join(rare, supported, "fingerprint")
+        .where(may_reveal)
+        .groupBy("entity", "with_entity", "term", "with_term")
+        .agg(F.sum("copies").alias("with_both"), F.count("*").alias("support"))
+        .where((F.col("support") >= min_support) & reveals("with_both", "with_term"))
+        .withColumn("stem", _stem(F.col("term")))
     )
-    pairs = together
-    for key, counts in {"entity": entities, "term": terms, "stem": stems}.items():
-        pairs = salted_join(pairs, counts, key, measured_on=together)
-
-    prior = F.col("with_entity") / max(corpus.count(), 1)
-
-    def reveals(posterior: Column) -> Column:
-        # An entity that is in every document carries no information to disclose.
-        return (prior < 1) & (posterior >= F.pow(prior, 1 - max_disclosure))
 
     # A stem is in as many documents as its commonest term at least, and at worst in all of the
     # entity's, which bounds what it discloses.
-    return pairs.where(reveals(F.col("with_both") / F.col("with_term"))).select(
-        "entity", "term", reveals(F.col("with_entity") / F.col("with_stem")).alias("reveals")
+    stems = materialize(
+        terms.groupBy(_stem(F.col("term")).alias("stem")).agg(F.max("with_term").alias("with_stem"))
+    )
+    risks = materialize(
+        salted_join(pairs, stems, "stem").select(
+            "entity", "term", reveals("with_entity", "with_stem").alias("reveals")
+        )
     )
+    discard(entities, supported, rare, pairs, stems)
+    return risks
 
 
 def _spans_of_texts(texts: DataFrame, risks: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+from collections import Counter
 
 from routeloom.llm import jobs
 from routeloom.llm.personal_data import find_personal_data, sanitise
@@ -72,6 +73,50 @@ def test_terms_that_reveal_an_entity_are_generalised_or_removed(spark, as_if_lar
     assert [text for _, text in clean] == [cases[text] for text in texts]
 
 
+def test_terms_count_at_any_distance_from_their_entity(spark, as_if_large):
+    far = " and" * 100
+    cases = {f"{n} and": f"{n} and" for n in range(10)}
+    for n in range(3):
+        cases[f"Quillon{far} {n} q@example.test"] = f"[REMOVED]{far} {n} [EMAIL]"
+    for n in range(10):
+        gap = far if n >= 3 else ""
+        cases[f"Zyxwort{gap} {n} z@example.test"] = f"[REMOVED]{gap} {n} [EMAIL]"
+        # A name inside the address is no sighting of the name without the address.
+        name, masked = ("Vexley", "[REMOVED]") if n < 3 else ("and", "and")
+        cases[f"{name}{far} {n} vexley@example.test"] = f"{masked}{far} {n} [EMAIL]"
+    texts = [*cases, *[f"{n} and" for n in range(10)] * 30]
+    clean = sorted(rows(sanitise(frame(spark, enumerate(texts))).select("doc_id", "text")))
+    assert [text for _, text in clean] == [cases[text] for text in texts]
+
+
+def test_revealing_terms_match_a_count_of_all_pairs(spark):
+    rng = random.Random(0)
+    docs = []
+    for _ in range(400):
+        owners = {int(rng.expovariate(0.15)) for _ in range(rng.randrange(3))}
+        words = {f"w{int(rng.expovariate(0.02))}" for _ in range(80)}
+        words |= {f"n{owner}x{k}" for owner in owners for k in range(4) if rng.random() < 0.6}
+        words |= {f"n{rng.randrange(20)}x{rng.randrange(3)}"}
+        docs.append((sorted(words), sorted(f"u{owner}@example.test" for owner in owners)))
+    docs += docs[:40]
+
+    def reveals(word, entity):
+        both = [str(doc) for doc in docs if entity in doc[1] and word in doc[0]]
+        limit = (with_entity[entity] / len(docs)) ** (1 - 0.9)
+        return len(set(both)) >= 3 and len(both) / with_word[word] >= limit
+
+    with_word = Counter(word for words, _ in docs for word in words)
+    with_entity = Counter(entity for _, entities in docs for entity in entities)
+    expected = [{w for w in words for e in entities if reveals(w, e)} for words, entities in docs]
+    texts = [" ".join(words + entities) for words, entities in docs]
+    found = sorted(rows(find_personal_data(frame(spark, enumerate(texts)))))
+    assert any(expected)
+    assert expected == [
+        {text[span["start"] : span["end"]] for span in spans if span["kind"] not in PLAIN}
+        for _, text, spans in found
+    ]
+
+
 def test_no_rows(spark):
     assert rows(sanitise(frame(spark, []))) == []
 
