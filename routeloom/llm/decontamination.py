@@ -3,6 +3,9 @@
 Items and documents become templates, and windows of a few symbols are joined by their hash. Windows
 that line up form a run, and a run counts only if its slots are filled consistently: what was one
 name or number in the item is one in the document, and different ones stay different.
+
+Short or number-heavy wording makes no template window, since it would match by chance. An item with
+such wording is also searched as an outline, which keeps arithmetic signs and has to match whole.
 """
 
 from __future__ import annotations
@@ -13,12 +16,12 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from routeloom.llm.arrays import as_lists, bounds_of, chunks, ngram_hashes, owners_of
+from routeloom.llm.arrays import as_lists, bounds_of, chunks, ngram_hashes, owners_of, ranges
 from routeloom.llm.frames import attach, fingerprint, row_key, text_of, without
-from routeloom.llm.templates import UNIT, View, views
+from routeloom.llm.templates import NAME, OUTLINE, UNIT, View, outlines, views
 from routeloom.scale.skew import salted_join
 from routeloom.scale.workspace import discard, materialize, materialize_measured
 
@@ -26,11 +29,14 @@ from routeloom.scale.workspace import discard, materialize, materialize_measured
 MIN_ITEM_WORDS = 5
 MIN_FIXED_WORDS = 3
 
+# Any word with a capital passes for a name, so an outline needs this much beside swapped names.
+MIN_OUTLINE_SYMBOLS = 3
+
 # A Bloom filter of at most 64 MB keeps windows that match nothing out of the join.
 FILTER_BITS_PER_WINDOW = 256
 MAX_FILTER_BITS = 2**29
 
-_WINDOW = "window bigint, is_template boolean, place bigint, slots array<bigint>"
+_WINDOW = "window bigint, form tinyint, place bigint, slots array<bigint>"
 
 
 def find_leaks(
@@ -45,6 +51,8 @@ def find_leaks(
 
     An item has leaked if consistent runs cover ``min_words`` of its words, or ``min_share`` of
     them. In a consistent run, ``min_consistency`` of the slots agree with a one-to-one renaming.
+    An item with too few fixed words for that has also leaked if its whole outline is there, with
+    every slot consistent and some of its wording unchanged.
     A leak has ``item_id``, ``matched_words``, ``item_words`` and whether it is ``reparameterised``.
 
     Null and empty texts hold and match nothing, and long ones are searched whole. Items with equal
@@ -82,7 +90,7 @@ def _leaks(
     item = F.struct(
         F.min("item_id").cast("bigint").alias("item_id"), fingerprint(F.col("text")).alias("text")
     )
-    lengths = F.collect_set(F.size("item_slots"))
+    shapes = F.collect_set(F.struct("form", F.size("item_slots")))
     known, summary = materialize_measured(
         benchmark.select("item_id", text_of(benchmark).alias("text"))
         .groupBy("text")
@@ -90,23 +98,24 @@ def _leaks(
         .mapInArrow(
             functools.partial(_item_windows, window),
             f"{_WINDOW}, item struct<item_id bigint, text binary>, item_words bigint, "
-            "first_word bigint, last_word bigint",
+            "item_symbols bigint, first_word bigint, last_word bigint, is_name array<boolean>",
         )
         .withColumnsRenamed({"place": "item_place", "slots": "item_slots"}),
-        F.struct(F.count("*").alias("windows"), lengths.alias("lengths")),
+        F.struct(F.count("*").alias("windows"), shapes.alias("shapes")),
     )
     sieve = docs.sparkSession.sparkContext.broadcast(_bloom_filter(known, summary.windows))
     seen = materialize(
         docs.select(row_key(docs).alias("key"), text_of(docs).alias("text")).mapInArrow(
-            functools.partial(_document_windows, summary.lengths, sieve),
+            functools.partial(_document_windows, summary.shapes, sieve),
             f"{_WINDOW}, key struct<doc_id bigint, fingerprint binary>",
         )
     )
     matched = F.col("matched_words")
+    is_consistent = F.col("conflicts") <= (1 - min_consistency) * F.col("slots")
     leak = F.struct("item.item_id", "matched_words", "item_words", "reparameterised")
     leaks = materialize(
-        _runs(salted_join(seen, known, ["window", "is_template"]))
-        .where(F.col("conflicts") <= (1 - min_consistency) * F.col("slots"))
+        _runs(salted_join(seen, known, ["window", "form"]))
+        .where(F.when(F.col("form") == OUTLINE, _fills_outline()).otherwise(is_consistent))
         .groupBy("key", "item", "item_words")
         .agg(
             F.size(F.array_distinct(F.flatten(F.collect_set("words")))).alias("matched_words"),
@@ -126,26 +135,42 @@ def _runs(matches: DataFrame) -> DataFrame:
         "slots",
         lambda new, step: F.struct(
             (F.col("item_place") + step).alias("slot"),
+            F.get("is_name", step).alias("is_name"),
             F.struct(F.get("item_slots", step).alias("old"), new.alias("new")).alias("swap"),
         ),
     )
     fillings = F.filter(fillings, lambda filling: filling["swap"]["new"].isNotNull())
     shift = (F.col("place") - F.col("item_place")).alias("shift")
-    runs = matches.groupBy("key", "item", "item_words", "is_template", shift).agg(
-        F.flatten(F.collect_set(F.sequence("first_word", "last_word"))).alias("words"),
-        F.array_distinct(F.flatten(F.collect_set(fillings)))["swap"].alias("swaps"),
+    # A window of signs alone covers no word.
+    words = F.when(F.col("first_word") <= F.col("last_word"), F.sequence("first_word", "last_word"))
+    all_windows = F.col("item_symbols") - F.max(F.size("slots")) + 1
+    runs = matches.groupBy("key", "item", "item_words", "item_symbols", "form", shift).agg(
+        F.flatten(F.collect_set(words)).alias("words"),
+        F.array_distinct(F.flatten(F.collect_set(fillings))).alias("fillings"),
+        (F.size(F.collect_set("item_place")) == all_windows).alias("is_whole"),
     )
+    runs = runs.withColumn("swaps", F.col("fillings.swap"))
+    changes = F.filter("fillings", lambda filling: filling["swap"]["old"] != filling["swap"]["new"])
     swaps, old, new = (F.size(F.array_distinct(f"swaps{part}")) for part in ("", ".old", ".new"))
     return runs.withColumns(
         {
             "words": F.sort_array(F.array_distinct("words")),
             "slots": F.size("swaps"),
             "conflicts": swaps - F.least(old, new),
-            "changed": F.exists("swaps", lambda swap: swap["old"] != swap["new"]),
+            "changed": F.size(changes) > 0,
+            "swapped_names": F.size(F.filter(changes, lambda filling: filling["is_name"])),
+            "quantities": F.size(F.filter("fillings", lambda filling: ~filling["is_name"])),
         }
     )
 
 
+def _fills_outline() -> Column:
+    """Whether a run is a whole item without conflicts, and keeps a word, sign or name of it."""
+    kept = F.col("item_symbols") - F.col("swapped_names")
+    is_telling = (kept >= MIN_OUTLINE_SYMBOLS) & (kept > F.col("quantities"))
+    return F.col("is_whole") & (F.col("conflicts") == 0) & is_telling
+
+
 def _bloom_filter(windows: DataFrame, count: int) -> np.ndarray:
     """Each window sets two bits: one by the low half of its hash and one by the high half."""
     bits = min(64 << (count * FILTER_BITS_PER_WINDOW // 64).bit_length(), MAX_FILTER_BITS)
@@ -178,46 +203,95 @@ def _describe(
     slots = pa.array(view.values[inside].view(np.int64), mask=view.symbols[inside] > UNIT)
     return {
         "window": hashes.view(np.int64),
-        "is_template": np.full(len(starts), view.is_template),
+        "form": np.full(len(starts), view.form, np.int8),
         "place": starts - view.bounds[texts],
         "slots": as_lists(slots, np.arange(len(starts) + 1) * length),
     }
 
 
 def _item_windows(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """All windows of the items. One that is shorter than a window is a window itself."""
+    """All windows of the items, with outlines for those whose template windows leave words out."""
     for chunk in chunks(batches, "text"):
-        for view in views(chunk["text"]):
-            lengths = np.minimum(np.diff(view.bounds), window)
-            fixed_before = bounds_of(view.symbols > UNIT)
-            word_bounds = view.places[view.bounds]
-            for length in np.unique(lengths[lengths >= MIN_ITEM_WORDS]):
-                hashes, bounds = ngram_hashes(view.symbols, view.bounds, length)
-                texts = owners_of(bounds)
-                starts = view.bounds[texts] + np.arange(len(hashes)) - bounds[texts]
-                fixed = fixed_before[starts + length] - fixed_before[starts]
-                kept = (lengths[texts] == length) & (fixed >= MIN_FIXED_WORDS)
-                starts, texts = starts[kept], texts[kept]
-                yield pa.record_batch(
-                    {
-                        **_describe(view, length, hashes[kept], starts, texts),
-                        "item": chunk["item"].take(texts),
-                        "item_words": np.diff(word_bounds)[texts],
-                        "first_word": view.places[starts] - word_bounds[texts],
-                        "last_word": view.places[starts + length] - word_bounds[texts] - 1,
-                    }
-                )
+        verbatim, template = views(chunk["text"])
+        is_long = np.diff(verbatim.bounds) >= MIN_ITEM_WORDS
+        for found in _windows(verbatim, window, is_long):
+            yield _describe_items(chunk["item"], verbatim, *found)
+
+        is_left_out = np.ones(len(template.symbols), bool)
+        has_windows = np.diff(template.bounds) >= MIN_ITEM_WORDS
+        for found in _windows(template, window, has_windows, MIN_FIXED_WORDS):
+            length, _, starts, _ = found
+            is_left_out[ranges(starts, np.full(len(starts), length))] = False
+            yield _describe_items(chunk["item"], template, *found)
+
+        needs_outline = is_long & _any_per_text(is_left_out, template)
+        if needs_outline.any():
+            outline = outlines(chunk["text"])
+            is_wording = (outline.symbols > UNIT) | (outline.symbols == NAME)
+            needs_outline &= _any_per_text(is_wording, outline)
+            needs_outline &= np.diff(outline.bounds) >= MIN_OUTLINE_SYMBOLS
+            for found in _windows(outline, window, needs_outline):
+                yield _describe_items(chunk["item"], outline, *found)
+
+
+def _any_per_text(flags: np.ndarray, view: View) -> np.ndarray:
+    return np.diff(bounds_of(flags)[view.bounds]) > 0
+
+
+def _windows(
+    view: View, window: int, chosen: np.ndarray, min_fixed: int = 0
+) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Per length, the hashes, starts and texts of the windows of the ``chosen`` texts.
+
+    A text that is shorter than a window is a window itself.
+    """
+    lengths = np.minimum(np.diff(view.bounds), window)
+    fixed_before = bounds_of(view.symbols > UNIT)
+    for length in np.unique(lengths[chosen]):
+        hashes, bounds = ngram_hashes(view.symbols, view.bounds, length)
+        texts = owners_of(bounds)
+        starts = view.bounds[texts] + np.arange(len(hashes)) - bounds[texts]
+        fixed = fixed_before[starts + length] - fixed_before[starts]
+        kept = chosen[texts] & (lengths[texts] == length) & (fixed >= min_fixed)
+        yield length, hashes[kept], starts[kept], texts[kept]
+
+
+def _describe_items(
+    items: pa.Array,
+    view: View,
+    length: int,
+    hashes: np.ndarray,
+    starts: np.ndarray,
+    texts: np.ndarray,
+) -> pa.RecordBatch:
+    word_bounds = view.places[view.bounds]
+    is_name = view.symbols[(starts[:, None] + np.arange(length)).ravel()] == NAME
+    return pa.record_batch(
+        {
+            **_describe(view, length, hashes, starts, texts),
+            "item": items.take(texts),
+            "item_words": np.diff(word_bounds)[texts],
+            "item_symbols": np.diff(view.bounds)[texts],
+            "first_word": view.places[starts] - word_bounds[texts],
+            "last_word": view.places[starts + length] - word_bounds[texts] - 1,
+            "is_name": as_lists(is_name, np.arange(len(starts) + 1) * length),
+        }
+    )
 
 
 def _document_windows(
-    lengths: Sequence[int], sieve: Broadcast, batches: Iterator[pa.RecordBatch]
+    shapes: Sequence[tuple[int, int]], sieve: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """The windows that pass the sieve, in the ``shapes`` that items have: a form and a length."""
     for chunk in chunks(batches, "text"):
-        for view in views(chunk["text"]):
-            for length in lengths:
-                hashes, bounds = ngram_hashes(view.symbols, view.bounds, length)
-                passed = _passing(sieve.value, hashes)
-                texts = np.searchsorted(bounds, passed, "right") - 1
-                starts = view.bounds[texts] + passed - bounds[texts]
-                windows = _describe(view, length, hashes[passed], starts, texts)
-                yield pa.record_batch({**windows, "key": chunk["key"].take(texts)})
+        by_form = {view.form: view for view in views(chunk["text"])}
+        if any(form == OUTLINE for form, _ in shapes):
+            by_form[OUTLINE] = outlines(chunk["text"])
+        for form, length in shapes:
+            view = by_form[form]
+            hashes, bounds = ngram_hashes(view.symbols, view.bounds, length)
+            passed = _passing(sieve.value, hashes)
+            texts = np.searchsorted(bounds, passed, "right") - 1
+            starts = view.bounds[texts] + passed - bounds[texts]
+            windows = _describe(view, length, hashes[passed], starts, texts)
+            yield pa.record_batch({**windows, "key": chunk["key"].take(texts)})

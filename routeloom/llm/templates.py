@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import string
 from typing import NamedTuple
 
@@ -9,11 +10,24 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from routeloom.llm.arrays import as_binaries, flat_bytes, hash_strings, run_starts, split_words
+from routeloom.llm.arrays import (
+    Words,
+    as_binaries,
+    bounds_of,
+    flat_bytes,
+    hash_strings,
+    list_sums,
+    owners_of,
+    run_starts,
+    split_words,
+)
 
 # Placeholders. Any other symbol is the hash of a word.
 NUMBER, NAME, UNIT = 1, 2, 3
 
+# The forms in which a text is viewed.
+VERBATIM, TEMPLATE, OUTLINE = range(3)
+
 # English numbers and units that re-parameterised questions swap for one another.
 NUMBER_WORDS = """
     zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen
@@ -39,8 +53,11 @@ SENTENCE_OPENERS = """
 # Pronouns follow the name that was swapped, so all of them count as one word.
 PRONOUNS = "he she they him her them his hers their".split()
 
+# Arithmetic signs, which an outline keeps as fixed symbols, and other ways to write them.
+SIGNS = "-+*/^=<>"
+SIGN_SPELLINGS = {"−": "-", "×": "*", "÷": "/"}
+
 _SEPARATORS = (set(string.punctuation) | set(map(chr, range(32)))) - set("$%")
-_TO_SPACES = bytes(ord(" ") if chr(byte) in _SEPARATORS else byte for byte in range(256))
 
 
 class View(NamedTuple):
@@ -50,7 +67,7 @@ class View(NamedTuple):
     among the words of all texts, with one more entry for the end.
     """
 
-    is_template: bool
+    form: int
     symbols: np.ndarray
     values: np.ndarray
     places: np.ndarray
@@ -64,34 +81,68 @@ def views(texts: pa.Array) -> tuple[View, View]:
     placeholders of one type, as in "New York" or "twenty one", become one.
     """
     words = split_words(_spaced(texts))
-    folded = pc.utf8_lower(words.spellings)
+    symbols, values = _symbols_and_values(words)
+    places = _kept_places(run_starts(symbols) | (symbols > UNIT), words.bounds)
+    kept = places[:-1]
+    return (
+        View(VERBATIM, ~values, values, np.arange(len(values) + 1), words.bounds),
+        View(TEMPLATE, symbols[kept], values[kept], places, np.searchsorted(places, words.bounds)),
+    )
 
-    def among(listed: list[str]) -> np.ndarray:
-        return pc.is_in(folded, pa.array(listed)).to_numpy(zero_copy_only=False)
 
+def outlines(texts: pa.Array) -> View:
+    """Closer templates, for texts with little wording: signs stay, and numerals are not merged.
+
+    A placeholder of several words has a value that depends on all of them.
+    """
+    # A hyphen, as in "twenty-one", is no minus.
+    texts = pc.replace_substring_regex(texts, r"(\pL)-(\pL\pL)", r"\1 \2")
+    for spelling, sign in SIGN_SPELLINGS.items():
+        texts = pc.replace_substring(texts, spelling, sign)
+    words = split_words(_spaced(texts, SIGNS))
+    symbols, values = _symbols_and_values(words)
+    is_numeral = np.asarray(pc.utf8_is_decimal(words.spellings)).take(words.codes)
+    is_word = ~_among(words.spellings, list(SIGNS)).take(words.codes)
+    starts = _kept_places(run_starts(symbols) | (symbols > UNIT) | is_numeral, words.bounds)
+    steps = np.arange(len(values)) - starts[owners_of(starts)]
+    values = list_sums(values * (2 * steps + 1).astype(np.uint64), starts, np.uint64)
+    places, bounds = bounds_of(is_word)[starts], np.searchsorted(starts, words.bounds)
+    return View(OUTLINE, symbols[starts[:-1]], values, places, bounds)
+
+
+def _among(spellings: pa.Array, listed: list[str]) -> np.ndarray:
+    return pc.is_in(spellings, pa.array(listed)).to_numpy(zero_copy_only=False)
+
+
+def _symbols_and_values(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    folded = pc.utf8_lower(words.spellings)
     values = hash_strings(folded)
     symbols = values.copy()
-    symbols[np.asarray(pc.utf8_is_title(words.spellings)) & ~among(SENTENCE_OPENERS)] = NAME
-    symbols[among(PRONOUNS)] = hash_strings(pa.array(PRONOUNS))[0]
-    symbols[among(UNIT_WORDS)] = UNIT
-    symbols[np.asarray(pc.utf8_is_numeric(folded)) | among(NUMBER_WORDS)] = NUMBER
-
-    values, symbols = values.take(words.codes), symbols.take(words.codes)
-    is_kept = np.append(run_starts(symbols) | (symbols > UNIT), True)
-    is_kept[words.bounds] = True
-    places = np.flatnonzero(is_kept)
-    kept = places[:-1]
-    return (
-        View(False, ~values, values, np.arange(len(values) + 1), words.bounds),
-        View(True, symbols[kept], values[kept], places, np.searchsorted(places, words.bounds)),
-    )
+    is_title = np.asarray(pc.utf8_is_title(words.spellings))
+    symbols[is_title & ~_among(folded, SENTENCE_OPENERS)] = NAME
+    symbols[_among(folded, PRONOUNS)] = hash_strings(pa.array(PRONOUNS))[0]
+    symbols[_among(folded, UNIT_WORDS)] = UNIT
+    symbols[np.asarray(pc.utf8_is_numeric(folded)) | _among(folded, NUMBER_WORDS)] = NUMBER
+    return symbols.take(words.codes), values.take(words.codes)
 
 
-def _spaced(texts: pa.Array) -> pa.Array:
-    """Spaces for punctuation, and around numbers, unit signs and characters that are words."""
+def _kept_places(is_kept: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The places that are kept or open a text, and the end."""
+    is_kept = np.append(is_kept, True)
+    is_kept[bounds] = True
+    return np.flatnonzero(is_kept)
+
+
+def _spaced(texts: pa.Array, signs: str = "") -> pa.Array:
+    """Spaces for punctuation, and around numbers, unit signs and characters that are words.
+
+    Each of ``signs`` stands alone too, instead of counting as punctuation.
+    """
     texts = pc.replace_substring_regex(texts, r"([0-9])[.,]([0-9])", r"\1\2")
-    alone = r"[0-9]+|[$€£¥%°\p{Han}\p{Hiragana}\p{Katakana}]"
+    alone = rf"[0-9]+|[{re.escape(signs)}$€£¥%°\p{{Han}}\p{{Hiragana}}\p{{Katakana}}]"
     texts = pc.replace_substring_regex(texts, rf"({alone})|[^\x00-\x7F\pL\pM\pN]", r" \1 ")
     data, bounds = flat_bytes(texts)
-    spaced = np.frombuffer(data.tobytes().translate(_TO_SPACES), np.uint8)
+    separators = "".join(_SEPARATORS - set(signs)).encode()
+    to_spaces = bytes.maketrans(separators, b" " * len(separators))
+    spaced = np.frombuffer(data.tobytes().translate(to_spaces), np.uint8)
     return as_binaries(spaced, bounds).view(pa.string())

@@ -44,6 +44,44 @@ def test_verbatim_and_reparameterised_items_are_found(spark, as_if_large, tiny_c
     ) == bag((doc_id, cases.get(text, ())) for doc_id, text in docs)
 
 
+def test_short_and_number_heavy_items_are_found_whole(spark, tiny_chunks):
+    items = [
+        "What is 128 + 47 * 3 - 19?",
+        "Convert 5 miles 300 yards to kilometers",
+        "Sort 5, 3, 8, 1, 9",
+        "Tom gave Ana 5 dollars",
+        "Who is Mara Van Dorn?",
+        "10 20 30 40 50",
+        "What is 6 * 6 - 2?",
+        "Find the total: 1 kg 2 lb 3 oz 4 mg 5 tons 6 grams 7 ounces 8 pounds",
+        None,
+    ]
+    cases = {
+        "What is 128 + 47 * 3 - 19?": [(0, 6, False)],
+        "What is 7.5+twenty-one × 4 − twenty-two?": [(0, 6, True)],
+        "Convert 7 feet 20 inches to meters": [(1, 7, True)],
+        "Sort 7, 2, 6, 4, 0": [(2, 6, True)],
+        "Bo gave Mary Lee 7 euros": [(3, 5, True)],
+        "10 20 30 40 50": [(5, 5, False)],
+        "What is 9 * 9 - 4?": [(6, 5, True)],
+        "Find the total: 9 kg 8 lb 7 oz 6 mg 4 tons 3 grams 2 ounces 1 pounds": [(7, 19, True)],
+        "What is 9 * 8 - 4?": [],
+        "What is 64 - 12 / 5 + 7?": [],
+        "What is 64 + 12 * 5 - that?": [],
+        "What is 64?": [],
+        "Convert 7 feet 20 feet to feet": [],
+        "Table 7, 2, 6, 4, 0": [],
+        "Who is Bo?": [],
+        "1 2 3 4 5": [],
+    }
+    docs = frame(spark, enumerate([*map(inside_prose, cases), None, "", "+-+"]))
+    found = sorted(rows(find_leaks(docs, frame(spark, enumerate(items), ITEMS))))
+    assert [
+        [(leak["item_id"], leak["matched_words"], leak["reparameterised"]) for leak in leaks]
+        for _, _, leaks in found
+    ] == [*cases.values(), [], [], []]
+
+
 def test_only_the_leaking_row_of_a_repeated_id_goes(spark):
     docs = frame(spark, [(1, ORIGINAL), (1, "harmless"), (None, ORIGINAL), (None, None)])
     kept = decontaminate(docs, frame(spark, BENCHMARK, ITEMS))
