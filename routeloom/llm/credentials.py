@@ -2,7 +2,8 @@
 
 Three patterns are proof enough by themselves. Others are weak: a user name, a random-looking word
 or an address is usually harmless. A weak part is reported only if a complementary one lies in the
-same paragraph and within reach: a secret beside an identifier or an endpoint, or the reverse.
+same paragraph: a secret with an identifier or an endpoint, or the reverse. A strong part vouches
+for its whole paragraph, while two weak ones must also be within reach of each other.
 """
 
 from __future__ import annotations
@@ -87,17 +88,19 @@ _PARAGRAPH_BREAK = Part("break", r"\n[\x20\t\r]*+\n\s*+")
 def find_secrets(docs: DataFrame, reach: int = 200) -> DataFrame:
     """Add ``secrets``: spans with their ``kind``, by start and then in the order of the kinds.
 
-    Parts link if at most ``reach`` characters lie between them and they do not overlap. A weak part
-    that a strong one covers is not listed again. A null or empty text has no spans, and a long one
-    is searched whole. Every row is answered, whatever its ``doc_id`` and however often it repeats;
-    no rows give none. Other columns are passed on, but one named ``secrets`` is replaced.
+    Parts of one paragraph link if they do not overlap, and either one of them is strong or at most
+    ``reach`` characters lie between them. A weak part that a strong one covers is not listed again.
+    A null or empty text has no spans, and a long one is searched whole. Every row is answered,
+    whatever its ``doc_id`` and however often it repeats; no rows give none. Other columns are
+    passed on, but one named ``secrets`` is replaced.
     """
     if reach < 1:
         raise ValueError("the reach is at least one character")
     parts = materialize(_scoped_parts(docs))
     is_strong = F.col("rank") < len(STRONG_PARTS)
     reported = parts.where(is_strong).select("key", "start", "rank", "end")
-    reported = reported.unionByName(_linked(parts.where(~is_strong), parts, reach))
+    weak = parts.withColumn("vouched", _has_strong_complement(is_strong)).where(~is_strong)
+    reported = reported.unionByName(_linked(weak, parts, reach))
     spans = F.transform(
         F.sort_array(F.collect_list(F.struct("start", "rank", "end"))),
         lambda part: F.struct(
@@ -157,16 +160,30 @@ def _scoped_parts(docs: DataFrame) -> DataFrame:
     )
 
 
+def _has_strong_complement(is_strong: Column) -> Column:
+    """Whether a strong part that completes this one lies before or after it in its paragraph."""
+    paragraph = Window.partitionBy("key", "scope")
+    is_secret = F.col("role") == "secret"
+
+    def lies_apart(wanted: Column) -> Column:
+        first_end = F.min(F.when(is_strong & wanted, F.col("end"))).over(paragraph)
+        last_start = F.max(F.when(is_strong & wanted, F.col("start"))).over(paragraph)
+        return (first_end <= F.col("start")) | (last_start >= F.col("end"))
+
+    return F.when(is_secret, lies_apart(~is_secret)).otherwise(lies_apart(is_secret))
+
+
 def _linked(weak: DataFrame, parts: DataFrame, reach: int) -> DataFrame:
-    """The weak parts that have a complement, by an interval join on stretches of ``reach``.
+    """The weak parts that are ``vouched`` for, or have a complement within ``reach``.
 
+    This is an interval join on stretches of ``reach``, in which each part meets itself at least.
     A stretch has room for few parts, so the join grows with the length of a document at most.
     """
 
     def by_stretch(rows: DataFrame, margin: int, name: str) -> DataFrame:
         first, last = F.col("start") - margin, F.col("end") + margin
         stretches = F.sequence(quotient(first, reach), quotient(last, reach))
-        part = F.struct("rank", "role", "start", "end").alias(name)
+        part = F.struct(*rows.drop("key", "scope").columns).alias(name)
         return rows.select("key", "scope", F.explode(stretches).alias("stretch"), part)
 
     own, other = F.col("own"), F.col("other")
@@ -180,7 +197,7 @@ def _linked(weak: DataFrame, parts: DataFrame, reach: int) -> DataFrame:
     return (
         by_stretch(weak, reach, "own")
         .join(by_stretch(parts, 0, "other"), ["key", "scope", "stretch"])
-        .where(completes | covers)
+        .where(own["vouched"] | completes | covers)
         .groupBy("key", "own")
         .agg(F.bool_or(covers).alias("covered"))
         .where(~F.col("covered"))

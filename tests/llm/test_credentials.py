@@ -48,11 +48,13 @@ def test_weak_parts_count_only_beside_a_complement(spark):
         f"😀 see https://api.example.test/v1 with {RANDOM_WORD}.": "😀 see [SECRET] with [SECRET].",
         f"login: ana, token = {RANDOM_WORD}": "[SECRET], [SECRET]",
         f"{ACCESS_KEY}{' ' * 200}{RANDOM_WORD}": f"[SECRET]{' ' * 200}[SECRET]",
-        f"{ACCESS_KEY}{' ' * 201}{RANDOM_WORD}": f"[SECRET]{' ' * 201}{RANDOM_WORD}",
+        f"{ACCESS_KEY}{' ' * 201}{RANDOM_WORD}": f"[SECRET]{' ' * 201}[SECRET]",
+        f"user=ana{' ' * 200}{RANDOM_WORD}": f"[SECRET]{' ' * 200}[SECRET]",
         f"{ACCESS_KEY}\n\n{RANDOM_WORD}": f"[SECRET]\n\n{RANDOM_WORD}",
     }
     harmless = [
         RANDOM_WORD,
+        f"user=ana{' ' * 201}{RANDOM_WORD}",
         "user=ana at https://example.test",
         f"pwd=abc! {RANDOM_WORD}",
         "user=ana calls AbstractWidgetFactoryBuilder2",
@@ -71,6 +73,23 @@ def test_weak_parts_count_only_beside_a_complement(spark):
     ]
 
 
+def test_a_strong_part_links_across_its_whole_paragraph(spark):
+    gap = "\n" + "retries = 3\n" * 500
+    cases = {
+        f"{ACCESS_KEY}{gap}{RANDOM_WORD}": f"[SECRET]{gap}[SECRET]",
+        f"pwd=abc!{gap}{ACCESS_KEY}": f"[SECRET]{gap}[SECRET]",
+        f"user=ana{gap}token=abcdef{gap}host=db.test": f"[SECRET]{gap}[SECRET]{gap}[SECRET]",
+        f"{ACCESS_KEY}{gap}token={RANDOM_WORD}": f"[SECRET]{gap}[SECRET]",
+        f"{ACCESS_KEY}{gap}\n{RANDOM_WORD}": f"[SECRET]{gap}\n{RANDOM_WORD}",
+        f"{ACCESS_KEY}{gap}user=ana": f"[SECRET]{gap}user=ana",
+        f"https://example.test/{'0a' * 12}": "https://example.test/[SECRET]",
+    }
+    redacted = sorted(rows(redact_secrets(frame(spark, enumerate(cases)))))
+    assert [(len(spans), text) for _, text, spans in redacted] == [
+        (text.count("[SECRET]"), text) for text in cases.values()
+    ]
+
+
 def test_no_rows(spark):
     assert rows(find_secrets(frame(spark, []))) == []
 
