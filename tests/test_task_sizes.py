@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from routeloom.plans import loading, reports, tables
+from routeloom.plans import audits, loading, reports, tables
 from routeloom.scale import skew
 from tests.support import assert_matches_sql, plan_of, settings, trip_calling_at, write_tables
 from tests.test_jobs_match_sql import STATED_IN_SQL
@@ -47,6 +47,7 @@ def fixed_partitions(frame, key: str) -> set[int]:
         loading.reach_at_price,
         tables.network_sizes,
         reports.stop_visit_labels,
+        audits.check_foreign_keys,
     ],
 )
 def test_visits_are_deduplicated_in_tasks_of_bounded_size(spark, busy_line, small_tasks, job):
