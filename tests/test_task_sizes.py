@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from routeloom.plans import audits, loading, reports, tables
+from routeloom.plans import analysis, audits, loading, reports, tables
 from routeloom.scale import skew
 from tests.support import assert_matches_sql, plan_of, settings, trip_calling_at, write_tables
 from tests.test_jobs_match_sql import STATED_IN_SQL
@@ -60,3 +60,9 @@ def test_a_key_too_large_for_a_task_is_not_balanced(spark, small_tasks):
     assert skew.measure_load(spark.range(4_000), "id") == (4_000, True)
     lopsided = spark.range(4_000).selectExpr("greatest(id, 300) AS id")
     assert skew.measure_load(lopsided, "id") == (4_000, False)
+
+
+def test_calls_are_ordered_in_tasks_of_bounded_size(spark, busy_line, small_tasks):
+    links = analysis.stop_links(spark, busy_line)
+    assert fixed_partitions(links, "trip_id") == {TASKS}
+    assert_matches_sql(links, busy_line, STATED_IN_SQL[analysis.stop_links])
