@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from routeloom.operators import constraints
 from routeloom.plans import analysis, audits, loading, reports, tables
 from routeloom.scale import skew
 from tests.support import assert_matches_sql, plan_of, settings, trip_calling_at, write_tables
@@ -66,3 +67,16 @@ def test_calls_are_ordered_in_tasks_of_bounded_size(spark, busy_line, small_task
     links = analysis.stop_links(spark, busy_line)
     assert fixed_partitions(links, "trip_id") == {TASKS}
     assert_matches_sql(links, busy_line, STATED_IN_SQL[analysis.stop_links])
+
+
+def test_visits_are_classified_in_tasks_of_bounded_size(spark, busy_line, small_tasks, monkeypatch):
+    store, sizes = constraints.materialize, set()
+
+    def recording(rows):
+        sizes.update(fixed_partitions(rows, "fk_id_viagem"))
+        return store(rows)
+
+    monkeypatch.setattr(constraints, "materialize", recording)
+    outcomes = loading.load_with_constraints(spark, busy_line)
+    assert sizes == {TASKS}
+    assert_matches_sql(outcomes, busy_line, STATED_IN_SQL[loading.load_with_constraints])
