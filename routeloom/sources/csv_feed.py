@@ -20,7 +20,7 @@ from routeloom.model import FEED_FILES, Feed
 from routeloom.scale.batches import union_all
 from routeloom.scale.folders import Folder
 from routeloom.scale.ordered import with_total_before
-from routeloom.scale.skew import spread
+from routeloom.scale.skew import has_small_inputs, partition_by, spread
 from routeloom.scale.workspace import discard, materialize, materialize_measured
 
 LINES_PER_STRETCH = 100_000
@@ -166,6 +166,7 @@ def _lines_of_pieces(pieces: DataFrame) -> DataFrame:
 def _marked_lines(lines: DataFrame) -> DataFrame:
     """Lines with the records ``begun`` in their stretch, and whether each ``is_piece``."""
     text, if_outside, if_inside = F.col("text"), F.col("if_outside"), F.col("if_inside")
+    line_count = 0 if has_small_inputs(lines) else lines.count()
     lines = lines.withColumns(
         {"if_outside": ends_inside_quotes(text, False), "if_inside": ends_inside_quotes(text, True)}
     )
@@ -190,8 +191,9 @@ def _marked_lines(lines: DataFrame) -> DataFrame:
     valid = F.make_valid_utf8(text)
     ended = F.when(~stays_inside & text.endswith("\r"), F.left(valid, F.length(valid) - 1))
     return (
+        partition_by(lines, line_count, "file_name", "stretch")
         # One row per stretch.
-        lines.join(F.broadcast(starts), ["file_name", "stretch"])
+        .join(F.broadcast(starts), ["file_name", "stretch"])
         .withColumn("inside", _chained(within, F.col("start")))
         .where(inside | ~text.isin("", "\r"))
         .select(

@@ -7,6 +7,7 @@ import pytest
 from routeloom.operators import constraints
 from routeloom.plans import analysis, audits, loading, reports, tables
 from routeloom.scale import skew
+from routeloom.sources import csv_feed
 from tests.support import assert_matches_sql, plan_of, settings, trip_calling_at, write_tables
 from tests.test_jobs_match_sql import STATED_IN_SQL
 
@@ -80,3 +81,19 @@ def test_visits_are_classified_in_tasks_of_bounded_size(spark, busy_line, small_
     outcomes = loading.load_with_constraints(spark, busy_line)
     assert sizes == {TASKS}
     assert_matches_sql(outcomes, busy_line, STATED_IN_SQL[loading.load_with_constraints])
+
+
+def test_csv_lines_are_ordered_in_tasks_of_bounded_size(spark, tmp_path, small_tasks, monkeypatch):
+    stops = [f"s{n}" for n in range(1, TRIPS * STOPS)]
+    lines = ["trip_id,stop_id,stop_sequence", *(f"T,{stop},1" for stop in stops)]
+    (tmp_path / "stop_times.txt").write_text("\n".join(lines))
+    store, sizes = csv_feed.materialize_measured, set()
+
+    def recording(rows, *given, **options):
+        sizes.update(fixed_partitions(rows, "(?:file_name|stretch)"))
+        return store(rows, *given, **options)
+
+    monkeypatch.setattr(csv_feed, "materialize_measured", recording)
+    calls = csv_feed.read_feed(spark, str(tmp_path)).stop_times
+    assert sizes == {TASKS}
+    assert sorted(calls.select("line_no", "stop_id").collect()) == list(enumerate(stops, 1))
