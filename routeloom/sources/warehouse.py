@@ -16,7 +16,7 @@ from routeloom.operators.integrity import unparsable_report
 from routeloom.operators.normalize import build_network, require_columns
 from routeloom.scale.batches import row_counts, run_together
 from routeloom.scale.folders import Folder
-from routeloom.scale.skew import has_small_inputs, shuffle_partitions
+from routeloom.scale.skew import has_small_inputs, partitions_for
 from routeloom.scale.workspace import replacing, store
 from routeloom.sources.csv_feed import CsvFiles
 
@@ -25,6 +25,9 @@ log = logging.getLogger(__name__)
 VISITS = "pontos_de_parada"
 VISIT_TRIP = "fk_id_viagem"
 
+# Spark refuses more by default.
+MAX_BUCKETS = 100_000
+
 _BUCKETS_MARKER = "_BUCKETS_"
 
 
@@ -111,7 +114,8 @@ class Warehouse:
 
         def replace(table: str) -> None:
             if table == VISITS and worth_bucketing:
-                self._replace_bucketed(tables[table], shuffle_partitions(self.spark))
+                buckets = partitions_for(self.spark, net.visit_load.row_count)
+                self._replace_bucketed(tables[table], min(buckets, MAX_BUCKETS))
             else:
                 self.replace_table(table, tables[table])
 

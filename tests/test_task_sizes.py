@@ -97,3 +97,9 @@ def test_csv_lines_are_ordered_in_tasks_of_bounded_size(spark, tmp_path, small_t
     calls = csv_feed.read_feed(spark, str(tmp_path)).stop_times
     assert sizes == {TASKS}
     assert sorted(calls.select("line_no", "stop_id").collect()) == list(enumerate(stops, 1))
+
+
+def test_more_visits_are_stored_in_more_buckets(spark, busy_line, small_tasks, tmp_path):
+    counts = loading.refresh_network(spark, busy_line, str(tmp_path))
+    assert (tmp_path / "pontos_de_parada" / f"_BUCKETS_{TASKS}").exists()
+    assert_matches_sql(counts, busy_line, STATED_IN_SQL[loading.refresh_network])
