@@ -178,7 +178,7 @@ def stops_along(net: Network, trips: DataFrame, few_trips: bool = False) -> Data
         # Unlike an inner join, a semi join can be pushed below the deduplication of the visits.
         visits = visits.join(trips, "fk_id_viagem", "left_semi")
     # Visits come partitioned by trip where they can, so a merge join moves only the trips.
-    positions = visits.join(trips.hint("merge"), "fk_id_viagem").drop("fk_id_viagem").distinct()
+    positions = _visits_of(visits, trips.hint("merge"), not few_trips and net.balanced_by_trip)
     names = net.pontos_de_onibus.select(F.col("id_ponto").alias("fk_id_ponto"), "nome_ponto")
     named = positions.join(names.distinct(), "fk_id_ponto")
     return named.select("numero_linha", "sentido", "nome_ponto", "sequencia").distinct()
@@ -186,7 +186,8 @@ def stops_along(net: Network, trips: DataFrame, few_trips: bool = False) -> Data
 
 def routes_calling(net: Network, stops: DataFrame, few_stops: bool = False) -> DataFrame:
     """The distinct routes and destinations at ``stops``, by their columns other than the id."""
-    visits = net.visit_list()
+    whole_trips = not few_stops and net.balanced_by_trip
+    visits = net.pontos_de_parada.drop("sequencia") if whole_trips else net.visit_list()
     if few_stops:
         visits = salted_join(visits, stops.select("fk_id_ponto"), "fk_id_ponto", "left_semi")
     trips = net.trip_list().select(
@@ -196,15 +197,48 @@ def routes_calling(net: Network, stops: DataFrame, few_stops: bool = False) -> D
         F.col("id_linha").alias("fk_id_linha"), "numero_linha", "nome_linha"
     )
     # Trips collapse into routes first, which leaves a busy stop one row per route and destination.
-    routed = visits.join(broadcast_if_small(trips.distinct()), "fk_id_viagem")
-    served = routed.drop("fk_id_viagem").distinct()
+    served = _visits_of(visits, broadcast_if_small(trips.distinct()), whole_trips)
+    labelled = served.join(stops.distinct(), "fk_id_ponto").drop("fk_id_ponto")
     labels = stops.drop("fk_id_ponto").columns
-    return (
-        served.join(stops.distinct(), "fk_id_ponto")
-        .join(routes.distinct(), "fk_id_linha")
-        .select(*labels, "numero_linha", "nome_linha", "nome_destino")
-        .distinct()
+    named = _distinct_by_route_name(labelled, routes)
+    return named.select(*labels, "numero_linha", "nome_linha", "nome_destino")
+
+
+def _visits_of(visits: DataFrame, trips: DataFrame, whole_trips: bool) -> DataFrame:
+    """The visits with the columns of their ``trips`` in place of the trip id. Some may repeat.
+
+    Where no trip is too long for it, ``whole_trips`` are compared, each as one row of arrays. That
+    shuffles far fewer bytes than a row for each visit does.
+    """
+    trip = "fk_id_viagem"
+    if not whole_trips:
+        return visits.join(trips, trip).drop(trip).distinct()
+    columns = visits.drop(trip).columns
+    paths = (
+        visits.where(filled(trip, "fk_id_ponto"))
+        .groupBy(trip)
+        .agg(F.sort_array(F.collect_list(F.struct(*columns))).alias("path"))
+        .select(trip, *(F.col("path")[column].alias(column) for column in columns))
+    )
+    patterns = paths.join(trips, trip).drop(trip).distinct()
+    return patterns.select(*trips.drop(trip).columns, F.inline(F.arrays_zip(*columns)))
+
+
+def _distinct_by_route_name(rows: DataFrame, routes: DataFrame) -> DataFrame:
+    """The distinct ``rows`` with the number and name of their route in place of its id.
+
+    Rows of a route whose number and name no other has can lose their repeats where the join leaves
+    them. Only those of namesakes are shuffled again.
+    """
+    route = "fk_id_linha"
+    unique = (
+        routes.groupBy("numero_linha", "nome_linha")
+        .agg(F.min(route).alias(route), F.max(route).alias("last_route"))
+        .where(F.col(route) == F.col("last_route"))
+        .select(routes.columns)
     )
+    of_namesakes = rows.join(routes.subtract(unique), route).drop(route).distinct()
+    return rows.join(unique, route).distinct().drop(route).unionByName(of_namesakes)
 
 
 def _with_number(routes: DataFrame, number: str | None) -> DataFrame:

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from routeloom.operators import constraints
-from routeloom.plans import analysis, audits, loading, reports, tables
+from routeloom.plans import analysis, audits, loading, lookups, reports, tables
 from routeloom.scale import skew
 from routeloom.sources import csv_feed
 from tests.support import assert_matches_sql, plan_of, settings, trip_calling_at, write_tables
@@ -103,3 +103,10 @@ def test_more_visits_are_stored_in_more_buckets(spark, busy_line, small_tasks, t
     counts = loading.refresh_network(spark, busy_line, str(tmp_path))
     assert (tmp_path / "pontos_de_parada" / f"_BUCKETS_{TASKS}").exists()
     assert_matches_sql(counts, busy_line, STATED_IN_SQL[loading.refresh_network])
+
+
+@pytest.mark.parametrize("job", [lookups.route_itinerary, lookups.routes_at_stop])
+def test_trips_are_compared_whole_rather_than_visit_by_visit(spark, busy_line, small_tasks, job):
+    answer = job(spark, busy_line)
+    assert re.search(r"Generate inline\(arrays_zip.*\n\W*HashAggregate", plan_of(answer))
+    assert_matches_sql(answer, busy_line, STATED_IN_SQL[job])
