@@ -110,3 +110,17 @@ def test_trips_are_compared_whole_rather_than_visit_by_visit(spark, busy_line, s
     answer = job(spark, busy_line)
     assert re.search(r"Generate inline\(arrays_zip.*\n\W*HashAggregate", plan_of(answer))
     assert_matches_sql(answer, busy_line, STATED_IN_SQL[job])
+
+
+def test_routes_that_share_a_number_and_name_are_listed_once(spark, tmp_path, small_tasks):
+    routes = [("A", "1"), ("B", "1"), ("B", "2"), ("C", None), ("D", None), ("E", "3"), ("E", "3")]
+    folder = write_tables(
+        tmp_path,
+        routes=[{"route_id": route, "route_short_name": number} for route, number in routes],
+        trips=[{"trip_id": route, "route_id": route} for route in "ABCDE"],
+        stop_times=[call for trip in "ABCDE" for call in trip_calling_at(trip, "xy")],
+        stops=[{"stop_id": stop, "stop_name": "Square"} for stop in "xy"],
+    )
+    listed = lookups.routes_at_stop(spark, folder)
+    assert "arrays_zip" in plan_of(listed)
+    assert sorted(row.numero_linha or "" for row in listed.collect()) == ["", "1", "2", "3"]
