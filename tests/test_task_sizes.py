@@ -90,7 +90,7 @@ def test_csv_lines_are_ordered_in_tasks_of_bounded_size(spark, tmp_path, small_t
     store, sizes = csv_feed.materialize_measured, set()
 
     def recording(rows, *given, **options):
-        sizes.update(fixed_partitions(rows, "(?:file_name|stretch)"))
+        sizes.update(fixed_partitions(rows, "[^,]+, stretch"))
         return store(rows, *given, **options)
 
     monkeypatch.setattr(csv_feed, "materialize_measured", recording)
