@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routeloom.llm.arrays import as_lists, bounds_of, chunks, ngram_hashes, owners_of, ranges
-from routeloom.llm.frames import attach, fingerprint, row_key, text_of, without
+from routeloom.llm.frames import attach, fingerprint, row_key, sending_chunks, text_of, without
 from routeloom.llm.templates import NAME, OUTLINE, UNIT, View, outlines, views
 from routeloom.scale.skew import salted_join
 from routeloom.scale.workspace import discard, materialize, materialize_measured
@@ -104,12 +104,13 @@ def _leaks(
         F.struct(F.count("*").alias("windows"), shapes.alias("shapes")),
     )
     sieve = docs.sparkSession.sparkContext.broadcast(_bloom_filter(known, summary.windows))
-    seen = materialize(
-        docs.select(row_key(docs).alias("key"), text_of(docs).alias("text")).mapInArrow(
-            functools.partial(_document_windows, summary.shapes, sieve),
-            f"{_WINDOW}, key struct<doc_id bigint, fingerprint binary>",
+    with sending_chunks(docs.sparkSession):
+        seen = materialize(
+            docs.select(row_key(docs).alias("key"), text_of(docs).alias("text")).mapInArrow(
+                functools.partial(_document_windows, summary.shapes, sieve),
+                f"{_WINDOW}, key struct<doc_id bigint, fingerprint binary>",
+            )
         )
-    )
     matched = F.col("matched_words")
     is_consistent = F.col("conflicts") <= (1 - min_consistency) * F.col("slots")
     leak = F.struct("item.item_id", "matched_words", "item_words", "reparameterised")

@@ -22,8 +22,15 @@ from pyspark.sql import functions as F
 from routeloom.functions.columns import quotient
 from routeloom.llm.arrays import chunks
 from routeloom.llm.components import connected_components
-from routeloom.llm.frames import may_be_among, releasing_shuffles, row_key, text_of, without
-from routeloom.llm.shingles import PARITY_WORDS, rare_first_prefixes, shingle_sets
+from routeloom.llm.frames import (
+    may_be_among,
+    releasing_shuffles,
+    row_key,
+    sending_chunks,
+    text_of,
+    without,
+)
+from routeloom.llm.shingles import PARITY_WORDS, chunks_per_block, rare_first_prefixes, shingle_sets
 from routeloom.scale.skew import salted_join
 from routeloom.scale.workspace import discard, materialize, materialize_measured
 
@@ -50,7 +57,7 @@ class JaccardJoin:
         self._spark = docs.sparkSession
         self._words = words
         self._least = Fraction(threshold).limit_denominator(1_000_000)
-        with releasing_shuffles(self._spark):
+        with releasing_shuffles(self._spark), sending_chunks(self._spark, chunks_per_block(docs)):
             self._rows = materialize(rare_first_prefixes(docs, words, self._least))
             self._nodes = materialize(self._distinct_texts())
             self._postings = self._shared_postings()
@@ -230,7 +237,7 @@ class JaccardJoin:
     def _grouped_rows(self) -> DataFrame:
         """Each row with the key of its group's ``first`` document and the ``component_size``."""
         key = F.struct("doc_id", "fingerprint")
-        with releasing_shuffles(self._spark):
+        with releasing_shuffles(self._spark), sending_chunks(self._spark):
             nodes = self._nodes.select("node", "doc_id", "fingerprint", "copies")
             nodes = materialize(_labelled(nodes, self._components()))
             first = F.min_by(key, F.struct(F.col("doc_id").isNull(), key)).alias("first")

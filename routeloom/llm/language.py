@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from routeloom.llm.frames import row_key, text_of, without
+from routeloom.llm.frames import row_key, sending_chunks, text_of, without
 from routeloom.llm.letter_models import UNDETERMINED, LetterModels
 from routeloom.llm.spans import let
 from routeloom.scale.skew import salted_join
@@ -104,9 +104,10 @@ def _verdicts(
     by_text = _posterior(F.col("log_likelihoods"), corpus_prior)
     votes = F.when(F.col("has_letters"), by_text).otherwise(F.lit([0.0] * len(languages)))
     rows = models.score(docs.select(key.alias("key"), text_of(docs).alias("text")))
-    rows = materialize(
-        rows.withColumns({"host": F.col("key.host"), "declared": known, "votes": votes})
-    )
+    with sending_chunks(docs.sparkSession):
+        rows = materialize(
+            rows.withColumns({"host": F.col("key.host"), "declared": known, "votes": votes})
+        )
     hosts = materialize(_host_priors(rows, models))
     prior = _smoothed(F.col("host_votes"), F.col("votes"), F.col("site_prior"))
     prior = F.coalesce(prior, corpus_prior)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from routeloom.llm.arrays import as_lists, chunks, flat_bytes, list_sums
-from routeloom.llm.frames import text_of
+from routeloom.llm.frames import sending_chunks, text_of
 
 UNDETERMINED = "und"
 
@@ -50,12 +50,13 @@ class LetterModels:
         sizes = dict(labelled.groupBy("lang").count().orderBy("lang").head(MAX_LANGUAGES + 1))
         if len(sizes) > MAX_LANGUAGES:
             raise ValueError(f"there are more than {MAX_LANGUAGES} language labels")
-        cells = (
-            labelled.mapInArrow(functools.partial(_count, list(sizes)), "cell int, n bigint")
-            .groupBy("cell")
-            .agg(F.sum("n").alias("n"))
-            .toArrow()
-        )
+        with sending_chunks(docs.sparkSession):
+            cells = (
+                labelled.mapInArrow(functools.partial(_count, list(sizes)), "cell int, n bigint")
+                .groupBy("cell")
+                .agg(F.sum("n").alias("n"))
+                .toArrow()
+            )
         counts = np.zeros((len(sizes), 2**TRIGRAM_BITS), np.float32)
         counts.flat[cells["cell"].to_numpy()] = cells["n"].to_numpy()
         against_uniform = counts * 2**TRIGRAM_BITS / np.maximum(counts.sum(1, keepdims=True), 1)

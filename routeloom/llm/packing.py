@@ -26,7 +26,7 @@ from routeloom.llm.arrays import (
     owners_of,
     ranges,
 )
-from routeloom.llm.frames import id_and_text, partitions_for
+from routeloom.llm.frames import id_and_text, partitions_for, sending_chunks
 from routeloom.llm.prefix_sums import running_totals
 from routeloom.llm.tokenizing import SharedTokenizer
 from routeloom.scale.workspace import materialize
@@ -49,11 +49,12 @@ def pack_documents(
     tokenizer = SharedTokenizer(docs.sparkSession, tokenizer_path, end_id)
     stored_as = np.dtype("<u2" if tokenizer.bits <= 16 else "<u4")
     encode = functools.partial(_encode_and_locate, tokenizer, stored_as, dimensions)
-    encoded = materialize(
-        id_and_text(docs)
-        .mapInArrow(encode, "doc_id bigint, curve_key bigint, doc_tokens bigint, ids binary")
-        .withColumns({"ids_hash": F.xxhash64("ids"), "number": F.monotonically_increasing_id()})
-    )
+    with sending_chunks(docs.sparkSession):
+        encoded = materialize(
+            id_and_text(docs)
+            .mapInArrow(encode, "doc_id bigint, curve_key bigint, doc_tokens bigint, ids binary")
+            .withColumns({"ids_hash": F.xxhash64("ids"), "number": F.monotonically_increasing_id()})
+        )
     # The ids stay behind while the documents are sorted, and move once, to meet their position.
     order = [F.col("curve_key"), F.col("doc_id"), F.col("ids_hash")]
     positions = running_totals(encoded.drop("ids"), order, F.col("doc_tokens")).select(

@@ -90,11 +90,10 @@ def rare_first_prefixes(docs: DataFrame, words: int, least: Fraction) -> DataFra
     A prefix entry has its ``token``, the ``rest`` of the set from there on, and the parities of the
     suffix after it. Tokens that no other document has are left out, so most prefixes are empty.
     """
-    buckets = max(MIN_BUCKETS, BUCKETS_PER_PARTITION * partitions_for(docs))
     return (
         repeatable(id_and_text(docs))
         .withColumn("fingerprint", fingerprint(F.col("text")))
-        .mapInArrow(functools.partial(_report_tokens, words, buckets), _CELLS)
+        .mapInArrow(functools.partial(_report_tokens, words, _buckets(docs)), _CELLS)
         .groupBy("bucket")
         .applyInArrow(lambda cells: _count_tokens(cells), _CELLS)
         .groupBy("block")
@@ -102,12 +101,24 @@ def rare_first_prefixes(docs: DataFrame, words: int, least: Fraction) -> DataFra
     )
 
 
+def chunks_per_block(docs: DataFrame) -> int:
+    """How many chunks of text ``rare_first_prefixes`` takes at once."""
+    return _width(_buckets(docs))
+
+
+def _buckets(docs: DataFrame) -> int:
+    return max(MIN_BUCKETS, BUCKETS_PER_PARTITION * partitions_for(docs))
+
+
+def _width(buckets: int) -> int:
+    return min(max(buckets // BUCKETS_PER_CHUNK, 1), MAX_CHUNKS_PER_BLOCK)
+
+
 def _report_tokens(
     words: int, buckets: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """One cell per block and bucket, and the block's note to itself under a negative bucket."""
-    width = min(max(buckets // BUCKETS_PER_CHUNK, 1), MAX_CHUNKS_PER_BLOCK)
-    blocks = chunks(batches, "text", width=width)
+    blocks = chunks(batches, "text", width=_width(buckets))
     for block, chunk in enumerate(blocks, TaskContext.get().partitionId() << 32):
         shingles, bounds = shingle_sets(chunk["text"], words)
         tokens = (shingles % np.uint64(buckets << 32)).astype(np.int64)

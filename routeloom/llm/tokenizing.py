@@ -13,6 +13,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -62,7 +63,8 @@ class PieceEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._numbers: dict[bytes, int] = {}
+        # A piece's number is its place here. As keys of a dict they take several times the memory.
+        self._pieces = pa.array([], pa.large_binary())
         self._ids = np.zeros(0, np.uint32)
         self._bounds = np.zeros(1, np.int64)
         added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
@@ -75,7 +77,7 @@ class PieceEncoder:
         data, bounds = flat_bytes(texts)
         edges = _piece_edges(data, bounds) if self.cuts_texts else np.unique(bounds)
         pieces = as_binaries(data, edges).dictionary_encode()
-        numbers = self._numbers_of(pieces.dictionary.to_numpy(zero_copy_only=False))
+        numbers = self._numbers_of(pieces.dictionary.cast(pa.large_binary()))
         starts, lengths = self._bounds[numbers], self._bounds[numbers + 1] - self._bounds[numbers]
         codes = pieces.indices.to_numpy()
         lengths = lengths.take(codes)
@@ -85,32 +87,33 @@ class PieceEncoder:
     def _forget(self) -> None:
         """Keep the pieces that came first, since the frequent ones are among those."""
         kept = min(MAX_PIECES // 2, np.searchsorted(self._bounds[1:], MAX_IDS // 2))
-        while len(self._numbers) > kept:
-            self._numbers.popitem()
+        self._pieces = self._pieces[:kept]
         self._bounds = self._bounds[: kept + 1]
         self._ids = self._ids[: self._bounds[-1]]
 
-    def _numbers_of(self, pieces: np.ndarray) -> np.ndarray:
-        if len(self._numbers) > MAX_PIECES or len(self._ids) > MAX_IDS:
+    def _numbers_of(self, pieces: pa.Array) -> np.ndarray:
+        if len(self._pieces) > MAX_PIECES or len(self._ids) > MAX_IDS:
             self._forget()
-        known = map(self._numbers.get, pieces, itertools.repeat(-1))
-        numbers = np.fromiter(known, np.int64, len(pieces))
+        places = pc.index_in(self._pieces, pieces)
+        numbers = np.full(len(pieces), -1)
+        numbers[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
         new = np.flatnonzero(numbers < 0)
         if len(new):
-            numbers[new] = len(self._numbers) + np.arange(len(new))
-            self._learn(pieces[new])
+            numbers[new] = len(self._pieces) + np.arange(len(new))
+            self._learn(pieces.take(new))
         return numbers
 
-    def _learn(self, pieces: np.ndarray) -> None:
+    def _learn(self, pieces: pa.Array) -> None:
         ids, lengths = [], []
-        for some in itertools.batched(map(bytes.decode, pieces), _PIECES_PER_CALL):
+        texts = map(bytes.decode, pieces.to_numpy(zero_copy_only=False))
+        for some in itertools.batched(texts, _PIECES_PER_CALL):
             encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             ids.append(np.array(encoding.ids, np.uint32))
             lengths.append(np.bincount(np.array(encoding.word_ids, int), minlength=len(some)))
         ends = len(self._ids) + np.cumsum(np.concatenate(lengths))
         self._ids = np.concatenate([self._ids, *ids])
         self._bounds = np.concatenate([self._bounds, ends])
-        self._numbers.update(zip(pieces, itertools.count(len(self._numbers))))
+        self._pieces = pa.concat_arrays([self._pieces, pieces])
 
 
 def _piece_edges(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
