@@ -124,3 +124,18 @@ def test_routes_that_share_a_number_and_name_are_listed_once(spark, tmp_path, sm
     listed = lookups.routes_at_stop(spark, folder)
     assert "arrays_zip" in plan_of(listed)
     assert sorted(row.numero_linha or "" for row in listed.collect()) == ["", "1", "2", "3"]
+
+
+@pytest.mark.parametrize("stops", [1, TRIPS * STOPS])
+@pytest.mark.parametrize(
+    "job",
+    [
+        tables.network_sizes,
+    ],
+)
+def test_calls_of_one_huge_trip_are_shared_between_tasks(spark, tmp_path, small_tasks, job, stops):
+    calls = trip_calling_at("T", (f"s{n % stops}" for n in range(TRIPS * STOPS)))
+    folder = write_tables(tmp_path, stop_times=calls)
+    answer = job(spark, folder)
+    assert fixed_partitions(answer, r"fk_id_viagem#\d+, fk_id_ponto") == {TASKS}
+    assert_matches_sql(answer, folder, STATED_IN_SQL[job])
