@@ -19,7 +19,7 @@ from routeloom.functions.values import (
 from routeloom.model import FEED_FILES, TABLES, Feed, Network
 from routeloom.operators.normalize import build_network, route_type_lookup
 from routeloom.scale.batches import union_all
-from routeloom.scale.skew import salted_join
+from routeloom.scale.skew import partition_by, salted_join
 
 
 def check_primary_keys(net: Network) -> DataFrame:
@@ -44,6 +44,9 @@ def check_foreign_keys(net: Network) -> DataFrame:
         .agg(F.sum("row_count").alias("row_count"))
     )
     known = union_all(_key_values(net, name) for name in parents).distinct()
+    # Most values are ids of trips and stops, so their number follows the rows of those tables.
+    row_count = sum(rows.count() for rows in (net.trip_list(), net.pontos_de_onibus))
+    used, known = (partition_by(rows, row_count, "parent", "value") for rows in (used, known))
     orphans = used.join(known, ["parent", "value"], "left_anti")
     return orphans.select("table_name", "column_name", "value", "row_count")
 

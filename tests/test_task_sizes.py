@@ -132,6 +132,7 @@ def test_routes_that_share_a_number_and_name_are_listed_once(spark, tmp_path, sm
     [
         tables.network_sizes,
         reports.stop_visit_labels,
+        audits.check_foreign_keys,
     ],
 )
 def test_calls_of_one_huge_trip_are_shared_between_tasks(spark, tmp_path, small_tasks, job, stops):
@@ -140,3 +141,15 @@ def test_calls_of_one_huge_trip_are_shared_between_tasks(spark, tmp_path, small_
     answer = job(spark, folder)
     assert fixed_partitions(answer, r"fk_id_viagem#\d+, fk_id_ponto") == {TASKS}
     assert_matches_sql(answer, folder, STATED_IN_SQL[job])
+
+
+def test_foreign_values_are_looked_up_in_tasks_of_bounded_size(spark, tmp_path, small_tasks):
+    trips = [f"T{n}" for n in range(TASKS * ROWS_PER_TASK + 1)]
+    folder = write_tables(
+        tmp_path,
+        trips=[{"trip_id": trip} for trip in trips[1:]],
+        stop_times=[call for trip in trips for call in trip_calling_at(trip, "s")],
+    )
+    orphans = audits.check_foreign_keys(spark, folder)
+    assert fixed_partitions(orphans, "parent") == {TASKS}
+    assert_matches_sql(orphans, folder, STATED_IN_SQL[audits.check_foreign_keys])
