@@ -37,10 +37,11 @@ def classify_rows(net: Network) -> dict[str, DataFrame]:
     def classify(name: str) -> DataFrame:
         table = TABLES[name]
         if name in counted:
-            rows = _flag_missing_keys(counted[name], table, classified)
+            rows = _flag_missing_keys(counted[name], counted[name].count(), table, classified)
             rows = _flag_repeats(rows, table, counted[name])
         else:
-            rows = _flag_missing_keys(net[name], table, classified)
+            row_count, by_trip = net.visit_load
+            rows = _flag_missing_keys(net[name], row_count, table, classified, by_trip)
         return materialize(rows.select(*table.columns, "outcome"))
 
     while len(classified) < len(TABLES):
@@ -55,18 +56,22 @@ def classify_rows(net: Network) -> dict[str, DataFrame]:
 
 
 def _flag_missing_keys(
-    source: DataFrame, table: Table, classified: Mapping[str, DataFrame]
+    source: DataFrame,
+    row_count: int,
+    table: Table,
+    classified: Mapping[str, DataFrame],
+    by_trip: bool = False,
 ) -> DataFrame:
     rows = source.withColumn("outcome", F.when(filled(*table.key), LOADED).otherwise("null_key"))
     for column, parent in table.foreign_keys.items():
         (parent_key,) = TABLES[parent].key
         loaded = classified[parent].where(F.col("outcome") == LOADED)
         known = loaded.select(F.col(parent_key).alias(column), F.lit(True).alias("known"))
-        if column == table.key[0]:
+        if by_trip and column == table.key[0]:
             # Visits come partitioned by trip, which a salt would undo.
             rows = rows.join(known, column, "left")
         else:
-            rows = salted_join(rows, known, column, "left", measured_on=source)
+            rows = salted_join(rows, known, column, "left", measured_on=source, row_count=row_count)
         rows = _reject(rows, filled(column) & ~filled("known"), "orphan").drop("known")
     return rows
 

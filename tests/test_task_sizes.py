@@ -153,3 +153,20 @@ def test_foreign_values_are_looked_up_in_tasks_of_bounded_size(spark, tmp_path,
     orphans = audits.check_foreign_keys(spark, folder)
     assert fixed_partitions(orphans, "parent") == {TASKS}
     assert_matches_sql(orphans, folder, STATED_IN_SQL[audits.check_foreign_keys])
+
+
+def test_visits_meet_their_stops_in_tasks_of_bounded_size(
+    spark, busy_line, small_tasks, monkeypatch
+):
+    store, sizes = constraints.materialize, set()
+
+    def recording(rows):
+        if "fk_id_ponto" in rows.columns:
+            sizes.update(fixed_partitions(rows, "fk_id_ponto"))
+        return store(rows)
+
+    monkeypatch.setattr(skew, "ROWS_PER_SLICE", TRIPS - 1)
+    monkeypatch.setattr(constraints, "materialize", recording)
+    outcomes = loading.load_with_constraints(spark, busy_line)
+    assert sizes == {TASKS}
+    assert_matches_sql(outcomes, busy_line, STATED_IN_SQL[loading.load_with_constraints])
