@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+import contextlib
+import functools
+from collections.abc import Callable, Iterable, Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 from routeloom.model import Network
 from routeloom.operators import coverage, lookups, reports
 from routeloom.scale.batches import content_totals, row_counts, run_together, totals
-from routeloom.scale.workspace import store
+from routeloom.scale.workspace import discard, materialize, store
 from routeloom.sources.json_records import export_json, nulls_per_record
 
 Question = Callable[[Network], DataFrame]
@@ -53,6 +55,9 @@ QUESTIONS = (
     )
 )
 
+# The questions that follow every trip from stop to stop.
+ALONG_PATHS = {"route_itinerary", "routes_at_stop"}
+
 
 def store_answers(
     net: Network, target: str, names: str | Iterable[str] | None = None
@@ -73,13 +78,28 @@ def publish_endpoints(net: Network, target: str) -> DataFrame:
     spark = net.consorcio.sparkSession
 
     def publish(name: str) -> DataFrame:
-        export_json(ENDPOINTS[name](net), f"{target}/{name}")
+        export_json(endpoints[name](net), f"{target}/{name}")
         return nulls_per_record(spark, f"{target}/{name}")
 
-    published = run_together(spark, publish, ENDPOINTS)
+    with _sharing_paths(net, ENDPOINTS) as endpoints:
+        published = run_together(spark, publish, endpoints)
     return totals(published, "endpoint", records=F.lit(1), null_values=F.col("nulls"))
 
 
+@contextlib.contextmanager
+def _sharing_paths(net: Network, questions: dict[str, Question]) -> Iterator[dict[str, Question]]:
+    """The same questions, of which those ``ALONG_PATHS`` share one shuffle of visits and trips."""
+    if not (ALONG_PATHS <= questions.keys() and net.balanced_by_trip):
+        yield questions
+        return
+    paths = materialize(lookups.route_paths(net))
+    sharing = {name: functools.partial(questions[name], paths=paths) for name in ALONG_PATHS}
+    try:
+        yield questions | sharing
+    finally:
+        discard(paths)
+
+
 def _stored_answers(
     net: Network, target: str, names: str | Iterable[str] | None
 ) -> dict[str, DataFrame]:
@@ -91,11 +111,10 @@ def _stored_answers(
     shortens = {"route_itinerary", "first_stops"} <= questions.keys()
     if shortens:
         del questions["first_stops"]
-    stored = run_together(
-        net.tarifa.sparkSession,
-        lambda name: store(questions[name](net), f"{target}/{name}"),
-        questions,
-    )
+    with _sharing_paths(net, questions) as asked:
+        stored = run_together(
+            net.tarifa.sparkSession, lambda name: store(asked[name](net), f"{target}/{name}"), asked
+        )
     if shortens:
         first_stops = lookups.shorten_itineraries(stored["route_itinerary"])
         stored["first_stops"] = store(first_stops, f"{target}/first_stops")

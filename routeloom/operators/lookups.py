@@ -16,7 +16,13 @@ from routeloom.functions.columns import filled
 from routeloom.functions.text import fold, has_prefix, matches_term
 from routeloom.model import Network
 from routeloom.scale.ordered import first_rows, with_total_before
-from routeloom.scale.skew import broadcast_if_small, repeat_rows, salted_join
+from routeloom.scale.skew import (
+    broadcast_if_small,
+    is_balanced,
+    partition_by,
+    repeat_rows,
+    salted_join,
+)
 
 # Prefixes of route numbers: trial lines, shortened services and variant services.
 EXPERIMENTAL_PREFIX = "LECD"
@@ -25,16 +31,25 @@ VARIANT_PREFIX = "SV"
 
 
 def route_itinerary(
-    net: Network, number: str | None = None, direction: int | None = None
+    net: Network,
+    number: str | None = None,
+    direction: int | None = None,
+    paths: DataFrame | None = None,
 ) -> DataFrame:
     """The distinct stop names and positions over all trips of a number in a direction.
 
-    Trips that differ put several stops at one position.
+    Trips that differ put several stops at one position. ``paths`` are the network's
+    ``route_paths``, if they are stored already.
     """
-    trips = numbered_trips(net, _numbered_routes(net, number))
-    if direction is not None:
-        trips = trips.where(F.col("sentido") == direction)
-    stops = stops_along(net, trips, few_trips=number is not None)
+    routes = _numbered_routes(net, number)
+    is_asked = filled("sentido") if direction is None else F.col("sentido") == direction
+    if paths is None:
+        trips = numbered_trips(net, routes).where(is_asked)
+        stops = stops_along(net, trips, few_trips=number is not None)
+    else:
+        numbered = salted_join(paths.where(is_asked).drop("nome_destino"), routes, "fk_id_linha")
+        visits = F.inline(F.arrays_zip("fk_id_ponto", "sequencia"))
+        stops = _named_positions(net, numbered.select("numero_linha", "sentido", visits))
     if number is None:
         return stops
     asked = ["numero_linha"] if direction is None else ["numero_linha", "sentido"]
@@ -75,13 +90,18 @@ def default_itinerary(net: Network, number: str | None = None) -> DataFrame:
     return stops.drop("numero_linha").orderBy("sequencia", "nome_ponto")
 
 
-def routes_at_stop(net: Network, stop_name: str | None = None) -> DataFrame:
-    """The distinct routes and destinations that call at any stop with a name."""
+def routes_at_stop(
+    net: Network, stop_name: str | None = None, paths: DataFrame | None = None
+) -> DataFrame:
+    """The distinct routes and destinations that call at any stop with a name.
+
+    ``paths`` are the network's ``route_paths``, if they are stored already.
+    """
     stops = net.pontos_de_onibus.select(F.col("id_ponto").alias("fk_id_ponto"), "nome_ponto")
     if stop_name is None:
-        return routes_calling(net, stops.where(F.col("nome_ponto") != ""))
+        return routes_calling(net, stops.where(F.col("nome_ponto") != ""), paths=paths)
     named = stops.where(matches_term("nome_ponto", stop_name)).drop("nome_ponto")
-    routes = routes_calling(net, named, few_stops=True)
+    routes = routes_calling(net, named, few_stops=True, paths=paths)
     return routes.orderBy(fold("nome_linha"), "numero_linha", "nome_destino")
 
 
@@ -171,6 +191,23 @@ def numbered_trips(net: Network, routes: DataFrame) -> DataFrame:
     return salted_join(trips, routes, shared).drop("fk_id_linha").distinct()
 
 
+def route_paths(net: Network) -> DataFrame:
+    """The distinct routes, directions and destinations of trips, with their visits as arrays.
+
+    A trip is one row, so this suits networks that are ``balanced_by_trip``.
+    """
+    trip = "fk_id_viagem"
+    trips = (
+        net.trip_list()
+        .select(F.col("id_viagem").alias(trip), "fk_id_linha", "sentido", "nome_destino")
+        .where(filled(trip, "fk_id_linha"))
+    )
+    if is_balanced(trips, trip):
+        # Partitioned like the visits, the trips lose their repeats and are joined in one shuffle.
+        trips = partition_by(trips, net.visit_load.row_count, trip)
+    return _distinct_paths(net.pontos_de_parada, trips.distinct().hint("merge"))
+
+
 def stops_along(net: Network, trips: DataFrame, few_trips: bool = False) -> DataFrame:
     """The distinct stop names and positions of ``numbered_trips``, per number and direction."""
     visits = net.pontos_de_parada
@@ -179,13 +216,34 @@ def stops_along(net: Network, trips: DataFrame, few_trips: bool = False) -> Data
         visits = visits.join(trips, "fk_id_viagem", "left_semi")
     # Visits come partitioned by trip where they can, so a merge join moves only the trips.
     positions = _visits_of(visits, trips.hint("merge"), not few_trips and net.balanced_by_trip)
+    return _named_positions(net, positions)
+
+
+def routes_calling(
+    net: Network, stops: DataFrame, few_stops: bool = False, paths: DataFrame | None = None
+) -> DataFrame:
+    """The distinct routes and destinations at ``stops``, by their columns other than the id."""
+    routes = net.route_list().select(
+        F.col("id_linha").alias("fk_id_linha"), "numero_linha", "nome_linha"
+    )
+    if paths is None:
+        served = _served_by_routes(net, stops, few_stops)
+    else:
+        stop = F.explode("fk_id_ponto").alias("fk_id_ponto")
+        served = paths.select("fk_id_linha", "nome_destino", stop)
+    labelled = served.join(stops.distinct(), "fk_id_ponto").drop("fk_id_ponto")
+    labels = stops.drop("fk_id_ponto").columns
+    named = _distinct_by_route_name(labelled, routes)
+    return named.select(*labels, "numero_linha", "nome_linha", "nome_destino")
+
+
+def _named_positions(net: Network, positions: DataFrame) -> DataFrame:
     names = net.pontos_de_onibus.select(F.col("id_ponto").alias("fk_id_ponto"), "nome_ponto")
     named = positions.join(names.distinct(), "fk_id_ponto")
     return named.select("numero_linha", "sentido", "nome_ponto", "sequencia").distinct()
 
 
-def routes_calling(net: Network, stops: DataFrame, few_stops: bool = False) -> DataFrame:
-    """The distinct routes and destinations at ``stops``, by their columns other than the id."""
+def _served_by_routes(net: Network, stops: DataFrame, few_stops: bool) -> DataFrame:
     whole_trips = not few_stops and net.balanced_by_trip
     visits = net.pontos_de_parada.drop("sequencia") if whole_trips else net.visit_list()
     if few_stops:
@@ -193,15 +251,8 @@ def routes_calling(net: Network, stops: DataFrame, few_stops: bool = False) -> D
     trips = net.trip_list().select(
         F.col("id_viagem").alias("fk_id_viagem"), "fk_id_linha", "nome_destino"
     )
-    routes = net.route_list().select(
-        F.col("id_linha").alias("fk_id_linha"), "numero_linha", "nome_linha"
-    )
     # Trips collapse into routes first, which leaves a busy stop one row per route and destination.
-    served = _visits_of(visits, broadcast_if_small(trips.distinct()), whole_trips)
-    labelled = served.join(stops.distinct(), "fk_id_ponto").drop("fk_id_ponto")
-    labels = stops.drop("fk_id_ponto").columns
-    named = _distinct_by_route_name(labelled, routes)
-    return named.select(*labels, "numero_linha", "nome_linha", "nome_destino")
+    return _visits_of(visits, broadcast_if_small(trips.distinct()), whole_trips)
 
 
 def _visits_of(visits: DataFrame, trips: DataFrame, whole_trips: bool) -> DataFrame:
@@ -213,6 +264,13 @@ def _visits_of(visits: DataFrame, trips: DataFrame, whole_trips: bool) -> DataFr
     trip = "fk_id_viagem"
     if not whole_trips:
         return visits.join(trips, trip).drop(trip).distinct()
+    zipped = F.arrays_zip(*visits.drop(trip).columns)
+    return _distinct_paths(visits, trips).select(*trips.drop(trip).columns, F.inline(zipped))
+
+
+def _distinct_paths(visits: DataFrame, trips: DataFrame) -> DataFrame:
+    """The distinct ``trips``, with an array for each column of their visits in place of the id."""
+    trip = "fk_id_viagem"
     columns = visits.drop(trip).columns
     paths = (
         visits.where(filled(trip, "fk_id_ponto"))
@@ -220,8 +278,7 @@ def _visits_of(visits: DataFrame, trips: DataFrame, whole_trips: bool) -> DataFr
         .agg(F.sort_array(F.collect_list(F.struct(*columns))).alias("path"))
         .select(trip, *(F.col("path")[column].alias(column) for column in columns))
     )
-    patterns = paths.join(trips, trip).drop(trip).distinct()
-    return patterns.select(*trips.drop(trip).columns, F.inline(F.arrays_zip(*columns)))
+    return paths.join(trips, trip).drop(trip).distinct()
 
 
 def _distinct_by_route_name(rows: DataFrame, routes: DataFrame) -> DataFrame:

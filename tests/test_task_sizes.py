@@ -4,8 +4,9 @@ import re
 
 import pytest
 
-from routeloom.operators import constraints
+from routeloom.operators import catalogue, constraints
 from routeloom.plans import analysis, audits, loading, lookups, reports, tables
+from routeloom.plans.inputs import read_network
 from routeloom.scale import skew
 from routeloom.sources import csv_feed
 from tests.support import assert_matches_sql, plan_of, settings, trip_calling_at, write_tables
@@ -170,3 +171,17 @@ def test_visits_meet_their_stops_in_tasks_of_bounded_size(
     outcomes = loading.load_with_constraints(spark, busy_line)
     assert sizes == {TASKS}
     assert_matches_sql(outcomes, busy_line, STATED_IN_SQL[loading.load_with_constraints])
+
+
+def test_published_answers_share_one_shuffle_of_the_visits(spark, odd_dir, tmp_path, monkeypatch):
+    export, published = catalogue.export_json, {}
+
+    def recording(rows, path):
+        published[path] = rows, export(rows, path)
+
+    monkeypatch.setattr(catalogue, "export_json", recording)
+    catalogue.publish_endpoints(read_network(spark, odd_dir), str(tmp_path))
+    for job in (lookups.route_itinerary, lookups.routes_at_stop):
+        answer, records = published[f"{tmp_path}/{job.__name__}"]
+        assert "fk_id_viagem" not in plan_of(answer)
+        assert_matches_sql(records, odd_dir, STATED_IN_SQL[job])
