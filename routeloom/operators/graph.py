@@ -9,15 +9,15 @@ pass over all links number the stops first, because a number is cheaper to shuff
 from __future__ import annotations
 
 import itertools
-from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routeloom.functions.columns import filled, set_fingerprint
 from routeloom.model import Feed
 from routeloom.operators.calls import trip_calls, trip_hops
 from routeloom.scale.batches import union_all
+from routeloom.scale.flows import steady_values
 from routeloom.scale.frontier import LookupTable, Probe, least_costs
 from routeloom.scale.skew import SaltedTable, broadcast_if_small, is_small, salted_join
 from routeloom.scale.workspace import discard, materialize, materialize_measured
@@ -132,17 +132,16 @@ def stop_importance(feed: Feed, damping: float = 0.85, tolerance: float = 5e-8)
     """
     if not (0 < damping < 1 and tolerance >= 1e-12):
         raise ValueError("damping lies between 0 and 1, and the tolerance is at least 1e-12")
-    nodes, links = _numbered(trip_hops(feed).select("from_stop", "to_stop").distinct())
+    # Times play no part here, and would be shuffled with every call.
+    untimed = feed.stop_times.withColumn("departure_time", F.lit(None).cast("string"))
+    hops = trip_hops(feed.replacing(stop_times=untimed))
+    nodes, links = _numbered(hops.select("from_stop", "to_stop").distinct())
     shares = links.groupBy("node").agg((damping / F.count("*")).alias("weight"))
-    score = F.col("value")
-    flow = _gathering(1 + F.coalesce(F.sum(score * F.col("weight")), F.lit(0.0)))
+    weighted = salted_join(links, shares, "node")
     # The error is at most the last change times damping / (1 - damping); rescaling can double it.
-    error = F.sum(F.abs(score - F.col("before"))) * 2 * damping / (1 - damping)
-
-    scores = nodes.select("node", F.lit(1 / (1 - damping)).alias("value"))
-    scores = _propagate(
-        nodes, salted_join(links, shares, "node"), scores, flow, error <= tolerance * F.sum(score)
-    )
+    last_change = tolerance * (1 - damping) / (2 * damping)
+    scores = steady_values(nodes, weighted, 1 / (1 - damping), last_change, STEPS_PER_PASS)
+    score = F.col("value")
     total = scores.agg(F.sum(score)).scalar()
     return nodes.join(scores, "node").select("stop_id", (score / total).alias("score"))
 
@@ -237,39 +236,6 @@ def _numbered(links: DataFrame) -> tuple[DataFrame, DataFrame]:
     return nodes, numbered.select("node", "to_node", *links.columns[2:])
 
 
-def _gathering(value: Column) -> Callable[[DataFrame], DataFrame]:
-    """A step that aggregates what reaches a node into its ``value``, and keeps that ``before``."""
-    target = F.col("to_node").alias("node")
-    before = F.max(F.when(~filled("weight"), F.col("value")))
-    aggregates = value.alias("value"), before.alias("before")
-    return lambda messages: messages.groupBy(target).agg(*aggregates)
-
-
-def _propagate(
-    nodes: DataFrame,
-    links: DataFrame,
-    state: DataFrame,
-    step: Callable[[DataFrame], DataFrame],
-    settled: Column,
-) -> DataFrame:
-    """Send the state along weighted links, step after step, until the aggregate ``settled`` holds.
-
-    Every node also gets a link without a weight to itself. Its own value comes back along that one,
-    so that a step reads the state only once.
-    """
-    links = materialize(links.union(nodes.select("node", "node", F.lit(None))))
-    outgoing = SaltedTable(links, "node")
-    done = False
-    while not done:
-        superseded = state
-        for _ in range(STEPS_PER_PASS):
-            state = step(outgoing.join(state))
-        state, done = materialize_measured(state, settled | (F.count("*") == 0))
-        discard(superseded)
-    discard(links)
-    return state
-
-
 def _component_leaders(edges: DataFrame) -> DataFrame:
     """For each ``node`` of the edges ``a`` to ``b``, the one ``leader`` of its component.
 

@@ -5,6 +5,7 @@ import pytest
 
 from routeloom.operators import graph as searches
 from routeloom.plans import graph, graph_sql
+from routeloom.scale import flows
 from routeloom.scale.frontier import LookupTable
 from tests.support import rows, sql_rows, trip_calling_at, write_tables
 
@@ -90,3 +91,30 @@ def test_importance_solves_the_pagerank_equations(data_dir, result):
         )
         assert np.abs(exact - [scores[stop] for stop in index]).sum() < 5e-8
         assert sum(scores.values()) == pytest.approx(1, abs=1e-12)
+
+
+def test_importance_shuffles_blocks_and_shares_out_a_hub(spark, tmp_path, monkeypatch):
+    size = 400
+    links = {(0, n) for n in range(1, size)} | {(n, n // 2) for n in range(1, size - 50)}
+    links |= {(n, n + 1) for n in range(size - 50)}
+    calls = [call for a, b in links for call in trip_calling_at(f"{a}>{b}", [str(a), str(b)])]
+    step, first_step = flows._step, {}
+
+    def recording(messages, tiles, in_full):
+        sent = step(messages, tiles, in_full)
+        if not first_step:
+            first_step.update(rows=sent.count(), slices=tiles.select("slice").distinct().count())
+        return sent
+
+    monkeypatch.setattr(flows, "LINKS_PER_SLICE", 300)
+    monkeypatch.setattr(flows, "_step", recording)
+    scores = dict(rows(graph.stop_importance(spark, write_tables(tmp_path, stop_times=calls))))
+    assert first_step["rows"] < len(links) / 10
+    assert first_step["slices"] > 1
+
+    moves = np.zeros((size, size))
+    for a, b in links:
+        moves[b, a] = 1
+    moves[:, moves.sum(axis=0) == 0] = 1
+    exact = np.linalg.solve(np.eye(size) - 0.85 * moves / moves.sum(axis=0), [0.15 / size] * size)
+    assert np.abs(exact - [scores[str(n)] for n in range(size)]).sum() < 5e-8
