@@ -9,16 +9,17 @@ import uuid
 from collections.abc import Iterator, Mapping
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from routeloom.model import TABLES, Network, ddl
 from routeloom.operators.integrity import unparsable_report
 from routeloom.operators.normalize import build_network, require_columns
 from routeloom.scale.batches import row_counts, run_together
 from routeloom.scale.folders import Folder
-from routeloom.scale.skew import has_small_inputs, partitions_for
+from routeloom.scale.skew import ROWS_PER_TASK, has_small_inputs, partitions_for
 from routeloom.scale.workspace import replacing, store
 from routeloom.sources.csv_feed import CsvFiles
+from routeloom.sources.parquet import open_parquet
 
 log = logging.getLogger(__name__)
 
@@ -28,6 +29,9 @@ VISIT_TRIP = "fk_id_viagem"
 # Spark refuses more by default.
 MAX_BUCKETS = 100_000
 
+# Tasks cannot share a row group, and one of the usual 128 MB holds over ten million visits.
+ROWS_PER_GROUP = ROWS_PER_TASK
+
 _BUCKETS_MARKER = "_BUCKETS_"
 
 
@@ -84,7 +88,7 @@ class Warehouse:
             return self.spark.table(name)
         set_aside = self._set_aside(table)
         path = set_aside.uri if set_aside else self.path(table)
-        return self.spark.read.schema(ddl(TABLES[table].columns)).parquet(path)
+        return open_parquet(self.spark, path, ddl(TABLES[table].columns))
 
     def network(self) -> Network:
         """The stored tables, each as it is when first used."""
@@ -126,7 +130,7 @@ class Warehouse:
     def replace_table(self, table: str, rows: DataFrame) -> None:
         """Make ``rows``, which must not read this table, its contents."""
         self._recover(table)
-        replacing(_conform(table, rows), self.path(table)).parquet(self.path(table))
+        _write(replacing(_conform(table, rows), self.path(table)), self.path(table))
         self._update_catalog(table)
 
     def append_table(self, table: str, rows: DataFrame) -> None:
@@ -136,7 +140,7 @@ class Warehouse:
         if buckets := self._buckets(table):
             rows.repartition(buckets, VISIT_TRIP).write.insertInto(self._register(table, buckets))
         else:
-            rows.write.mode("append").parquet(self.path(table))
+            _write(rows.write.mode("append"), self.path(table))
             self._update_catalog(table)
 
     def rewrite_table(self, table: str, rows: DataFrame) -> None:
@@ -147,7 +151,7 @@ class Warehouse:
         swap, readers find the old rows there, and the next write puts them back.
         """
         current, edit = Folder(self.spark, self.path(table)), self._new_edit(table)
-        _conform(table, rows).write.parquet((edit / "after").uri)
+        _write(_conform(table, rows).write, (edit / "after").uri)
         self._recover(table)
         current.move_to(edit / "before")
         (edit / "after").move_to(current)
@@ -241,6 +245,10 @@ class _StoredNetwork(Network):
         return {name: f"{database}.{name}" for name in names}
 
 
+def _write(writer: DataFrameWriter, path: str) -> None:
+    writer.option("parquet.block.row.count.limit", ROWS_PER_GROUP).parquet(path)
+
+
 def _conform(table: str, rows: DataFrame) -> DataFrame:
     columns = TABLES[table].columns
     if sorted(rows.columns) != sorted(columns):

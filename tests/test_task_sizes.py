@@ -2,18 +2,22 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from routeloom.operators import catalogue, constraints
 from routeloom.plans import analysis, audits, loading, lookups, reports, tables
 from routeloom.plans.inputs import read_network
 from routeloom.scale import skew
-from routeloom.sources import csv_feed
-from tests.support import assert_matches_sql, plan_of, settings, trip_calling_at, write_tables
+from routeloom.sources import csv_feed, warehouse
+from routeloom.sources.parquet import read_parquet_feed
+from tests.support import assert_matches_sql, bag, plan_of, settings, trip_calling_at, write_tables
 from tests.test_jobs_match_sql import STATED_IN_SQL
 
 TRIPS, STOPS, ROWS_PER_TASK = 200, 10, 100
 TASKS = TRIPS * STOPS // ROWS_PER_TASK
+MANY_CALLS, ROWS_PER_SCAN = 200_000, 4_000
 
 
 @pytest.fixture
@@ -23,6 +27,16 @@ def small_tasks(spark, monkeypatch):
         yield
 
 
+@pytest.fixture
+def short_scans(spark, monkeypatch):
+    """Make a few rows need a shuffle so wide that the tasks feeding it hold what they read."""
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", MANY_CALLS // 250)
+    monkeypatch.setattr(skew, "ROWS_PER_SCAN", ROWS_PER_SCAN)
+    monkeypatch.setattr(warehouse, "ROWS_PER_GROUP", ROWS_PER_SCAN // 2)
+    with settings(spark, {"spark.sql.files.openCostInBytes": "0"}):
+        yield
+
+
 @pytest.fixture(scope="module")
 def busy_line(tmp_path_factory) -> str:
     """One route, whose many trips all make the same calls."""
@@ -44,6 +58,17 @@ def fixed_partitions(frame, key: str) -> set[int]:
     return set(map(int, re.findall(shuffle, plan_of(frame))))
 
 
+def many_calls(spark):
+    calls = spark.range(MANY_CALLS, numPartitions=1)
+    return calls.selectExpr(
+        "string(id DIV 10) AS trip_id", "string(id) AS stop_id", "int(id % 10) AS stop_sequence"
+    )
+
+
+def most_rows_in_a_task(frame) -> int:
+    return frame.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -185,3 +210,36 @@ def test_published_answers_share_one_shuffle_of_the_visits(spark, odd_dir, tmp_p
         answer, records = published[f"{tmp_path}/{job.__name__}"]
         assert "fk_id_viagem" not in plan_of(answer)
         assert_matches_sql(records, odd_dir, STATED_IN_SQL[job])
+
+
+@pytest.mark.parametrize("write", ["append_table", "replace_table", "rewrite_table"])
+def test_stored_visits_are_read_in_tasks_of_bounded_size(spark, short_scans, tmp_path, write):
+    visits = many_calls(spark).toDF("fk_id_viagem", "fk_id_ponto", "sequencia")
+    stored = warehouse.Warehouse(spark, str(tmp_path))
+    stored.append_table(warehouse.VISITS, visits.limit(0))
+    getattr(stored, write)(warehouse.VISITS, visits)
+    stored.append_table(warehouse.VISITS, stored.read(warehouse.VISITS))
+    doubled = stored.read(warehouse.VISITS)
+    assert most_rows_in_a_task(doubled) <= 2 * ROWS_PER_SCAN
+    assert bag(doubled) == bag(visits.union(visits))
+
+
+@pytest.mark.parametrize("as_stored", [False, True])
+def test_calls_are_read_in_tasks_of_bounded_size(spark, short_scans, tmp_path, as_stored):
+    written = many_calls(spark).toArrow()
+    pq.write_table(written, tmp_path / "stop_times.parquet", row_group_size=ROWS_PER_SCAN // 2)
+    before = spark.conf.getAll
+    calls = read_parquet_feed(spark, str(tmp_path), as_stored).stop_times
+    assert most_rows_in_a_task(calls) <= 2 * ROWS_PER_SCAN
+    assert bag(calls.select(written.column_names)) == bag(written)
+    assert calls.sparkSession is spark
+    assert spark.conf.getAll == before
+
+
+def test_splits_stay_as_they_are_for_a_narrow_shuffle(spark, short_scans, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", MANY_CALLS // 200)
+    pq.write_table(many_calls(spark).toArrow(), tmp_path / "calls.parquet")
+    calls = spark.read.parquet(str(tmp_path))
+    assert skew.shorter_split(calls) is None
+    with settings(spark, {"spark.sql.shuffle.partitions": "201"}):
+        assert skew.shorter_split(calls) < skew.stored_bytes(calls)
