load_csv_feed: stop rescanning the feed's lines

Symptom: Loading 7.3 million CSV lines read 111.7 million rows.
Evidence: Counting the lines read 14.6 million rows, numbering them 7.3 million and finding ten headers 14.0 million; each use of a file scanned it twice to rejoin the same multi-line records.
Fix: Count lines in the pass that tracks quotes, join multi-line records once, and find offsets and headers with filters that reach the scan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1944 -> 1466 s, shuffle 3.27 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 13.04 -> 8.65 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 7220 -> 6083 s, shuffle 19.78 -> 19.71 GB, spill 6.57 -> 6.32 GB, read 78.10 -> 51.87 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 1040 -> 1174 MB; with hot keys, at 1 GB of input CPU 1410 -> 1341 s, shuffle 3.27 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 13.04 -> 8.65 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -20,7 +20,7 @@ from routeloom.model import FEED_FILES, Feed
 from routeloom.scale.batches import union_all
 from routeloom.scale.folders import Folder
 from routeloom.scale.ordered import with_total_before
-from routeloom.scale.skew import has_small_inputs, partition_by, spread
+from routeloom.scale.skew import partition_by, spread
 from routeloom.scale.workspace import discard, materialize, materialize_measured
 
 LINES_PER_STRETCH = 100_000
@@ -44,14 +44,27 @@ class CsvFiles:
     """
 
     def __init__(self, lines: DataFrame):
+        lines = _read_both_ways(lines)
+        starts, line_count = materialize_measured(_stretch_starts(lines), F.sum("line_count"))
         self._lines, self._invalid = materialize_measured(
-            _marked_lines(lines), F.count_if(~F.col("is_utf8")), partition_by="file_name"
+            _marked_lines(lines, starts.drop("line_count"), line_count or 0),
+            F.count_if(~F.col("is_utf8")),
+            partition_by="file_name",
         )
-        counts = self._lines.groupBy("file_name", "stretch").agg(F.max("begun").alias("records"))
-        earlier = F.sum("records").over(_across_stretches()) - F.col("records")
-        self._offsets = materialize(counts.select("file_name", "stretch", earlier.alias("earlier")))
-        headers = self._records(F.col("line_no") == 0).select("file_name", "text").collect()
-        self._headers = {name: next(csv.reader([text])) for name, text in headers}
+        discard(starts)
+        earlier = (F.sum("begun").over(_across_stretches()) - F.col("begun")).alias("earlier")
+        self._offsets, last_header_stretch = materialize_measured(
+            self._lines.where("ends_stretch").select("file_name", "stretch", earlier),
+            F.max(F.when(F.col("earlier") == 0, F.col("stretch"))),
+        )
+        pieces = self._numbered(self._lines.where("is_piece"))
+        self._joined = materialize(_joined_records(pieces), partition_by="file_name")
+        # Unlike a filter on ``line_no``, this one lets the scan skip the rest of each file.
+        leading = self._lines.where(
+            (F.col("stretch") <= last_header_stretch) & (F.col("begun") == 1)
+        )
+        headers = self._records(leading).where(F.col("line_no") == 0).select("file_name", "text")
+        self._headers = {name: next(csv.reader([text])) for name, text in headers.collect()}
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> CsvFiles:
@@ -77,7 +90,7 @@ class CsvFiles:
 
     def close(self) -> None:
         """Free the stored lines now rather than when the application ends."""
-        discard(self._lines, self._offsets)
+        discard(self._lines, self._offsets, self._joined)
 
     def _file(self, name: str, typed: bool) -> DataFrame:
         file = FEED_FILES[name]
@@ -90,7 +103,8 @@ class CsvFiles:
             field = F.get("fields", header.index(column) if column in header else -1)
             return parse_value(field_value(field), kind if typed else "string").alias(column)
 
-        records = self._records((F.col("file_name") == file.file_name) & (F.col("line_no") > 0))
+        is_wanted = (F.col("file_name") == file.file_name) & (F.col("line_no") > 0)
+        records = self._records(self._lines).where(is_wanted)
         # Exploding a list of one keeps filters from splitting the record again for each column.
         return records.withColumn("fields", F.explode(F.array(split_fields(F.col("text"))))).select(
             "line_no",
@@ -98,20 +112,15 @@ class CsvFiles:
             *(["is_utf8"] if self._invalid and not typed else []),
         )
 
-    def _records(self, wanted: Column) -> DataFrame:
-        lines = (
-            # One row per stretch.
-            self._lines.join(F.broadcast(self._offsets), ["file_name", "stretch"])
-            .withColumn("line_no", F.col("earlier") + F.col("begun") - 1)
-            .where(wanted)
-        )
-        in_order = F.sort_array(F.collect_list(F.struct("place", "text")))["text"]
-        joined = (
-            lines.where("is_piece")
-            .groupBy("file_name", "line_no")
-            .agg(F.array_join(in_order, "\n").alias("text"), F.bool_and("is_utf8").alias("is_utf8"))
-        )
-        return joined.union(lines.where(~F.col("is_piece")).select(joined.columns))
+    def _records(self, lines: DataFrame) -> DataFrame:
+        """Those of the ``lines`` that are whole records, and the records of several lines."""
+        whole = self._numbered(lines.where(~F.col("is_piece")))
+        return self._joined.union(whole.select(self._joined.columns))
+
+    def _numbered(self, lines: DataFrame) -> DataFrame:
+        # One row per stretch.
+        placed = lines.join(F.broadcast(self._offsets), ["file_name", "stretch"])
+        return placed.withColumn("line_no", F.col("earlier") + F.col("begun") - 1)
 
 
 def _lines_of_file(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -163,28 +172,38 @@ def _lines_of_pieces(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _marked_lines(lines: DataFrame) -> DataFrame:
-    """Lines with the records ``begun`` in their stretch, and whether each ``is_piece``."""
-    text, if_outside, if_inside = F.col("text"), F.col("if_outside"), F.col("if_inside")
-    line_count = 0 if has_small_inputs(lines) else lines.count()
-    lines = lines.withColumns(
+def _read_both_ways(lines: DataFrame) -> DataFrame:
+    """Add whether each line ends inside quotes, ``if_outside`` and ``if_inside`` at its start."""
+    text = F.col("text")
+    return lines.withColumns(
         {"if_outside": ends_inside_quotes(text, False), "if_inside": ends_inside_quotes(text, True)}
     )
-    within = Window.partitionBy("file_name", "stretch").orderBy("place")
+
+
+def _stretch_starts(lines: DataFrame) -> DataFrame:
+    """One row per stretch, with its ``line_count`` and whether its ``start`` is inside quotes."""
+    if_outside, if_inside = F.col("if_outside"), F.col("if_inside")
     ends = {
-        name: _chained(within, F.lit(start), Window.unboundedFollowing)
+        name: _chained(_within_stretch(), F.lit(start), Window.unboundedFollowing)
         for name, start in (("if_outside", False), ("if_inside", True))
     }
     # Nearly all lines end as they start. One of them stands for the rest of its stretch.
     changes_state = F.when(if_outside | ~if_inside, F.col("place")).alias("place")
-    starts = (
-        lines.select("file_name", "stretch", changes_state, if_outside, if_inside)
-        .distinct()
+    start = _chained(_across_stretches(), F.lit(False)).alias("start")
+    return (
+        lines.groupBy("file_name", "stretch", changes_state, if_outside, if_inside)
+        .count()
         .withColumns(ends)
-        .drop("place")
-        .distinct()
-        .select("file_name", "stretch", _chained(_across_stretches(), F.lit(False)).alias("start"))
+        .groupBy("file_name", "stretch", *ends)
+        .agg(F.sum("count").alias("line_count"))
+        .select("file_name", "stretch", "line_count", start)
     )
+
+
+def _marked_lines(lines: DataFrame, starts: DataFrame, line_count: int) -> DataFrame:
+    """Lines with the records ``begun`` in their stretch, ``is_piece`` and ``ends_stretch``."""
+    text, if_outside, if_inside = F.col("text"), F.col("if_outside"), F.col("if_inside")
+    within = _within_stretch()
     inside = F.col("inside")
     stays_inside = F.when(inside, if_inside).otherwise(if_outside)
     begun = F.count_if(~inside).over(within.rowsBetween(Window.unboundedPreceding, 0))
@@ -203,11 +222,24 @@ def _marked_lines(lines: DataFrame) -> DataFrame:
             F.is_valid_utf8(text).alias("is_utf8"),
             (inside | stays_inside).alias("is_piece"),
             begun.alias("begun"),
+            F.lead("place").over(within).isNull().alias("ends_stretch"),
             "file_name",
         )
     )
 
 
+def _joined_records(pieces: DataFrame) -> DataFrame:
+    """The records that quoted line breaks have cut into ``pieces``."""
+    in_order = F.sort_array(F.collect_list(F.struct("place", "text")))["text"]
+    return pieces.groupBy("file_name", "line_no").agg(
+        F.array_join(in_order, "\n").alias("text"), F.bool_and("is_utf8").alias("is_utf8")
+    )
+
+
+def _within_stretch() -> WindowSpec:
+    return Window.partitionBy("file_name", "stretch").orderBy("place")
+
+
 def _across_stretches() -> WindowSpec:
     return Window.partitionBy("file_name").orderBy("stretch")
 

@@ -1,6 +1,7 @@
 import csv
 import io
 import random
+import re
 from decimal import Decimal
 
 import pyarrow.csv
@@ -19,6 +20,7 @@ from tests.support import (
     arrow_table,
     assert_matches_sql,
     bag,
+    plan_of,
     rows,
     settings,
     sql_rows,
@@ -152,6 +154,54 @@ def test_tasks_share_a_file_with_stray_quotes_and_line_breaks(
     ]
 
 
+def test_using_a_file_scans_its_lines_once_and_shuffles_nothing(spark, tmp_path):
+    stops = f'{",".join(STOP_COLUMNS)}\nS1,"two\nlines"\nS2,plain\n'
+    read = read_feed(spark, write_csv_files(tmp_path, {"stops.txt": stops})).stops
+    plan = plan_of(read, "formatted")
+    assert len(re.findall(r"ReadSchema: .*is_piece", plan)) == 1
+    assert "hashpartitioning" not in plan
+    assert sorted(rows(read.select("line_no", "stop_name"))) == [(1, "two\nlines"), (2, "plain")]
+
+
+def test_lines_are_counted_without_a_pass_of_their_own(spark, as_if_large):
+    texts = [",".join(STOP_COLUMNS), *(f"S{n}" for n in range(9))]
+    listed = [("stops.txt", place // 4, place, text) for place, text in enumerate(texts)]
+    schema = "file_name string, stretch bigint, place bigint, text string"
+    seen = spark.sparkContext.accumulator(0)
+    counted = spark.sparkContext.parallelize(listed, 2).map(lambda line: seen.add(1) or line)
+    files = CsvFiles(spark.createDataFrame(counted, schema))
+    assert files.feed().stops.count() == 9
+    assert seen.value == 2 * len(texts)
+
+
+@pytest.mark.parametrize("extra", ["extra", '"an\n\nextra\ncolumn\n"'])
+def test_a_late_header_and_empty_or_repeated_records_keep_their_places(spark, monkeypatch, extra):
+    monkeypatch.setattr(csv_feed, "LINES_PER_STRETCH", 2)
+    header = ",".join([extra, *STOP_COLUMNS])
+    contents = {
+        "stops.txt": "\n" * 5 + header + '\n,S1\n,S1\n\n\n\n\n,,\n,,"a\n\n\nb"\n\n',
+        "fare_rules.txt": "fare_id,route_id",
+        "frequencies.txt": "\n\n",
+    }
+    pieces = [
+        {"piece_no": number, "file_name": name, "content": content.encode()}
+        for number, (name, content) in enumerate(contents.items())
+    ]
+    feed = CsvFiles.from_pieces(spark.createDataFrame(arrow_table("feed_csv", pieces))).feed()
+    assert sorted(rows(feed.stops.select("line_no", "stop_id", "stop_name"))) == [
+        (1, "S1", None),
+        (2, "S1", None),
+        (3, None, None),
+        (4, None, "a\n\n\nb"),
+    ]
+    assert rows(feed.fare_rules) == rows(feed.frequencies) == []
+
+
+def test_a_feed_without_any_lines_lacks_its_required_files(spark, empty_dir):
+    with pytest.raises(ValueError, match="agency.txt is missing"):
+        loading.load_csv_feed(spark, empty_dir)
+
+
 def test_a_load_reports_bad_bytes_and_checks_files_before_replacing(spark, tmp_path):
     folder, warehouse = write_csv_files(tmp_path / "feed"), Warehouse(spark, tmp_path / "tables")
     # Latin-1 on purpose.
