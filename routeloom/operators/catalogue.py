run_query_catalogue: share passes over stored trips and visits

Symptom: Answering 25 questions scanned the stored visits 4 times and the stored trips 12 times.
Evidence: Two answers each searched 5.6 million visits for served stops, six each reduced 0.75 million trip rows to routes, and the visits were recounted for a balance that the load had just measured.
Fix: Compute served stops and trips per route and service once for the answers that need them, and take the balance from the buckets of the load just made.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2070 -> 2241 s, shuffle 7.20 -> 6.82 GB, spill 0.00 -> 0.00 GB, read 3.87 -> 2.98 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 424 -> 424 MB; at 6 GB of input CPU 8066 -> 6278 s, shuffle 46.08 -> 42.25 GB, spill 0.00 -> 0.00 GB, read 24.19 -> 18.52 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 907 -> 907 MB; with hot keys, at 1 GB of input CPU 2451 -> 2441 s, shuffle 14.03 -> 13.91 GB, spill 0.00 -> 0.00 GB, read 7.85 -> 6.48 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 675 -> 675 MB.

@@ -58,6 +58,22 @@ QUESTIONS = (
 # The questions that follow every trip from stop to stop.
 ALONG_PATHS = {"route_itinerary", "routes_at_stop"}
 
+# Summaries of the two long tables: the argument each is passed as, and the questions that take it.
+SUMMARIES = {
+    "served": (coverage.served_stop_ids, {"unserved_stops", "stop_status_counts"}),
+    "services": (
+        coverage.route_services,
+        {
+            "weekend_routes",
+            "routes_without_weekend",
+            "routes_with_unscheduled_trips",
+            "inactive_route_count",
+            "route_status_counts",
+            "trips_per_agency",
+        },
+    ),
+}
+
 
 def store_answers(
     net: Network, target: str, names: str | Iterable[str] | None = None
@@ -100,6 +116,25 @@ def _sharing_paths(net: Network, questions: dict[str, Question]) -> Iterator[dic
         discard(paths)
 
 
+@contextlib.contextmanager
+def _sharing_summaries(
+    net: Network, questions: dict[str, Question]
+) -> Iterator[dict[str, Question]]:
+    """The same questions, with each of the ``SUMMARIES`` that several need computed once."""
+    sharing, stored = dict(questions), []
+    try:
+        for argument, (summarise, takers) in SUMMARIES.items():
+            asked = takers & questions.keys()
+            if len(asked) > 1:
+                summary = materialize(summarise(net))
+                stored.append(summary)
+                for name in asked:
+                    sharing[name] = functools.partial(sharing[name], **{argument: summary})
+        yield sharing
+    finally:
+        discard(*stored)
+
+
 def _stored_answers(
     net: Network, target: str, names: str | Iterable[str] | None
 ) -> dict[str, DataFrame]:
@@ -111,7 +146,7 @@ def _stored_answers(
     shortens = {"route_itinerary", "first_stops"} <= questions.keys()
     if shortens:
         del questions["first_stops"]
-    with _sharing_paths(net, questions) as asked:
+    with _sharing_paths(net, questions) as sharing, _sharing_summaries(net, sharing) as asked:
         stored = run_together(
             net.tarifa.sparkSession, lambda name: store(asked[name](net), f"{target}/{name}"), asked
         )

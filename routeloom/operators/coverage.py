@@ -1,4 +1,8 @@
-"""Which routes and stops are served, on which days, and which are left out."""
+"""Which routes and stops are served, on which days, and which are left out.
+
+Questions that are asked together can share two stored summaries: ``services`` are the network's
+``route_services``, and ``served`` its ``served_stop_ids``.
+"""
 
 from __future__ import annotations
 
@@ -16,17 +20,17 @@ ROUTE_STATUS_LABELS = ("Ativa", "Inativa")
 STOP_STATUS_LABELS = ("Ativos", "Desativados")
 
 
-def weekend_routes(net: Network) -> DataFrame:
+def weekend_routes(net: Network, services: DataFrame | None = None) -> DataFrame:
     """The distinct numbers and names of routes with a trip on a weekend service."""
     routes = net.route_list().select("id_linha", "numero_linha", "nome_linha")
-    running = salted_join(routes, weekend_route_ids(net), "id_linha", "left_semi")
+    running = salted_join(routes, weekend_route_ids(net, services), "id_linha", "left_semi")
     return running.drop("id_linha").distinct()
 
 
-def routes_without_weekend(net: Network) -> DataFrame:
+def routes_without_weekend(net: Network, services: DataFrame | None = None) -> DataFrame:
     """Route rows without a weekend trip, or without any, by number and then descending type."""
     routes = net.linha.select("id_linha", "numero_linha", "nome_linha", "tipo")
-    resting = salted_join(routes, weekend_route_ids(net), "id_linha", "left_anti")
+    resting = salted_join(routes, weekend_route_ids(net, services), "id_linha", "left_anti")
     return resting.drop("id_linha").orderBy(fold("numero_linha"), fold("tipo").desc())
 
 
@@ -54,16 +58,17 @@ def route_service_days(feed: Feed) -> DataFrame:
     return routes.join(days, "route_id", "left").fillna(False)
 
 
-def unserved_stops(net: Network) -> DataFrame:
+def unserved_stops(net: Network, served: DataFrame | None = None) -> DataFrame:
     """Stop rows at which no trip calls. ``fk_id_viagem``, the missing trip, is always null."""
     stops = net.pontos_de_onibus.select("id_ponto", "nome_ponto")
-    unserved = salted_join(stops, served_stop_ids(net), "id_ponto", "left_anti")
+    served = served_stop_ids(net) if served is None else served
+    unserved = salted_join(stops, served, "id_ponto", "left_anti")
     return unserved.withColumn("fk_id_viagem", F.lit(None).cast("string"))
 
 
-def routes_with_unscheduled_trips(net: Network) -> DataFrame:
+def routes_with_unscheduled_trips(net: Network, services: DataFrame | None = None) -> DataFrame:
     """The distinct routes that have a trip whose service is null."""
-    unscheduled = _route_ids_of_trips(net, F.col("fk_id_escala").isNull()).distinct()
+    unscheduled = _route_ids_of_trips(net, F.col("fk_id_escala").isNull(), services).distinct()
     routes = net.route_list().select("id_linha", "nome_linha")
     return salted_join(routes, unscheduled, "id_linha", "left_semi").distinct()
 
@@ -75,33 +80,44 @@ def routes_without_fare(net: Network) -> DataFrame:
     return salted_join(routes, fares, "id_tarifa", "left_anti").drop("id_tarifa")
 
 
-def inactive_route_count(net: Network) -> DataFrame:
+def inactive_route_count(net: Network, services: DataFrame | None = None) -> DataFrame:
     """The number of route rows, not ids, that have no trip."""
     routes = net.counted_routes().groupBy("id_linha").agg(F.sum("row_count").alias("row_count"))
-    active = _route_ids_of_trips(net, F.col("id_viagem").isNotNull()).distinct()
+    active = _active_route_ids(net, services).distinct()
     inactive = routes.join(active, "id_linha", "left_anti")
     return inactive.agg(F.coalesce(F.sum("row_count"), F.lit(0)).alias("quantidade"))
 
 
-def route_status_counts(net: Network, labels: tuple[str, str] = ROUTE_STATUS_LABELS) -> DataFrame:
+def route_status_counts(
+    net: Network, labels: tuple[str, str] = ROUTE_STATUS_LABELS, services: DataFrame | None = None
+) -> DataFrame:
     """How many route ids have a trip, and how many have none."""
-    used = _route_ids_of_trips(net, F.col("id_viagem").isNotNull())
+    used = _active_route_ids(net, services)
     return _status_counts(net.route_list(), used, "id_linha", "status_linha", labels)
 
 
-def stop_status_counts(net: Network, labels: tuple[str, str] = STOP_STATUS_LABELS) -> DataFrame:
+def stop_status_counts(
+    net: Network, labels: tuple[str, str] = STOP_STATUS_LABELS, served: DataFrame | None = None
+) -> DataFrame:
     """How many stop ids are called at, and how many are not."""
-    used = _stop_ids_of_visits(net)
+    used = _stop_ids_of_visits(net) if served is None else served
     return _status_counts(net.pontos_de_onibus, used, "id_ponto", "status_ponto", labels)
 
 
-def weekend_route_ids(net: Network) -> DataFrame:
+def route_services(net: Network) -> DataFrame:
+    """The distinct routes and services of trips, and how many ``trip_rows`` of each have an id."""
+    with_id = F.when(filled("id_viagem"), F.col("row_count")).otherwise(0)
+    pairs = net.counted_trips().groupBy("fk_id_linha", "fk_id_escala")
+    return pairs.agg(F.sum(with_id).alias("trip_rows"))
+
+
+def weekend_route_ids(net: Network, services: DataFrame | None = None) -> DataFrame:
     """The distinct ``id_linha`` of trips on a weekend service."""
-    services = net.escala.where(F.col("sab_dom") == 1).select("id_escala")
-    trips = net.trip_list().select(
+    weekends = net.escala.where(F.col("sab_dom") == 1).select("id_escala")
+    trips = (net.trip_list() if services is None else services).select(
         F.col("fk_id_linha").alias("id_linha"), F.col("fk_id_escala").alias("id_escala")
     )
-    running = salted_join(trips.distinct(), services, "id_escala", "left_semi")
+    running = salted_join(trips.distinct(), weekends, "id_escala", "left_semi")
     return running.select("id_linha").distinct()
 
 
@@ -115,8 +131,14 @@ def _stop_ids_of_visits(net: Network) -> DataFrame:
     return visits.select(F.col("fk_id_ponto").alias("id_ponto"))
 
 
-def _route_ids_of_trips(net: Network, condition: Column) -> DataFrame:
-    trips = net.trip_list().where(condition & F.col("fk_id_linha").isNotNull())
+def _active_route_ids(net: Network, services: DataFrame | None) -> DataFrame:
+    has_id = filled("id_viagem") if services is None else F.col("trip_rows") > 0
+    return _route_ids_of_trips(net, has_id, services)
+
+
+def _route_ids_of_trips(net: Network, condition: Column, services: DataFrame | None) -> DataFrame:
+    trips = net.trip_list() if services is None else services
+    trips = trips.where(condition & F.col("fk_id_linha").isNotNull())
     return trips.select(F.col("fk_id_linha").alias("id_linha"))
 
 

@@ -28,13 +28,15 @@ def route_numbers_per_agency(net: Network) -> DataFrame:
     return _per_agency_name(net, numbers, numbered, "total_linhas")
 
 
-def trips_per_agency(net: Network) -> DataFrame:
-    """Combinations of a route row and one of its trip rows per agency name, largest first."""
-    trips = (
-        net.counted_trips()
-        .groupBy(F.col("fk_id_linha").alias("id_linha"))
-        .agg(F.sum(_rows_with("id_viagem")).alias("trip_rows"))
-    )
+def trips_per_agency(net: Network, services: DataFrame | None = None) -> DataFrame:
+    """Combinations of a route row and one of its trip rows per agency name, largest first.
+
+    ``services`` are the network's ``coverage.route_services``, if they are stored already.
+    """
+    if services is None:
+        services = net.counted_trips().withColumn("trip_rows", _rows_with("id_viagem"))
+    per_route = services.groupBy(F.col("fk_id_linha").alias("id_linha"))
+    trips = per_route.agg(F.sum("trip_rows").alias("trip_rows"))
     routes = net.counted_routes().select("id_linha", "fk_id_consorcio", "row_count")
     combinations = F.col("row_count") * F.col("trip_rows")
     joined = salted_join(routes, trips, "id_linha")

@@ -23,7 +23,7 @@ def run_query_catalogue(
     """Load ``<target>/network``; answer all questions, or those named, in ``<target>/answers``."""
     target = output_folder(spark, target, "catalogue")
     refresh_network(spark, data_dir, f"{target}/network")
-    stored = Warehouse(spark, f"{target}/network").network()
+    stored = Warehouse(spark, f"{target}/network").network(just_reloaded=True)
     return catalogue.store_answers(stored, f"{target}/answers", names)
 
 

@@ -154,6 +154,11 @@ def measure_load(rows: DataFrame, *key: str) -> Load:
     return Load(row_count or 0, not is_skewed)
 
 
+def balanced_load(partitions: int) -> Load:
+    """The largest balanced load for which ``partitions_for`` gives that many partitions."""
+    return Load(partitions * ROWS_PER_TASK, True)
+
+
 def is_balanced(rows: DataFrame, *key: str) -> bool:
     """Whether a shuffle by ``key`` gives no partition much over twice its share.
 

@@ -16,7 +16,7 @@ from routeloom.operators.integrity import unparsable_report
 from routeloom.operators.normalize import build_network, require_columns
 from routeloom.scale.batches import row_counts, run_together
 from routeloom.scale.folders import Folder
-from routeloom.scale.skew import ROWS_PER_TASK, has_small_inputs, partitions_for
+from routeloom.scale.skew import ROWS_PER_TASK, balanced_load, has_small_inputs, partitions_for
 from routeloom.scale.workspace import replacing, store
 from routeloom.sources.csv_feed import CsvFiles
 from routeloom.sources.parquet import open_parquet
@@ -90,9 +90,16 @@ class Warehouse:
         path = set_aside.uri if set_aside else self.path(table)
         return open_parquet(self.spark, path, ddl(TABLES[table].columns))
 
-    def network(self) -> Network:
-        """The stored tables, each as it is when first used."""
-        return _StoredNetwork(self)
+    def network(self, just_reloaded: bool = False) -> Network:
+        """The stored tables, each as it is when first used.
+
+        A reload buckets only visits that it has found balanced by trip. So if the tables were
+        ``just_reloaded``, with nothing appended since, such visits are not counted again.
+        """
+        net = _StoredNetwork(self)
+        if just_reloaded and (buckets := self._buckets(VISITS)):
+            net.visit_load = balanced_load(buckets)
+        return net
 
     def load_csv_feed(self, files: CsvFiles, weekend: str = "second_row") -> DataFrame:
         """``refresh_network`` from CSV files, which are checked for their columns first.

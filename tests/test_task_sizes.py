@@ -6,9 +6,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from routeloom import model
 from routeloom.operators import catalogue, constraints
-from routeloom.plans import analysis, audits, loading, lookups, reports, tables
+from routeloom.plans import analysis, audits, loading, lookups, publishing, reports, tables
 from routeloom.plans.inputs import read_network
+from routeloom.plans.publishing_sql import CATALOGUE_ANSWERS
 from routeloom.scale import skew
 from routeloom.sources import csv_feed, warehouse
 from routeloom.sources.parquet import read_parquet_feed
@@ -212,6 +214,67 @@ def test_published_answers_share_one_shuffle_of_the_visits(spark, odd_dir, tmp_p
         assert_matches_sql(records, odd_dir, STATED_IN_SQL[job])
 
 
+@pytest.mark.parametrize("threshold", ["-1", "10m"])
+def test_answers_share_summaries_of_trips_and_visits(spark, tmp_path, monkeypatch, threshold):
+    trips = [("T", "A", "sun"), ("T", "A", "sun"), ("U", "A", None), ("V", None, "sun")]
+    trips += [(None, "B", "sun"), (None, "C", None), ("W", "unknown", "mon")]
+    calls = [("T", "x"), ("T", "x"), ("U", "x"), (None, "y"), ("T", None), ("T", "unknown")]
+    folder = write_tables(
+        tmp_path / "feed",
+        agency=[{"agency_id": 1, "agency_name": "North"}, {"agency_id": 2}],
+        calendar=[{"service_id": "mon", "sunday": 0}, {"service_id": "sun", "sunday": 1}],
+        routes=[{"route_id": r, "agency_id": 1 if r == "A" else 2} for r in [*"AABCD", None]],
+        stops=[{"stop_id": stop} for stop in [*"xyzz", None]],
+        trips=[dict(zip(("trip_id", "route_id", "service_id"), trip)) for trip in trips],
+        stop_times=[{"trip_id": trip, "stop_id": stop} for trip, stop in calls],
+    )
+    names = ["unserved_stops", "stop_status_counts", "weekend_routes", "routes_without_weekend"]
+    names += ["routes_with_unscheduled_trips", "inactive_route_count", "route_status_counts"]
+    names += ["trips_per_agency"]
+    store, plans = catalogue.store, []
+
+    def recording(rows, path):
+        plans.append(plan_of(rows, "formatted"))
+        return store(rows, path)
+
+    monkeypatch.setattr(catalogue, "store", recording)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        publishing.run_query_catalogue(spark, folder, tmp_path, names)
+    assert len(plans) == len(names)
+    assert not re.search("network/(viagem|pontos_de_parada)", "".join(plans))
+    for name in names:
+        answer = spark.read.parquet(f"{tmp_path}/answers/{name}")
+        assert_matches_sql(answer, folder, CATALOGUE_ANSWERS[name])
+
+
+def test_the_catalogue_measures_visits_once(spark, busy_line, small_tasks, tmp_path, monkeypatch):
+    measure, measured = model.measure_load, []
+    store, sizes = catalogue.materialize, set()
+
+    def counting(rows, *key):
+        measured.append(key)
+        return measure(rows, *key)
+
+    def recording(rows):
+        sizes.update(fixed_partitions(rows, "fk_id_viagem"))
+        return store(rows)
+
+    monkeypatch.setattr(model, "measure_load", counting)
+    monkeypatch.setattr(catalogue, "materialize", recording)
+    publishing.run_query_catalogue(spark, busy_line, tmp_path, catalogue.ALONG_PATHS)
+    assert measured == [("fk_id_viagem",)]
+    assert sizes == {TASKS}
+    for name in catalogue.ALONG_PATHS:
+        answer = spark.read.parquet(f"{tmp_path}/answers/{name}")
+        assert_matches_sql(answer, busy_line, CATALOGUE_ANSWERS[name])
+
+
+def test_a_reloaded_feed_with_one_huge_trip_is_not_taken_as_balanced(spark, small_tasks, tmp_path):
+    calls = trip_calling_at("T", (f"s{n}" for n in range(TRIPS * STOPS)))
+    loading.refresh_network(spark, write_tables(tmp_path / "feed", stop_times=calls), tmp_path)
+    assert not warehouse.Warehouse(spark, tmp_path).network(just_reloaded=True).balanced_by_trip
+
+
 @pytest.mark.parametrize("write", ["append_table", "replace_table", "rewrite_table"])
 def test_stored_visits_are_read_in_tasks_of_bounded_size(spark, short_scans, tmp_path, write):
     visits = many_calls(spark).toDF("fk_id_viagem", "fk_id_ponto", "sequencia")
