load_with_constraints: compute visits and trip joins once

Symptom: The key checks deduplicated all visits twice and joined trips to their parents twice.
Evidence: Finding busy stops repeated the deduplication (89 MB of shuffle), checking stops shuffled all visits again (156 MB), the two sides of the repeat check shared no scan, and seven tables were reread only to be counted.
Fix: Find missing and busy stops from the stop ids alone and join visits to the missing ones, let both sides of the repeat check share their shuffle, and count rows while writing them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1339 -> 1052 s, shuffle 7.43 -> 3.99 GB, spill 0.00 -> 0.00 GB, read 4.38 -> 2.89 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 5728 -> 4232 s, shuffle 50.85 -> 28.41 GB, spill 0.00 -> 0.00 GB, read 27.22 -> 18.23 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1863 -> 1296 s, shuffle 18.95 -> 7.71 GB, spill 0.00 -> 0.00 GB, read 4.78 -> 4.71 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from routeloom.functions.columns import filled
 from routeloom.model import TABLES, Network, Table
 from routeloom.scale.batches import run_together
-from routeloom.scale.skew import repeat_rows, salted_join
-from routeloom.scale.workspace import discard, materialize
+from routeloom.scale.skew import has_small_inputs, repeat_rows, salted_join
+from routeloom.scale.workspace import discard, materialize, materialize_measured
 
 LOADED = "loaded"
 
@@ -27,9 +27,10 @@ def classify_rows(net: Network) -> dict[str, DataFrame]:
     """
     spark = net.consorcio.sparkSession
 
-    def count_copies(name: str) -> DataFrame:
+    def count_copies(name: str) -> tuple[DataFrame, int]:
         rows = net[name]
-        return materialize(rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")))
+        distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+        return materialize_measured(distinct, F.count("*"))
 
     counted = run_together(spark, count_copies, TABLES.keys() - set(net.unique_by_key))
     classified: dict[str, DataFrame] = {}
@@ -37,11 +38,13 @@ def classify_rows(net: Network) -> dict[str, DataFrame]:
     def classify(name: str) -> DataFrame:
         table = TABLES[name]
         if name in counted:
-            rows = _flag_missing_keys(counted[name], counted[name].count(), table, classified)
-            rows = _flag_repeats(rows, table, counted[name])
+            source, row_count = counted[name]
+            rows = _flag_missing_keys(source, row_count, table, classified)
+            rows = _flag_repeats(rows, table, source)
         else:
             row_count, by_trip = net.visit_load
-            rows = _flag_missing_keys(net[name], row_count, table, classified, by_trip)
+            listed = net.visit_list()
+            rows = _flag_missing_keys(net[name], row_count, table, classified, by_trip, listed)
         return materialize(rows.select(*table.columns, "outcome"))
 
     while len(classified) < len(TABLES):
@@ -51,7 +54,7 @@ def classify_rows(net: Network) -> dict[str, DataFrame]:
             if name not in classified and set(table.foreign_keys.values()) <= set(classified)
         ]
         classified.update(run_together(spark, classify, ready))
-    discard(*counted.values())
+    discard(*(source for source, _ in counted.values()))
     return {name: classified[name] for name in TABLES}
 
 
@@ -61,23 +64,41 @@ def _flag_missing_keys(
     table: Table,
     classified: Mapping[str, DataFrame],
     by_trip: bool = False,
+    listed: DataFrame | None = None,
 ) -> DataFrame:
+    """Reject null keys and orphans. ``listed`` has the ids of a ``source`` that is costly to make.
+
+    Such a source is joined to the ids that a large parent lacks rather than to the parent. They are
+    mostly few enough to broadcast, which spares its rows a shuffle.
+    """
     rows = source.withColumn("outcome", F.when(filled(*table.key), LOADED).otherwise("null_key"))
+    measured_on = source if listed is None else listed
     for column, parent in table.foreign_keys.items():
         (parent_key,) = TABLES[parent].key
         loaded = classified[parent].where(F.col("outcome") == LOADED)
-        known = loaded.select(F.col(parent_key).alias(column), F.lit(True).alias("known"))
+        ids = loaded.select(F.col(parent_key).alias(column), F.lit(True).alias("matched"))
+        is_orphan = filled(column) & ~filled("matched")
         if by_trip and column == table.key[0]:
             # Visits come partitioned by trip, which a salt would undo.
-            rows = rows.join(known, column, "left")
+            rows = rows.join(ids, column, "left")
         else:
-            rows = salted_join(rows, known, column, "left", measured_on=source, row_count=row_count)
-        rows = _reject(rows, filled(column) & ~filled("known"), "orphan").drop("known")
+            if listed is not None and not has_small_inputs(ids):
+                ids, is_orphan = _missing_ids(listed, ids, column), filled("matched")
+            rows = salted_join(rows, ids, column, "left", measured_on, row_count)
+        rows = _reject(rows, is_orphan, "orphan").drop("matched")
     return rows
 
 
+def _missing_ids(rows: DataFrame, known: DataFrame, column: str) -> DataFrame:
+    """The distinct ids in ``column`` that are not ``known``, stored so that their size shows."""
+    used = rows.select(column).where(filled(column)).distinct()
+    return materialize(used.join(known, column, "left_anti").withColumn("matched", F.lit(True)))
+
+
 def _flag_repeats(rows: DataFrame, table: Table, source: DataFrame) -> DataFrame:
     """Settle repeated keys and names among distinct rows, then bring their ``copies`` back."""
+    # The filter of ``repeat_rows``, which would otherwise reach only one side of ``_keep_least``.
+    rows = rows.where(F.col("copies") > 0)
     nulls_last = (part for column in table.columns for part in (F.isnull(column), F.col(column)))
     rows = _keep_least(rows, table.key, F.struct(*nulls_last), "repeated_key", source)
     rows = rows.withColumn("kept_for_key", F.col("outcome") == LOADED)
@@ -93,12 +114,14 @@ def _keep_least(
     rows: DataFrame, key: tuple[str, ...], rank: Column, outcome: str, source: DataFrame
 ) -> DataFrame:
     """Pick each key's row by aggregation, so that no task has to hold all rows of a key."""
-    # Without a filter before the aggregate, both sides of the join share the work done so far.
-    competing = F.when((F.col("outcome") == LOADED) & filled(*key), rank)
+    # Both sides of the join share the shuffles so far only if they need the same rows and columns.
+    # So the aggregate has no filter before it, and counts its rivals by ``copies``.
+    competes = (F.col("outcome") == LOADED) & filled(*key)
+    least, rivals = F.min(F.when(competes, rank)), F.count(F.when(competes, F.col("copies")))
     keyed, source = (frame.withColumn("key", F.struct(*key)) for frame in (rows, source))
     contested = (
         keyed.groupBy("key")
-        .agg(F.min(competing).alias("least"), F.count(competing).alias("rivals"))
+        .agg(least.alias("least"), rivals.alias("rivals"))
         .where(F.col("rivals") > 1)
     )
     ranked = salted_join(keyed, contested, "key", "left", measured_on=source)

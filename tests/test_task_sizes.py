@@ -200,6 +200,62 @@ def test_visits_meet_their_stops_in_tasks_of_bounded_size(
     assert_matches_sql(outcomes, busy_line, STATED_IN_SQL[loading.load_with_constraints])
 
 
+def test_hot_stops_are_found_without_deduplicating_visits(
+    spark, busy_line, small_tasks, monkeypatch
+):
+    count, plans = skew._count_hot_keys, []
+
+    def recording(keyed):
+        plans.append(plan_of(keyed, "formatted"))
+        return count(keyed)
+
+    monkeypatch.setattr(skew, "_count_hot_keys", recording)
+    constraints.classify_rows(read_network(spark, busy_line))
+    (of_visits,) = (plan for plan in plans if "stop_times" in plan)
+    assert "Exchange" not in of_visits
+
+
+def test_trips_are_scanned_once_to_find_orphans_and_repeats(spark, city_dir, monkeypatch):
+    store, plans = constraints.materialize, []
+
+    def recording(rows):
+        if "id_viagem" in rows.columns:
+            rows.collect()
+            plans.append(plan_of(rows).partition("Initial Plan")[0])
+        return store(rows)
+
+    monkeypatch.setattr(constraints, "materialize", recording)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        constraints.classify_rows(read_network(spark, city_dir))
+    assert [plan.count("FileScan parquet [id_viagem") for plan in plans] == [1]
+
+
+def test_few_missing_stops_are_sent_to_the_visits(spark, tmp_path, monkeypatch):
+    stops = [f"s{n}" for n in range(20_000)]
+    odd_calls = [("T", "s1"), ("T", "gone"), ("T", "gone"), ("T", ""), ("T", None), (None, "gone")]
+    odd_calls += [("U", "s1"), ("U", "gone")]
+    folder = write_tables(
+        tmp_path,
+        stops=[{"stop_id": stop} for stop in [*stops, "s1", None]],
+        trips=[{"trip_id": "T"}, {"trip_id": "T"}, {"trip_id": "U", "route_id": "gone"}],
+        stop_times=trip_calling_at("T", stops)
+        + [{"trip_id": trip, "stop_id": stop} for trip, stop in odd_calls],
+    )
+    store, plans = constraints.materialize, []
+
+    def recording(rows):
+        if "sequencia" in rows.columns:
+            plans.append(plan_of(rows))
+        return store(rows)
+
+    monkeypatch.setattr(constraints, "materialize", recording)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        outcomes = loading.load_with_constraints(spark, folder)
+    (of_visits,) = plans
+    assert "hashpartitioning(fk_id_ponto" not in of_visits
+    assert_matches_sql(outcomes, folder, STATED_IN_SQL[loading.load_with_constraints])
+
+
 def test_published_answers_share_one_shuffle_of_the_visits(spark, odd_dir, tmp_path, monkeypatch):
     export, published = catalogue.export_json, {}
 
